@@ -45,4 +45,4 @@ def summary_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: st
     """A DataFrame of a few figures that a job has worked out. Going through Arrow starts no Python task."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)

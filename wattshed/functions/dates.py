@@ -34,6 +34,11 @@ def day_bit(day: str) -> Column:
     return F.expr(f"shiftleft(1L, dayofmonth({day}))")
 
 
+def dated_peak(value: str, day: str) -> Column:
+    """A struct whose maximum holds the highest ``value`` and the earliest ``day`` that had it."""
+    return F.struct(F.col(value).alias("value"), (-F.unix_date(day)).alias("earliness"), F.col(day).alias("day"))
+
+
 def days_between(first: date, last: date) -> Column:
     """The array of all days from ``first`` to ``last``."""
     return F.sequence(F.lit(first), F.lit(last))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SATURDAY = 5
 MONTH_ANGLES = [2 * math.pi * month / 12 for month in range(1, 13)]
 
 
@@ -26,7 +28,7 @@ def month_index(day: str | Column) -> Column:
 
 
 def is_weekend(day: str | Column) -> Column:
-    return F.weekday(day) >= 5
+    return F.weekday(day) >= SATURDAY
 
 
 def day_bit(day: str) -> Column:
@@ -44,16 +46,17 @@ def days_between(first: date, last: date) -> Column:
     return F.sequence(F.lit(first), F.lit(last))
 
 
-def calendar_features(day: str) -> dict[str, Column]:
-    """The calendar as model inputs. Sine and cosine put December next to January."""
+def calendar_features(day: str) -> dict[str, str]:
+    """The calendar as model inputs, in SQL. Sine and cosine put December next to January."""
 
-    def by_month(wave) -> Column:
-        return F.element_at(F.lit([round(wave(angle), 12) + 0.0 for angle in MONTH_ANGLES]), F.month(day))
+    def by_month(wave: Callable[[float], float]) -> str:
+        values = ", ".join(f"{round(wave(angle), 12) + 0.0}D" for angle in MONTH_ANGLES)
+        return f"element_at(array({values}), month({day}))"
 
     return {
-        "weekday_no": F.weekday(day),
-        "month_of_year": F.month(day),
-        "is_weekend": is_weekend(day).cast("int"),
+        "weekday_no": f"weekday({day})",
+        "month_of_year": f"month({day})",
+        "is_weekend": f"int(weekday({day}) >= {SATURDAY})",
         "month_sin": by_month(math.sin),
         "month_cos": by_month(math.cos),
     }

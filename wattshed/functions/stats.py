@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -13,6 +13,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def formulas(expressions: Mapping[str, str]) -> dict[str, Column]:
+    """Named SQL expressions as named columns."""
+    return {name: F.expr(sql) for name, sql in expressions.items()}
+
+
 def holds(condition: Column) -> Column:
     """The condition, with unknown read as false."""
     return F.coalesce(condition, F.lit(False))
@@ -43,26 +48,26 @@ def slope(y: str, x: str) -> Column:
     return F.when(varies(x), F.when(varies(y), fitted).otherwise(0.0))
 
 
-def zscore(value: str, group: WindowSpec) -> Column:
-    """Distance from the group's mean in sample standard deviations; null if the group is constant."""
-    score = F.try_divide(F.col(value) - F.avg(value).over(group), F.stddev_samp(value).over(group))
-    return F.when(F.min(value).over(group) < F.max(value).over(group), score)
+def zscore(value: str, group: str) -> Column:
+    """Distance from the mean of the row's group in sample standard deviations; null if the group is constant."""
+    over = f"OVER (PARTITION BY {group})"
+    score = f"try_divide({value} - avg({value}) {over}, stddev_samp({value}) {over})"
+    return F.expr(f"if(min({value}) {over} < max({value}) {over}, {score}, NULL)")
 
 
 def mean_absolute_error(actual: str, predicted: str) -> Column:
-    return F.avg(F.abs(F.col(actual) - F.col(predicted)))
+    return F.expr(f"avg(abs({actual} - {predicted}))")
 
 
 def root_mean_squared_error(actual: str, predicted: str) -> Column:
-    error = F.col(actual) - F.col(predicted)
-    return F.sqrt(F.avg(error * error))
+    return F.expr(f"sqrt(avg(pow({actual} - {predicted}, 2)))")
 
 
 def detection_scores(caught: str, flagged: str, labelled: str) -> dict[str, Column]:
     """Precision, recall and F1 from three count columns; 0 where a divisor is 0."""
     ratios = {
-        "precision_score": F.try_divide(caught, flagged),
-        "recall_score": F.try_divide(caught, labelled),
-        "f1_score": F.try_divide(2 * F.col(caught), F.col(flagged) + F.col(labelled)),
+        "precision_score": (caught, flagged),
+        "recall_score": (caught, labelled),
+        "f1_score": (f"2 * {caught}", f"{flagged} + {labelled}"),
     }
-    return {name: F.coalesce(ratio, F.lit(0.0)) for name, ratio in ratios.items()}
+    return formulas({name: f"coalesce(try_divide({part}, {whole}), 0D)" for name, (part, whole) in ratios.items()})

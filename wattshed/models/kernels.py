@@ -8,6 +8,8 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from operator import iand
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +18,8 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Rows times trees walked at once; small enough for the working set to stay in the processor's cache.
-WALK_BLOCK = 1 << 16
+# Rows times trees scored at once; small enough for the working set to stay in the processor's cache.
+BLOCK_SIZE = 1 << 15
 
 
 class LinearScorer(NamedTuple):
@@ -39,7 +41,7 @@ class TreeScorer(NamedTuple):
 
     def __call__(self, points: np.ndarray) -> np.ndarray:
         scores = np.empty(len(points))
-        step = max(1, WALK_BLOCK // len(self.roots))
+        step = max(1, BLOCK_SIZE // len(self.roots))
         for start in range(0, len(points), step):
             block = np.ascontiguousarray(points[start : start + step])
             row_offsets = np.arange(len(block)) * block.shape[1]
@@ -68,6 +70,60 @@ class StepScorer(NamedTuple):
         return self.levels[np.searchsorted(self.edges, points[:, 0])]
 
 
+class BoxScorer(NamedTuple):
+    """Small trees as bit masks over their leaves, after QuickScorer (Lucchese and others, 2015).
+
+    A leaf is a box. For every feature, a table tells which leaves admit a value, and the leaves that a row
+    reaches are those that all tables agree on. That takes a few wide ANDs instead of a walk down each tree.
+    """
+
+    edges: list[np.ndarray]
+    masks: list[np.ndarray]
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, trees: TreeScorer, features: int) -> BoxScorer:
+        tree, leaves, lows, highs = _leaf_boxes(trees, features)
+        # Trees do not share a 64-bit word, so a row leaves at most one bit standing in each.
+        words_per_tree = -(-np.bincount(tree) // 64)
+        rank = np.arange(len(tree)) - np.searchsorted(tree, tree)
+        word, bit = (np.cumsum(words_per_tree) - words_per_tree)[tree] + rank // 64, rank % 64
+        values = np.zeros((words_per_tree.sum(), 65))
+        values[word, bit] = trees.value[leaves]
+        edges, masks = [np.unique(high) for high in highs.T], []
+        for steps, low, high in zip(edges, lows.T, highs.T):
+            toggles = np.zeros((len(steps) + 1, len(values)), np.uint64)
+            for bound in (low, high):
+                np.bitwise_xor.at(toggles, (np.searchsorted(steps, bound, "right"), word), 1 << bit.astype(np.uint64))
+            masks.append(np.bitwise_xor.accumulate(toggles, out=toggles))
+        return cls(edges, masks, values)
+
+    def __call__(self, points: np.ndarray) -> np.ndarray:
+        scores = np.empty(len(points))
+        slots = [np.searchsorted(steps, column) for steps, column in zip(self.edges, points.T)]
+        step, word_offsets = max(1, BLOCK_SIZE // len(self.values)), np.arange(len(self.values)) * 65
+        for start in range(0, len(points), step):
+            reached = reduce(iand, (masks[slot[start : start + step]] for masks, slot in zip(self.masks, slots)))
+            scores[start : start + step] = self.values.take(word_offsets + np.bitwise_count(reached - 1)).sum(axis=1)
+        return scores
+
+
+def _leaf_boxes(trees: TreeScorer, features: int) -> tuple[np.ndarray, ...]:
+    """Tree by tree, every leaf's tree, node, and the exclusive lower and inclusive upper bounds of its box."""
+    tree = np.zeros(len(trees.value), int)
+    lows, highs = np.full((len(tree), features), -np.inf), np.full((len(tree), features), np.inf)
+    pairs = trees.children.reshape(-1, 2)
+    is_leaf = pairs[:, 0] == np.arange(len(tree))
+    tree[trees.roots], level = np.arange(len(trees.roots)), trees.roots
+    while len(parents := level[~is_leaf[level]]):
+        for child, bounds in zip(pairs[parents].T, (highs, lows)):
+            tree[child], lows[child], highs[child] = tree[parents], lows[parents], highs[parents]
+            bounds[child, trees.feature[parents]] = trees.threshold[parents]
+        level = pairs[parents].ravel()
+    leaves = np.flatnonzero(is_leaf)[np.argsort(tree[is_leaf], kind="stable")]
+    return tree[leaves], leaves, lows[leaves], highs[leaves]
+
+
 def expected_path_length(sizes: np.ndarray) -> np.ndarray:
     """The mean depth at which random splits isolate one of ``sizes`` points (Liu, Ting and Zhou, 2008)."""
     many = np.maximum(sizes, 3)

@@ -44,6 +44,9 @@ TREE_ROWS_PER_TASK = 250_000
 # A forest whose rows make fewer tasks than this is grown as several smaller ones at once, to use the cores.
 FOREST_MIN_TASKS = 8
 
+# Shallow trees have few nodes, so they can afford eight times MLlib's usual number of candidate splits.
+BOOSTING_BINS = 256
+
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -220,7 +223,8 @@ def _fit_trees(spec: ModelSpec, rows: DataFrame, target: str, features: list[str
         ]
     else:
         shares = [1.0]
-        estimators = [GBTRegressor(maxIter=spec.trees, maxDepth=spec.depth, stepSize=spec.learning_rate, seed=spec.seed)]
+        boosting = GBTRegressor(maxIter=spec.trees, maxDepth=spec.depth, stepSize=spec.learning_rate, seed=spec.seed)
+        estimators = [boosting.setMaxBins(BOOSTING_BINS)]
     model = TreeModel(spark, spec, target, features, shares)
     try:
         model.members = list(run_for_each(spark, lambda estimator: estimator.fit(examples), estimators).values())

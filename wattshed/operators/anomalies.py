@@ -6,7 +6,7 @@ The summaries take any table of flags, meaning one row per building-day with ``e
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.stats import holds, zscore
@@ -24,12 +24,10 @@ def with_zscores(readings: DataFrame) -> DataFrame:
 
     The second one, ``elec_zscore``, does not mistake every hot summer for an anomaly.
     """
-    in_season = Window.partitionBy("building_id", F.month("reading_date"))
-    return readings.withColumns(
-        {
-            "annual_zscore": zscore("electricity_kwh", Window.partitionBy("building_id")),
-            "elec_zscore": zscore("electricity_kwh", in_season),
-        }
+    return (
+        readings.withColumn("annual_zscore", zscore("electricity_kwh", "building_id"))
+        .withColumn("month_of_year", F.month("reading_date"))
+        .withColumn("elec_zscore", zscore("electricity_kwh", "building_id, month_of_year"))
     )
 
 
@@ -78,7 +76,7 @@ def severity_histogram(flags: DataFrame, bins: int = 20) -> DataFrame:
     axis = summary_table(
         flags.sparkSession, zip(range(1, bins + 1), edges, edges[1:]), "bin_no int, lower_edge double, upper_edge double"
     )
-    bin_no = sum(((F.col("elec_zscore") >= edge).cast("int") for edge in edges[1:-1]), F.lit(1))
+    bin_no = F.expr(" + ".join(["1", *(f"int(elec_zscore >= {edge!r}D)" for edge in edges[1:-1])]))
     counts = scores.groupBy(bin_no.alias("bin_no")).agg(F.count("*").alias("anomaly_days"))
     return axis.join(F.broadcast(counts), "bin_no", "left").fillna(0, ["anomaly_days"])
 

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.stats import holds
+from wattshed.functions.stats import formulas
 from wattshed.period import Period
 from wattshed.sources.schemas import BUILDING_DAY, MEASURES
 
@@ -22,10 +22,20 @@ FILLED_MEASURES = ["electricity_kwh", "natural_gas_kwh", "occupancy_rate"]
 READING_COLUMNS = [*BUILDING_DAY, *MEASURES, "is_statistical_outlier"]
 CLEANED_COLUMNS = ["record_id", *BUILDING_DAY, *MEASURES]
 
+# Negative electricity is unknown rather than zero, and a building cannot be more than full.
+CORRECTIONS = {
+    "electricity_kwh": "if(electricity_kwh < 0, NULL, electricity_kwh)",
+    "natural_gas_kwh": "natural_gas_kwh",
+    "occupancy_rate": "if(occupancy_rate > 1, 1D, occupancy_rate)",
+}
+
 # The modified z-score of Iglewicz and Hoaglin: its scale factor and their recommended cut-off.
 MAD_SCALE = 0.6745
 OUTLIER_THRESHOLD = 3.5
 
+BY_BUILDING = "OVER (PARTITION BY building_id)"
+BY_WEEKDAY = "OVER (PARTITION BY building_id, weekday)"
+
 
 def keep_first_delivery(raw: DataFrame) -> DataFrame:
     """One row per building-day: the lowest ``record_id``, then the lowest measures with nulls last.
@@ -33,33 +43,25 @@ def keep_first_delivery(raw: DataFrame) -> DataFrame:
     Spark applies the rank limit on both sides of the shuffle, so each task sends one row per building-day
     however often that day was repeated. The date leads because it makes the cheaper sort key.
     """
-    order = [F.asc_nulls_last(name) for name in ["record_id", *MEASURES]]
-    position = F.row_number().over(Window.partitionBy("reading_date", "building_id").orderBy(*order))
-    return raw.withColumn("position", position).where("position = 1").select(*CLEANED_COLUMNS)
+    order = ", ".join(f"{name} NULLS LAST" for name in ["record_id", *MEASURES])
+    position = f"row_number() OVER (PARTITION BY reading_date, building_id ORDER BY {order}) AS position"
+    return raw.selectExpr(*CLEANED_COLUMNS, position).where("position = 1").drop("position")
 
 
 def delivery(*carried: str) -> Column:
     """A raw row as a struct whose minimum is the row that ``keep_first_delivery`` keeps.
 
-    Minimums of parts can be merged, which is what incremental jobs need.
+    Minimums of parts can be merged, which is what incremental jobs need. A null is held as NaN, which Spark
+    orders after every number; ``delivered`` turns it back.
     """
-    fields = [F.col("record_id")]
-    for name in MEASURES:
-        fields += [F.isnull(name).alias(f"lacks_{name}"), F.col(name)]
-    return F.struct(*fields, *carried)
+    measures = [f"coalesce({name}, double('NaN')) AS {name}" for name in MEASURES]
+    return F.expr(f"struct({', '.join(['record_id', *measures, *carried])})")
 
 
-def unpack_delivery(rows: DataFrame, *others: str) -> DataFrame:
+def delivered(rows: DataFrame, *others: str) -> DataFrame:
     """Spread the ``delivery`` struct back into the columns of a reading."""
-    return rows.select("delivery.record_id", *BUILDING_DAY, *[f"delivery.{name}" for name in MEASURES], *others)
-
-
-def corrections() -> dict[str, Column]:
-    """Negative electricity is unknown rather than zero, and a building cannot be more than full."""
-    return {
-        "electricity_kwh": F.expr("if(electricity_kwh < 0, NULL, electricity_kwh)"),
-        "occupancy_rate": F.expr("if(occupancy_rate > 1, 1D, occupancy_rate)"),
-    }
+    measures = [f"nanvl(delivery.{name}, NULL) AS {name}" for name in MEASURES]
+    return rows.selectExpr("delivery.record_id", *BUILDING_DAY, *measures, *others)
 
 
 def repair_readings(kept: DataFrame) -> DataFrame:
@@ -67,119 +69,103 @@ def repair_readings(kept: DataFrame) -> DataFrame:
 
     Each filled measure comes with ``raw_<measure>`` and ``rule_<measure>``, the rule that changed it, if any.
     """
-    by_weekday, by_building = Window.partitionBy("building_id", "weekday"), Window.partitionBy("building_id")
-
-    def filled(source: str, group) -> Column:
-        return F.coalesce(source, F.median(source).over(group))
-
-    def rule(name: str) -> Column:
-        return F.expr(
-            f"""CASE WHEN sound_{name} = raw_{name} THEN NULL
-                     WHEN sound_{name} IS NOT NULL THEN 'capped'
-                     WHEN weekday_{name} IS NOT NULL THEN 'weekday_median'
-                     WHEN {name} IS NOT NULL THEN 'building_median'
-                     ELSE 'unfilled' END"""
-        )
-
-    corrected = corrections()
-    return (
-        _by_building(kept)
-        .withColumns({f"raw_{name}": F.col(name) for name in FILLED_MEASURES})
-        .withColumns({f"sound_{name}": corrected.get(name, F.col(name)) for name in FILLED_MEASURES})
-        .withColumns({f"weekday_{name}": filled(f"sound_{name}", by_weekday) for name in FILLED_MEASURES})
-        .withColumns({name: filled(f"weekday_{name}", by_building) for name in FILLED_MEASURES})
-        .withColumns({f"rule_{name}": rule(name) for name in FILLED_MEASURES})
-        .select(*CLEANED_COLUMNS, *[f"{part}_{name}" for name in FILLED_MEASURES for part in ("raw", "rule")])
-    )
+    steps = {
+        "raw_{m}": "{m}",
+        "sound_{m}": "{corrected}",
+        "weekday_{m}": "coalesce(sound_{m}, median(sound_{m}) " + BY_WEEKDAY + ")",
+        "{m}": "coalesce(weekday_{m}, median(weekday_{m}) " + BY_BUILDING + ")",
+        "rule_{m}": """CASE WHEN sound_{m} = raw_{m} THEN NULL
+                            WHEN sound_{m} IS NOT NULL THEN 'capped'
+                            WHEN weekday_{m} IS NOT NULL THEN 'weekday_median'
+                            WHEN {m} IS NOT NULL THEN 'building_median'
+                            ELSE 'unfilled' END""",
+    }
+    rows = _by_building(kept)
+    for name, formula in steps.items():
+        step = {name.format(m=measure): formula.format(m=measure, corrected=sql) for measure, sql in CORRECTIONS.items()}
+        rows = rows.withColumns(formulas(step))
+    return rows.selectExpr(*CLEANED_COLUMNS, *[f"{part}_{name}" for name in CORRECTIONS for part in ("raw", "rule")])
 
 
 def clean_readings(raw: DataFrame) -> DataFrame:
     """Every delivered building-day once, leniently cleaned."""
-    return repair_readings(keep_first_delivery(raw)).select(*CLEANED_COLUMNS)
+    return repair_readings(keep_first_delivery(raw)).selectExpr(*CLEANED_COLUMNS)
 
 
 def with_registration(rows: DataFrame, buildings: DataFrame) -> DataFrame:
     """Add ``is_registered``: whether the building register knows the row's building."""
-    register = buildings.select("building_id", F.lit(True).alias("is_registered"))
+    register = buildings.selectExpr("building_id", "true AS is_registered")
     return rows.join(register, "building_id", "left").withColumn("is_registered", F.isnotnull("is_registered"))
 
 
-def admission_rules(period: Period) -> dict[str, Column]:
+def admission_rules(period: Period) -> dict[str, str]:
     """What a building-day must satisfy whatever its values, by the reason given when it does not."""
-    return {"unregistered_building": F.col("is_registered"), "date_out_of_range": period.covers("reading_date")}
+    return {"unregistered_building": "is_registered", "date_out_of_range": period.covers("reading_date")}
+
+
+def acceptance_rules(period: Period) -> dict[str, str]:
+    """What a filled reading must satisfy to enter the curated layer, by the reason given when it does not."""
+    return {
+        **admission_rules(period),
+        **{f"missing_or_negative_{name}": f"{name} >= 0" for name in MEASURES},
+        "operating_hours_over_24": "operating_hours <= 24",
+    }
 
 
-def first_broken(rules: Mapping[str, Column]) -> Column:
+def first_broken(rules: Mapping[str, str]) -> Column:
     """The name of the first rule that does not hold; null if all do."""
-    return F.coalesce(*[F.when(~holds(rule), reason) for reason, rule in rules.items()])
+    cases = " ".join(f"WHEN ({rule}) IS NOT TRUE THEN '{reason}'" for reason, rule in rules.items())
+    return F.expr(f"CASE {cases} END")
 
 
 def screen_readings(kept: DataFrame, buildings: DataFrame, period: Period) -> DataFrame:
-    """Strict cleaning, for the curated layer: fill from the weekday's median only, then judge each row.
+    """Every kept row as the curated load fills it, with a ``reject_reason`` if it cannot be accepted."""
+    judged = _fill_strictly(kept, buildings).withColumn("reject_reason", first_broken(acceptance_rules(period)))
+    return judged.selectExpr(*kept.columns, "reject_reason")
 
-    Unlike in ``repair_readings``, capped occupancies do not count towards the median. Rows that still break
-    the curated schema get a ``reject_reason``.
-    """
-    by_weekday = Window.partitionBy("building_id", "weekday")
-    corrected = corrections()
-    valid = {
-        "electricity_kwh": corrected["electricity_kwh"],
-        "natural_gas_kwh": F.col("natural_gas_kwh"),
-        "occupancy_rate": F.expr("if(occupancy_rate >= 0 AND occupancy_rate <= 1, occupancy_rate, NULL)"),
-    }
-    fills = {
-        name: F.coalesce(corrected.get(name, F.col(name)), F.median(values).over(by_weekday))
-        for name, values in valid.items()
-    }
-    rules = {
-        **admission_rules(period),
-        **{f"missing_or_negative_{name}": F.col(name) >= 0 for name in MEASURES},
-        "operating_hours_over_24": F.col("operating_hours") <= 24,
-    }
-    filled = with_registration(_by_building(kept).withColumns(fills), buildings)
-    return filled.select(*kept.columns, first_broken(rules).alias("reject_reason"))
+
+def curate_readings(raw: DataFrame, buildings: DataFrame, period: Period) -> DataFrame:
+    """The readings that all reports and models use: one per accepted building-day, without nulls."""
+    filled = _fill_strictly(keep_first_delivery(raw), buildings)
+    accepted = filled.where(" AND ".join(acceptance_rules(period).values()))
+    return flag_outliers(accepted).selectExpr(*READING_COLUMNS)
 
 
-def flag_outliers(readings: DataFrame, threshold: float = OUTLIER_THRESHOLD, among: Column | None = None) -> DataFrame:
+def flag_outliers(readings: DataFrame, threshold: float = OUTLIER_THRESHOLD, among: str = "true") -> DataFrame:
     """Add the building's median and MAD of electricity, the modified z-score and ``is_statistical_outlier``.
 
     Medians are used because the spikes being looked for would inflate a mean and a standard deviation.
-    With ``among``, other rows neither count nor get flagged.
+    Rows that do not meet the condition ``among`` neither count nor get flagged.
     """
-    by_building = Window.partitionBy("building_id")
-    value = F.col("electricity_kwh") if among is None else F.when(among, F.col("electricity_kwh"))
-    deviation = value - F.col("median_kwh")
-    score = F.coalesce(F.try_divide(MAD_SCALE * deviation, F.col("mad_kwh")), F.when(value.isNotNull(), 0.0))
+    value = f"if({among}, electricity_kwh, NULL)"
+    score = f"if(mad_kwh = 0 AND {value} IS NOT NULL, 0D, try_divide({MAD_SCALE}D * ({value} - median_kwh), mad_kwh))"
     return (
-        readings.withColumn("median_kwh", F.median(value).over(by_building))
-        .withColumn("mad_kwh", F.median(F.abs(deviation)).over(by_building))
-        .withColumn("modified_zscore", score)
-        .withColumn("is_statistical_outlier", holds(F.abs("modified_zscore") > threshold))
+        readings.withColumn("median_kwh", F.expr(f"median({value}) {BY_BUILDING}"))
+        .withColumn("mad_kwh", F.expr(f"median(abs({value} - median_kwh)) {BY_BUILDING}"))
+        .withColumn("modified_zscore", F.expr(score))
+        .withColumn("is_statistical_outlier", F.expr(f"(abs(modified_zscore) > {float(threshold)}D) IS TRUE"))
     )
 
 
-def accepted_readings(screened: DataFrame, threshold: float = OUTLIER_THRESHOLD) -> DataFrame:
-    """The screened rows that passed, with their outlier flag."""
-    return flag_outliers(screened.where("reject_reason IS NULL"), threshold).select(*READING_COLUMNS)
-
-
-def curate_readings(raw: DataFrame, buildings: DataFrame, period: Period) -> DataFrame:
-    """The readings that all reports and models use: one per accepted building-day, without nulls."""
-    return accepted_readings(screen_readings(keep_first_delivery(raw), buildings, period))
-
-
 def fill_temperatures(weather: DataFrame) -> DataFrame:
     """Fill null temperatures with the city's mean for that day of the year, else with the city's mean."""
 
-    def filled(*group: str | Column) -> Column:
-        return F.coalesce("temperature_f", F.avg("temperature_f").over(Window.partitionBy(*group)))
+    def filled(group: str) -> Column:
+        return F.expr(f"coalesce(temperature_f, avg(temperature_f) OVER (PARTITION BY {group}))")
 
     return (
         weather.repartition("city")
-        .withColumn("temperature_f", filled("city", F.dayofyear("weather_date")))
+        .withColumn("temperature_f", filled("city, dayofyear(weather_date)"))
         .withColumn("temperature_f", filled("city"))
     )
 
 
+def _fill_strictly(kept: DataFrame, buildings: DataFrame) -> DataFrame:
+    """Fill from the weekday's median only. Unlike in lenient cleaning, capped occupancies do not count for it."""
+    valid = CORRECTIONS | {"occupancy_rate": "if(occupancy_rate >= 0 AND occupancy_rate <= 1, occupancy_rate, NULL)"}
+    fills = {name: f"coalesce({sql}, median({valid[name]}) {BY_WEEKDAY})" for name, sql in CORRECTIONS.items()}
+    return with_registration(_by_building(kept).withColumns(formulas(fills)), buildings)
+
+
 def _by_building(kept: DataFrame) -> DataFrame:
     return kept.repartition("building_id").withColumn("weekday", F.weekday("reading_date"))

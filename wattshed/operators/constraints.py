@@ -38,7 +38,7 @@ def column_rule(field: StructField, period: Period) -> Column:
     if name in LONGEST_TEXT:
         return F.length(value) <= LONGEST_TEXT[name]
     if name in DATES_IN_PERIOD:
-        return period.covers(name)
+        return F.expr(period.covers(name))
     if isinstance(field.dataType, NumericType) and name not in SIGNED_NUMBERS:
         return value >= 0
     return value.isNotNull()

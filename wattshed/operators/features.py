@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.errors import DataCheckError
 from wattshed.functions.dates import calendar_features
 from wattshed.functions.energy import carbon_kg
-from wattshed.functions.stats import named
+from wattshed.functions.stats import formulas, named
 from wattshed.operators.enrichment import with_factors, with_site
-from wattshed.operators.tables import require_zero
+from wattshed.operators.tables import require_zero, without_nulls
 from wattshed.period import Period
 from wattshed.portfolio import Portfolio
 from wattshed.sources.schemas import BUILDING_DAY
@@ -23,6 +23,7 @@ CARBON = "carbon_kg"
 LAGS = (1, 7, 30)
 ROLLING_WINDOWS = (7, 30)
 WARM_UP_ROWS = max(*LAGS, *ROLLING_WINDOWS)
+SERIES = "PARTITION BY building_id ORDER BY reading_date"
 
 USAGE_FEATURES = ["occupancy_rate", "operating_hours"]
 BUILDING_FEATURES = ["floor_area_sqft", "floors", "year_built", "occupancy_capacity", "has_solar"]
@@ -70,57 +71,58 @@ def categories(buildings: DataFrame) -> dict[str, list[str]]:
     return {name: sorted(row.value for row in found if row.source == source) for name, (source, _) in INDICATORS.items()}
 
 
-def reading_number() -> Column:
-    """The position of a reading in its building's series, from 1."""
-    return F.row_number().over(Window.partitionBy("building_id").orderBy("reading_date"))
+def is_warm_up() -> Column:
+    """Whether a reading is among its building's first, whose history would have to be invented."""
+    return F.expr(f"row_number() OVER ({SERIES}) <= {WARM_UP_ROWS}")
 
 
 def data_split(period: Period) -> Column:
     """The split is by date, never at random: a forecaster does not get to learn from the future."""
-    return F.when(F.col("reading_date") < period.test_start, "train").otherwise("test")
-
-
-def history_features(target: str) -> dict[str, Column]:
-    """Lags and rolling means over the building's earlier rows. A mean over a missing value is null."""
-    series = Window.partitionBy("building_id").orderBy("reading_date")
-    features = {f"lag_{rows}": F.lag(target, rows).over(series) for rows in LAGS}
-    for rows in ROLLING_WINDOWS:
-        earlier = series.rowsBetween(-rows, -1)
-        features[f"rolling_mean_{rows}"] = F.when(F.count(target).over(earlier) == rows, F.avg(target).over(earlier))
-    return features
+    return F.expr(f"if(reading_date < DATE '{period.test_start}', 'train', 'test')")
 
 
 def with_history(readings: DataFrame, target: str) -> DataFrame:
-    """Add the history features and drop each building's warm-up rows, whose history would have to be invented."""
-    rows = readings.withColumns({**history_features(target), "reading_no": reading_number()})
-    return rows.where(F.col("reading_no") > WARM_UP_ROWS).drop("reading_no")
-
+    """Add ``is_warm_up`` and the target's lags and rolling means over the building's earlier rows.
 
-def target_readings(portfolio: Portfolio, target: str) -> DataFrame:
-    """The readings with the target among their columns."""
-    if target != CARBON:
-        return portfolio.readings
-    rows = with_factors(portfolio.readings, portfolio.factors, portfolio.period, "reading_date")
-    return rows.withColumn(CARBON, carbon_kg())
+    A mean over a missing value is null. Warm-up rows have no full history, and theirs must not be used.
+    """
+    history = {f"lag_{rows}": f"lag({target}, {rows}) OVER ({SERIES})" for rows in LAGS}
+    for rows in ROLLING_WINDOWS:
+        total = f"sum(coalesce({target}, double('NaN'))) OVER ({SERIES} ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING)"
+        history[f"rolling_mean_{rows}"] = f"nanvl({total} / {rows}, NULL)"
+    return readings.withColumns({**formulas(history), "is_warm_up": is_warm_up()})
 
 
-def feature_table(portfolio: Portfolio, target: str, carry: Sequence[str] = ()) -> DataFrame:
-    """Key, target, features and split of every reading after the warm-up, plus any ``carry`` columns.
+def target_history(portfolio: Portfolio, target: str, carry: Sequence[str] = ()) -> DataFrame:
+    """Every reading with the target, its history and any ``carry`` columns.
 
-    The history comes first, while the rows are narrow and still partitioned by building.
+    This is the costly part of a feature table, and it is narrow, so it is the part worth keeping for reuse.
     """
-    history = with_history(target_readings(portfolio, target), target)
+    rows = portfolio.readings
+    if target == CARBON:
+        rows = with_factors(rows, portfolio.factors, portfolio.period, "reading_date").withColumn(CARBON, carbon_kg())
+    return with_history(rows.selectExpr(*BUILDING_DAY, target, *USAGE_FEATURES, *carry), target)
+
+
+def feature_table(portfolio: Portfolio, history: DataFrame, target: str) -> DataFrame:
+    """Key, target, features and split of every row of ``history`` after the warm-up, and whatever else it carries."""
+    columns = [*BUILDING_DAY, target, *SCALAR_FEATURES, *INDICATORS, "data_split"]
+    carried = [name for name in history.columns if name not in (*columns, "is_warm_up")]
     return (
-        with_site(history, with_indicators(portfolio.buildings), portfolio.weather)
-        .withColumns({**calendar_features("reading_date"), "data_split": data_split(portfolio.period)})
-        .select(*BUILDING_DAY, target, *SCALAR_FEATURES, *INDICATORS, "data_split", *carry)
+        with_site(history.where("NOT is_warm_up"), with_indicators(portfolio.buildings), portfolio.weather)
+        .withColumns({**formulas(calendar_features("reading_date")), "data_split": data_split(portfolio.period)})
+        .selectExpr(*columns, *carried)
     )
 
 
-def complete_rows(features: DataFrame, split: str | None = None) -> DataFrame:
-    """The rows that a model can use, those without a null; optionally of one split only."""
-    rows = features.dropna()
-    return rows.where(F.col("data_split") == split) if split else rows
+def usable_features(portfolio: Portfolio, target: str, carry: Sequence[str] = ()) -> DataFrame:
+    """The null-free rows of the target's feature table, for a job that both fits on them and scores them."""
+    return without_nulls(feature_table(portfolio, portfolio.reusable(target_history(portfolio, target, carry)), target))
+
+
+def complete_rows(features: DataFrame, split: str) -> DataFrame:
+    """The rows of one split that a model can use: those without a null."""
+    return without_nulls(features).where(f"data_split = '{split}'")
 
 
 def feature_expressions(rows: DataFrame) -> dict[str, str]:
@@ -146,34 +148,30 @@ def model_inputs(rows: DataFrame, names: Sequence[str]) -> list[str]:
 
 
 def check_feature_table(features: DataFrame, readings: DataFrame, target: str) -> None:
-    """Fail unless exactly the warm-up rows are gone, history is only null after a null target, and no date
-    lies in both splits."""
-    series = Window.partitionBy("building_id").orderBy("reading_date")
-    last_gap = F.max(F.when(F.isnull(target), F.col("reading_no"))).over(series.rowsBetween(Window.unboundedPreceding, -1))
-    expected = (
-        readings.select(*BUILDING_DAY, target, reading_number().alias("reading_no"))
-        .withColumn("has_gap", F.col("reading_no") - last_gap <= WARM_UP_ROWS)
-        .where(F.col("reading_no") > WARM_UP_ROWS)
-    )
-    stored = features.withColumn("has_gap", F.expr(" OR ".join(f"{name} IS NULL" for name in HISTORY_FEATURES)))
-
-    def summary(prefix: str) -> list[Column]:
-        days = F.struct(F.count("*").alias("n"), F.min("reading_date").alias("a"), F.max("reading_date").alias("z"))
-        gaps = F.bit_xor(F.when(F.col("has_gap"), F.xxhash64("reading_date")))
-        return named({f"{prefix}_days": days, f"{prefix}_gaps": gaps})
-
-    buildings = (
-        stored.groupBy("building_id")
-        .agg(
-            *summary("stored"),
-            F.expr("max(if(data_split = 'train', reading_date, NULL)) AS last_train"),
-            F.expr("min(if(data_split = 'test', reading_date, NULL)) AS first_test"),
-        )
-        .join(expected.groupBy("building_id").agg(*summary("expected")), "building_id", "full")
-    )
-    faults = buildings.selectExpr(
-        "count_if(NOT stored_days <=> expected_days) AS buildings_with_other_rows_than_after_the_warm_up",
-        "count_if(NOT stored_gaps <=> expected_gaps) AS buildings_with_unexplained_null_history",
-        "max(last_train) >= min(first_test) AS train_and_test_overlap",
-    )
-    require_zero(faults.first().asDict(), f"the {target} feature table")
+    """Fail unless just the warm-up rows are gone, null history follows a null target, and the splits share no date."""
+    lacks_history = " OR ".join(f"{name} IS NULL" for name in HISTORY_FEATURES)
+    stored = {
+        "stored_rows": "count(*)",
+        "first_stored": "min(reading_date)",
+        "null_rows": f"count_if({lacks_history})",
+        "last_train": "max(if(data_split = 'train', reading_date, NULL))",
+        "first_test": "min(if(data_split = 'test', reading_date, NULL))",
+    }
+    # A building has at most one reading per day of the period, which bounds the list.
+    expected = {
+        "expected_rows": f"greatest(count(*) - {WARM_UP_ROWS}, 0)",
+        "first_expected": f"get(sort_array(collect_list(reading_date)), {WARM_UP_ROWS})",
+    }
+    buildings = features.groupBy("building_id").agg(*named(formulas(stored)))
+    compared = buildings.join(readings.groupBy("building_id").agg(*named(formulas(expected))), "building_id", "full")
+    wrong_rows, overlap, null_rows = compared.selectExpr(
+        "count_if(NOT (coalesce(stored_rows, 0) <=> expected_rows AND first_stored <=> first_expected))",
+        "max(last_train) >= min(first_test)",
+        "sum(null_rows)",
+    ).first()
+    if null_rows:
+        gap = f"bool_or({target} IS NULL) OVER ({SERIES} ROWS BETWEEN {WARM_UP_ROWS} PRECEDING AND 1 PRECEDING)"
+        excused = readings.selectExpr(*BUILDING_DAY, f"{gap} AS follows_gap").where("follows_gap")
+        null_rows = features.where(lacks_history).join(excused, BUILDING_DAY, "left_anti").count()
+    faults = {"buildings_with_wrong_rows": wrong_rows, "splits_overlap": overlap, "unexplained_null_history": null_rows}
+    require_zero(faults, f"the {target} feature table")

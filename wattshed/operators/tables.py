@@ -24,6 +24,14 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
+def without_nulls(rows: DataFrame) -> DataFrame:
+    """The rows in which every column has a value.
+
+    Unlike ``dropna``, separate conditions are pushed into scans and joins, and keep a wide table quick to plan.
+    """
+    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in rows.columns))
+
+
 def count_where(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
     """One row that counts, in a single scan, the rows meeting each named condition."""
     return rows.agg(*named({name: F.count_if(condition) for name, condition in conditions.items()}))

@@ -5,8 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True)
@@ -50,6 +49,6 @@ class Period:
     def years(self) -> range:
         return range(self.start.year, self.end.year + 1)
 
-    def covers(self, day: str) -> Column:
-        """Whether the date column lies in the reporting period."""
-        return F.col(day).between(self.start, self.end)
+    def covers(self, day: str) -> str:
+        """The SQL condition that a date column lies in the reporting period."""
+        return f"({day} >= DATE '{self.start}' AND {day} <= DATE '{self.end}')"

@@ -41,7 +41,7 @@ def raw_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every known kind of issue in the raw tables, with one scan of each and fixing nothing."""
     raw = RawTables(spark, data_dir)
     buildings = raw["dim_building"]
-    out_of_range = F.count_if(~Period.of(spark).covers("reading_date"))
+    out_of_range = F.count_if(~F.expr(Period.of(spark).covers("reading_date")))
     counts = {**profiling.reading_fault_counts(), "date_out_of_range": out_of_range}
     figures = {
         "fact_energy": profiling.count_with_orphans(raw["fact_energy"], buildings, counts, orphans="orphan_building"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattshed.functions.stats import named
 from wattshed.operators.enrichment import yearly_factors
 from wattshed.operators.measures import Slicers, evaluate
-from wattshed.operators.tables import ALL
+from wattshed.operators.tables import ALL, summary_table
 from wattshed.portfolio import Portfolio
 
 # The upper ends of the two what-if controls, in percent.
@@ -33,9 +33,11 @@ def savings_scenario(
             f"renewable_increase must lie between 0 and {MAX_RENEWABLE_INCREASE_PCT / 100}, not {renewable_increase}"
         )
     portfolio = Portfolio(spark, data_dir)
-    totals = evaluate(portfolio, BASE_MEASURES, ["city"], slicers, subtotals=True)
+    measured = evaluate(portfolio, BASE_MEASURES, ["city"], slicers, subtotals=True).fillna({"city": ALL})
+    # The overall row is shown even if nothing is selected.
+    totals = measured.join(summary_table(spark, [(ALL,)], "city string"), "city", "full")
     return totals.withColumns(_savings(portfolio, F.lit(reduction), F.lit(renewable_increase))).select(
-        F.coalesce("city", F.lit(ALL)).alias("city"),
+        "city",
         F.col("total_energy_kwh").alias("current_kwh"),
         "saved_kwh",
         F.expr("total_energy_kwh - saved_kwh").alias("scenario_kwh"),

@@ -22,9 +22,9 @@ from wattshed.models.regressors import (
     fit_model,
 )
 from wattshed.operators.evaluation import absolute_errors, error_metrics, worst_days
-from wattshed.operators.features import CARBON, DEMAND, complete_rows, feature_expressions, feature_table
+from wattshed.operators.features import CARBON, DEMAND, complete_rows, feature_expressions, usable_features
 from wattshed.operators.tables import summary_table
-from wattshed.plans.feature_tables import SOURCE_COLUMNS, publish_features
+from wattshed.plans.feature_tables import publish_features
 from wattshed.portfolio import Portfolio
 from wattshed.session import run_for_each, run_together
 from wattshed.sources.schemas import BUILDING_DAY
@@ -96,7 +96,7 @@ def train_and_compare(portfolio: Portfolio, warehouse: Warehouse, target: str, s
     """
     spark = portfolio.spark
     if not warehouse.has(f"features/{target}"):
-        publish_features(portfolio.pin_readings(*SOURCE_COLUMNS[target]), warehouse, target)
+        publish_features(portfolio, warehouse, target)
     features = warehouse.read(f"features/{target}")
     train, test = complete_rows(features, "train"), complete_rows(features, "test")
     train_rows, test_rows = run_together(spark, lambda: _count_usable(train), lambda: _count_usable(test))
@@ -151,7 +151,7 @@ def demand_model_tuning(
     first trees, so all tree counts are read off a single fit.
     """
     portfolio, warehouse = Portfolio(spark, data_dir), Warehouse(spark, output_dir)
-    features = materialize(complete_rows(feature_table(portfolio, DEMAND)))
+    features = materialize(usable_features(portfolio, DEMAND))
     train, year = complete_rows(features, "train"), F.year("reading_date")
     validation_years = sorted(row[0] for row in train.select(year).distinct().collect())[1:][-folds:]
     longest = [ModelSpec(GRADIENT_BOOSTING, max(tree_counts), *shape) for shape in product(depths, learning_rates)]

@@ -27,6 +27,7 @@ class Portfolio:
         self.period = Period.of(spark)
         self.raw = RawTables(spark, data_dir)
         self._stored = (curated or self.raw.warehouse).locate("curated/*")
+        self._readings_are_stored = "curated/fact_energy" in self._stored
 
     @cached_property
     def readings(self) -> DataFrame:
@@ -63,10 +64,14 @@ class Portfolio:
 
         Naming ``columns`` keeps only those beside the key, and skips the work behind the others.
         """
-        if "curated/fact_energy" not in self._stored:
-            self.readings = materialize(self.readings.select(*BUILDING_DAY, *columns) if columns else self.readings)
+        self.readings = self.reusable(self.readings.select(*BUILDING_DAY, *columns) if columns else self.readings)
+        self._readings_are_stored = True
         return self
 
+    def reusable(self, derived: DataFrame) -> DataFrame:
+        """Rows derived from the readings, in a form that can be read repeatedly without cleaning the feed again."""
+        return derived if self._readings_are_stored else materialize(derived)
+
     def _curated(self, name: str) -> DataFrame | None:
         path = self._stored.get(f"curated/{name}")
         return self.spark.read.parquet(path) if path else None

@@ -14,7 +14,7 @@ class Folder:
         self.root = str(root).rstrip("/")
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path(self.root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, relative: str) -> str:
         return f"{self.root}/{relative}"

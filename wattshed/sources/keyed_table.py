@@ -38,6 +38,10 @@ class KeyedTable:
         self.warehouse, self.name, self.keys, self.rules = warehouse, name, list(keys), rules
         self.compact_after = compact_after
 
+    def is_new(self) -> bool:
+        """Whether no batch has been applied yet."""
+        return not self._live_paths()
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch has been applied. Batches are applied in ascending order."""
         return any(number >= batch_id for kind in ("base", "batch") for number in self._parts(kind))
@@ -58,7 +62,8 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The table's rows.
 
-        ``matching`` holds some of the key columns and restricts the rows, ahead of the merge, to those values.
+        ``matching`` holds some of the key columns. Only rows with those values are merged, and they come back
+        partitioned by those columns.
         ``before`` gives the table as it was before its latest batch, whose number it must be.
         """
         paths = self._live_paths()
@@ -68,8 +73,8 @@ class KeyedTable:
         if before is not None:
             rows = rows.where(F.col("batch_id") < before)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        return self._merge(rows)
+            rows = rows.join(matching, matching.columns, "left_semi").repartition(*matching.columns)
+        return self._merge(rows) if len(paths) > 1 else rows.drop("batch_id")
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*[rule(column).alias(column) for column, rule in self.rules.items()])

@@ -38,13 +38,13 @@ class IncrementalCuration:
         self.kept.upsert(numbered, batch_no)
 
         affected = self.kept.batch(batch_no).select("building_id").distinct()
-        history = cleaning.unpack_delivery(self.kept.read(matching=affected), *BATCH_RANGE)
+        history = cleaning.delivered(self.kept.read(matching=affected), *BATCH_RANGE)
         screened = cleaning.screen_readings(history, self.portfolio.buildings, self.portfolio.period)
-        changes = cleaning.flag_outliers(screened, among=F.isnull("reject_reason")).select(*BUILDING_DAY, *VERDICT_COLUMNS)
-        if self.verdicts.has_batch(0):
-            stored = self.verdicts.read(matching=affected).alias("stored")
-            same = [f"fresh.{name} {'=' if name in BUILDING_DAY else '<=>'} stored.{name}" for name in changes.columns]
-            changes = changes.alias("fresh").join(stored, F.expr(" AND ".join(same)), "left_anti")
+        changes = cleaning.flag_outliers(screened, among="reject_reason IS NULL")
+        if not self.verdicts.is_new():
+            verdict = F.struct(*VERDICT_COLUMNS)
+            stored = self.verdicts.read(matching=affected).select(*BUILDING_DAY, verdict.alias("stored"))
+            changes = changes.join(stored, self.verdicts.keys, "left").where(~verdict.eqNullSafe(F.col("stored")))
         self.verdicts.upsert(changes, batch_no)
 
     def readings(self) -> DataFrame:

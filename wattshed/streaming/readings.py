@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.stats import named
+from wattshed.functions.stats import formulas, named
 from wattshed.operators import cleaning
 from wattshed.operators.profiling import value_faults
 from wattshed.session import run_together
@@ -46,7 +46,7 @@ class ReadingIngest(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return cleaning.unpack_delivery(self.readings.read(), "deliveries").withColumns(cleaning.corrections())
+        return cleaning.delivered(self.readings.read(), "deliveries").withColumns(formulas(cleaning.CORRECTIONS))
 
     def quarantine(self) -> DataFrame:
         """Every rejected delivery with its ``reject_reason``."""
@@ -66,7 +66,7 @@ class QualityMonitor(StreamJob):
             "missing_rows": faults["missing_electricity"] | faults["missing_gas"] | faults["missing_occupancy"],
             "negative_rows": faults["negative_electricity"],
             "over_occupancy_rows": faults["occupancy_over_1"],
-            "out_of_range_rows": ~self.portfolio.period.covers("reading_date"),
+            "out_of_range_rows": ~F.expr(self.portfolio.period.covers("reading_date")),
             # Counted as all rows of a building, and reset once the building turns out to be registered.
             "orphan_rows": F.lit(True),
             "late_rows": F.datediff("arrival_date", "reading_date") > 1,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattshed.functions import energy
 from wattshed.functions.dates import dated_peak, day_bit, month_start
-from wattshed.operators.cleaning import delivery
+from wattshed.operators.cleaning import delivered, delivery
 from wattshed.operators.enrichment import with_factors, with_tariff
 from wattshed.sources.keyed_table import KeyedTable
 from wattshed.sources.schemas import BUILDING_DAY, BUILDING_MONTH
@@ -51,11 +51,11 @@ class DailyCityCarbon(StreamJob):
         entries = (
             arrived.join(earlier.withColumnRenamed("delivery", "displaced"), self.kept.keys, "left")
             .where("displaced IS NULL OR delivery < displaced")
-            .selectExpr("reading_date", "stack(2, 1, delivery, -1, displaced) AS (sign, reading)")
-            .where(" AND ".join(f"reading.{fuel} >= 0" for fuel in FUELS))
+            .selectExpr(*BUILDING_DAY, "stack(2, 1, delivery, -1, displaced) AS (sign, delivery)")
         )
-        amounts = [f"CAST(sign * reading.{fuel} AS {EXACT_KWH}) AS {fuel}" for fuel in FUELS]
-        self.totals.upsert(entries.selectExpr("reading.city", "reading_date", "sign AS buildings", *amounts), batch_id)
+        counting = delivered(entries, "delivery.city", "sign").where(" AND ".join(f"{fuel} >= 0" for fuel in FUELS))
+        amounts = [f"CAST(sign * {fuel} AS {EXACT_KWH}) AS {fuel}" for fuel in FUELS]
+        self.totals.upsert(counting.selectExpr("city", "reading_date", "sign AS buildings", *amounts), batch_id)
 
     def result(self) -> DataFrame:
         days = self.totals.read().where("buildings > 0").withColumns({fuel: F.col(fuel).cast("double") for fuel in FUELS})
@@ -78,8 +78,8 @@ class DemandChargeTracker(StreamJob):
         return KeyedTable(self.warehouse, "live/monthly_peaks", BUILDING_MONTH, {"peak": F.max, "day_bits": F.bit_or})
 
     def source(self) -> DataFrame:
-        usable = self.portfolio.period.covers("reading_date") & (F.col("peak_demand_kw") >= 0)
-        return self.feed("fact_energy").where(usable).select(*BUILDING_DAY, "peak_demand_kw")
+        in_period = self.feed("fact_energy").where(self.portfolio.period.covers("reading_date"))
+        return in_period.where("peak_demand_kw >= 0").select(*BUILDING_DAY, "peak_demand_kw")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         months = batch.groupBy("building_id", month_start("reading_date").alias("month_start")).agg(

@@ -6,10 +6,11 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.portfolios import building, day, reading
 from wattshed.errors import DataCheckError, MissingTableError
 from wattshed.operators.tables import summary_table
-from wattshed.plans import cost, loading
+from wattshed.plans import anomaly_reports, consumption, cost, loading
 from wattshed.plans.statements import statement
 from wattshed.sources.csv_files import read_csv, write_csv
 from wattshed.sources.inputs import RawTables
+from wattshed.sources.parquet_tables import BUCKETS_SETTING
 from wattshed.sources.schemas import SCHEMAS, STAR_TABLES
 
 # Made-up texts that CSV writers and readers tend to damage.
@@ -151,3 +152,16 @@ def test_stored_flags_can_be_updated_but_a_faulty_table_is_not_published(spark,
     with pytest.raises(DataCheckError, match="repeated_days"):
         loading.update_outlier_flags(warehouse, readings.union(readings))
     assert warehouse.read("curated/fact_energy").where("is_statistical_outlier").count() == outliers
+
+
+def test_reports_on_a_bucketed_warehouse_need_neither_shuffle_nor_broadcast(spark, awkward_dir, output_dir, capsys):
+    loader, reader = spark.newSession(), spark.newSession()
+    loader.conf.set(BUCKETS_SETTING, "3")
+    reader.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    loading.curated_energy_load(loader, awkward_dir, output_dir)
+    for plan in (cost.monthly_cost_table, consumption.rolling_30_day_average, anomaly_reports.seasonal_zscores):
+        result = plan(reader, output_dir)
+        result.explain()
+        assert "Exchange" not in capsys.readouterr().out
+        assert_matches_sql(result, statement(plan.__name__), awkward_dir)
+    assert not spark.catalog.listTables()

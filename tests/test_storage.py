@@ -56,7 +56,7 @@ def test_upserts_merge_by_rule_ignore_replays_and_survive_compaction(spark, ware
         return summary_table(spark, rows, "key string, total long, note string")
 
     assert table.is_new()
-    table.upsert(batch(("a", 1, "x"), ("a", 1, "x"), ("b", 5, "kept")), 0)
+    table.upsert(batch(("a", 2, "x"), ("b", 5, "kept")), 0)
     for number in (1, 1, 2, 3, 2, 4):
         table.upsert(batch(("a", 10, None if number == 4 else "y")), number)
     assert warehouse.locate("counts/base-*")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wattshed.errors import DataCheckError
 from wattshed.models.kernels import LinearScorer, TreeScorer
-from wattshed.models.least_squares import fit_least_squares
+from wattshed.models.least_squares import LeastSquares, fit_least_squares
 from wattshed.operators.features import SAME_DAY_ENERGY, feature_expressions, model_inputs
 from wattshed.operators.tables import union_all
 from wattshed.session import run_for_each
@@ -62,8 +62,8 @@ class ModelSpec:
 class Regressor(ABC):
     """A fitted model of one target."""
 
-    def __init__(self, spec: ModelSpec, target: str, features: list[str]):
-        self.spec, self.target, self.features = spec, target, features
+    def __init__(self, spec: ModelSpec, target: str, features: list[str], train_rows: int):
+        self.spec, self.target, self.features, self.train_rows = spec, target, features, train_rows
 
     @abstractmethod
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
@@ -84,21 +84,24 @@ class Regressor(ABC):
     def save(self, warehouse: Warehouse, name: str) -> None:
         with warehouse.publishing(name) as path:
             description = {"spec": asdict(self.spec), "target": self.target, "features": self.features}
+            description["train_rows"] = self.train_rows
             text = json.dumps(description | self._store(path), indent=2)
             Folder(warehouse.spark, path).create_text(DESCRIPTION_FILE, text)
 
 
 class LinearModel(Regressor):
-    def __init__(self, target: str, features: list[str], intercept: float, coefficients: list[float]):
-        super().__init__(ModelSpec(LINEAR), target, features)
+    def __init__(self, target: str, features: list[str], train_rows: int, intercept: float, coefficients: list[float]):
+        super().__init__(ModelSpec(LINEAR), target, features, train_rows)
         self.intercept, self.coefficients = intercept, coefficients
 
-    def prediction(self, rows: DataFrame) -> Column:
-        terms = [f"{weight!r}D * {value}" for weight, value in zip(self.coefficients, model_inputs(rows, self.features))]
-        return F.expr(_balanced_sum([f"{self.intercept!r}D", *terms]))
+    @classmethod
+    def of(cls, fit: LeastSquares, target: str, features: list[str]) -> LinearModel:
+        return cls(target, features, fit.rows, fit.intercept, fit.coefficients)
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
-        return rows.withColumn(output, self.prediction(rows))
+        weighted = zip(self.coefficients, model_inputs(rows, self.features))
+        terms = [f"{self.intercept!r}D", *(f"{weight!r}D * {value}" for weight, value in weighted)]
+        return rows.withColumn(output, F.expr(_balanced_sum(terms)))
 
     def importances(self) -> dict[str, float]:
         return {name: abs(weight) for name, weight in zip(self.features, self.coefficients)}
@@ -113,8 +116,10 @@ class LinearModel(Regressor):
 class TreeModel(Regressor):
     """One or more MLlib tree ensembles, the ``members``, whose predictions are mixed by ``shares``."""
 
-    def __init__(self, spark: SparkSession, spec: ModelSpec, target: str, features: list[str], shares: list[float]):
-        super().__init__(spec, target, features)
+    def __init__(
+        self, spark: SparkSession, spec: ModelSpec, target: str, features: list[str], train_rows: int, shares: list
+    ):
+        super().__init__(spec, target, features, train_rows)
         self.spark, self.shares = spark, shares
         self.path: str | None = None
 
@@ -180,7 +185,7 @@ def fit_model(spec: ModelSpec, rows: DataFrame, target: str) -> Regressor | None
         raise DataCheckError(f"same-day energy values cannot be features: {sorted(leaking)}")
     if spec.kind == LINEAR:
         fit = fit_least_squares(rows, model_inputs(rows, features), target)
-        return fit and LinearModel(target, features, fit.intercept, fit.coefficients)
+        return fit and LinearModel.of(fit, target, features)
     if spec.kind in (RANDOM_FOREST, GRADIENT_BOOSTING):
         return _fit_trees(spec, rows, target, features)
     raise ValueError(f"unknown kind of model: {spec.kind}")
@@ -203,9 +208,10 @@ def feature_vector(rows: DataFrame, features: list[str]) -> Column:
 
 def _fit_trees(spec: ModelSpec, rows: DataFrame, target: str, features: list[str]) -> TreeModel | None:
     spark = rows.sparkSession
-    tasks = math.ceil(rows.count() / TREE_ROWS_PER_TASK)
-    if not tasks:
+    train_rows = rows.count()
+    if not train_rows:
         return None
+    tasks = math.ceil(train_rows / TREE_ROWS_PER_TASK)
     use_checkpoints(spark)
     # A fixed layout makes the seeded draws, and so the model, the same on every run and after a lost task.
     examples = (
@@ -225,7 +231,7 @@ def _fit_trees(spec: ModelSpec, rows: DataFrame, target: str, features: list[str
         shares = [1.0]
         boosting = GBTRegressor(maxIter=spec.trees, maxDepth=spec.depth, stepSize=spec.learning_rate, seed=spec.seed)
         estimators = [boosting.setMaxBins(BOOSTING_BINS)]
-    model = TreeModel(spark, spec, target, features, shares)
+    model = TreeModel(spark, spec, target, features, train_rows, shares)
     try:
         model.members = list(run_for_each(spark, lambda estimator: estimator.fit(examples), estimators).values())
     finally:

@@ -48,14 +48,14 @@ def keep_first_delivery(raw: DataFrame) -> DataFrame:
     return raw.selectExpr(*CLEANED_COLUMNS, position).where("position = 1").drop("position")
 
 
-def delivery(*carried: str) -> Column:
+def delivery() -> Column:
     """A raw row as a struct whose minimum is the row that ``keep_first_delivery`` keeps.
 
     Minimums of parts can be merged, which is what incremental jobs need. A null is held as NaN, which Spark
     orders after every number; ``delivered`` turns it back.
     """
     measures = [f"coalesce({name}, double('NaN')) AS {name}" for name in MEASURES]
-    return F.expr(f"struct({', '.join(['record_id', *measures, *carried])})")
+    return F.expr(f"struct(record_id, {', '.join(measures)})")
 
 
 def delivered(rows: DataFrame, *others: str) -> DataFrame:

@@ -120,6 +120,18 @@ def usable_features(portfolio: Portfolio, target: str, carry: Sequence[str] = ()
     return without_nulls(feature_table(portfolio, portfolio.reusable(target_history(portfolio, target, carry)), target))
 
 
+def usable_features_of_both(portfolio: Portfolio, carry: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """``usable_features`` of demand and of carbon, from one pass over the readings."""
+    aside = {name: f"carbon_{name}" for name in HISTORY_FEATURES}
+    carbon = target_history(portfolio, CARBON, [DEMAND, *carry]).withColumnsRenamed(aside)
+    both = portfolio.reusable(with_history(carbon, DEMAND))
+    histories = {
+        DEMAND: both.drop(CARBON, *aside.values()),
+        CARBON: both.drop(DEMAND, *aside).withColumnsRenamed({moved: name for name, moved in aside.items()}),
+    }
+    return {target: without_nulls(feature_table(portfolio, rows, target)) for target, rows in histories.items()}
+
+
 def complete_rows(features: DataFrame, split: str) -> DataFrame:
     """The rows of one split that a model can use: those without a null."""
     return without_nulls(features).where(f"data_split = '{split}'")

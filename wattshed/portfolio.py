@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattshed.operators.cleaning import curate_readings, fill_temperatures
 from wattshed.period import Period
 from wattshed.sources.inputs import RawTables
+from wattshed.sources.parquet_tables import read_table
 from wattshed.sources.schemas import BUILDING_DAY
 from wattshed.sources.scratch import materialize
 from wattshed.sources.warehouse import Warehouse
@@ -70,11 +71,11 @@ class Portfolio:
 
     def reusable(self, derived: DataFrame) -> DataFrame:
         """Rows derived from the readings, in a form that can be read repeatedly without cleaning the feed again."""
-        return derived if self._readings_are_stored else materialize(derived)
+        return derived if self._readings_are_stored else materialize(derived, by_building=True)
 
     def _curated(self, name: str) -> DataFrame | None:
         path = self._stored.get(f"curated/{name}")
-        return self.spark.read.parquet(path) if path else None
+        return read_table(self.spark, path) if path else None
 
     def _unchanged(self, name: str) -> DataFrame:
         return self._curated(name) or self.raw[name]

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.errors import MissingTableError
+from wattshed.sources.parquet_tables import read_table
 from wattshed.sources.warehouse import Warehouse
 
 MergeRule = Callable[[str], Column]
@@ -47,13 +48,13 @@ class KeyedTable:
         return any(number >= batch_id for kind in ("base", "batch") for number in self._parts(kind))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge the rows, which may repeat a key, into the table."""
+        """Merge the rows, which must hold each key once, into the table."""
         if self.has_batch(batch_id):
             return
         # Folding comes first, so that the latest batch stays apart for a restart to look at.
         if len(self._live_paths()) > self.compact_after:
             self._write("base", batch_id - 1, self.read())
-        self._write("batch", batch_id, self._merge(rows.withColumn("batch_id", F.lit(batch_id))))
+        self._write("batch", batch_id, rows.select(*self.keys, *self.rules))
 
     def batch(self, batch_id: int) -> DataFrame:
         """What one batch brought, one row per key."""
@@ -69,14 +70,15 @@ class KeyedTable:
         paths = self._live_paths()
         if not paths:
             raise MissingTableError(f"{self.name} has not received a batch yet")
-        rows = self.warehouse.spark.read.parquet(*paths)
+        rows = read_table(self.warehouse.spark, *paths)
         if before is not None:
             rows = rows.where(F.col("batch_id") < before)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").repartition(*matching.columns)
-        return self._merge(rows) if len(paths) > 1 else rows.drop("batch_id")
+        return self.reduce(rows) if len(paths) > 1 else rows.drop("batch_id")
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        """One row per key, by the table's rules."""
         return rows.groupBy(*self.keys).agg(*[rule(column).alias(column) for column, rule in self.rules.items()])
 
     def _write(self, kind: str, batch_id: int, rows: DataFrame) -> None:

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattshed.sources.parquet_tables import write_table
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
@@ -39,13 +41,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/wattshed-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, by_building: bool = False) -> DataFrame:
     """Compute the rows once, for several consumers.
 
     They are written as Parquet rather than cached: a lost executor costs no recomputation, each consumer
     reads only its own columns, and Spark knows their true size when it decides whether to broadcast them.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_table(rows, scratch_path(rows.sparkSession, "rows"), by_building)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.errors import MissingTableError
 from wattshed.sources.folders import Folder
+from wattshed.sources.parquet_tables import read_table, write_table
 from wattshed.sources.scratch import scratch_path
 
 PUBLISHED = "_PUBLISHED"
@@ -58,14 +59,14 @@ class Warehouse:
         except KeyError:
             raise MissingTableError(f"{name} has not been published in {self.folder.root}") from None
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table and return its stored rows."""
+    def write(self, name: str, rows: DataFrame, by_building: bool = False) -> DataFrame:
+        """Replace a table and return its stored rows. ``by_building`` asks for the bucketed layout."""
         with self.publishing(name) as path:
-            rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+            stored = write_table(rows, path, by_building)
+        return stored
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return read_table(self.spark, self.path(name))
 
     def append_log(self, name: str, rows: DataFrame) -> None:
         """Add rows to a log, which has no versions: earlier rows stay as they are."""

@@ -101,8 +101,8 @@ class TicketPriorLoad(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         run_together(
             self.portfolio.spark,
-            lambda: self.tickets.upsert(batch.where("maintenance_id IS NOT NULL"), batch_id),
-            lambda: self.daily_highs.upsert(batch.where("reading_date IS NOT NULL"), batch_id),
+            lambda: self.tickets.upsert(self.tickets.reduce(batch.where("maintenance_id IS NOT NULL")), batch_id),
+            lambda: self.daily_highs.upsert(self.daily_highs.reduce(batch.where("reading_date IS NOT NULL")), batch_id),
         )
         new_weeks = _prior_days(self.tickets.batch(batch_id))
         stored_days = self.daily_highs.read(matching=new_weeks.select(*BUILDING_DAY).distinct())
@@ -114,7 +114,8 @@ class TicketPriorLoad(StreamJob):
         )
         reported = F.isnotnull("electricity_kwh")
         found = {"peak": dated_peak("electricity_kwh", "reading_date"), "day_bits": day_bit("reading_date")}
-        self.matches.upsert(pairs.withColumns({name: F.when(reported, value) for name, value in found.items()}), batch_id)
+        evidence = pairs.withColumns({name: F.when(reported, value) for name, value in found.items()})
+        self.matches.upsert(self.matches.reduce(evidence), batch_id)
 
     def result(self) -> DataFrame:
         return self.matches.read().selectExpr(

@@ -25,17 +25,17 @@ class IncrementalCuration:
 
     def __init__(self, portfolio: Portfolio, warehouse: Warehouse):
         self.portfolio = portfolio
-        keys = ["reading_date", "building_id"]
         kept_rules = {"delivery": F.min, "first_batch": F.min, "last_batch": F.max}
-        self.kept = KeyedTable(warehouse, "incremental/kept_deliveries", keys, kept_rules)
-        self.verdicts = KeyedTable(warehouse, "incremental/readings", keys, dict.fromkeys(VERDICT_COLUMNS, newest))
+        self.kept = KeyedTable(warehouse, "incremental/kept_deliveries", BUILDING_DAY, kept_rules)
+        verdict_rules = dict.fromkeys(VERDICT_COLUMNS, newest)
+        self.verdicts = KeyedTable(warehouse, "incremental/readings", BUILDING_DAY, verdict_rules)
 
     def apply(self, deliveries: DataFrame, batch_no: int) -> None:
         """Merge a batch of raw rows. Numbers must ascend; a repeated or interrupted batch is safe to apply again."""
         if self.verdicts.has_batch(batch_no):
             return
-        numbered = deliveries.withColumns({"delivery": cleaning.delivery(), **dict.fromkeys(BATCH_RANGE, F.lit(batch_no))})
-        self.kept.upsert(numbered, batch_no)
+        days = cleaning.keep_first_delivery(deliveries).withColumn("delivery", cleaning.delivery())
+        self.kept.upsert(days.withColumns(dict.fromkeys(BATCH_RANGE, F.lit(batch_no))), batch_no)
 
         affected = self.kept.batch(batch_no).select("building_id").distinct()
         history = cleaning.delivered(self.kept.read(matching=affected), *BATCH_RANGE)
@@ -44,7 +44,7 @@ class IncrementalCuration:
         if not self.verdicts.is_new():
             verdict = F.struct(*VERDICT_COLUMNS)
             stored = self.verdicts.read(matching=affected).select(*BUILDING_DAY, verdict.alias("stored"))
-            changes = changes.join(stored, self.verdicts.keys, "left").where(~verdict.eqNullSafe(F.col("stored")))
+            changes = changes.join(stored, BUILDING_DAY, "left").where(~verdict.eqNullSafe(F.col("stored")))
         self.verdicts.upsert(changes, batch_no)
 
     def readings(self) -> DataFrame:

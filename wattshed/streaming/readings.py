@@ -12,6 +12,7 @@ from wattshed.operators import cleaning
 from wattshed.operators.profiling import value_faults
 from wattshed.session import run_together
 from wattshed.sources.keyed_table import KeyedTable
+from wattshed.sources.parquet_tables import read_table
 from wattshed.sources.schemas import BUILDING_DAY
 from wattshed.streaming.job import StreamJob
 
@@ -34,11 +35,14 @@ class ReadingIngest(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         reason = cleaning.first_broken(cleaning.admission_rules(self.portfolio.period))
-        judged = cleaning.with_registration(batch, self.portfolio.buildings).withColumn("reject_reason", reason)
-        admitted = judged.where("reject_reason IS NULL").select(
-            *BUILDING_DAY, cleaning.delivery().alias("delivery"), F.lit(1).alias("deliveries")
-        )
-        rejected = judged.where("reject_reason IS NOT NULL").select(*batch.columns, "reject_reason")
+
+        def judged(rows: DataFrame) -> DataFrame:
+            return cleaning.with_registration(rows, self.portfolio.buildings).withColumn("reject_reason", reason)
+
+        days = self.readings.reduce(batch.withColumns({"delivery": cleaning.delivery(), "deliveries": F.lit(1)}))
+        admitted = judged(days).where("reject_reason IS NULL")
+        # The quarantine keeps every row, so this join cannot be reduced first; Spark splits it if it is skewed.
+        rejected = judged(batch).where("reject_reason IS NOT NULL").select(*batch.columns, "reject_reason")
         run_together(
             self.portfolio.spark,
             lambda: self.readings.upsert(admitted, batch_id),
@@ -50,7 +54,7 @@ class ReadingIngest(StreamJob):
 
     def quarantine(self) -> DataFrame:
         """Every rejected delivery with its ``reject_reason``."""
-        return self.portfolio.spark.read.parquet(*self.warehouse.locate("quarantine/live_readings/*").values())
+        return read_table(self.portfolio.spark, *self.warehouse.locate("quarantine/live_readings/*").values())
 
 
 class QualityMonitor(StreamJob):
@@ -85,7 +89,8 @@ class QualityMonitor(StreamJob):
             *named({name: F.count_if(problem) for name, problem in self.problems.items()})
         )
         known = cleaning.with_registration(counted, self.portfolio.buildings)
-        self.counts.upsert(known.withColumn("orphan_rows", F.expr("if(is_registered, 0, orphan_rows)")), batch_id)
+        days = self.counts.reduce(known.withColumn("orphan_rows", F.expr("if(is_registered, 0, orphan_rows)")))
+        self.counts.upsert(days, batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()

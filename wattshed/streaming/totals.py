@@ -43,8 +43,10 @@ class DailyCityCarbon(StreamJob):
         return self.feed("fact_energy").where(self.portfolio.period.covers("reading_date")).drop("received_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        located = batch.join(self.portfolio.buildings.select("building_id", "city"), "building_id")
-        self.kept.upsert(located.select(*BUILDING_DAY, delivery("city").alias("delivery")), batch_id)
+        days = self.kept.reduce(batch.withColumn("delivery", delivery()))
+        located = days.join(self.portfolio.buildings.select("building_id", "city"), "building_id")
+        # The city is kept with the reading, so that it is taken out of the total that it was added to.
+        self.kept.upsert(located.withColumn("delivery", F.col("delivery").withField("city", F.col("city"))), batch_id)
 
         arrived = self.kept.batch(batch_id)
         earlier = self.kept.read(matching=arrived.select(*self.kept.keys), before=batch_id)
@@ -55,7 +57,8 @@ class DailyCityCarbon(StreamJob):
         )
         counting = delivered(entries, "delivery.city", "sign").where(" AND ".join(f"{fuel} >= 0" for fuel in FUELS))
         amounts = [f"CAST(sign * {fuel} AS {EXACT_KWH}) AS {fuel}" for fuel in FUELS]
-        self.totals.upsert(counting.selectExpr("city", "reading_date", "sign AS buildings", *amounts), batch_id)
+        changes = counting.selectExpr("city", "reading_date", "sign AS buildings", *amounts)
+        self.totals.upsert(self.totals.reduce(changes), batch_id)
 
     def result(self) -> DataFrame:
         days = self.totals.read().where("buildings > 0").withColumns({fuel: F.col(fuel).cast("double") for fuel in FUELS})

@@ -18,6 +18,7 @@ LINEAR_ONLY = dict.fromkeys([DEMAND, CARBON], [ModelSpec(LINEAR)])
 # Plans that give rows even when there is no input, and how many.
 FIXED_ROWS = {
     "anomaly_contamination_sweep": 7,
+    "anomaly_feature_set_comparison": 4,
     "dashboard_mart_export": 9,
     "end_to_end_refresh": 7,
     "forecast_plausibility_check": 1,

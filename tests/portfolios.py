@@ -61,7 +61,7 @@ def factor(source: str, value: float, effective: date) -> dict:
     return dict(zip(SCHEMAS["dim_emission_factor"].names, (source, value, effective)))
 
 
-def ticket(number: int, building_id: str, on: date, issue: str | None = "Emergency", cost: float | None = 100.0) -> dict:
+def ticket(number: int, building_id: str, on: date, issue: str | None = "Emergency", cost: float | None = 1.0) -> dict:
     return dict(zip(SCHEMAS["fact_maintenance"].names, (number, building_id, on, "Boiler", issue, 1.5, cost)))
 
 
@@ -120,9 +120,11 @@ def awkward_tables() -> dict[str, list[dict]]:
     readings = [damaged(ordinary("BUSY", on, 900) | {"record_id": copy % 2}) for on in reported for copy in range(5)]
     readings += [damaged(ordinary("NOISY", on, 400)) for on in reported if chance.random() < 0.9]
     readings += [ordinary("NOGAS", on, 200) | {"natural_gas_kwh": None} for on in reported[:40]]
-    readings += [ordinary("NOSUNDAY", on, 300) | ({"electricity_kwh": None} if on.weekday() == 6 else {}) for on in reported]
+    for on in reported:
+        readings.append(ordinary("NOSUNDAY", on, 300) | ({"electricity_kwh": None} if on.weekday() == 6 else {}))
     readings += [reading("STUCK", on, 77.7) for on in reported[300:]]
-    readings += [reading(name, on, 0.0, natural_gas_kwh=0.0) for name in ("VACANT", "VACANT2") for on in reported[380:440]]
+    for name in ("VACANT", "VACANT2"):
+        readings += [reading(name, on, 0.0, natural_gas_kwh=0.0) for on in reported[380:440]]
     readings += [reading("ONEDAY", date(2024, 2, 29)), reading("busy", MONDAY), reading("BUSY", date(1970, 1, 1))]
     readings += [reading("NOISY", date(2038, 1, 19)), *chance.sample(readings, 30)]
     chance.shuffle(readings)
@@ -133,7 +135,8 @@ def awkward_tables() -> dict[str, list[dict]]:
 
     ids = [row["building_id"] for row in buildings] + ["GHOST"]
     issues = ["Emergency", "Emergency", "emergency", "Emergency ", "Preventive", None]
-    lines = ["header", "1,B1,2024-01-31,1.5,,0,-2,0.5,8", '"2","B1","2024-02-29","1","","0","2","0.5","8"', "", None, "3;B1"]
+    quoted = '"2","B1","2024-02-29","1","","0","2","0.5","8"'
+    lines = ["header", "1,B1,2024-01-31,1.5,,0,-2,0.5,8", quoted, "", None, "3;B1"]
     return {
         "dim_building": buildings,
         "fact_energy": readings,

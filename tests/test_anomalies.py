@@ -74,7 +74,8 @@ def test_the_sweep_and_the_flags_follow_from_the_stored_scores(spark, medium_war
     best = max(sweep, key=lambda level: level.f1_score)
     assert [level for level in sweep if level.is_chosen] == [best]
     assert best.f1_score > 0.5 and best.flagged_rows == flags.anomaly_flag.sum()
-    assert set(flags.contamination) == {best.contamination_ppm / 1e6} == {stored.read("models/anomaly").first().contamination}
+    saved = stored.read("models/anomaly").first()
+    assert set(flags.contamination) == {best.contamination_ppm / 1e6} == {saved.contamination}
 
 
 def test_the_sweep_does_not_depend_on_how_the_readings_are_stored(spark, medium_dir, run_dir):
@@ -85,13 +86,19 @@ def test_the_sweep_does_not_depend_on_how_the_readings_are_stored(spark, medium_
 def test_the_reports_accept_the_stored_flags(spark, medium_warehouse, run_dir):
     flagged = Warehouse(spark, run_dir).read(anomaly_reports.FLAGS_TABLE).where("anomaly_flag").count()
     assert anomaly_reports.anomaly_maintenance_matches(spark, medium_warehouse, run_dir).count() == flagged
-    assert anomaly_reports.anomaly_building_ranking(spark, medium_warehouse, run_dir).first().portfolio_anomaly_days == flagged
-    for report in (anomaly_reports.anomaly_monthly_counts, anomaly_reports.anomaly_severity_histogram, anomaly_reports.anomaly_timeline):
+    leader = anomaly_reports.anomaly_building_ranking(spark, medium_warehouse, run_dir).first()
+    assert leader.portfolio_anomaly_days == flagged
+    for report in (
+        anomaly_reports.anomaly_monthly_counts,
+        anomaly_reports.anomaly_severity_histogram,
+        anomaly_reports.anomaly_timeline,
+    ):
         assert sum(row.anomaly_days for row in report(spark, medium_warehouse, run_dir).collect()) == flagged
 
 
 def test_the_zscore_alone_beats_the_rich_feature_sets(spark, medium_warehouse):
-    sets = {row.feature_set: row for row in anomaly_detection.anomaly_feature_set_comparison(spark, medium_warehouse).collect()}
+    compared = anomaly_detection.anomaly_feature_set_comparison(spark, medium_warehouse)
+    sets = {row.feature_set: row for row in compared.collect()}
     assert sets["univariate"].recall_score > 0.6
     assert sets["univariate"].f1_score > max(sets["rich_monthly"].f1_score, sets["rich_annual"].f1_score)
     assert all(0 < row.flagged_rows <= 0.005 * row.scored_rows + 1 for row in sets.values()) and len(sets) == 4

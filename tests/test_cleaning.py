@@ -44,7 +44,7 @@ def test_capped_occupancy_counts_for_the_lenient_median_only(spark, make_dir):
 
 
 def test_a_weekday_without_values_is_filled_leniently_and_rejected_strictly(spark, make_dir):
-    rows = [reading("A", day(0), 10.0), reading("A", day(1), 40.0), reading("A", day(2), -1.0), reading("A", day(7), None)]
+    rows = [reading("A", day(offset), value) for offset, value in {0: 10.0, 1: 40.0, 2: -1.0, 7: None}.items()]
     data_dir = make_dir(fact_energy=rows, dim_building=[building("A")])
     adjusted = quality.imputation_provenance(spark, data_dir)
     assert by_date(adjusted, "fix_rule") == ["building_median", "weekday_median"]

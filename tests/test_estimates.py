@@ -33,7 +33,8 @@ def test_intensity_quantiles_miss_by_at_most_a_thousandth_of_the_ranks(spark, da
 
 
 def test_screening_bounds_rest_on_near_medians(spark, data_dir):
-    groups = dict(exact("SELECT building_id, list(electricity_kwh) FROM fact_energy WHERE electricity_kwh >= 0 GROUP BY 1", data_dir))
+    sql = "SELECT building_id, list(electricity_kwh) FROM fact_energy WHERE electricity_kwh >= 0 GROUP BY 1"
+    groups = dict(exact(sql, data_dir))
     for row in sketches.approx_outlier_bounds(spark, data_dir).collect():
         values = np.array(groups.pop(row.building_id))
         assert row.value_count == len(values)
@@ -49,14 +50,16 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
     sql = """SELECT coalesce(strftime(received_at, '%Y-%m'), '(all)'), count(*), count(DISTINCT building_id),
                     count(DISTINCT (building_id, reading_date))
              FROM fact_energy GROUP BY ROLLUP (strftime(received_at, '%Y-%m'))"""
-    estimated, counted = sorted(sketches.approx_feed_cardinality(spark, data_dir).collect()), sorted(exact(sql, data_dir))
+    estimated = sorted(sketches.approx_feed_cardinality(spark, data_dir).collect())
+    counted = sorted(exact(sql, data_dir))
     for estimate, truth in zip(estimated, counted, strict=True):
         assert estimate[:2] == truth[:2]
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)
 
 
 def test_the_plot_sample_holds_real_readings_in_fair_proportions(spark, data_dir):
-    sql = "SELECT building_id, reading_date, temperature_f, occupancy_rate, electricity_kwh, energy FROM ${weather_readings}"
+    sql = """SELECT building_id, reading_date, temperature_f, occupancy_rate, electricity_kwh, energy
+             FROM ${weather_readings}"""
     population = {row[:2]: row for row in exact(sql, data_dir)}
     sample = load_patterns.weather_load_sample(spark, data_dir).collect()
     assert len({row[:2] for row in sample}) == len(sample) == min(6000, len(population))

@@ -24,7 +24,9 @@ FIXED_ROWS = {
     "forecast_plausibility_check": 1,
 }
 UNSTATED = [
-    name for name in all_plans() if not (SQL_DIR / f"{name}.sql").exists() and name not in ("load_staging_csv", "refresh")
+    name
+    for name in all_plans()
+    if not (SQL_DIR / f"{name}.sql").exists() and name not in ("load_staging_csv", "refresh")
 ]
 
 
@@ -33,7 +35,7 @@ def test_a_plan_copes_with_empty_tables(spark, empty_dir, name):
     assert len(all_plans()[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
 
 
-def test_a_refresh_resumes_at_the_stage_that_failed_and_feeds_the_export(spark, awkward_dir, warehouse, output_dir, monkeypatch):
+def test_a_refresh_resumes_where_it_failed_and_feeds_the_export(spark, awkward_dir, warehouse, output_dir, monkeypatch):
     def run(**options):
         return refresh.refresh(spark, awkward_dir, output_dir, candidates=LINEAR_ONLY, **options).collect()
 
@@ -59,7 +61,8 @@ def test_a_refresh_resumes_at_the_stage_that_failed_and_feeds_the_export(spark,
     manifest = {row.table_name: row for row in from_refresh}
     assert manifest["fact_energy"][1:] == manifest["anomaly_flags"][1:]
     assert manifest["dim_date"].row_count == 1917 and manifest["dim_date"].buildings is None
-    assert manifest["fact_maintenance"].orphan_rows == Portfolio(spark, awkward_dir).tickets.where("building_id = 'GHOST'").count()
+    unregistered = Portfolio(spark, awkward_dir).tickets.where("building_id = 'GHOST'")
+    assert manifest["fact_maintenance"].orphan_rows == unregistered.count()
     schema = warehouse.read("curated/fact_energy").schema
     exported = read_csv(spark, f"{warehouse.path(mart.MART)}/fact_energy.csv", schema)
     assert_matches_sql(exported, statement("curated_energy_load"), awkward_dir)

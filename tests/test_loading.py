@@ -36,7 +36,7 @@ TRICKY_TEXTS = [
 
 @pytest.mark.parametrize("texts", [TRICKY_TEXTS, TRICKY_TEXTS[::-1], ["first\r\nrow"]])
 def test_csv_files_give_back_every_text(spark, tmp_path, texts):
-    rows = summary_table(spark, [(text, number, text) for number, text in enumerate(texts)], "a string, n int, b string")
+    rows = summary_table(spark, [(text, n, text) for n, text in enumerate(texts)], "a string, n int, b string")
     write_csv(rows, str(tmp_path / "texts"))
     assert_same_rows(read_csv(spark, str(tmp_path / "texts"), rows.schema).collect(), rows.collect())
 
@@ -72,7 +72,8 @@ def test_a_missing_table_or_a_wrong_type_is_reported_by_name(spark, tmp_path):
     raw = RawTables(spark, str(tmp_path))
     with pytest.raises(MissingTableError, match="fact_energy"):
         raw.check_schemas(["fact_energy"])
-    spark.sql("SELECT 'x' AS energy_source, 1 AS emission_factor").write.parquet(f"{tmp_path}/dim_emission_factor.parquet")
+    mistyped = spark.sql("SELECT 'x' AS energy_source, 1 AS emission_factor")
+    mistyped.write.parquet(f"{tmp_path}/dim_emission_factor.parquet")
     with pytest.raises(DataCheckError, match="emission_factor should be double but is int.*date but is missing"):
         raw.check_schemas(["dim_emission_factor"])
 
@@ -137,8 +138,9 @@ def test_the_curated_load_quarantines_with_reasons_and_can_be_repeated(spark, ma
         "operating_hours_over_24",
         "unregistered_building",
     ]
-    log = warehouse.read_log(loading.AUDIT_LOG).collect()
-    assert len(log) == 8 and len({row.run_at for row in log}) == 2
+    log = warehouse.read_log(loading.AUDIT_LOG)
+    assert log.count() == 8 and log.select("run_at").distinct().count() == 2
+    assert_matches_sql(log.drop("run_at").distinct(), statement("quality_audit_log"), data_dir)
 
 
 def test_a_report_on_the_warehouse_equals_the_one_on_raw_tables(spark, medium_dir, medium_warehouse):

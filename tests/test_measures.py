@@ -27,7 +27,10 @@ def data_dir(tmp_path_factory):
             reading("B", date(2023, 1, 10), 90.0),
         ],
         fact_energy_cost=[tariff("A", date(2023, 1, 1))],
-        dim_emission_factor=[factor("Grid Electricity", 0.5, date(2023, 1, 1)), factor("Natural Gas", 0.2, date(2023, 1, 1))],
+        dim_emission_factor=[
+            factor("Grid Electricity", 0.5, date(2023, 1, 1)),
+            factor("Natural Gas", 0.2, date(2023, 1, 1)),
+        ],
     )
 
 
@@ -75,7 +78,9 @@ def test_growth_looks_past_the_year_slicer_but_not_past_a_gap(portfolio):
     assert {row.mom_growth for row in evaluate(portfolio, names, ["month_start"]).collect()} == {None}
 
 
-@pytest.mark.parametrize(("names", "by"), [(["profit"], []), (["readings"], ["colour"]), (["mom_growth"], ["calendar_year"])])
+@pytest.mark.parametrize(
+    ("names", "by"), [(["profit"], []), (["readings"], ["colour"]), (["mom_growth"], ["calendar_year"])]
+)
 def test_meaningless_requests_are_refused(portfolio, names, by):
     with pytest.raises(ValueError):
         evaluate(portfolio, names, by)

@@ -69,7 +69,8 @@ def test_a_model_predicts_alike_when_fitted_reloaded_and_inside_a_task(features,
     fitted.save(warehouse, "model")
     loaded, test = load_model(warehouse, "model"), complete_rows(features, "test")
     both = loaded.predict(fitted.predict(test, "before").select(*reversed(test.columns), "before"), "after")
-    scored = both.selectExpr("before", "after", f"array({', '.join(model_inputs(test, loaded.features))}) AS x").toPandas()
+    inputs = ", ".join(model_inputs(test, loaded.features))
+    scored = both.selectExpr("before", "after", f"array({inputs}) AS x").toPandas()
     assert (loaded.spec, loaded.features) == (spec, fitted.features)
     assert scored.after.tolist() == scored.before.tolist()
     assert loaded.scorer()(np.stack(scored.x)) == pytest.approx(scored.before.to_numpy(), rel=1e-9)
@@ -91,9 +92,9 @@ def test_training_ranks_by_rmse_and_keeps_the_winner(spark, medium_warehouse, wa
     assert [row.rmse_rank for row in ranked] == [1, 2, 3]
     assert ranked[0].rmse_gain > 0 and ranked[0].r2 > 0.8
     linear = next(row for row in ranked if row.model_name == LINEAR)
-    squared = (direct.error**2).mean()
+    squared, naive_mae = (direct.error**2).mean(), abs(direct.actual - direct.lag_1).mean()
     assert (linear.test_rows, linear.mae, linear.rmse, linear.r2, linear.naive_mae) == pytest.approx(
-        (len(direct), direct.error.mean(), squared**0.5, 1 - squared / direct.actual.var(ddof=0), abs(direct.actual - direct.lag_1).mean())
+        (len(direct), direct.error.mean(), squared**0.5, 1 - squared / direct.actual.var(ddof=0), naive_mae)
     )
     assert load_model(warehouse, f"models/{DEMAND}").spec.kind == ranked[0].model_name
     assert warehouse.read(f"reports/{DEMAND}_model_comparison").where("fit_seconds > 0").count() == 3
@@ -102,10 +103,12 @@ def test_training_ranks_by_rmse_and_keeps_the_winner(spark, medium_warehouse, wa
 
 
 def test_tuning_saves_the_settings_with_the_lowest_validation_error(spark, small_dir, warehouse, output_dir):
-    results = training.demand_model_tuning(spark, small_dir, output_dir, (1, 4), (1, 4), (0.3,)).orderBy("place").collect()
+    grid = {"tree_counts": (1, 4), "depths": (1, 4), "learning_rates": (0.3,)}
+    results = training.demand_model_tuning(spark, small_dir, output_dir, **grid).orderBy("place").collect()
     assert {(row.trees, row.depth) for row in results} == {(1, 1), (1, 4), (4, 1), (4, 4)}
     assert [row.mean_rmse for row in results] == sorted(row.mean_rmse for row in results)
-    assert [row.is_best for row in results] == [row.test_rmse is not None for row in results] == [True, False, False, False]
+    assert [row.is_best for row in results] == [True, False, False, False]
+    assert all(row.is_best == (row.test_rmse is not None) for row in results)
     saved = load_model(warehouse, f"models/{DEMAND}_tuned").spec
     assert (saved.trees, saved.depth) == (results[0].trees, results[0].depth) != (1, 1)
 
@@ -116,7 +119,8 @@ def test_scoring_equals_a_direct_fit(spark, medium_warehouse, direct):
 
 
 def test_worst_days_equal_those_of_a_direct_fit(spark, medium_warehouse, direct, direct_carbon):
-    for plan, frame in ((predictions.worst_predicted_days, direct), (predictions.worst_predicted_carbon_days, direct_carbon)):
+    frames = {predictions.worst_predicted_days: direct, predictions.worst_predicted_carbon_days: direct_carbon}
+    for plan, frame in frames.items():
         worst = plan(spark, medium_warehouse).toPandas().sort_values("place")
         assert worst[BUILDING_DAY].values.tolist() == frame.nlargest(10, "error")[BUILDING_DAY].values.tolist()
         assert worst.error_p99.tolist() == pytest.approx([frame.error.quantile(0.99)] * 10)
@@ -126,7 +130,8 @@ def test_worst_days_equal_those_of_a_direct_fit(spark, medium_warehouse, direct,
 
 def test_building_errors_equal_those_of_a_direct_fit(spark, medium_warehouse, direct):
     errors = predictions.building_prediction_error(spark, medium_warehouse)
-    expected = [(name, len(rows), rows.error.mean(), direct.error.mean()) for name, rows in direct.groupby("building_id")]
+    overall = direct.error.mean()
+    expected = [(name, len(rows), rows.error.mean(), overall) for name, rows in direct.groupby("building_id")]
     assert_same_rows(errors.select("building_id", "test_rows", "model_mae", "portfolio_mae").collect(), expected, 1e-6)
 
 

@@ -32,7 +32,8 @@ def test_a_rank_is_one_more_than_the_number_of_lower_values(spark, values):
 def test_quantiles_by_group_when_one_group_holds_most_rows(spark):
     chance = np.random.default_rng(1)
     groups = {"hot": chance.lognormal(size=20_000).round(3), "pair": np.array([1.0, 900.0]), "one": np.array([-2.0])}
-    rows = summary_table(spark, [(name, x) for name, xs in groups.items() for x in xs.tolist()], "name string, x double")
+    pairs = [(name, value) for name, values in groups.items() for value in values.tolist()]
+    rows = summary_table(spark, pairs, "name string, x double")
     found = exact_quantiles(rows, "x", FRACTIONS, by=["name"]).collect()
     assert len(found) == len(groups) * len(FRACTIONS)
     for name, fraction, quantile in found:

@@ -62,3 +62,6 @@ def test_upserts_merge_by_rule_ignore_replays_and_survive_compaction(spark, ware
     assert warehouse.locate("counts/base-*")
     assert sorted(table.read().collect()) == [("a", 42, None), ("b", 5, "kept")]
     assert table.read(matching=table.batch(4).select("key"), before=4).collect() == [("a", 32, "y")]
+    table.upsert(batch(("c", 1, None)), 9)
+    with pytest.raises(ValueError, match="earlier batch 7"):
+        table.upsert(batch(("c", 1, None)), 7)

@@ -65,8 +65,10 @@ def test_a_late_lower_record_replaces_the_stored_reading(spark, make_dir, wareho
     job.drain()
     land(tmp_path, 1, fact_energy=[reading("A", day(0), -5.0, occupancy_rate=1.2), reading("A", date(2031, 1, 1))])
     job.drain()
-    assert job.result().select("record_id", "electricity_kwh", "occupancy_rate", "deliveries").collect() == [(1, None, 1.0, 2)]
-    assert sorted(row.reject_reason for row in job.quarantine().collect()) == ["date_out_of_range", "unregistered_building"]
+    stored = job.result().select("record_id", "electricity_kwh", "occupancy_rate", "deliveries")
+    assert stored.collect() == [(1, None, 1.0, 2)]
+    reasons = sorted(row.reject_reason for row in job.quarantine().collect())
+    assert reasons == ["date_out_of_range", "unregistered_building"]
 
 
 def test_a_city_total_vanishes_when_its_only_reading_is_replaced_by_a_faulty_one(spark, make_dir, warehouse, tmp_path):
@@ -84,12 +86,13 @@ def test_a_ticket_is_updated_when_its_readings_arrive_later(spark, empty_dir, wa
     land(tmp_path, 0, fact_maintenance=[ticket(1, "A", day(0))])
     job.drain()
     assert job.result().collect() == [(1, "A", day(0), 0, None, None)]
-    land(tmp_path, 1, fact_energy=[reading("A", day(n), value) for n, value in {-8: 900.0, -7: 5.0, 0: 5.0, 1: 900.0}.items()])
+    loads = {-8: 900.0, -7: 5.0, 0: 5.0, 1: 900.0}
+    land(tmp_path, 1, fact_energy=[reading("A", day(offset), value) for offset, value in loads.items()])
     job.drain()
     assert job.result().collect() == [(1, "A", day(0), 2, 5.0, day(-7))]
 
 
-def test_incremental_curation_equals_a_full_reload_after_every_batch(spark, awkward_dir, make_dir, warehouse, monkeypatch):
+def test_incremental_curation_always_equals_a_full_reload(spark, awkward_dir, make_dir, warehouse, monkeypatch):
     tables, received = awkward_tables(), []
     curation = IncrementalCuration(Portfolio(spark, awkward_dir), warehouse)
     rows = tables["fact_energy"]

@@ -37,7 +37,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("wattshed").setLevel(logging.INFO)
-    result = options.run(SparkSession.getActiveSession() or build_session(options.master), options)
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    result = options.run(SparkSession.getActiveSession() or build_session(options.master, settings), options)
     if options.save_parquet:
         result.write.parquet(options.save_parquet)
     elif options.save_csv:
@@ -50,6 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("data_dir", help="a folder of raw tables, or a warehouse that a load has filled")
     common.add_argument("--master", help="the Spark master, if not left to spark-submit")
+    common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     destination = common.add_mutually_exclusive_group()
     destination.add_argument("--show", type=int, default=20, metavar="ROWS", help="print this many result rows")
     destination.add_argument("--save-parquet", metavar="PATH", help="write the result to a new folder")

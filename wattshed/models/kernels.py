@@ -169,19 +169,18 @@ def as_matrix(column: pa.Array) -> np.ndarray:
 
 
 def cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce a task's rows to one per ``fold``, the first column: count, means and centred cross products."""
+    """Reduce a task's ``values`` to one row per ``fold``: their count, means and centred cross products."""
     totals: dict[int, tuple[int, np.ndarray, np.ndarray]] = {}
-    for batch in batches:
-        folds, *columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-        values = np.array(columns)
+    for batch in filter(len, batches):
+        folds, values = batch["fold"].to_numpy(), as_matrix(batch["values"])
         for fold in np.unique(folds).tolist():
-            part = values[:, folds == fold]
+            part = values[folds == fold]
             # Measuring from a value that occurs keeps the spread of a constant column at exactly zero.
-            mean = part[:, 0] + (part - part[:, :1]).mean(axis=1)
-            centred, added = part - mean[:, None], part.shape[1]
+            mean = part[0] + (part - part[0]).mean(axis=0)
+            centred, added = part - mean, len(part)
             count, old_mean, products = totals.get(fold, (0, mean, 0.0))
             shift, share = mean - old_mean, added / (count + added)
-            products = products + centred @ centred.T + np.outer(shift, shift) * count * share
+            products = products + centred.T @ centred + np.outer(shift, shift) * count * share
             totals[fold] = count + added, old_mean + shift * share, products
     for fold, (count, mean, products) in totals.items():
         yield pa.RecordBatch.from_pydict({"fold": [fold], "n": [count], "mean": [mean], "products": [products.ravel()]})

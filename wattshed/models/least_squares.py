@@ -42,8 +42,9 @@ def fit_before_cutoffs(
     Tasks are merged cell by cell in Spark, so what is collected has the size of one matrix per cutoff.
     """
     width = len(inputs) + 1
-    columns = [F.expr(value).alias(f"x{index}") for index, value in enumerate([*inputs, target])]
-    parts = rows.select(fold.cast("long").alias("fold"), *columns).mapInArrow(
+    # One array crosses into Python at a fraction of the cost of as many separate columns.
+    values = F.expr(f"array({', '.join([*inputs, target])})").alias("values")
+    parts = rows.select(fold.cast("long").alias("fold"), values).mapInArrow(
         cross_products, "fold long, n long, mean array<double>, products array<double>"
     )
     cells = (

@@ -38,8 +38,10 @@ GRADIENT_BOOSTING = "gradient_boosting"
 DESCRIPTION_FILE = "model.json"
 
 # Every task of a tree fit fills and ships a histogram for every open node, however few rows it holds.
-# Training sets are therefore cut into tasks by size, not by the number of cores.
-TREE_ROWS_PER_TASK = 250_000
+# Training sets are therefore cut by size: into larger tasks for deep trees, and again once tasks abound.
+ROWS_PER_TASK = {RANDOM_FOREST: 250_000, GRADIENT_BOOSTING: 50_000}
+MANY_TASKS = 1024
+MAX_ROWS_PER_TASK = 4_000_000
 
 # A forest whose rows make fewer tasks than this is grown as several smaller ones at once, to use the cores.
 FOREST_MIN_TASKS = 8
@@ -211,7 +213,7 @@ def _fit_trees(spec: ModelSpec, rows: DataFrame, target: str, features: list[str
     train_rows = rows.count()
     if not train_rows:
         return None
-    tasks = math.ceil(train_rows / TREE_ROWS_PER_TASK)
+    tasks = math.ceil(max(min(train_rows / ROWS_PER_TASK[spec.kind], MANY_TASKS), train_rows / MAX_ROWS_PER_TASK))
     use_checkpoints(spark)
     # A fixed layout makes the seeded draws, and so the model, the same on every run and after a lost task.
     examples = (

@@ -74,7 +74,9 @@ def severity_histogram(flags: DataFrame, bins: int = 20) -> DataFrame:
         low, high = (low, high) if low < high else (low - 0.5, high + 0.5)
         edges = [*(low + (high - low) * step / bins for step in range(bins)), high]
     axis = summary_table(
-        flags.sparkSession, zip(range(1, bins + 1), edges, edges[1:]), "bin_no int, lower_edge double, upper_edge double"
+        flags.sparkSession,
+        zip(range(1, bins + 1), edges, edges[1:]),
+        "bin_no int, lower_edge double, upper_edge double",
     )
     bin_no = F.expr(" + ".join(["1", *(f"int(elec_zscore >= {edge!r}D)" for edge in edges[1:-1])]))
     counts = scores.groupBy(bin_no.alias("bin_no")).agg(F.count("*").alias("anomaly_days"))

@@ -69,22 +69,28 @@ def repair_readings(kept: DataFrame) -> DataFrame:
 
     Each filled measure comes with ``raw_<measure>`` and ``rule_<measure>``, the rule that changed it, if any.
     """
-    steps = {
-        "raw_{m}": "{m}",
-        "sound_{m}": "{corrected}",
-        "weekday_{m}": "coalesce(sound_{m}, median(sound_{m}) " + BY_WEEKDAY + ")",
-        "{m}": "coalesce(weekday_{m}, median(weekday_{m}) " + BY_BUILDING + ")",
-        "rule_{m}": """CASE WHEN sound_{m} = raw_{m} THEN NULL
-                            WHEN sound_{m} IS NOT NULL THEN 'capped'
-                            WHEN weekday_{m} IS NOT NULL THEN 'weekday_median'
-                            WHEN {m} IS NOT NULL THEN 'building_median'
-                            ELSE 'unfilled' END""",
-    }
-    rows = _by_building(kept)
-    for name, formula in steps.items():
-        step = {name.format(m=measure): formula.format(m=measure, corrected=sql) for measure, sql in CORRECTIONS.items()}
-        rows = rows.withColumns(formulas(step))
-    return rows.selectExpr(*CLEANED_COLUMNS, *[f"{part}_{name}" for name in CORRECTIONS for part in ("raw", "rule")])
+
+    def filled(column: str, group: str) -> Column:
+        return F.expr(f"coalesce({column}, median({column}) {group})")
+
+    def rule(name: str) -> Column:
+        return F.expr(
+            f"""CASE WHEN sound_{name} = raw_{name} THEN NULL
+                     WHEN sound_{name} IS NOT NULL THEN 'capped'
+                     WHEN weekday_{name} IS NOT NULL THEN 'weekday_median'
+                     WHEN {name} IS NOT NULL THEN 'building_median'
+                     ELSE 'unfilled' END"""
+        )
+
+    return (
+        _by_building(kept)
+        .withColumns(formulas({f"raw_{name}": name for name in FILLED_MEASURES}))
+        .withColumns(formulas({f"sound_{name}": CORRECTIONS[name] for name in FILLED_MEASURES}))
+        .withColumns({f"weekday_{name}": filled(f"sound_{name}", BY_WEEKDAY) for name in FILLED_MEASURES})
+        .withColumns({name: filled(f"weekday_{name}", BY_BUILDING) for name in FILLED_MEASURES})
+        .withColumns({f"rule_{name}": rule(name) for name in FILLED_MEASURES})
+        .selectExpr(*CLEANED_COLUMNS, *[f"{part}_{name}" for name in FILLED_MEASURES for part in ("raw", "rule")])
+    )
 
 
 def clean_readings(raw: DataFrame) -> DataFrame:

@@ -68,12 +68,14 @@ def categories(buildings: DataFrame) -> dict[str, list[str]]:
     found = values.limit(MAX_CATEGORIES + 1).collect()
     if len(found) > MAX_CATEGORIES:
         raise DataCheckError(f"the register has over {MAX_CATEGORIES} types and cities, too many for one column each")
-    return {name: sorted(row.value for row in found if row.source == source) for name, (source, _) in INDICATORS.items()}
+    return {
+        name: sorted(row.value for row in found if row.source == source) for name, (source, _) in INDICATORS.items()
+    }
 
 
-def is_warm_up() -> Column:
+def is_warm_up(rows: int = WARM_UP_ROWS) -> Column:
     """Whether a reading is among its building's first, whose history would have to be invented."""
-    return F.expr(f"row_number() OVER ({SERIES}) <= {WARM_UP_ROWS}")
+    return F.expr(f"row_number() OVER ({SERIES}) <= {rows}")
 
 
 def data_split(period: Period) -> Column:
@@ -81,16 +83,18 @@ def data_split(period: Period) -> Column:
     return F.expr(f"if(reading_date < DATE '{period.test_start}', 'train', 'test')")
 
 
-def with_history(readings: DataFrame, target: str) -> DataFrame:
+def with_history(
+    readings: DataFrame, target: str, lags: Sequence[int] = LAGS, windows: Sequence[int] = ROLLING_WINDOWS
+) -> DataFrame:
     """Add ``is_warm_up`` and the target's lags and rolling means over the building's earlier rows.
 
     A mean over a missing value is null. Warm-up rows have no full history, and theirs must not be used.
     """
-    history = {f"lag_{rows}": f"lag({target}, {rows}) OVER ({SERIES})" for rows in LAGS}
-    for rows in ROLLING_WINDOWS:
+    history = {f"lag_{rows}": f"lag({target}, {rows}) OVER ({SERIES})" for rows in lags}
+    for rows in windows:
         total = f"sum(coalesce({target}, double('NaN'))) OVER ({SERIES} ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING)"
         history[f"rolling_mean_{rows}"] = f"nanvl({total} / {rows}, NULL)"
-    return readings.withColumns({**formulas(history), "is_warm_up": is_warm_up()})
+    return readings.withColumns({**formulas(history), "is_warm_up": is_warm_up(max([*lags, *windows]))})
 
 
 def target_history(portfolio: Portfolio, target: str, carry: Sequence[str] = ()) -> DataFrame:

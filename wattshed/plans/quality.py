@@ -79,8 +79,11 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_reading_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the building-days that were delivered more than once; ``versions`` above 1 means they disagree."""
+    deliveries = RawTables(spark, data_dir)["fact_energy"]
+    # Counting on the key alone is cheap, and spares the distinct counts for the many days delivered once.
+    repeated = materialize(deliveries.groupBy(*BUILDING_DAY).count().where("count > 1").drop("count"))
     return (
-        RawTables(spark, data_dir)["fact_energy"]
+        deliveries.join(repeated, BUILDING_DAY, "left_semi")
         .groupBy(*BUILDING_DAY)
         .agg(
             (F.count("*") - 1).alias("extra_rows"),
@@ -90,7 +93,6 @@ def duplicate_reading_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("electricity_kwh").alias("min_electricity_kwh"),
             F.max("electricity_kwh").alias("max_electricity_kwh"),
         )
-        .where("extra_rows > 0")
     )
 
 
@@ -263,4 +265,5 @@ def require_repaired(rows: DataFrame, group: str, filled: list[str], impossible:
 
 
 def _weather_changes(weather: DataFrame) -> DataFrame:
-    return as_rows(count_where(weather, {"impute_temperature": F.isnull("temperature_f")}), "step_name", "rows_affected")
+    missing = profiling.count_missing_temperatures(weather).toDF("impute_temperature")
+    return as_rows(missing, "step_name", "rows_affected")

@@ -18,7 +18,8 @@ SELECT 'dim_building' AS table_name, * FROM (UNPIVOT (
     SELECT
         count(*) - count(*) FILTER (length(building_id) <= 10) AS building_id,
         count(*) - count(*) FILTER (building_name IS NOT NULL) AS building_name,
-        count(*) - count(*) FILTER (building_type IN ('Office', 'Retail', 'Hospital', 'School', 'Warehouse', 'Mixed-Use'))
+        count(*) - count(*) FILTER (
+            building_type IN ('Office', 'Retail', 'Hospital', 'School', 'Warehouse', 'Mixed-Use'))
             AS building_type,
         count(*) - count(*) FILTER (length(city) <= 50) AS city,
         count(*) - count(*) FILTER (floor_area_sqft > 0) AS floor_area_sqft,

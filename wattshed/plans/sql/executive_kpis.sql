@@ -6,7 +6,9 @@ WITH cells AS (
     GROUP BY CUBE (year(month_start), city)
     HAVING count(*) > 0
 ),
-areas AS (SELECT coalesce(city, '(all)') AS city_slicer, sum(floor_area_sqft) AS area FROM dim_building GROUP BY ROLLUP (city))
+areas AS (
+    SELECT coalesce(city, '(all)') AS city_slicer, sum(floor_area_sqft) AS area FROM dim_building GROUP BY ROLLUP (city)
+)
 SELECT coalesce(c.y::VARCHAR, '(all)') AS year_slicer, c.city_slicer, c.energy AS total_energy_kwh,
        c.carbon_kg AS total_carbon_kg, c.total_cost, c.energy / nullif(area, 0) AS energy_intensity,
        c.renewable_share, c.energy / nullif(earlier.energy, 0) - 1 AS yoy_growth

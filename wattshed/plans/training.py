@@ -118,10 +118,10 @@ def train_and_compare(portfolio: Portfolio, warehouse: Warehouse, target: str, s
             lambda: warehouse.write(f"reports/{target}_top_features", top_features(spark, [best.model])),
             lambda: warehouse.write(f"reports/{target}_worst_days", worst_days(absolute_errors(best.scored, target))),
         )
-    rows = [
-        (trial.model.spec.kind, train_rows, test_rows, *(trial.metrics[name] for name in METRICS), rank, trial.fit_seconds)
-        for rank, trial in enumerate(trials, start=1)
-    ]
+    rows = []
+    for rank, trial in enumerate(trials, start=1):
+        errors = [trial.metrics[name] for name in METRICS]
+        rows.append((trial.model.spec.kind, train_rows, test_rows, *errors, rank, trial.fit_seconds))
     comparison = summary_table(spark, rows, COMPARISON_SCHEMA)
     return warehouse.write(f"reports/{target}_model_comparison", comparison).drop("fit_seconds")
 

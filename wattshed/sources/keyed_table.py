@@ -44,8 +44,11 @@ class KeyedTable:
         return not self._live_paths()
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether the batch has been applied. Batches are applied in ascending order."""
-        return any(number >= batch_id for kind in ("base", "batch") for number in self._parts(kind))
+        """Whether the batch has been applied. Fails for one that has not but comes too late for its turn."""
+        applied = self._parts("batch")
+        if batch_id not in applied and batch_id < max(applied, default=batch_id):
+            raise ValueError(f"{self.name} is at batch {max(applied)} and cannot take the earlier batch {batch_id}")
+        return batch_id in applied
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge the rows, which must hold each key once, into the table."""
@@ -68,19 +71,26 @@ class KeyedTable:
         ``before`` gives the table as it was before its latest batch, whose number it must be.
         """
         paths = self._live_paths()
-        if not paths:
-            raise MissingTableError(f"{self.name} has not received a batch yet")
-        rows = read_table(self.warehouse.spark, *paths)
+        rows = self._open(paths)
         if before is not None:
             rows = rows.where(F.col("batch_id") < before)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").repartition(*matching.columns)
         return self.reduce(rows) if len(paths) > 1 else rows.drop("batch_id")
 
+    def keys_where(self, condition: str) -> DataFrame:
+        """The keys whose row meets the condition, and perhaps some whose replaced row did. Needs no merge."""
+        return self._open(self._live_paths()).where(condition).select(*self.keys).distinct()
+
     def reduce(self, rows: DataFrame) -> DataFrame:
         """One row per key, by the table's rules."""
         return rows.groupBy(*self.keys).agg(*[rule(column).alias(column) for column, rule in self.rules.items()])
 
+    def _open(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            raise MissingTableError(f"{self.name} has not received a batch yet")
+        return read_table(self.warehouse.spark, *paths)
+
     def _write(self, kind: str, batch_id: int, rows: DataFrame) -> None:
         self.warehouse.write(self._part_name(kind, batch_id), rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
 

@@ -84,4 +84,5 @@ class Warehouse:
         return json.loads(Folder(self.spark, self.path(name)).read_text(RECORD_FILE))
 
     def _published(self, pattern: str) -> list[str]:
-        return [marker.removesuffix(f"/{PUBLISHED}") for marker in self.folder.find(f"{pattern}/{VERSIONS}/{PUBLISHED}")]
+        markers = self.folder.find(f"{pattern}/{VERSIONS}/{PUBLISHED}")
+        return [marker.removesuffix(f"/{PUBLISHED}") for marker in markers]

@@ -9,18 +9,22 @@ from wattshed.operators import cleaning
 from wattshed.portfolio import Portfolio
 from wattshed.sources.keyed_table import KeyedTable, newest
 from wattshed.sources.schemas import BUILDING_DAY, MEASURES
+from wattshed.sources.scratch import materialize
 from wattshed.sources.warehouse import Warehouse
 
 BATCH_RANGE = ["first_batch", "last_batch"]
 VERDICT_COLUMNS = [*MEASURES, "is_statistical_outlier", "reject_reason", *BATCH_RANGE]
 
+NEEDS_FILL = " OR ".join(f"{corrected} IS NULL" for corrected in cleaning.CORRECTIONS.values())
+IS_EXCEPTIONAL = "is_statistical_outlier OR reject_reason IS NOT NULL"
+
 
 class IncrementalCuration:
     """Curated readings that equal a full reload after every batch of deliveries.
 
     One new row can shift its building's medians, and with them old fills, rejections and flags. The kept raw row
     of every building-day is therefore stored too, and each building in a batch is curated anew from those. Of the
-    result, only rows that differ from the stored ones are written.
+    result, only the few rows that can differ from the stored ones are written.
     """
 
     def __init__(self, portfolio: Portfolio, warehouse: Warehouse):
@@ -39,12 +43,11 @@ class IncrementalCuration:
 
         affected = self.kept.batch(batch_no).select("building_id").distinct()
         history = cleaning.delivered(self.kept.read(matching=affected), *BATCH_RANGE)
-        screened = cleaning.screen_readings(history, self.portfolio.buildings, self.portfolio.period)
-        changes = cleaning.flag_outliers(screened, among="reject_reason IS NULL")
-        if not self.verdicts.is_new():
-            verdict = F.struct(*VERDICT_COLUMNS)
-            stored = self.verdicts.read(matching=affected).select(*BUILDING_DAY, verdict.alias("stored"))
-            changes = changes.join(stored, BUILDING_DAY, "left").where(~verdict.eqNullSafe(F.col("stored")))
+        screened = cleaning.screen_readings(
+            history.withColumn("is_filled", F.expr(NEEDS_FILL)), self.portfolio.buildings, self.portfolio.period
+        )
+        verdicts = cleaning.flag_outliers(screened, among="reject_reason IS NULL")
+        changes = verdicts if self.verdicts.is_new() else self._possibly_changed(verdicts, batch_no)
         self.verdicts.upsert(changes, batch_no)
 
     def readings(self) -> DataFrame:
@@ -54,3 +57,9 @@ class IncrementalCuration:
     def quarantine(self) -> DataFrame:
         """The building-days that are rejected at present, with the reason."""
         return self.verdicts.read().where("reject_reason IS NOT NULL").drop("is_statistical_outlier")
+
+    def _possibly_changed(self, verdicts: DataFrame, batch_no: int) -> DataFrame:
+        """A row stays as stored unless it was delivered now, holds a fill, or is or was flagged or rejected."""
+        earlier = materialize(self.verdicts.keys_where(IS_EXCEPTIONAL)).withColumn("was_exceptional", F.lit(True))
+        reasons = [f"last_batch = {batch_no}", "is_filled", IS_EXCEPTIONAL, "was_exceptional"]
+        return verdicts.join(earlier, BUILDING_DAY, "left").where(" OR ".join(reasons))

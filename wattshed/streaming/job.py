@@ -18,7 +18,10 @@ from wattshed.sources.warehouse import Warehouse
 
 
 class StreamJob(ABC):
-    """A job fed by the Parquet files that land in ``<feed_dir>/<table>/``, at any depth."""
+    """A job fed by the Parquet files that land in ``<feed_dir>/<table>/``, at any depth.
+
+    The building register is the one found at the start of a run; restart the job to pick up a new one.
+    """
 
     name: str
 

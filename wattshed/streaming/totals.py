@@ -61,7 +61,8 @@ class DailyCityCarbon(StreamJob):
         self.totals.upsert(self.totals.reduce(changes), batch_id)
 
     def result(self) -> DataFrame:
-        days = self.totals.read().where("buildings > 0").withColumns({fuel: F.col(fuel).cast("double") for fuel in FUELS})
+        as_doubles = {fuel: F.col(fuel).cast("double") for fuel in FUELS}
+        days = self.totals.read().where("buildings > 0").withColumns(as_doubles)
         return with_factors(days, self.portfolio.factors, self.portfolio.period, "reading_date").select(
             "city",
             "reading_date",
@@ -93,7 +94,10 @@ class DemandChargeTracker(StreamJob):
 
     def result(self) -> DataFrame:
         months = self.peaks.read().selectExpr(
-            *BUILDING_MONTH, "peak.value AS peak_demand_kw", "peak.day AS peak_date", "bit_count(day_bits) AS days_reported"
+            *BUILDING_MONTH,
+            "peak.value AS peak_demand_kw",
+            "peak.day AS peak_date",
+            "bit_count(day_bits) AS days_reported",
         )
         billed = with_tariff(months, self.portfolio.tariffs)
         return billed.select(*months.columns, energy.demand_cost().alias("demand_cost"))

@@ -11,7 +11,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 import numpy as np
@@ -44,7 +44,7 @@ MANY_TASKS = 1024
 MAX_ROWS_PER_TASK = 4_000_000
 
 # A forest whose rows make fewer tasks than this is grown as several smaller ones at once, to use the cores.
-FOREST_MIN_TASKS = 8
+FOREST_MIN_TASKS = 6
 
 # Shallow trees have few nodes, so they can afford eight times MLlib's usual number of candidate splits.
 BOOSTING_BINS = 256
@@ -222,25 +222,30 @@ def _fit_trees(spec: ModelSpec, rows: DataFrame, target: str, features: list[str
         .select(feature_vector(rows, features).alias("features"), F.col(target).alias("label"))
         .persist()
     )
-    if spec.kind == RANDOM_FOREST:
-        parts = np.array_split(range(spec.trees), min(spec.trees, math.ceil(FOREST_MIN_TASKS / tasks)))
-        shares = [len(part) / spec.trees for part in parts]
-        estimators = [
-            RandomForestRegressor(numTrees=len(part), maxDepth=spec.depth, seed=spec.seed + index * tasks)
-            for index, part in enumerate(parts)
-        ]
-    else:
-        shares = [1.0]
-        boosting = GBTRegressor(maxIter=spec.trees, maxDepth=spec.depth, stepSize=spec.learning_rate, seed=spec.seed)
-        estimators = [boosting.setMaxBins(BOOSTING_BINS)]
-    model = TreeModel(spark, spec, target, features, train_rows, shares)
+    shares = _estimators(spec, tasks)
+    model = TreeModel(spark, spec, target, features, train_rows, list(shares.values()))
     try:
-        model.members = list(run_for_each(spark, lambda estimator: estimator.fit(examples), estimators).values())
+        model.members = list(run_for_each(spark, lambda estimator: estimator.fit(examples), shares).values())
     finally:
         examples.unpersist()
     return model
 
 
+def _estimators(spec: ModelSpec, tasks: int) -> dict[RandomForestRegressor | GBTRegressor, float]:
+    """The MLlib estimators that make up the model, each with its share in the prediction."""
+    if spec.kind == GRADIENT_BOOSTING:
+        boosting = GBTRegressor(maxIter=spec.trees, maxDepth=spec.depth, stepSize=spec.learning_rate, seed=spec.seed)
+        return {boosting.setMaxBins(BOOSTING_BINS): 1.0}
+    # Remembering each row's node spares sending the half-grown trees to the tasks at every level.
+    forest = partial(RandomForestRegressor, maxDepth=spec.depth, cacheNodeIds=True)
+    parts = np.array_split(range(spec.trees), min(spec.trees, math.ceil(FOREST_MIN_TASKS / tasks)))
+    # MLlib adds the task number to the seed, so seeds are spaced to keep the parts' draws apart.
+    return {
+        forest(numTrees=len(part), seed=spec.seed + index * tasks): len(part) / spec.trees
+        for index, part in enumerate(parts)
+    }
+
+
 def _balanced_sum(terms: list[str]) -> str:
     """The sum as a shallow expression tree, since a chain of many terms would exhaust the planner's stack."""
     if len(terms) == 1:

@@ -106,7 +106,7 @@ def test_the_zscore_alone_beats_the_rich_feature_sets(spark, medium_warehouse):
 
 def test_each_type_has_its_own_threshold_however_its_rows_are_sliced(spark, medium_warehouse, warehouse, monkeypatch):
     whole = anomaly_detection.anomaly_models_by_type(spark, medium_warehouse).collect()
-    monkeypatch.setattr(isolation_forest, "ROWS_PER_SLICE", 4000)
+    monkeypatch.setattr(isolation_forest, "MAX_ROWS_PER_SLICE", 4000)
     sliced = anomaly_detection.anomaly_models_by_type(spark, medium_warehouse, warehouse.folder.root).collect()
     assert_same_rows(sliced, whole)
     assert sum(row.caught_rows for row in whole) > 0.4 * sum(row.flagged_rows for row in whole)

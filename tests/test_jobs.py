@@ -23,11 +23,8 @@ FIXED_ROWS = {
     "end_to_end_refresh": 7,
     "forecast_plausibility_check": 1,
 }
-UNSTATED = [
-    name
-    for name in all_plans()
-    if not (SQL_DIR / f"{name}.sql").exists() and name not in ("load_staging_csv", "refresh")
-]
+NEED_OTHER_INPUT = {"load_staging_csv", "query_curated", "refresh"}
+UNSTATED = [name for name in all_plans() if not (SQL_DIR / f"{name}.sql").exists() and name not in NEED_OTHER_INPUT]
 
 
 @pytest.mark.parametrize("name", UNSTATED)
@@ -87,6 +84,14 @@ def test_the_command_line_passes_options_and_slicers(spark, awkward_dir, output_
     assert spark.read.parquet(output_dir).collect() == [("ONEDAY", 1)]
 
 
+def test_plain_sql_runs_on_the_curated_tables(spark, awkward_dir, output_dir):
+    sql = """SELECT building_id, month_start, energy_cost, peak_demand_kw, demand_charge, demand_cost, total_cost
+             FROM monthly_cost JOIN dim_date ON calendar_date = month_start
+             WHERE building_id IN (SELECT building_id FROM daily_analysis)"""
+    cli.main(["query_curated", awkward_dir, "--sql", sql, "--save-parquet", output_dir])
+    assert_matches_sql(spark.read.parquet(output_dir), statement("monthly_cost_table"), awkward_dir)
+
+
 def test_the_help_lists_every_plan():
     text = cli.build_parser().format_help()
     assert all(name in text for name in all_plans())

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wattshed.errors import MissingTableError
 from wattshed.operators.tables import summary_table
 from wattshed.sources.keyed_table import KeyedTable, newest
+from wattshed.sources.parquet_tables import BUCKETS_SETTING
 from wattshed.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from wattshed.sources.warehouse import Warehouse
 
@@ -65,3 +66,11 @@ def test_upserts_merge_by_rule_ignore_replays_and_survive_compaction(spark, ware
     table.upsert(batch(("c", 1, None)), 9)
     with pytest.raises(ValueError, match="earlier batch 7"):
         table.upsert(batch(("c", 1, None)), 7)
+
+
+def test_a_union_of_bucketed_tables_is_aggregated_as_a_whole(spark):
+    session = spark.newSession()
+    session.conf.set(BUCKETS_SETTING, "4")
+    rows = session.range(40).selectExpr("string(id) AS building_id")
+    both = materialize(rows, by_building=True).union(materialize(rows, by_building=True))
+    assert [row["count"] for row in both.groupBy("building_id").count().collect()] == [2] * 40

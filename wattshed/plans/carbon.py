@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattshed.functions.energy import carbon_kg
@@ -11,6 +11,7 @@ from wattshed.operators.measures import evaluate
 from wattshed.operators.ranking import top_buildings
 from wattshed.operators.tables import as_rows
 from wattshed.portfolio import Portfolio
+from wattshed.sources.scratch import materialize
 
 
 def carbon_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +22,23 @@ def carbon_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources.withColumn("share_pct", 100 * F.try_divide("total_co2e_kg", both))
 
 
+def carbon_by_building_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each building type's emissions, and whether its share of carbon exceeds its share of energy."""
+    measures = ["total_carbon_kg", "total_energy_kwh"]
+    types = materialize(evaluate(Portfolio(spark, data_dir), measures, ["building_type"]))
+
+    def share_pct(name: str) -> Column:
+        return 100 * F.try_divide(name, types.agg(F.sum(name)).scalar())
+
+    return types.select(
+        "building_type",
+        (F.col("total_carbon_kg") / 1000).alias("carbon_tonnes"),
+        share_pct("total_carbon_kg").alias("carbon_share_pct"),
+        share_pct("total_energy_kwh").alias("energy_share_pct"),
+        F.try_divide("total_carbon_kg", "total_energy_kwh").alias("carbon_kg_per_kwh"),
+    )
+
+
 def monthly_fuel_carbon_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show monthly electricity, gas and carbon on an unbroken axis, on which an empty month shows as zero."""
     portfolio = Portfolio(spark, data_dir)

@@ -18,6 +18,8 @@ from wattshed.sources.schemas import BUILDING_DAY
 # The upper edges of the first four occupancy bands; each band includes its own.
 OCCUPANCY_EDGES = [0.2, 0.4, 0.6, 0.8]
 
+MONTH_COLUMNS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+
 
 def temperature_response_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the U-shaped response of daily energy to temperature, per building type and overall.
@@ -86,6 +88,12 @@ def city_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def city_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out mean daily kWh with one row per city and one column per month, as a heat map needs it."""
+    months = city_seasonality(spark, data_dir).groupBy("city").pivot("month_of_year", list(range(1, 13)))
+    return months.max("avg_daily_kwh").toDF("city", *MONTH_COLUMNS)
+
+
 def peak_demand_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show mean peak demand per month of the year and mark where demand charges bite most and least."""
     readings = Portfolio(spark, data_dir).readings

@@ -24,6 +24,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows already partitioned by building can join on (building, month) without another shuffle.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Spark 4.1 takes a union of bucketed scans to be partitioned like them, and then aggregates it wrongly.
+    "spark.sql.unionOutputPartitioning": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # The reports share most of their generated code; keeping it spares compiling it for each one.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -25,7 +25,7 @@ class DailyCityCarbon(StreamJob):
     """Keeps daily energy and carbon per city over the kept reading of each building-day.
 
     When a delivery displaces the kept reading, the old values are subtracted from the stored total and the new
-    ones added. Only the building-days of the batch are shuffled, however far back they lie.
+    ones added, so no total is summed up anew. Finding the displaced readings takes one scan of the kept ones.
     """
 
     name = "daily_city_carbon"

@@ -30,6 +30,9 @@ TRICKY_TEXTS = [
     " ",
     "#hash",
     "null",
+    "\x00zero",
+    "\ufeffmark",
+    "next\x85line\u2028",
     "Zoë 🏢",
 ]
 

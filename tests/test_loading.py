@@ -169,4 +169,4 @@ def test_reports_on_a_bucketed_warehouse_need_neither_shuffle_nor_broadcast(spar
         result.explain()
         assert "Exchange" not in capsys.readouterr().out
         assert_matches_sql(result, statement(plan.__name__), awkward_dir)
-    assert not spark.catalog.listTables()
+    assert loader.catalog.listTables() == reader.catalog.listTables() == []

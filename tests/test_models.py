@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from wattshed.errors import DataCheckError
@@ -86,6 +87,16 @@ def test_the_feature_that_makes_the_target_is_the_most_important(features, spec)
     assert sum(importances.values()) == pytest.approx(100 if spec.kind == LINEAR else 1)
 
 
+@pytest.mark.parametrize("spec", QUICK_SPECS, ids=lambda spec: spec.kind)
+@pytest.mark.parametrize("rows", [1, 40])
+def test_a_single_row_or_a_constant_target_gives_a_model_of_that_value(features, spec, rows):
+    train = complete_rows(features, "train").orderBy(*BUILDING_DAY).limit(rows).withColumn(DEMAND, F.lit(7.0))
+    model = fit_model(spec, train, DEMAND)
+    predicted = model.predict(complete_rows(features, "test")).selectExpr("min(prediction)", "max(prediction)")
+    assert tuple(predicted.first()) == pytest.approx((7, 7))
+    assert set(model.importances().values()) == {0}
+
+
 def test_training_ranks_by_rmse_and_keeps_the_winner(spark, medium_warehouse, warehouse, direct):
     comparison = training.train_and_compare(Portfolio(spark, medium_warehouse), warehouse, DEMAND, QUICK_SPECS)
     ranked = comparison.orderBy("rmse").collect()

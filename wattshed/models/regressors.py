@@ -46,6 +46,9 @@ MAX_ROWS_PER_TASK = 4_000_000
 # A forest whose rows make fewer tasks than this is grown as several smaller ones at once, to use the cores.
 FOREST_MIN_TASKS = 6
 
+# With fewer rows than this, MLlib's bootstrap can leave a tree without any, and that tree then predicts 0.
+FEW_ROWS = 20
+
 # Shallow trees have few nodes, so they can afford eight times MLlib's usual number of candidate splits.
 BOOSTING_BINS = 256
 
@@ -222,7 +225,7 @@ def _fit_trees(spec: ModelSpec, rows: DataFrame, target: str, features: list[str
         .select(feature_vector(rows, features).alias("features"), F.col(target).alias("label"))
         .persist()
     )
-    shares = _estimators(spec, tasks)
+    shares = _estimators(spec, train_rows, tasks)
     model = TreeModel(spark, spec, target, features, train_rows, list(shares.values()))
     try:
         model.members = list(run_for_each(spark, lambda estimator: estimator.fit(examples), shares).values())
@@ -231,13 +234,13 @@ def _fit_trees(spec: ModelSpec, rows: DataFrame, target: str, features: list[str
     return model
 
 
-def _estimators(spec: ModelSpec, tasks: int) -> dict[RandomForestRegressor | GBTRegressor, float]:
+def _estimators(spec: ModelSpec, rows: int, tasks: int) -> dict[RandomForestRegressor | GBTRegressor, float]:
     """The MLlib estimators that make up the model, each with its share in the prediction."""
     if spec.kind == GRADIENT_BOOSTING:
         boosting = GBTRegressor(maxIter=spec.trees, maxDepth=spec.depth, stepSize=spec.learning_rate, seed=spec.seed)
         return {boosting.setMaxBins(BOOSTING_BINS): 1.0}
     # Remembering each row's node spares sending the half-grown trees to the tasks at every level.
-    forest = partial(RandomForestRegressor, maxDepth=spec.depth, cacheNodeIds=True)
+    forest = partial(RandomForestRegressor, maxDepth=spec.depth, cacheNodeIds=True, bootstrap=rows >= FEW_ROWS)
     parts = np.array_split(range(spec.trees), min(spec.trees, math.ceil(FOREST_MIN_TASKS / tasks)))
     # MLlib adds the task number to the seed, so seeds are spaced to keep the parts' draws apart.
     return {

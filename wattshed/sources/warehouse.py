@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -14,6 +15,8 @@ from wattshed.sources.folders import Folder
 from wattshed.sources.parquet_tables import read_table, write_table
 from wattshed.sources.scratch import scratch_path
 
+log = logging.getLogger(__name__)
+
 PUBLISHED = "_PUBLISHED"
 VERSIONS = "v[0-9]*"
 RECORD_FILE = "record.json"
@@ -40,6 +43,7 @@ class Warehouse:
         version = f"{name}/v{number:08d}"
         yield self.folder.path(version)
         self.folder.create_text(f"{version}/{PUBLISHED}")
+        log.info("published %s", self.folder.path(version))
 
     def locate(self, pattern: str) -> dict[str, str]:
         """The path of the newest published version of every name that matches a glob pattern."""

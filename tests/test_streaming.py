@@ -6,17 +6,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.portfolios import awkward_tables, building, day, reading, ticket, write_rows
+from tests.portfolios import awkward_tables, building, day, reading, tariff, ticket, write_rows
 from wattshed.cli import STREAM_JOBS
 from wattshed.plans.statements import statement
 from wattshed.portfolio import Portfolio
 from wattshed.session import run_together
 from wattshed.sources.inputs import RawTables
 from wattshed.sources.warehouse import Warehouse
-from wattshed.streaming.alerts import TicketPriorLoad
+from wattshed.streaming.alerts import SpikeAlerts, TicketPriorLoad
 from wattshed.streaming.incremental import BATCH_RANGE, IncrementalCuration
-from wattshed.streaming.readings import ReadingIngest
-from wattshed.streaming.totals import DailyCityCarbon
+from wattshed.streaming.readings import QualityMonitor, ReadingIngest
+from wattshed.streaming.totals import DailyCityCarbon, DemandChargeTracker
 
 FEEDS = ["fact_energy", "fact_maintenance"]
 
@@ -81,6 +81,36 @@ def test_a_city_total_vanishes_when_its_only_reading_is_replaced_by_a_faulty_one
     assert job.result().collect() == [("Northby", day(1), 1, 10.1, None)]
 
 
+def test_one_row_can_count_as_several_feed_problems(spark, make_dir, warehouse, tmp_path):
+    job = QualityMonitor(Portfolio(spark, make_dir(dim_building=[building("A")])), warehouse, str(tmp_path))
+    on_time = reading("A", day(0))
+    faults = {"natural_gas_kwh": None, "occupancy_rate": 2.0, "received_at": on_time["received_at"]}
+    land(tmp_path, 0, fact_energy=[on_time, on_time, reading("B", date(1970, 1, 1), -1.0, **faults)])
+    job.drain()
+    assert job.result().collect() == [(day(1), 3, 1, 1, 1, 1, 1, 1)]
+
+
+def test_a_resent_day_can_raise_the_monthly_peak_but_not_lower_it(spark, make_dir, warehouse, tmp_path):
+    january = date(2023, 1, 1)
+    portfolio = Portfolio(spark, make_dir(dim_building=[building("A")], fact_energy_cost=[tariff("A", january)]))
+    job = DemandChargeTracker(portfolio, warehouse, str(tmp_path))
+    for number, peaks in enumerate([{0: 20.0, 5: 80.0}, {0: 80.0, 5: 10.0, 6: -1.0}]):
+        land(tmp_path, number, fact_energy=[reading("A", day(n), peak_demand_kw=kw) for n, kw in peaks.items()])
+        job.drain()
+    assert job.result().collect() == [("A", january, 80.0, day(0), 2, 800.0)]
+
+
+def test_a_day_alerts_once_against_a_baseline_that_a_restart_keeps(spark, make_dir, empty_dir, warehouse, tmp_path):
+    history = [reading("A", day(n), value) for n, value in enumerate([90.0, 100.0, 110.0])]
+    first_dir, spike_day = make_dir(dim_building=[building("A")], fact_energy=history), date(2024, 1, 9)
+    calm = [reading("A", date(2024, 1, 8), 135.0), reading("A", date(2024, 2, 1), 900.0)]
+    for number, (data_dir, load) in enumerate([(first_dir, 140.0), (empty_dir, 150.0)]):
+        land(tmp_path, number, fact_energy=[reading("A", spike_day, load), *calm])
+        job = SpikeAlerts(Portfolio(spark, data_dir), warehouse, str(tmp_path))
+        job.drain()
+    assert job.result().collect() == [("A", spike_day, 150.0, 100.0, 5.0)]
+
+
 def test_a_ticket_is_updated_when_its_readings_arrive_later(spark, empty_dir, warehouse, tmp_path):
     job = TicketPriorLoad(Portfolio(spark, empty_dir), warehouse, str(tmp_path))
     land(tmp_path, 0, fact_maintenance=[ticket(1, "A", day(0))])

@@ -109,13 +109,15 @@ def admission_rules(period: Period) -> dict[str, str]:
     return {"unregistered_building": "is_registered", "date_out_of_range": period.covers("reading_date")}
 
 
-def acceptance_rules(period: Period) -> dict[str, str]:
-    """What a filled reading must satisfy to enter the curated layer, by the reason given when it does not."""
-    return {
-        **admission_rules(period),
-        **{f"missing_or_negative_{name}": f"{name} >= 0" for name in MEASURES},
-        "operating_hours_over_24": "operating_hours <= 24",
-    }
+def delivery_rules() -> dict[str, str]:
+    """What the measures that are never filled must satisfy, by the reason given when they do not."""
+    signs = {f"missing_or_negative_{name}": f"{name} >= 0" for name in MEASURES if name not in FILLED_MEASURES}
+    return {**signs, "operating_hours_over_24": "operating_hours <= 24"}
+
+
+def fill_rules() -> dict[str, str]:
+    """What the other measures must satisfy once filled, by the reason given when they do not."""
+    return {f"missing_or_negative_{name}": f"{name} >= 0" for name in FILLED_MEASURES}
 
 
 def first_broken(rules: Mapping[str, str]) -> Column:
@@ -126,14 +128,18 @@ def first_broken(rules: Mapping[str, str]) -> Column:
 
 def screen_readings(kept: DataFrame, buildings: DataFrame, period: Period) -> DataFrame:
     """Every kept row as the curated load fills it, with a ``reject_reason`` if it cannot be accepted."""
-    judged = _fill_strictly(kept, buildings).withColumn("reject_reason", first_broken(acceptance_rules(period)))
+    reason = first_broken(admission_rules(period) | delivery_rules() | fill_rules())
+    judged = _fill_strictly(kept, buildings).withColumn("reject_reason", reason)
     return judged.selectExpr(*kept.columns, "reject_reason")
 
 
 def curate_readings(raw: DataFrame, buildings: DataFrame, period: Period) -> DataFrame:
     """The readings that all reports and models use: one per accepted building-day, without nulls."""
-    filled = _fill_strictly(keep_first_delivery(raw), buildings)
-    accepted = filled.where(" AND ".join(acceptance_rules(period).values()))
+    # Unsound rows still count for the medians. Noting the verdict early keeps the measures behind it out of
+    # the shuffle for every report that does not read them.
+    kept = keep_first_delivery(raw).withColumn("is_sound", F.expr(" AND ".join(delivery_rules().values())))
+    rules = ["is_sound", *admission_rules(period).values(), *fill_rules().values()]
+    accepted = _fill_strictly(kept, buildings).where(" AND ".join(rules))
     return flag_outliers(accepted).selectExpr(*READING_COLUMNS)
 
 

@@ -22,8 +22,16 @@ from wattshed.llm.words import WHITESPACE_SEPARATES, utf8
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 # Texts are compressed in pieces of this size, or a long one would soon serve as its own dictionary.
-PIECE_BYTES = 2048
-COMPRESSION_LEVEL = 5
+PIECE_BYTES = 512
+# Short matches count, since languages differ in syllables as much as in words. The window spans the dictionary.
+COMPRESSION = {
+    "strategy": zstandard.STRATEGY_GREEDY,
+    "min_match": 4,
+    "search_log": 3,
+    "window_log": 19,
+    "hash_log": 17,
+    "chain_log": 16,
+}
 # A lead of so many bytes makes one language e times as likely as another.
 BYTES_PER_LOG_ODDS = 2.0
 
@@ -86,8 +94,9 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
 
 
 def compressed_sizes(texts: pa.Array, dictionaries: list[bytes]) -> np.ndarray:
-    """The bytes that each text (columns) takes under each dictionary (rows)."""
-    pieces = [[text[at : at + PIECE_BYTES] for at in range(0, len(text), PIECE_BYTES)] for text in _letters(texts)]
+    """The bytes that each text (columns) takes under each dictionary (rows). A repeated word counts once."""
+    vocabularies = (b" ".join([b"", *dict.fromkeys(text.split()), b""]) for text in _letters(texts))
+    pieces = [[text[at : at + PIECE_BYTES] for at in range(0, len(text), PIECE_BYTES)] for text in vocabularies]
     sizes = np.empty((len(dictionaries), len(texts)))
     for row, content in zip(sizes, dictionaries):
         compress = _compressor(content).compress
@@ -97,8 +106,9 @@ def compressed_sizes(texts: pa.Array, dictionaries: list[bytes]) -> np.ndarray:
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(level=COMPRESSION_LEVEL)
-    return zstandard.ZstdCompressor(COMPRESSION_LEVEL, dictionary, write_content_size=False)
+    parameters = zstandard.ZstdCompressionParameters(**COMPRESSION)
+    dictionary.precompute_compress(compression_params=parameters)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
 def _letters(texts: pa.Array) -> list[bytes]:

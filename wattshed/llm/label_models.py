@@ -12,10 +12,12 @@ import numpy as np
 
 from wattshed.llm.logistic import sigmoid
 
-EM_ITERATIONS = 50
+EM_ITERATIONS = 100
 # Expected accuracies weigh as much as this many votes plus this share of a labeler's votes.
 PRIOR_VOTES, PRIOR_SHARE = 10, 0.25
 SMOOTHING = 0.01
+# Two labelers count as correlated if, given the label, one removes this share of the uncertainty about the other.
+MIN_CORRELATION = 0.1
 
 
 def logit(probability: np.ndarray | float) -> np.ndarray | float:
@@ -92,11 +94,13 @@ def _conditional_information(joint: np.ndarray) -> np.ndarray:
 
 
 def _strongest_tree(strength: np.ndarray) -> np.ndarray:
-    """Each node's parent in the maximum spanning tree that grows from node 0."""
+    """Each labeler's parent in the maximum spanning tree that grows from the first, or -1 if that tie is weak."""
     parents = np.full(len(strength), -1)
     reached = np.arange(len(strength)) == 0
     while not reached.all():
         crossing = np.where(reached[:, None] & ~reached, strength, -np.inf)
         parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], reached[child] = parent, True
+        reached[child] = True
+        if strength[parent, child] >= MIN_CORRELATION * min(strength[parent, parent], strength[child, child]):
+            parents[child] = parent
     return parents

@@ -18,13 +18,12 @@ from wattshed.llm.words import LOW_BYTES, Words, plain_words
 
 # A word's term is its hash. A stem's term is the word's first so many bytes, read as a number.
 STEM_BYTES = (4, 5, 6, 7)
-# In a longer text, a term must recur to count in full.
-REFERENCE_WORDS = 100
-MAX_TERMS = 4096
-# A term is considered if this share of the way from the base rate to 1 is covered by the texts that hold it.
-MIN_LIFT = 0.3
-MIN_SUPPORT = 1.5
-RIDGE, SPARSITY = 0.01, 0.15
+# In longer texts, occurrences count per so many words; and no term counts more often than the maximum.
+REFERENCE_WORDS, MAX_OCCURRENCES = 200, 3
+# A term's occurrences in positive examples must exceed by MIN_SURPLUS what a share halfway from the base rate to 1
+# would give, and come from more than one example. Of such terms, the best MAX_TERMS are considered.
+MIN_SURPLUS, MIN_EXAMPLES, MAX_TERMS = 1.0, 1.5, 4096
+RIDGE, SPARSITY = 0.1, 0.1
 
 
 class TermModel(NamedTuple):
@@ -56,11 +55,11 @@ def find_terms(words: Words, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def term_features(words: Words, terms: np.ndarray) -> SparseRows:
-    """For each text and term, its occurrences per ``REFERENCE_WORDS`` words, at most 1."""
+    """How often each text uses each term, relative to its length."""
     positions, numbers = find_terms(words, terms)
     cells, counts = np.unique(owners(words.offsets, positions) * len(terms) + numbers, return_counts=True)
     rows, columns = np.divmod(cells, max(len(terms), 1))
-    return SparseRows(rows, columns, np.minimum(counts * REFERENCE_WORDS / words.counts[rows], 1), len(words.counts))
+    return SparseRows(rows, columns, _usage(counts, words.counts[rows]), len(words.counts))
 
 
 def fit_term_model(examples: DataFrame, always: np.ndarray | None = None) -> TermModel:
@@ -71,12 +70,12 @@ def fit_term_model(examples: DataFrame, always: np.ndarray | None = None) -> Ter
     """
     base_rate = examples.agg(F.avg("target")).first()[0] or 0.0
     totals = (
-        examples.mapInArrow(_count_terms, "term long, texts long, support double")
+        examples.mapInArrow(_count_terms, "term long, usage double, positive_usage double, positives double")
         .groupBy("term")
-        .agg(F.sum("texts").alias("texts"), F.round(F.sum("support"), 6).alias("support"))
+        .agg(*(F.sum(name).alias(name) for name in ("usage", "positive_usage", "positives")))
     )
-    surplus = F.col("support") - (base_rate + MIN_LIFT * (1 - base_rate)) * F.col("texts")
-    best = totals.filter((surplus > 0) & (F.col("support") >= MIN_SUPPORT)).orderBy(surplus.desc(), "term")
+    surplus = F.col("positive_usage") - (1 + base_rate) / 2 * F.col("usage")
+    best = totals.filter((surplus > MIN_SURPLUS) & (F.col("positives") > MIN_EXAMPLES)).orderBy(surplus.desc(), "term")
     terms = best.limit(MAX_TERMS).toArrow()["term"].to_numpy()
     if always is not None:
         terms = np.union1d(terms, always)
@@ -87,11 +86,16 @@ def fit_term_model(examples: DataFrame, always: np.ndarray | None = None) -> Ter
 
     table = with_text_columns(examples, featurise, "columns array<long>, values array<double>").drop("text").toArrow()
     rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["columns"]).to_numpy())
-    features = SparseRows(rows, *(pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values")), len(table))
+    columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
+    features = SparseRows(rows, columns, values, len(table))
     weights, bias = fit_logistic(features, table["target"].to_numpy(), len(terms), RIDGE, SPARSITY)
     return TermModel(terms[weights > 0], LinearClassifier(weights[weights > 0], bias))
 
 
+def _usage(occurrences: np.ndarray, text_words: np.ndarray) -> np.ndarray:
+    return np.minimum(occurrences * np.minimum(REFERENCE_WORDS / text_words, 1), MAX_OCCURRENCES)
+
+
 def _terms_of(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     yield np.arange(len(words.hashes)), word_terms(words)
     for size in STEM_BYTES:
@@ -100,13 +104,15 @@ def _terms_of(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each term of a batch, the number of texts that hold it and the sum of their targets."""
+    """For each term of a batch, its usage, the part of that in positive examples, and how many those are."""
     for batch in text_batches(batches):
         words, targets = plain_words(batch["text"]), batch["target"].to_numpy()
         text_of_word = np.repeat(np.arange(len(batch)), words.counts)
         for positions, present in _terms_of(words):
             numbers, terms = pd.factorize(present)
-            cells = np.sort(numbers * len(batch) + text_of_word[positions])
-            numbers, rows = np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(batch))
-            support = np.bincount(numbers, targets[rows]).astype(np.float64)
-            yield pa.record_batch({"term": terms, "texts": np.bincount(numbers), "support": support})
+            cells, counts = np.unique(numbers * len(batch) + text_of_word[positions], return_counts=True)
+            numbers, rows = np.divmod(cells, len(batch))
+            usage = _usage(counts, words.counts[rows])
+            amounts = {"usage": usage, "positive_usage": usage * targets[rows], "positives": targets[rows]}
+            if len(terms):
+                yield pa.record_batch({"term": terms} | {name: np.bincount(numbers, x) for name, x in amounts.items()})

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.llm.batches import map_texts
+from wattshed.llm.batches import map_texts, with_text_columns
 from wattshed.llm.label_models import CorrelatedVoters, fit_correlated
 from wattshed.llm.sampling import bounded_sample
 from wattshed.llm.terms import TermModel, fit_term_model, is_stem
@@ -26,8 +26,8 @@ from wattshed.llm.toxicity_voters import LEXICONS, PATTERNS, Voters, lexicon_ter
 from wattshed.llm.words import plain_words
 from wattshed.sources.scratch import materialize
 
-# Induced terms of at least these weights form the broad and the strict lexicons.
-BROAD_WEIGHT, STRICT_WEIGHT = 1.0, 4.0
+# Induced terms of at least this weight form the strict lexicon.
+STRICT_WEIGHT = 1.0
 
 
 class ToxicityModel(NamedTuple):
@@ -49,26 +49,16 @@ def fit_toxicity_model(
     many of all texts; copies of a text count once in both. The label model sees every row. Null labels and labels
     without a document are ignored, and an id with conflicting labels is toxic.
     """
-    known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"))
-    keys = docs.select("doc_id", F.xxhash64("text").alias("text_key"))
-    labelled = keys.join(known, "doc_id").groupBy("text_key").agg(F.max("toxic").alias("target"))
-    terms, (weights, _) = fit_term_model(_examples(docs, labelled, max_examples))
-    induced = {
-        "strict": terms[weights >= STRICT_WEIGHT],
-        "broad": terms[weights >= BROAD_WEIGHT],
-        "words": terms[(weights >= BROAD_WEIGHT) & ~is_stem(terms)],
-        "stems": terms[(weights >= BROAD_WEIGHT) & is_stem(terms)],
-    }
-    named = {f"induced {name}": terms for name, terms in induced.items()}
-    named |= {name: lexicon_terms(words) for name, words in lexicons.items()}
-    voters = Voters({"abuse": np.concatenate(list(named.values())), **named}, patterns)
+    label = F.max("toxic").cast("double")
+    known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(label.alias("toxic"))
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    labelled = keyed.join(known, "doc_id").groupBy("text_key").agg(label.alias("target"))
+    voters = _voters(fit_term_model(_examples(keyed, labelled, max_examples)), lexicons, patterns)
 
     def vote(texts: pa.Array) -> dict:
         return {"votes": [row.tobytes() for row in voters.fire(texts)]}
 
-    voted = materialize(
-        docs.select("doc_id", F.xxhash64("text").alias("text_key"), map_texts(vote, "votes binary")["votes"].alias("votes"))
-    )
+    voted = materialize(with_text_columns(keyed, vote, "votes binary").drop("text"))
     tally = voted.join(known, "doc_id", "left").groupBy("votes", "toxic").count().toArrow()
     fired = _fired(tally["votes"], voters)
     label_model = fit_correlated(fired, tally["count"].to_numpy(), tally["toxic"].to_numpy(), voters.first_guess(fired))
@@ -77,8 +67,8 @@ def fit_toxicity_model(
     def posterior(votes: pa.Array) -> pa.Array:
         return pa.array(label_model.posterior(_fired(votes, voters)))
 
-    weakly_labelled = voted.select("text_key", "votes").distinct().select("text_key", posterior("votes").alias("target"))
-    classifier = fit_term_model(_examples(docs, weakly_labelled, max_examples), always=voters.terms)
+    judged = voted.select("text_key", "votes").distinct().select("text_key", posterior("votes").alias("target"))
+    classifier = fit_term_model(_examples(keyed, judged, max_examples), always=voters.terms)
     return ToxicityModel(voters, label_model, classifier)
 
 
@@ -104,8 +94,19 @@ def _fired(votes: pa.Array | pa.ChunkedArray, voters: Voters) -> np.ndarray:
     return np.frombuffer(b"".join(votes.to_pylist()), dtype=bool).reshape(-1, len(voters.names))
 
 
-def _examples(docs: DataFrame, targets: DataFrame, limit: int) -> DataFrame:
+def _voters(induced: TermModel, lexicons: Mapping[str, Iterable[str]], patterns: Mapping[str, str]) -> Voters:
+    named = {
+        "induced strict": induced.terms[induced.classifier.weights >= STRICT_WEIGHT],
+        "induced broad": induced.terms,
+        "induced words": induced.terms[~is_stem(induced.terms)],
+        "induced stems": induced.terms[is_stem(induced.terms)],
+        **{name: lexicon_terms(words) for name, words in lexicons.items()},
+    }
+    return Voters({"abuse": np.concatenate(list(named.values())), **named}, patterns)
+
+
+def _examples(keyed: DataFrame, targets: DataFrame, limit: int) -> DataFrame:
     """The texts for a bounded sample of (text_key, target), stored. The bound is what allows the broadcast."""
     sample = bounded_sample(materialize(targets), limit, "text_key")
-    texts = docs.select("text", F.xxhash64("text").alias("text_key")).join(F.broadcast(sample), "text_key")
-    return materialize(texts.dropDuplicates(["text_key"]).drop("text_key"))
+    texts = keyed.join(F.broadcast(sample), "text_key").dropDuplicates(["text_key"])
+    return materialize(texts.select("text", "target"))

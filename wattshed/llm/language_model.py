@@ -156,7 +156,8 @@ def _train_round(network: Network, texts: DataFrame, head: Broadcast, learning_r
             yield pa.record_batch({"first": firsts, "tokens": np.full(len(parts), tokens), "weights": parts})
 
     replicas = texts.mapInArrow(train_replica, "first long, tokens long, weights array<float>")
-    for first, weights in replicas.groupBy("first").applyInArrow(_average, "first long, weights array<float>").collect():
+    averaged = replicas.groupBy("first").applyInArrow(_average, "first long, weights array<float>")
+    for first, weights in averaged.collect():
         network.weights[first : first + len(weights)] = weights
 
 

@@ -82,10 +82,10 @@ def containment_join(blocks: DataFrame, templates: Sequence[tuple[str, Sequence[
         needed = math.ceil(Fraction(str(threshold)) * len(wanted))
         entry = {"template": template, "label": label, "wanted": wanted, "needed": needed}
         entries += [{"token": token, **entry} for token in wanted[: len(wanted) - needed + 1]]
-    index = blocks.sparkSession.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(entries)), INDEX_SCHEMA)))
+    index = blocks.sparkSession.range(1, numPartitions=1).select(F.inline(_constant(entries, INDEX_SCHEMA)))
     least_needed = min(entry["needed"] for entry in entries)
 
-    order = F.from_json(F.lit(json.dumps(commonest_first)), "array<string>")
+    order = _constant(commonest_first, "array<string>")
     ranked = F.sort_array(F.transform("tokens", lambda token: -F.array_position(order, token)))
     size, shared = F.size("ranked"), F.array_intersect("ranked", "wanted")
     length_filter = size >= F.col("needed")
@@ -101,6 +101,10 @@ def containment_join(blocks: DataFrame, templates: Sequence[tuple[str, Sequence[
     )
 
 
+def _constant(values: list, schema: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), schema)
+
+
 def _words_of(text: str) -> list[str]:
     return [word for word in re.split(SEPARATORS, text.encode().lower().decode()) if word]
 

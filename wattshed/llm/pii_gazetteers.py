@@ -26,7 +26,9 @@ INSTITUTIONS = frozenset(
 )
 
 # Last words of street names.
-STREET_TYPES = frozenset("ave avenue blvd boulevard court drive lane place rd road square st street terrace way".split())
+STREET_TYPES = frozenset(
+    "ave avenue blvd boulevard court drive lane place rd road square st street terrace way".split()
+)
 
 # Frequent top-level domains.
 TOP_LEVEL_DOMAINS = frozenset("at au be ca ch com de edu es eu fr gov info io it jp mx net nl org uk us".split())
@@ -35,7 +37,7 @@ TOP_LEVEL_DOMAINS = frozenset("at au be ca ch com de edu es eu fr gov info io it
 ROLE_MAILBOXES = frozenset("abuse admin contact info no-reply noreply postmaster sales support webmaster".split())
 
 # Leading digits of the large card networks.
-CARD_PREFIXES = ("22", "23", "24", "25", "26", "27", "34", "35", "37", "4", "51", "52", "53", "54", "55", "60", "62", "65")
+CARD_PREFIXES = tuple("22 23 24 25 26 27 34 35 37 4 51 52 53 54 55 60 62 65".split())
 
 # Countries whose international bank account numbers are met most often.
 IBAN_COUNTRIES = frozenset("at be ch cz de dk es fi fr gb gr ie it lu nl no pl pt se".split())

@@ -181,7 +181,7 @@ def owned(span: Candidate) -> int:
     return 0 if lists.POSSESSIVES.isdisjoint(span.words_before()) else 1
 
 
-# Each labeler with the accuracy expected of it before any votes are seen: three on form, two on lists, three on context.
+# Three regex, two gazetteer and three context labelers, with the accuracy expected of each before any vote is seen.
 LABELERS = {
     well_formed: 0.9,
     part_of_a_code: 0.95,

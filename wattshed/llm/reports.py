@@ -91,7 +91,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignments(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
-    """Each document's shard and slot after a uniform shuffle. Shards are even in rows, and all change with their number."""
+    """Each document's shard and slot after a uniform shuffle. Shards are even in rows, not in bytes."""
     content = F.coalesce("text", F.lit("")).cast("binary")
     return shard_rows(read_table(spark, data_dir, "documents").select("doc_id", "text"), shards).select(
         "doc_id",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattshed.errors import MissingTableError
 from wattshed.operators.tables import summary_table
+from wattshed.sources.folders import Folder
 from wattshed.sources.keyed_table import KeyedTable, newest
 from wattshed.sources.parquet_tables import BUCKETS_SETTING
 from wattshed.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
@@ -50,22 +51,44 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_upserts_merge_by_rule_ignore_replays_and_survive_compaction(spark, warehouse):
-    table = KeyedTable(warehouse, "counts", ["key"], {"total": F.sum, "note": newest}, compact_after=2)
+def counter(warehouse):
+    """Totals and notes by key, with a partition for each length of key."""
+    rules, partitions = {"total": F.sum, "note": newest}, {"size": F.length("key")}
+    return KeyedTable(warehouse, "counts", ["key"], rules, partitions, compact_after=2)
+
 
-    def batch(*rows):
-        return summary_table(spark, rows, "key string, total long, note string")
+def batch(spark, *rows):
+    return summary_table(spark, rows, "key string, total long, note string")
 
-    assert table.is_new()
-    table.upsert(batch(("a", 2, "x"), ("b", 5, "kept")), 0)
+
+def test_upserts_merge_by_rule_ignore_replays_and_survive_compaction(spark, warehouse):
+    table = counter(warehouse)
+    assert table.last_batch() is None
+    table.upsert(batch(spark, ("a", 2, "x"), ("b", 5, "kept")), 0)
     for number in (1, 1, 2, 3, 2, 4):
-        table.upsert(batch(("a", 10, None if number == 4 else "y")), number)
-    assert warehouse.locate("counts/base-*")
+        table.upsert(batch(spark, ("a", 10, None if number == 4 else "y")), number)
+    assert warehouse.locate("counts/folded-*")
     assert sorted(table.read().collect()) == [("a", 42, None), ("b", 5, "kept")]
-    assert table.read(matching=table.batch(4).select("key"), before=4).collect() == [("a", 32, "y")]
-    table.upsert(batch(("c", 1, None)), 9)
+    arrived, touched = table.latest()
+    assert table.read(touched, matching=arrived.select("key"), before=4).collect() == [("a", 32, "y")]
+    table.upsert(batch(spark, ("c", 1, None)), 9)
     with pytest.raises(ValueError, match="earlier batch 7"):
-        table.upsert(batch(("c", 1, None)), 7)
+        table.upsert(batch(spark, ("c", 1, None)), 7)
+
+
+def test_a_batch_reads_and_folds_only_its_partitions_and_lists_no_history(spark, warehouse, monkeypatch):
+    table, listed, find = counter(warehouse), [], Folder.find
+    monkeypatch.setattr(Folder, "find", lambda folder, pattern: listed.append(pattern) or find(folder, pattern))
+    table.upsert(batch(spark, ("a", 1, None), ("bb", 1, None)), 0)
+    for number in range(1, 10):
+        listed.clear()
+        table.upsert(batch(spark, ("a", 1, None)), number)
+        own_folders = (f"counts/batch-{number:010d}/", f"counts/folded-{number - 1:010d}/")
+        assert all(pattern.startswith(own_folders) for pattern in listed)
+    files = table.read(table.latest()[1]).inputFiles()
+    assert len(files) <= 3 and all("/size=1/" in path for path in files)
+    assert not warehouse.folder.find("counts/folded-*/*/size=2")
+    assert sorted(table.read().collect()) == [("a", 10, None), ("bb", 1, None)]
 
 
 def test_a_union_of_bucketed_tables_is_aggregated_as_a_whole(spark):

@@ -14,10 +14,10 @@ from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.operators.measures import Slicers
 from wattshed.plans.catalog import all_plans
 from wattshed.portfolio import Portfolio
 from wattshed.session import build_session
+from wattshed.slicers import Slicers
 from wattshed.sources.csv_files import write_csv
 from wattshed.sources.schemas import SCHEMAS
 from wattshed.sources.warehouse import Warehouse
@@ -124,7 +124,7 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _apply_batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Merge one numbered batch of deliveries into the incrementally curated readings."""
+    """Merge one numbered batch of deliveries into the curated readings of a warehouse."""
     curation = IncrementalCuration(Portfolio(spark, options.data_dir), Warehouse(spark, options.output_dir))
     curation.apply(spark.read.schema(SCHEMAS["fact_energy"]).parquet(options.deliveries), options.batch_no)
     return curation.readings()

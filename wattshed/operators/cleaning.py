@@ -133,6 +133,12 @@ def screen_readings(kept: DataFrame, buildings: DataFrame, period: Period) -> Da
     return judged.selectExpr(*kept.columns, "reject_reason")
 
 
+def judge_readings(kept: DataFrame, buildings: DataFrame, period: Period) -> DataFrame:
+    """``screen_readings`` with the outlier flag of the accepted rows, all in one shuffle by building."""
+    flagged = flag_outliers(screen_readings(kept, buildings, period), among="reject_reason IS NULL")
+    return flagged.selectExpr(*kept.columns, "reject_reason", "is_statistical_outlier")
+
+
 def curate_readings(raw: DataFrame, buildings: DataFrame, period: Period) -> DataFrame:
     """The readings that all reports and models use: one per accepted building-day, without nulls."""
     # Unsound rows still count for the medians. Noting the verdict early keeps the measures behind it out of
@@ -160,15 +166,20 @@ def flag_outliers(readings: DataFrame, threshold: float = OUTLIER_THRESHOLD, amo
 
 
 def fill_temperatures(weather: DataFrame) -> DataFrame:
-    """Fill null temperatures with the city's mean for that day of the year, else with the city's mean."""
-
-    def filled(group: str) -> Column:
-        return F.expr(f"coalesce(temperature_f, avg(temperature_f) OVER (PARTITION BY {group}))")
+    """Fill null temperatures with the city's mean for that day of the year, else with its mean after those fills.
 
+    The means are joined on. A window by city would leave the weather partitioned by city alone, and a later join
+    would then gather all readings of a large city in one task.
+    """
+    days = weather.withColumn("day_of_year", F.dayofyear("weather_date"))
+    normals = days.groupBy("city", "day_of_year").agg(F.avg("temperature_f").alias("normal"), F.count("*").alias("n"))
+    in_city = "OVER (PARTITION BY city)"
+    city_mean = f"sum(n * normal) {in_city} / sum(if(normal IS NULL, NULL, n)) {in_city}"
+    fills = normals.selectExpr("city", "day_of_year", f"coalesce(normal, {city_mean}) AS fill")
     return (
-        weather.repartition("city")
-        .withColumn("temperature_f", filled("city, dayofyear(weather_date)"))
-        .withColumn("temperature_f", filled("city"))
+        days.join(fills.repartition("city", "day_of_year"), ["city", "day_of_year"], "left")
+        .withColumn("temperature_f", F.coalesce("temperature_f", "fill"))
+        .select(*weather.columns)
     )
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.operators.cleaning import curate_readings, fill_temperatures
 from wattshed.period import Period
+from wattshed.slicers import Slicers
+from wattshed.sources.curated import READINGS, StoredReadings
 from wattshed.sources.inputs import RawTables
 from wattshed.sources.parquet_tables import read_table
 from wattshed.sources.schemas import BUILDING_DAY
@@ -27,13 +29,23 @@ class Portfolio:
         self.spark = spark
         self.period = Period.of(spark)
         self.raw = RawTables(spark, data_dir)
-        self._stored = (curated or self.raw.warehouse).locate("curated/*")
-        self._readings_are_stored = "curated/fact_energy" in self._stored
+        warehouse = curated or self.raw.warehouse
+        self._stored = warehouse.locate("curated/*")
+        self._stored_readings = StoredReadings(warehouse) if READINGS in self._stored else None
+        self._readings_are_stored = READINGS in self._stored
 
     @cached_property
     def readings(self) -> DataFrame:
         """One row per accepted building-day, without nulls."""
-        return self._curated("fact_energy") or curate_readings(self.raw["fact_energy"], self.buildings, self.period)
+        if self._stored_readings:
+            return self._stored_readings.accepted()
+        return curate_readings(self.raw["fact_energy"], self.buildings, self.period)
+
+    def readings_in(self, slicers: Slicers) -> DataFrame:
+        """The selected readings, cleaned before they are sliced. Of stored ones, only the selected years are read."""
+        if self._stored_readings and slicers.narrows_dates:
+            return slicers.rows(self._stored_readings.accepted(slicers.years_of(self.period)), self.buildings)
+        return slicers.rows(self.readings, self.buildings)
 
     @cached_property
     def weather(self) -> DataFrame:
@@ -73,6 +85,14 @@ class Portfolio:
         """Rows derived from the readings, in a form that can be read repeatedly without cleaning the feed again."""
         return derived if self._readings_are_stored else materialize(derived, by_building=True)
 
+    def fingerprint(self, *tables: str) -> str:
+        """A text that changes whenever the period does, or any file behind the named tables. No row is read."""
+        paths = [self._stored.get(f"curated/{name}") or self.raw.path(name) for name in tables]
+        files = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+        digest = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+        last_batch = self._stored_readings and self._stored_readings.verdicts.last_batch()
+        return f"files {digest}, batch {last_batch}, {self.period}"
+
     def _curated(self, name: str) -> DataFrame | None:
         path = self._stored.get(f"curated/{name}")
         return read_table(self.spark, path) if path else None

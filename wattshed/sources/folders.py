@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,9 @@ class Folder:
     def path(self, relative: str) -> str:
         return f"{self.root}/{relative}"
 
+    def relative(self, path: str) -> str:
+        return path.removeprefix(f"{self.root}/")
+
     def has(self, relative: str) -> bool:
         return self._files.exists(self._path(self.path(relative)))
 
@@ -37,6 +41,13 @@ class Folder:
         finally:
             stream.close()
 
+    def publish_text(self, relative: str, text: str) -> None:
+        """Write a new file that appears whole or not at all."""
+        draft = f"{relative}.{uuid.uuid4().hex}.draft"
+        self.create_text(draft, text)
+        if self.has(relative) or not self._files.rename(self._path(self.path(draft)), self._path(self.path(relative))):
+            raise FileExistsError(f"another writer has published {self.path(relative)}")
+
     def read_text(self, relative: str) -> str:
         stream = self._files.open(self._path(self.path(relative)))
         try:

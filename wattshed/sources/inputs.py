@@ -22,28 +22,35 @@ class RawTables:
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table under its declared schema; nothing is inferred."""
-        path = self._path(name)
+        path = self.path(name)
         if path.endswith(".csv"):
             return read_csv(self.spark, path, SCHEMAS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
+    def __contains__(self, name: str) -> bool:
+        return self._find(name) is not None
+
     def check_schemas(self, names: Iterable[str]) -> None:
         """Fail if a table lacks a declared column or stores it under another type."""
         problems = [problem for found in run_for_each(self.spark, self._problems, names).values() for problem in found]
         if problems:
             raise DataCheckError("; ".join(problems))
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
+        if path := self._find(name):
+            return path
+        root = self.warehouse.folder.root
+        raise MissingTableError(f"{root} holds neither {name}.parquet, {name}.csv nor staging/{name}")
+
+    def _find(self, name: str) -> str | None:
         folder = self.warehouse.folder
         for file_name in (f"{name}.parquet", f"{name}.csv"):
             if folder.has(file_name):
                 return folder.path(file_name)
-        if self.warehouse.has(f"staging/{name}"):
-            return self.warehouse.path(f"staging/{name}")
-        raise MissingTableError(f"{folder.root} holds neither {name}.parquet, {name}.csv nor staging/{name}")
+        return self.warehouse.locate(f"staging/{name}").get(f"staging/{name}")
 
     def _problems(self, name: str) -> list[str]:
-        path = self._path(name)
+        path = self.path(name)
         declared = {field.name: field.dataType.simpleString() for field in SCHEMAS[name]}
         if path.endswith(".csv"):
             header = self.spark.read.options(**DIALECT).csv(path).columns

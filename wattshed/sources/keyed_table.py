@@ -1,17 +1,25 @@
-"""Upserts on plain Parquet, at a cost that follows the size of the batch rather than of the table."""
+"""Upserts on plain Parquet, at a cost that follows the partitions a batch touches rather than the whole table."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import json
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattshed.errors import MissingTableError
-from wattshed.sources.parquet_tables import read_table
+from wattshed.sources.parquet_tables import stored_schema
 from wattshed.sources.warehouse import Warehouse
 
 MergeRule = Callable[[str], Column]
+# The wanted values of some of the partition columns.
+Selection = Mapping[str, Collection[int]]
+
+LOADED_BATCH = -1
 
 
 def newest(column: str) -> Column:
@@ -19,13 +27,27 @@ def newest(column: str) -> Column:
     return F.max_by(column, "batch_id")
 
 
+@dataclass
+class Manifest:
+    """A table at one moment: the runs of batch numbers applied, and for each partition the folders that hold it."""
+
+    version: int = 0
+    schema: dict | None = None
+    batches: list[list[int]] = field(default_factory=list)
+    live: dict[str, list[str]] = field(default_factory=dict)
+    latest_folder: str | None = None
+
+
 class KeyedTable:
     """A stored table with one row per key, into which numbered batches are upserted.
 
     ``rules`` gives each value column an aggregate, such as ``F.sum``, ``F.max`` or ``newest``, that merges two
-    rows of a key. A batch is stored beside the table's base and merged with it on reading; every
-    ``compact_after`` batches they are folded into a new base. A batch is published whole or not at all, and
-    one that is already there is skipped, so replaying after a crash counts no row twice.
+    rows of a key. ``partitions`` names whole-number expressions of the key. A batch is stored beside what its
+    partitions hold and merged with that on reading; a partition is folded into one folder when a batch finds it
+    spread over more than ``compact_after``. A batch counts once a small manifest lists it, and one that is already
+    there is skipped, so replaying after a crash counts no row twice.
+
+    ``loaded`` is the folder, partitioned in the same way, of rows that the table holds before its first batch.
     """
 
     def __init__(
@@ -34,76 +56,138 @@ class KeyedTable:
         name: str,
         keys: Sequence[str],
         rules: Mapping[str, MergeRule],
+        partitions: Mapping[str, Column],
         compact_after: int = 16,
+        loaded: str | None = None,
     ):
         self.warehouse, self.name, self.keys, self.rules = warehouse, name, list(keys), rules
-        self.compact_after = compact_after
+        self.partitions, self.compact_after, self.loaded = partitions, compact_after, loaded
 
-    def is_new(self) -> bool:
-        """Whether no batch has been applied yet."""
-        return not self._live_paths()
+    def last_batch(self) -> int | None:
+        """The number of the latest batch, if any has been applied."""
+        return self._manifest().batches[-1][1] if self.warehouse.folder.has(self._manifest_file(1)) else None
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch has been applied. Fails for one that has not but comes too late for its turn."""
-        applied = self._parts("batch")
-        if batch_id not in applied and batch_id < max(applied, default=batch_id):
-            raise ValueError(f"{self.name} is at batch {max(applied)} and cannot take the earlier batch {batch_id}")
-        return batch_id in applied
+        runs = self._manifest().batches
+        if any(first <= batch_id <= last for first, last in runs):
+            return True
+        if runs and batch_id < runs[-1][1]:
+            raise ValueError(f"{self.name} is at batch {runs[-1][1]} and cannot take the earlier batch {batch_id}")
+        return False
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge the rows, which must hold each key once, into the table."""
         if self.has_batch(batch_id):
             return
-        # Folding comes first, so that the latest batch stays apart for a restart to look at.
-        if len(self._live_paths()) > self.compact_after:
-            self._write("base", batch_id - 1, self.read())
-        self._write("batch", batch_id, rows.select(*self.keys, *self.rules))
-
-    def batch(self, batch_id: int) -> DataFrame:
-        """What one batch brought, one row per key."""
-        return self.warehouse.read(self._part_name("batch", batch_id)).drop("batch_id")
-
-    def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """The table's rows.
+        manifest, rows = self._manifest(), rows.select(*self.keys, *self.rules)
+        manifest.schema = rows.schema.jsonValue()
+        manifest.latest_folder = self._write("batch", batch_id, rows)
+        touched = self._partitions_in(manifest.latest_folder)
+
+        # The new batch stays out of the folding, so that a restart can still see the table as it was before.
+        crowded = [partition for partition in touched if len(manifest.live.get(partition, ())) > self.compact_after]
+        if crowded:
+            folded = self._write("folded", batch_id - 1, self.reduce(self._open(manifest, crowded)))
+            manifest.live |= {partition: [folded] for partition in crowded}
+        for partition in touched:
+            manifest.live.setdefault(partition, []).append(manifest.latest_folder)
+
+        if manifest.batches and manifest.batches[-1][1] == batch_id - 1:
+            manifest.batches[-1][1] = batch_id
+        else:
+            manifest.batches.append([batch_id, batch_id])
+        manifest.version += 1
+        self.warehouse.folder.publish_text(self._manifest_file(manifest.version), json.dumps(asdict(manifest)))
+
+    def latest(self) -> tuple[DataFrame, dict[str, set[int]]]:
+        """What the latest batch brought, one row per key, and the partition values that it touched."""
+        manifest = self._manifest()
+        folder = manifest.latest_folder
+        manifest.live = {partition: [folder] for partition, folders in manifest.live.items() if folder in folders}
+        touched = {column: {_values(partition)[column] for partition in manifest.live} for column in self.partitions}
+        return self._open(manifest, manifest.live).drop("batch_id"), touched
+
+    def read(
+        self, within: Selection | None = None, matching: DataFrame | None = None, before: int | None = None
+    ) -> DataFrame:
+        """The table's rows, or those in the partitions ``within``; no file of another partition is listed or read.
 
         ``matching`` holds some of the key columns. Only rows with those values are merged, and they come back
         partitioned by those columns.
         ``before`` gives the table as it was before its latest batch, whose number it must be.
         """
-        paths = self._live_paths()
-        rows = self._open(paths)
-        if before is not None:
-            rows = rows.where(F.col("batch_id") < before)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").repartition(*matching.columns)
-        return self.reduce(rows) if len(paths) > 1 else rows.drop("batch_id")
+        manifest = self._manifest()
+        chosen = _selected(manifest, within)
+
+        def rows_of(partitions: list[str]) -> DataFrame:
+            rows = self._open(manifest, partitions)
+            return rows if before is None else rows.where(F.col("batch_id") < before)
 
-    def keys_where(self, condition: str) -> DataFrame:
+        if matching is not None:
+            matched = rows_of(chosen).join(matching, matching.columns, "left_semi")
+            return self.reduce(matched.repartition(*matching.columns))
+        whole = [partition for partition in chosen if len(manifest.live[partition]) == 1]
+        spread = [partition for partition in chosen if len(manifest.live[partition]) > 1]
+        if not spread:
+            return rows_of(whole).drop("batch_id")
+        merged = self.reduce(rows_of(spread))
+        return merged.union(rows_of(whole).drop("batch_id")) if whole else merged
+
+    def keys_where(self, condition: str, within: Selection | None = None) -> DataFrame:
         """The keys whose row meets the condition, and perhaps some whose replaced row did. Needs no merge."""
-        return self._open(self._live_paths()).where(condition).select(*self.keys).distinct()
+        manifest = self._manifest()
+        return self._open(manifest, _selected(manifest, within)).where(condition).select(*self.keys)
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         """One row per key, by the table's rules."""
         return rows.groupBy(*self.keys).agg(*[rule(column).alias(column) for column, rule in self.rules.items()])
 
-    def _open(self, paths: list[str]) -> DataFrame:
-        if not paths:
+    def _open(self, manifest: Manifest, partitions: Collection[str]) -> DataFrame:
+        if manifest.schema is None:
             raise MissingTableError(f"{self.name} has not received a batch yet")
-        return read_table(self.warehouse.spark, *paths)
-
-    def _write(self, kind: str, batch_id: int, rows: DataFrame) -> None:
-        self.warehouse.write(self._part_name(kind, batch_id), rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
-
-    def _part_name(self, kind: str, batch_id: int) -> str:
-        return f"{self.name}/{kind}-{batch_id:010d}"
-
-    def _parts(self, kind: str) -> dict[int, str]:
-        found = self.warehouse.locate(f"{self.name}/{kind}-*")
-        return {int(name.rsplit("-", 1)[1]): path for name, path in found.items()}
-
-    def _live_paths(self) -> list[str]:
-        """The newest base and the batches that came after it."""
-        bases = self._parts("base")
-        folded = max(bases, default=-1)
-        later = [path for number, path in self._parts("batch").items() if number > folded]
-        return [bases[folded], *later] if bases else later
+        folders = [f"{folder}/{partition}" for partition in partitions for folder in manifest.live[partition]]
+        reader = self.warehouse.spark.read.schema(StructType.fromJson(manifest.schema).add("batch_id", "long"))
+        return reader.parquet(*map(self.warehouse.folder.path, folders)).fillna({"batch_id": LOADED_BATCH})
+
+    def _write(self, kind: str, batch_id: int, rows: DataFrame) -> str:
+        placed = rows.withColumns({"batch_id": F.lit(batch_id).cast("long"), **self.partitions})
+        with self.warehouse.publishing(f"{self.name}/{kind}-{batch_id:010d}") as path:
+            placed.hint("rebalance", *self.partitions).write.parquet(path, partitionBy=list(self.partitions))
+        return self.warehouse.folder.relative(path)
+
+    def _partitions_in(self, folder: str) -> list[str]:
+        pattern = "/".join(f"{column}=*" for column in self.partitions)
+        return [found.removeprefix(f"{folder}/") for found in self.warehouse.folder.find(f"{folder}/{pattern}")]
+
+    def _manifest_file(self, version: int) -> str:
+        return f"{self.name}/manifests/{version:010d}.json"
+
+    def _manifest(self) -> Manifest:
+        """The newest manifest. Their numbers have no gaps, so a binary search finds it without listing them."""
+        folder = self.warehouse.folder
+
+        def is_missing(version: int) -> bool:
+            return not folder.has(self._manifest_file(version))
+
+        limit = 1
+        while not is_missing(limit):
+            limit *= 2
+        if limit > 1:
+            version = bisect_left(range(limit), True, limit // 2, key=is_missing) - 1
+            return Manifest(**json.loads(folder.read_text(self._manifest_file(version))))
+        if not self.loaded:
+            return Manifest()
+        stored = stored_schema(self.warehouse.spark, folder.path(self.loaded))
+        schema = StructType([stored[name] for name in (*self.keys, *self.rules) if name in stored.names])
+        live = {partition: [self.loaded] for partition in self._partitions_in(self.loaded)}
+        return Manifest(schema=schema.jsonValue(), live=live)
+
+
+def _values(partition: str) -> dict[str, int]:
+    return {column: int(value) for column, value in (level.split("=") for level in partition.split("/"))}
+
+
+def _selected(manifest: Manifest, within: Selection | None) -> list[str]:
+    wanted = (within or {}).items()
+    return [partition for partition in manifest.live if all(_values(partition)[name] in ok for name, ok in wanted)]

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,30 +22,49 @@ BUCKET_KEY = "building_id"
 LAYOUT_FILE = "_layout.json"
 
 
-def write_table(rows: DataFrame, path: str, by_building: bool = False, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write the rows to a new folder and return them as stored there."""
-    spark = rows.sparkSession
+def write_table(
+    rows: DataFrame,
+    path: str,
+    by_building: bool = False,
+    partition_by: Sequence[str] = (),
+    properties: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """Write the rows to a new folder and return them as stored there. ``properties`` are kept with them."""
+    spark, partitions = rows.sparkSession, list(partition_by)
     buckets = int(spark.conf.get(BUCKETS_SETTING, "0")) if by_building and BUCKET_KEY in rows.columns else 0
     if buckets:
         with _catalog_entry(spark) as entry:
             rows.repartition(buckets, BUCKET_KEY).write.bucketBy(buckets, BUCKET_KEY).saveAsTable(
-                entry, format="parquet", path=path
+                entry, format="parquet", partitionBy=partitions, path=path
             )
     else:
-        rows.write.parquet(path, partitionBy=list(partition_by))
-    Folder(spark, path).create_text(LAYOUT_FILE, json.dumps({"schema": rows.schema.jsonValue(), "buckets": buckets}))
+        rows.write.parquet(path, partitionBy=partitions)
+    layout = {"schema": rows.schema.jsonValue(), "buckets": buckets, "properties": properties or {}}
+    Folder(spark, path).create_text(LAYOUT_FILE, json.dumps(layout))
     return _open(spark, path, rows.schema, buckets)
 
 
 def read_table(spark: SparkSession, path: str, *more_paths: str) -> DataFrame:
     """The rows in one folder, or in several of the same schema."""
-    layout = json.loads(Folder(spark, path).read_text(LAYOUT_FILE))
+    layout = _layout(spark, path)
     schema = StructType.fromJson(layout["schema"])
     if more_paths:
         return spark.read.schema(schema).parquet(path, *more_paths)
     return _open(spark, path, schema, layout["buckets"])
 
 
+def stored_schema(spark: SparkSession, path: str) -> StructType:
+    return StructType.fromJson(_layout(spark, path)["schema"])
+
+
+def stored_properties(spark: SparkSession, path: str) -> dict[str, Any]:
+    return _layout(spark, path).get("properties", {})
+
+
+def _layout(spark: SparkSession, path: str) -> dict[str, Any]:
+    return json.loads(Folder(spark, path).read_text(LAYOUT_FILE))
+
+
 def _open(spark: SparkSession, path: str, schema: StructType, buckets: int) -> DataFrame:
     if not buckets:
         return spark.read.schema(schema).parquet(path)

@@ -15,7 +15,7 @@ from wattshed.operators.tables import union_all
 from wattshed.session import run_together
 from wattshed.sources.keyed_table import KeyedTable
 from wattshed.sources.schemas import BUILDING_DAY, EMERGENCY
-from wattshed.streaming.job import StreamJob
+from wattshed.streaming.job import MONTH, StreamJob
 
 BASELINE_TABLE = "live/seasonal_baseline"
 PRIOR_DAYS = 7
@@ -33,7 +33,7 @@ class SpikeAlerts(StreamJob):
     @cached_property
     def alerts(self) -> KeyedTable:
         rules = dict.fromkeys(["electricity_kwh", "baseline_kwh", "elec_zscore"], F.max)
-        return KeyedTable(self.warehouse, "live/spike_alerts", BUILDING_DAY, rules)
+        return self.table("spike_alerts", BUILDING_DAY, rules, "reading_date")
 
     @cached_property
     def baseline(self) -> DataFrame:
@@ -73,8 +73,8 @@ class SpikeAlerts(StreamJob):
 class TicketPriorLoad(StreamJob):
     """Matches each emergency ticket with its building's readings of the week up to it, whichever arrives first.
 
-    New tickets look up all stored days and new days look up all stored tickets. A pair found both ways does no
-    harm, since it sets the same bit and offers the same maximum.
+    New tickets look up the stored days of their own and the previous month, and new days the stored tickets of their
+    own and the next. A pair found both ways does no harm, since it sets the same bit and offers the same maximum.
     """
 
     name = "ticket_prior_load"
@@ -82,16 +82,16 @@ class TicketPriorLoad(StreamJob):
     @cached_property
     def tickets(self) -> KeyedTable:
         rules = {"building_id": F.max, "maintenance_date": F.max}
-        return KeyedTable(self.warehouse, "live/emergency_tickets", ["maintenance_id"], rules)
+        return self.table("emergency_tickets", ["maintenance_id"], rules, "maintenance_date")
 
     @cached_property
     def daily_highs(self) -> KeyedTable:
-        return KeyedTable(self.warehouse, "live/daily_highs", BUILDING_DAY, {"electricity_kwh": F.max})
+        return self.table("daily_highs", BUILDING_DAY, {"electricity_kwh": F.max}, "reading_date")
 
     @cached_property
     def matches(self) -> KeyedTable:
         keys = ["maintenance_id", "building_id", "maintenance_date"]
-        return KeyedTable(self.warehouse, "live/ticket_prior_load", keys, {"peak": F.max, "day_bits": F.bit_or})
+        return self.table("ticket_prior_load", keys, {"peak": F.max, "day_bits": F.bit_or}, "maintenance_date")
 
     def source(self) -> DataFrame:
         tickets = self.feed("fact_maintenance").where(F.col("issue_type") == EMERGENCY).select(*self.matches.keys)
@@ -104,12 +104,13 @@ class TicketPriorLoad(StreamJob):
             lambda: self.tickets.upsert(self.tickets.reduce(batch.where("maintenance_id IS NOT NULL")), batch_id),
             lambda: self.daily_highs.upsert(self.daily_highs.reduce(batch.where("reading_date IS NOT NULL")), batch_id),
         )
-        new_weeks = _prior_days(self.tickets.batch(batch_id))
-        stored_days = self.daily_highs.read(matching=new_weeks.select(*BUILDING_DAY).distinct())
+        (new_tickets, ticket_months), (new_days, day_months) = self.tickets.latest(), self.daily_highs.latest()
+        new_weeks = _prior_days(new_tickets)
+        stored_days = self.daily_highs.read(_widened(ticket_months, -1), new_weeks.select(*BUILDING_DAY).distinct())
         pairs = union_all(
             [
                 new_weeks.join(stored_days, BUILDING_DAY, "left"),
-                _prior_days(self.tickets.read()).join(self.daily_highs.batch(batch_id), BUILDING_DAY),
+                _prior_days(self.tickets.read(_widened(day_months, 1))).join(new_days, BUILDING_DAY),
             ]
         )
         reported = F.isnotnull("electricity_kwh")
@@ -126,6 +127,10 @@ class TicketPriorLoad(StreamJob):
         )
 
 
+def _widened(months: dict[str, set[int]], step: int) -> dict[str, set[int]]:
+    return {MONTH: months[MONTH] | {month + step for month in months[MONTH]}}
+
+
 def _prior_days(tickets: DataFrame) -> DataFrame:
     """One row per ticket and day of its week, which turns the date range into an equi-join."""
     week = F.sequence(F.date_sub("maintenance_date", PRIOR_DAYS), "maintenance_date")

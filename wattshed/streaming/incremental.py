@@ -6,60 +6,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.operators import cleaning
+from wattshed.plans.loading import BATCH_RANGE, kept_deliveries, load_curated
 from wattshed.portfolio import Portfolio
-from wattshed.sources.keyed_table import KeyedTable, newest
-from wattshed.sources.schemas import BUILDING_DAY, MEASURES
+from wattshed.sources.curated import READINGS, StoredReadings
+from wattshed.sources.schemas import BUILDING_DAY
 from wattshed.sources.scratch import materialize
 from wattshed.sources.warehouse import Warehouse
 
-BATCH_RANGE = ["first_batch", "last_batch"]
-VERDICT_COLUMNS = [*MEASURES, "is_statistical_outlier", "reject_reason", *BATCH_RANGE]
-
 NEEDS_FILL = " OR ".join(f"{corrected} IS NULL" for corrected in cleaning.CORRECTIONS.values())
-IS_EXCEPTIONAL = "is_statistical_outlier OR reject_reason IS NOT NULL"
+IS_REJECTED = "reject_reason IS NOT NULL"
 
 
 class IncrementalCuration:
-    """Curated readings that equal a full reload after every batch of deliveries.
+    """Updates the warehouse's curated readings, which all reports read, so that they equal a full reload.
 
-    One new row can shift its building's medians, and with them old fills, rejections and flags. The kept raw row
-    of every building-day is therefore stored too, and each building in a batch is curated anew from those. Of the
-    result, only the few rows that can differ from the stored ones are written.
+    One new row can shift its building's medians, and with them old fills, rejections and flags. Each building in a
+    batch is therefore curated anew from its kept raw rows. Of the result, only the few rows that can differ from
+    the stored ones are written.
     """
 
     def __init__(self, portfolio: Portfolio, warehouse: Warehouse):
-        self.portfolio = portfolio
-        kept_rules = {"delivery": F.min, "first_batch": F.min, "last_batch": F.max}
-        self.kept = KeyedTable(warehouse, "incremental/kept_deliveries", BUILDING_DAY, kept_rules)
-        verdict_rules = dict.fromkeys(VERDICT_COLUMNS, newest)
-        self.verdicts = KeyedTable(warehouse, "incremental/readings", BUILDING_DAY, verdict_rules)
+        self.portfolio, self.warehouse = portfolio, warehouse
 
     def apply(self, deliveries: DataFrame, batch_no: int) -> None:
-        """Merge a batch of raw rows. Numbers must ascend; a repeated or interrupted batch is safe to apply again."""
-        if self.verdicts.has_batch(batch_no):
+        """Merge a batch of raw rows. Numbers must ascend; a repeated or interrupted batch is safe to apply again.
+
+        In a warehouse without a curated layer, the batch becomes the first full load.
+        """
+        if not self.warehouse.has(READINGS):
+            load_curated(self.portfolio.raw, self.warehouse, deliveries, batch_no)
             return
-        days = cleaning.keep_first_delivery(deliveries).withColumn("delivery", cleaning.delivery())
-        self.kept.upsert(days.withColumns(dict.fromkeys(BATCH_RANGE, F.lit(batch_no))), batch_no)
+        stored = StoredReadings(self.warehouse)
+        if stored.verdicts.has_batch(batch_no):
+            return
+        stored.kept.upsert(kept_deliveries(deliveries, batch_no), batch_no)
 
-        affected = self.kept.batch(batch_no).select("building_id").distinct()
-        history = cleaning.delivered(self.kept.read(matching=affected), *BATCH_RANGE)
-        screened = cleaning.screen_readings(
+        arrived, groups = stored.kept.latest()
+        history = cleaning.delivered(stored.kept.read(groups, arrived.select("building_id").distinct()), "last_batch")
+        verdicts = cleaning.judge_readings(
             history.withColumn("is_filled", F.expr(NEEDS_FILL)), self.portfolio.buildings, self.portfolio.period
         )
-        verdicts = cleaning.flag_outliers(screened, among="reject_reason IS NULL")
-        changes = verdicts if self.verdicts.is_new() else self._possibly_changed(verdicts, batch_no)
-        self.verdicts.upsert(changes, batch_no)
+        flagged = stored.verdicts.keys_where("is_statistical_outlier", groups).withColumn("was_rejected", F.lit(False))
+        rejected = stored.rejections.keys_where(IS_REJECTED, groups).withColumn("was_rejected", F.lit(True))
+        exceptions = flagged.union(rejected).groupBy(*BUILDING_DAY).agg(F.max("was_rejected").alias("was_rejected"))
+        # A row stays as stored unless it was delivered now, holds a fill, or is or was flagged or rejected.
+        reasons = [f"last_batch = {batch_no}", "is_filled", "is_statistical_outlier", IS_REJECTED]
+        compared = verdicts.join(materialize(exceptions), BUILDING_DAY, "left")
+        changes = materialize(compared.where(" OR ".join([*reasons, "was_rejected IS NOT NULL"])))
+        stored.rejections.upsert(changes.where(f"{IS_REJECTED} OR was_rejected"), batch_no)
+        stored.verdicts.upsert(changes, batch_no)
 
     def readings(self) -> DataFrame:
         """The accepted building-days, with the first and last batch that delivered any row of each."""
-        return self.verdicts.read().where("reject_reason IS NULL").select(*cleaning.READING_COLUMNS, *BATCH_RANGE)
+        stored = StoredReadings(self.warehouse)
+        return stored.accepted().join(stored.kept.read().select(*BUILDING_DAY, *BATCH_RANGE), BUILDING_DAY)
 
     def quarantine(self) -> DataFrame:
         """The building-days that are rejected at present, with the reason."""
-        return self.verdicts.read().where("reject_reason IS NOT NULL").drop("is_statistical_outlier")
-
-    def _possibly_changed(self, verdicts: DataFrame, batch_no: int) -> DataFrame:
-        """A row stays as stored unless it was delivered now, holds a fill, or is or was flagged or rejected."""
-        earlier = materialize(self.verdicts.keys_where(IS_EXCEPTIONAL)).withColumn("was_exceptional", F.lit(True))
-        reasons = [f"last_batch = {batch_no}", "is_filled", IS_EXCEPTIONAL, "was_exceptional"]
-        return verdicts.join(earlier, BUILDING_DAY, "left").where(" OR ".join(reasons))
+        return StoredReadings(self.warehouse).rejected()

@@ -3,19 +3,25 @@
 A meter may deliver a day more than a year late, so no watermark would be safe, and without one Spark's state
 store would grow for ever. The jobs therefore hold no state of their own. Each micro-batch is reduced to one row
 per key and upserted into a stored table by rules whose result does not depend on order or batch boundaries.
+The tables are partitioned by month, and a batch reads and compacts only the months that it touches.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wattshed.functions.dates import month_index
 from wattshed.portfolio import Portfolio
+from wattshed.sources.keyed_table import KeyedTable, MergeRule
 from wattshed.sources.schemas import SCHEMAS
 from wattshed.sources.warehouse import Warehouse
 
+MONTH = "month_no"
+
 
 class StreamJob(ABC):
     """A job fed by the Parquet files that land in ``<feed_dir>/<table>/``, at any depth.
@@ -41,6 +47,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored table as it is now."""
 
+    def table(self, name: str, keys: Sequence[str], rules: Mapping[str, MergeRule], day: str) -> KeyedTable:
+        """A stored table of this job, partitioned by the month of the date column ``day``."""
+        return KeyedTable(self.warehouse, f"live/{name}", keys, rules, {MONTH: month_index(day)})
+
     def feed(self, table: str) -> DataFrame:
         reader = self.portfolio.spark.readStream.schema(SCHEMAS[table])
         options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True}

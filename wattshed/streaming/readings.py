@@ -28,7 +28,7 @@ class ReadingIngest(StreamJob):
     @cached_property
     def readings(self) -> KeyedTable:
         keys = ["reading_date", "building_id"]
-        return KeyedTable(self.warehouse, "live/readings", keys, {"delivery": F.min, "deliveries": F.sum})
+        return self.table("readings", keys, {"delivery": F.min, "deliveries": F.sum}, "reading_date")
 
     def source(self) -> DataFrame:
         return self.feed("fact_energy")
@@ -78,7 +78,7 @@ class QualityMonitor(StreamJob):
 
     @cached_property
     def counts(self) -> KeyedTable:
-        return KeyedTable(self.warehouse, "live/feed_quality", ["arrival_date"], dict.fromkeys(self.problems, F.sum))
+        return self.table("feed_quality", ["arrival_date"], dict.fromkeys(self.problems, F.sum), "arrival_date")
 
     def source(self) -> DataFrame:
         arrival_date = F.col("received_at").cast("date").alias("arrival_date")

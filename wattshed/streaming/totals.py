@@ -25,19 +25,19 @@ class DailyCityCarbon(StreamJob):
     """Keeps daily energy and carbon per city over the kept reading of each building-day.
 
     When a delivery displaces the kept reading, the old values are subtracted from the stored total and the new
-    ones added, so no total is summed up anew. Finding the displaced readings takes one scan of the kept ones.
+    ones added, so no total is summed up anew. Displaced readings are looked up in the batch's own months only.
     """
 
     name = "daily_city_carbon"
 
     @cached_property
     def kept(self) -> KeyedTable:
-        return KeyedTable(self.warehouse, "live/city_readings", ["reading_date", "building_id"], {"delivery": F.min})
+        return self.table("city_readings", ["reading_date", "building_id"], {"delivery": F.min}, "reading_date")
 
     @cached_property
     def totals(self) -> KeyedTable:
         rules = dict.fromkeys(["buildings", *FUELS], F.sum)
-        return KeyedTable(self.warehouse, "live/city_totals", ["city", "reading_date"], rules)
+        return self.table("city_totals", ["city", "reading_date"], rules, "reading_date")
 
     def source(self) -> DataFrame:
         return self.feed("fact_energy").where(self.portfolio.period.covers("reading_date")).drop("received_at")
@@ -48,8 +48,8 @@ class DailyCityCarbon(StreamJob):
         # The city is kept with the reading, so that it is taken out of the total that it was added to.
         self.kept.upsert(located.withColumn("delivery", F.col("delivery").withField("city", F.col("city"))), batch_id)
 
-        arrived = self.kept.batch(batch_id)
-        earlier = self.kept.read(matching=arrived.select(*self.kept.keys), before=batch_id)
+        arrived, months = self.kept.latest()
+        earlier = self.kept.read(months, matching=arrived.select(*self.kept.keys), before=batch_id)
         entries = (
             arrived.join(earlier.withColumnRenamed("delivery", "displaced"), self.kept.keys, "left")
             .where("displaced IS NULL OR delivery < displaced")
@@ -79,7 +79,7 @@ class DemandChargeTracker(StreamJob):
 
     @cached_property
     def peaks(self) -> KeyedTable:
-        return KeyedTable(self.warehouse, "live/monthly_peaks", BUILDING_MONTH, {"peak": F.max, "day_bits": F.bit_or})
+        return self.table("monthly_peaks", BUILDING_MONTH, {"peak": F.max, "day_bits": F.bit_or}, "month_start")
 
     def source(self) -> DataFrame:
         in_period = self.feed("fact_energy").where(self.portfolio.period.covers("reading_date"))

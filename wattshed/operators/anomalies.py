@@ -31,10 +31,14 @@ def with_zscores(readings: DataFrame) -> DataFrame:
     )
 
 
+def with_threshold_flag(readings: DataFrame, threshold: float = ZSCORE_THRESHOLD) -> DataFrame:
+    """Add the z-scores and an ``anomaly_flag`` from the seasonal one alone, which needs no model."""
+    return with_zscores(readings).withColumn("anomaly_flag", holds(F.abs("elec_zscore") > threshold))
+
+
 def flag_by_threshold(readings: DataFrame, threshold: float = ZSCORE_THRESHOLD) -> DataFrame:
-    """Flags from the seasonal z-score alone, which need no model."""
-    flag = holds(F.abs("elec_zscore") > threshold)
-    return with_zscores(readings).select(*SCORE_COLUMNS, flag.alias("anomaly_flag"))
+    """The table of flags under that rule."""
+    return with_threshold_flag(readings, threshold).select(*SCORE_COLUMNS, "anomaly_flag")
 
 
 def rank_buildings(flags: DataFrame, buildings: DataFrame, limit: int = 10) -> DataFrame:

@@ -8,6 +8,8 @@ reporting period, which bounds them, and only then broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,10 +110,10 @@ def daily_table(
     )
 
 
-def building_months(readings: DataFrame, *finer_keys: Column) -> DataFrame:
+def building_months(readings: DataFrame, *finer_keys: Column, also: Sequence[Column] = ()) -> DataFrame:
     """Readings summed per building and month, the grain at which prices and factors are constant.
 
-    Joining them here instead of per day makes those joins thirty times smaller.
+    Joining them here instead of per day makes those joins thirty times smaller. ``also`` are further aggregates.
     """
     return readings.groupBy("building_id", month_start("reading_date").alias("month_start"), *finer_keys).agg(
         F.count("*").alias("readings"),
@@ -119,6 +121,7 @@ def building_months(readings: DataFrame, *finer_keys: Column) -> DataFrame:
         F.max("peak_demand_kw").alias("peak_demand_kw"),
         F.count_if("is_statistical_outlier").alias("outlier_days"),
         F.bit_or(day_bit("reading_date")).alias("day_bits"),
+        *also,
     )
 
 

@@ -6,19 +6,24 @@ lookups that the requested measures need enter the plan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from datetime import date
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wattshed.functions import energy
-from wattshed.functions.dates import month_index, month_start, week_start
-from wattshed.functions.stats import growth, named
+from wattshed.functions.dates import month_start, week_start
+from wattshed.functions.stats import named
+from wattshed.operators.anomalies import with_threshold_flag
+from wattshed.operators.calendar_spans import contributing_days, selected_spans
 from wattshed.operators.enrichment import building_months, with_factors, with_tariff
+from wattshed.operators.tables import union_all
 from wattshed.portfolio import Portfolio
+from wattshed.slicers import Slicers
+from wattshed.sources.schemas import BUILDING_DAY, BUILDING_MONTH
 
 
 @dataclass(frozen=True)
@@ -41,8 +46,8 @@ MEASURE_DEFINITIONS = {
     "peak_demand_kw": Measure("peak_demand_kw"),
     "energy_intensity": Measure("try_divide(energy_kwh, area_sqft)", ("area",)),
     "renewable_share": Measure("try_divide(renewable_kwh, electricity_kwh)"),
-    "yoy_growth": Measure("yoy_growth", ("yoy_growth",)),
-    "mom_growth": Measure("mom_growth", ("mom_growth",)),
+    "yoy_growth": Measure("try_divide(energy_kwh - kwh_12_back, kwh_12_back)", ("yoy_growth",)),
+    "mom_growth": Measure("try_divide(energy_kwh - kwh_1_back, kwh_1_back)", ("mom_growth",)),
     "total_carbon_kg": Measure("carbon_kg", ("factors",)),
     "electricity_carbon_kg": Measure("electricity_carbon_kg", ("factors",)),
     "gas_carbon_kg": Measure("gas_carbon_kg", ("factors",)),
@@ -52,6 +57,8 @@ MEASURE_DEFINITIONS = {
     "demand_cost": Measure("demand_cost", ("tariffs",)),
     "total_cost": Measure("energy_cost + demand_cost", ("tariffs",)),
     "cost_per_sqft": Measure("try_divide(energy_cost + demand_cost, area_sqft)", ("tariffs", "area")),
+    "anomaly_days": Measure("anomaly_days", ("flags",)),
+    "anomaly_rate": Measure("try_divide(anomaly_days, readings)", ("flags",)),
 }
 
 BUILDING_KEYS = ["building_id", "building_type", "city"]
@@ -63,47 +70,14 @@ CALENDAR_KEYS = {
     "week_start": week_start,
     "reading_date": F.col,
 }
+FINER_THAN_MONTH = {"week_start", "reading_date"}
+# Keys that say which year it is. Without one of these or a date slicer, there is nothing to measure growth against.
+DATED_KEYS = {"calendar_year", "month_start", *FINER_THAN_MONTH}
 
 # How many months each growth measure looks back.
 GROWTH_MONTHS = {"yoy_growth": 12, "mom_growth": 1}
 
 
-@dataclass(frozen=True)
-class Slicers:
-    """The part of the portfolio that a report looks at. A slicer left empty selects everything."""
-
-    years: Sequence[int] = ()
-    cities: Sequence[str] = ()
-    building_types: Sequence[str] = ()
-    building_ids: Sequence[str] = ()
-    first_date: date | None = None
-    last_date: date | None = None
-
-    def buildings(self, register: DataFrame) -> DataFrame:
-        """The selected rows of the building register."""
-        choices = {"city": self.cities, "building_type": self.building_types, "building_id": self.building_ids}
-        for column, values in choices.items():
-            if values:
-                register = register.where(F.col(column).isin(list(values)))
-        return register
-
-    def rows(self, rows: DataFrame, register: DataFrame, day: str = "reading_date") -> DataFrame:
-        """The rows of the selected buildings on the selected days."""
-        if self.years:
-            # The plain range beside the year test is the part that reaches the Parquet scan.
-            span = F.col(day).between(date(min(self.years), 1, 1), date(max(self.years), 12, 31))
-            rows = rows.where(span & F.year(day).isin(list(self.years)))
-        if self.first_date:
-            rows = rows.where(F.col(day) >= self.first_date)
-        if self.last_date:
-            rows = rows.where(F.col(day) <= self.last_date)
-        if self.building_ids:
-            rows = rows.where(F.col("building_id").isin(list(self.building_ids)))
-        if self.cities or self.building_types:
-            rows = rows.join(self.buildings(register).select("building_id"), "building_id")
-        return rows
-
-
 def evaluate(
     portfolio: Portfolio,
     names: Sequence[str],
@@ -111,84 +85,171 @@ def evaluate(
     slicers: Slicers = Slicers(),
     subtotals: bool = False,
     missing_factor: float | None = None,
+    flags: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group that has readings, with the named measures.
 
     ``by`` takes any of ``BUILDING_KEYS`` and ``CALENDAR_KEYS``. With ``subtotals`` there are also rows for
     every coarser grouping, in which the keys totalled over are null. A year without an emission factor adds
-    no carbon unless ``missing_factor`` stands in for it. The demand charge is billed in full on the highest
-    peak that each building-month has inside the group.
+    no carbon unless ``missing_factor`` stands in for it.
+
+    - Each building-month pays one demand charge, on its highest selected peak. The charge falls on the earliest day
+      of that peak, so the total is the same under every grouping.
+    - Growth compares a group's days with those a year or a month earlier, whether or not these are selected.
+    - Anomalies are flagged before slicing, by their seasonal z-score or by stored ``flags``.
     """
-    by = list(by)
-    unknown = set(names) - set(MEASURE_DEFINITIONS) | set(by) - {*BUILDING_KEYS, *CALENDAR_KEYS}
-    if unknown:
-        raise ValueError(f"unknown measures or grouping keys: {sorted(unknown)}")
-    needs = {need for name in names for need in MEASURE_DEFINITIONS[name].needs}
-    growths = {name: _growth(name, by, slicers) for name in GROWTH_MONTHS if name in needs}
-
-    # Growth looks at the year before the selected ones, whose own rows are dropped again afterwards.
-    shown_years = list(slicers.years) if growths else []
-    scope = replace(slicers, years=[*slicers.years, *(year - 1 for year in shown_years)])
-    if shown_years and subtotals:
-        raise ValueError("growth under a year slicer cannot be combined with subtotals")
-
-    ledger, amounts = _ledger(portfolio, by, scope, needs, missing_factor)
-    totals = _sum_up(ledger, amounts, by, subtotals, count_days="days" in needs).withColumns(growths)
-    if shown_years:
-        year = F.year("month_start") if "month_start" in by else F.col("calendar_year")
-        totals = totals.where(year.isin(shown_years))
-    if "area" in needs:
-        totals = _with_area(totals, slicers.buildings(portfolio.buildings), by, subtotals)
-    return totals.select(*by, *[F.expr(MEASURE_DEFINITIONS[name].formula).alias(name) for name in names])
-
-
-def _ledger(
-    portfolio: Portfolio, by: list[str], slicers: Slicers, needs: set[str], missing_factor: float | None
-) -> tuple[DataFrame, list[str]]:
-    """Building-month rows with the grouping keys, and the names of their columns that can be summed."""
-    calendar = {key: CALENDAR_KEYS[key]("reading_date") for key in by if key in CALENDAR_KEYS and key != "month_start"}
-    rows = building_months(slicers.rows(portfolio.readings, portfolio.buildings), *named(calendar))
-    attributes = [key for key in by if key in BUILDING_KEYS and key != "building_id"]
-    if attributes:
-        rows = rows.join(portfolio.buildings.select("building_id", *attributes), "building_id")
-
-    derived = {"energy_kwh": energy.total_kwh()}
-    if "tariffs" in needs:
-        rows = with_tariff(rows, portfolio.tariffs)
-        derived |= {"energy_cost": energy.energy_cost(), "demand_cost": energy.demand_cost()}
-    if "factors" in needs:
-        rows = with_factors(rows, portfolio.factors, portfolio.period, "month_start")
-        if missing_factor is not None:
-            rows = rows.fillna(missing_factor, ["grid_factor", "gas_factor"])
-        derived |= {
-            "carbon_kg": energy.carbon_kg(),
-            "electricity_carbon_kg": energy.electricity_carbon_kg(),
-            "gas_carbon_kg": energy.gas_carbon_kg(),
-            "avoided_carbon_kg": energy.avoided_carbon_kg(),
-        }
-    measured = ["readings", "outlier_days", "electricity_kwh", "natural_gas_kwh", "renewable_kwh"]
-    return rows.withColumns(derived), [*measured, *derived]
-
-
-def _sum_up(ledger: DataFrame, amounts: list[str], by: list[str], subtotals: bool, count_days: bool) -> DataFrame:
-    sums = [*(F.sum(name).alias(name) for name in amounts), F.max("peak_demand_kw").alias("peak_demand_kw")]
-    if not count_days:
-        return _group(ledger, by, subtotals).agg(*sums)
-    by_month = _group(ledger.withColumn("month", F.col("month_start")), by, subtotals, always=["month"])
-    months = by_month.agg(*sums, F.bit_count(F.bit_or("day_bits")).alias("days"))
-    return months.groupBy(*by).agg(*sums, F.sum("days").cast("int").alias("days"))
+    calendar = {key: CALENDAR_KEYS[key]("reading_date") for key in by if key in CALENDAR_KEYS}
+    keys = [key for key in by if key not in calendar]
+    request = _Request(portfolio, names, keys, slicers, subtotals, missing_factor, flags)
+    splits_months = not FINER_THAN_MONTH.isdisjoint(calendar)
+    if request.needs.isdisjoint(GROWTH_MONTHS):
+        return request.by_calendar(calendar, splits_months).select(*by, *names)
+
+    def spans(grouping: Sequence[str]) -> DataFrame:
+        runs = selected_spans(portfolio.spark, portfolio.period, slicers, {key: calendar[key] for key in grouping})
+        return runs.withColumn("is_comparable", F.lit(slicers.narrows_dates or not DATED_KEYS.isdisjoint(grouping)))
+
+    groupings = _subsets(list(calendar)) if subtotals else [list(calendar)]
+    unit = "month" if _has_whole_months(portfolio, slicers) and not splits_months else "day"
+    return request.by_spans(union_all(map(spans, groupings)), list(calendar), unit).select(*by, *names)
+
+
+def evaluate_spans(
+    portfolio: Portfolio,
+    names: Sequence[str],
+    by: Sequence[str],
+    spans: DataFrame,
+    labels: Sequence[str],
+    slicers: Slicers = Slicers(),
+    subtotals: bool = False,
+    flags: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``evaluate``, by building keys and by the ``labels`` of calendar spans, which may overlap."""
+    request = _Request(portfolio, names, list(by), slicers, subtotals, None, flags)
+    return request.by_spans(spans, labels, "day").select(*by, *labels, *names)
+
+
+@dataclass(frozen=True)
+class _Request:
+    """Measures that are wanted by some building ``keys``, and the two ways of adding the calendar to those."""
+
+    portfolio: Portfolio
+    names: Sequence[str]
+    keys: list[str]
+    slicers: Slicers
+    subtotals: bool
+    missing_factor: float | None
+    flags: DataFrame | None
+
+    def __post_init__(self) -> None:
+        unknown = set(self.names) - set(MEASURE_DEFINITIONS) | set(self.keys) - set(BUILDING_KEYS)
+        if unknown:
+            raise ValueError(f"unknown measures or grouping keys: {sorted(unknown)}")
+
+    @property
+    def needs(self) -> set[str]:
+        return {need for name in self.names for need in MEASURE_DEFINITIONS[name].needs}
+
+    def by_calendar(self, calendar: Mapping[str, Column], splits_months: bool) -> DataFrame:
+        """Each reading counts for the one group that its own date falls into."""
+        finer = {key: value for key, value in calendar.items() if key != "month_start"}
+        ledger, amounts = self._ledger(self.slicers, finer, BUILDING_MONTH if splits_months else None)
+        return self._finish(self._sum_up(ledger, amounts, [*self.keys, *calendar]))
+
+    def by_spans(self, spans: DataFrame, labels: Sequence[str], unit: str) -> DataFrame:
+        """Each day or month counts for all spans that hold it or look back to it, from one pass over the readings."""
+        months_back = [months for name, months in GROWTH_MONTHS.items() if name in self.needs]
+        scope = self.slicers.with_year_before() if months_back else self.slicers
+        if unit == "day":
+            finer = {"unit_start": F.col("reading_date"), "is_selected": self.slicers.selects("reading_date")}
+            ledger, amounts = self._ledger(scope, finer, [*BUILDING_MONTH, "is_selected"])
+        else:
+            ledger, amounts = self._ledger(scope, {"unit_start": month_start("reading_date")}, None)
+        units = ledger.groupBy(*self.keys, "unit_start").agg(*_sums(amounts), F.bit_or("day_bits").alias("day_bits"))
+
+        back = F.col("months_back")
+        earlier = {f"kwh_{months}_back": F.when(back == months, F.col("energy_kwh")) for months in months_back}
+        own = {name: F.when(back == 0, F.col(name)) for name in (*amounts, "peak_demand_kw", "day_bits")}
+        # The days of the reporting period bound what is broadcast.
+        spread = units.join(F.broadcast(contributing_days(spans, labels, months_back, unit)), "unit_start")
+        entries = spread.withColumns({**earlier, **own, "month": month_start("unit_start")})
+        return self._finish(self._sum_up(entries, [*amounts, *earlier], self.keys, labels).where("readings > 0"))
+
+    def _readings(self, slicers: Slicers) -> DataFrame:
+        if "flags" not in self.needs:
+            return self.portfolio.readings_in(slicers)
+        if self.flags is None:
+            return slicers.rows(with_threshold_flag(self.portfolio.readings), self.portfolio.buildings)
+        flagged = self.flags.where("anomaly_flag").select(*BUILDING_DAY, "anomaly_flag")
+        return self.portfolio.readings_in(slicers).join(flagged, BUILDING_DAY, "left")
+
+    def _ledger(
+        self, slicers: Slicers, finer: Mapping[str, Column], one_bill_per: Sequence[str] | None
+    ) -> tuple[DataFrame, list[str]]:
+        """Building-months, cut further by the ``finer`` keys, and the names of their columns that can be summed."""
+        portfolio, needs = self.portfolio, self.needs
+        counts = {"anomaly_days": F.count_if("anomaly_flag")} if "flags" in needs else {}
+        also = named({**counts, "first_day": F.min("reading_date")})
+        rows = building_months(self._readings(slicers), *named(finer), also=also)
+        attributes = [key for key in self.keys if key != "building_id"]
+        if attributes:
+            rows = rows.join(portfolio.buildings.select("building_id", *attributes), "building_id")
+
+        derived = {"energy_kwh": energy.total_kwh()}
+        if "tariffs" in needs:
+            rows = with_tariff(rows, portfolio.tariffs)
+            derived |= {"energy_cost": energy.energy_cost(), "demand_cost": energy.demand_cost()}
+            if one_bill_per:
+                peak_first = Window.partitionBy(*one_bill_per).orderBy(F.desc("peak_demand_kw"), "first_day")
+                derived["demand_cost"] *= (F.row_number().over(peak_first) == 1).cast("int")
+        if "factors" in needs:
+            rows = with_factors(rows, portfolio.factors, portfolio.period, "month_start")
+            if self.missing_factor is not None:
+                rows = rows.fillna(self.missing_factor, ["grid_factor", "gas_factor"])
+            derived |= {
+                "carbon_kg": energy.carbon_kg(),
+                "electricity_carbon_kg": energy.electricity_carbon_kg(),
+                "gas_carbon_kg": energy.gas_carbon_kg(),
+                "avoided_carbon_kg": energy.avoided_carbon_kg(),
+            }
+        measured = ["readings", "outlier_days", "electricity_kwh", "natural_gas_kwh", "renewable_kwh", *counts]
+        return rows.withColumns({**derived, "month": F.col("month_start")}), [*measured, *derived]
+
+    def _sum_up(self, entries: DataFrame, amounts: list[str], by: list[str], labels: Sequence[str] = ()) -> DataFrame:
+        """Subtotals are taken over ``by`` only."""
+        if "days" not in self.needs:
+            return _group(entries, by, self.subtotals, always=labels).agg(*_sums(amounts))
+        by_month = _group(entries, by, self.subtotals, always=[*labels, "month"])
+        months = by_month.agg(*_sums(amounts), F.bit_count(F.bit_or("day_bits")).alias("days"))
+        return months.groupBy(*by, *labels).agg(*_sums(amounts), F.sum("days").cast("int").alias("days"))
+
+    def _finish(self, totals: DataFrame) -> DataFrame:
+        if "area" in self.needs:
+            totals = _with_area(totals, self.slicers.buildings(self.portfolio.buildings), self.keys, self.subtotals)
+        return totals.withColumns({name: F.expr(MEASURE_DEFINITIONS[name].formula) for name in self.names})
+
+
+def _sums(amounts: Sequence[str]) -> list[Column]:
+    return [*(F.sum(name).alias(name) for name in amounts), F.max("peak_demand_kw").alias("peak_demand_kw")]
+
+
+def _subsets(keys: Sequence[str]) -> list[list[str]]:
+    return [list(subset) for size in range(len(keys) + 1) for subset in combinations(keys, size)]
 
 
 def _group(rows: DataFrame, keys: list[str], subtotals: bool, always: Sequence[str] = ()) -> GroupedData:
     if not (subtotals and keys):
         return rows.groupBy(*keys, *always)
-    subsets = [[*subset, *always] for size in range(len(keys) + 1) for subset in combinations(keys, size)]
-    return rows.groupingSets(subsets, *keys, *always)
+    return rows.groupingSets([[*subset, *always] for subset in _subsets(keys)], *keys, *always)
+
+
+def _has_whole_months(portfolio: Portfolio, slicers: Slicers) -> bool:
+    ends = [day + timedelta(days=1) for day in (portfolio.period.end, slicers.last_date) if day]
+    return all(day.day == 1 for day in (portfolio.period.start, slicers.first_date, *ends) if day)
 
 
-def _with_area(totals: DataFrame, buildings: DataFrame, by: list[str], subtotals: bool) -> DataFrame:
+def _with_area(totals: DataFrame, buildings: DataFrame, keys: list[str], subtotals: bool) -> DataFrame:
     """Floor area comes from the register, so each building counts once, with or without readings."""
-    keys = [key for key in by if key in BUILDING_KEYS]
     areas = _group(buildings, keys, subtotals).agg(F.sum("floor_area_sqft").alias("area_sqft"))
     if not keys:
         return totals.withColumn("area_sqft", areas.scalar())
@@ -196,18 +257,3 @@ def _with_area(totals: DataFrame, buildings: DataFrame, by: list[str], subtotals
         return totals.join(areas, keys, "left")
     areas = areas.withColumnsRenamed({key: f"area_{key}" for key in keys})
     return totals.join(areas, [F.col(key).eqNullSafe(F.col(f"area_{key}")) for key in keys], "left")
-
-
-def _growth(name: str, by: list[str], slicers: Slicers) -> Column:
-    """Energy against that of exactly the earlier calendar period; an older one never stands in for it."""
-    if slicers.first_date or slicers.last_date or {"week_start", "reading_date"} & set(by):
-        raise ValueError(f"{name} compares whole months or years, not weeks, days or date ranges")
-    months = GROWTH_MONTHS[name]
-    if "month_start" in by:
-        series, axis, back = [key for key in by if key in BUILDING_KEYS], month_index("month_start"), months
-    elif "calendar_year" in by and months == 12:
-        series, axis, back = [key for key in by if key != "calendar_year"], F.col("calendar_year"), 1
-    else:
-        raise ValueError(f"{name} needs a grouping by the period that it compares")
-    earlier = F.max("energy_kwh").over(Window.partitionBy(*series).orderBy(axis).rangeBetween(-back, -back))
-    return F.when(axis.isNotNull(), growth(F.col("energy_kwh"), earlier))

@@ -31,11 +31,18 @@ def top_buildings(rows: DataFrame, figure: str, limit: int) -> DataFrame:
 
 
 def with_rank(rows: DataFrame, value: Column, name: str) -> DataFrame:
-    """Add 1 plus the number of rows with a lower non-null value. Reads ``rows`` twice."""
-    banded = rows.withColumn("band", _band(value))
-    within_band = F.rank().over(Window.partitionBy("band").orderBy(value))
-    placed = banded.join(_running_counts(banded, [], "band"), "band", "left")
-    return placed.select(*rows.columns, (F.col("rows_before") + within_band).alias(name))
+    """Add 1 plus the number of rows with a lower non-null value. Reads ``rows`` twice.
+
+    Only distinct values are ranked, so any number of rows may tie.
+    """
+    valued = rows.withColumn("ranked_value", value)
+    ties = valued.where("ranked_value IS NOT NULL").groupBy("ranked_value").agg(F.count("*").alias("tied"))
+    banded = ties.withColumn("band", _band(F.col("ranked_value")))
+    bands = banded.groupBy("band").agg(F.sum("tied").alias("in_band"))
+    bands = bands.selectExpr("band", "sum(in_band) OVER (ORDER BY band) - in_band AS rows_before")
+    rank = F.expr("rows_before + sum(tied) OVER (PARTITION BY band ORDER BY ranked_value) - tied + 1")
+    ranks = materialize(banded.join(bands, "band").select("ranked_value", rank.alias(name)))
+    return valued.join(ranks, "ranked_value", "left").select(*rows.columns, name)
 
 
 def exact_quantiles(rows: DataFrame, value: str, fractions: Sequence[float], by: Sequence[str] = ()) -> DataFrame:

@@ -11,21 +11,22 @@ from wattshed.operators.measures import evaluate
 from wattshed.operators.ranking import top_buildings
 from wattshed.operators.tables import as_rows
 from wattshed.portfolio import Portfolio
+from wattshed.slicers import Slicers
 from wattshed.sources.scratch import materialize
 
 
-def carbon_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def carbon_by_source(spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()) -> DataFrame:
     """Split the portfolio's emissions between purchased electricity and natural gas."""
-    totals = evaluate(Portfolio(spark, data_dir), ["electricity_carbon_kg", "gas_carbon_kg"])
+    totals = evaluate(Portfolio(spark, data_dir), ["electricity_carbon_kg", "gas_carbon_kg"], slicers=slicers)
     sources = as_rows(totals.toDF("Electricity", "Natural Gas"), "source_name", "total_co2e_kg")
     both = F.sum("total_co2e_kg").over(Window.partitionBy())
     return sources.withColumn("share_pct", 100 * F.try_divide("total_co2e_kg", both))
 
 
-def carbon_by_building_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def carbon_by_building_type(spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()) -> DataFrame:
     """Show each building type's emissions, and whether its share of carbon exceeds its share of energy."""
     measures = ["total_carbon_kg", "total_energy_kwh"]
-    types = materialize(evaluate(Portfolio(spark, data_dir), measures, ["building_type"]))
+    types = materialize(evaluate(Portfolio(spark, data_dir), measures, ["building_type"], slicers))
 
     def share_pct(name: str) -> Column:
         return 100 * F.try_divide(name, types.agg(F.sum(name)).scalar())
@@ -39,10 +40,11 @@ def carbon_by_building_type(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def monthly_fuel_carbon_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_fuel_carbon_trend(spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()) -> DataFrame:
     """Show monthly electricity, gas and carbon on an unbroken axis, on which an empty month shows as zero."""
     portfolio = Portfolio(spark, data_dir)
-    rows = with_factors(building_months(portfolio.readings), portfolio.factors, portfolio.period, "month_start")
+    summed = building_months(portfolio.readings_in(slicers))
+    rows = with_factors(summed, portfolio.factors, portfolio.period, "month_start")
     months = rows.groupBy(F.col("month_start").alias("measured_month")).agg(
         F.count("*").alias("buildings"),
         (F.sum("electricity_kwh") / 1000).alias("electricity_mwh"),
@@ -59,13 +61,13 @@ def monthly_fuel_carbon_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return axis.select("month_start", *figures).fillna(0)
 
 
-def carbon_effective_dated(spark: SparkSession, data_dir: str) -> DataFrame:
+def carbon_effective_dated(spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()) -> DataFrame:
     """Set each building's reported yearly emissions beside those under the factors in force on each day.
 
     Reports use the factor of 1 January all year; the restatement shows what mid-year revisions would change.
     """
     portfolio = Portfolio(spark, data_dir)
-    rows = with_factors(portfolio.readings, portfolio.factors, portfolio.period, "reading_date")
+    rows = with_factors(portfolio.readings_in(slicers), portfolio.factors, portfolio.period, "reading_date")
     return (
         with_factors_in_force(rows, portfolio.factors, portfolio.period)
         .groupBy("building_id", F.year("reading_date").alias("calendar_year"))
@@ -77,10 +79,13 @@ def carbon_effective_dated(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def renewable_share_ranking(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
+def renewable_share_ranking(
+    spark: SparkSession, data_dir: str, limit: int = 15, slicers: Slicers = Slicers()
+) -> DataFrame:
     """List the buildings that cover the largest share of their electricity with on-site solar."""
     portfolio = Portfolio(spark, data_dir)
-    totals = evaluate(portfolio, ["total_renewable_kwh", "total_electricity_kwh", "renewable_share"], ["building_id"])
+    measures = ["total_renewable_kwh", "total_electricity_kwh", "renewable_share"]
+    totals = evaluate(portfolio, measures, ["building_id"], slicers)
     shares = totals.join(portfolio.buildings, "building_id").select(
         "building_id",
         "building_name",

@@ -10,31 +10,34 @@ from wattshed.functions.stats import growth
 from wattshed.operators.measures import evaluate
 from wattshed.operators.ranking import exact_quantiles, top_buildings
 from wattshed.portfolio import Portfolio
+from wattshed.slicers import Slicers
 from wattshed.sources.schemas import BUILDING_DAY
 from wattshed.sources.scratch import materialize
 
 QUARTILES = {"q1_eui": 0.25, "median_eui": 0.5, "q3_eui": 0.75}
 
 
-def top_consumers(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def top_consumers(spark: SparkSession, data_dir: str, limit: int = 10, slicers: Slicers = Slicers()) -> DataFrame:
     """List the buildings that used the most energy."""
     portfolio = Portfolio(spark, data_dir)
-    totals = portfolio.readings.groupBy("building_id").agg(F.sum(total_kwh()).alias("total_kwh"))
+    totals = portfolio.readings_in(slicers).groupBy("building_id").agg(F.sum(total_kwh()).alias("total_kwh"))
     described = totals.join(portfolio.buildings, "building_id")
     listed = described.select("building_id", "building_name", "building_type", "city", "total_kwh")
     return top_buildings(listed, "total_kwh", limit)
 
 
-def top_energy_intensity(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def top_energy_intensity(
+    spark: SparkSession, data_dir: str, limit: int = 10, slicers: Slicers = Slicers()
+) -> DataFrame:
     """List the buildings with the highest mean yearly energy per square foot, which evens out their size."""
-    intensities = _annual_intensities(Portfolio(spark, data_dir))
+    intensities = _annual_intensities(Portfolio(spark, data_dir), slicers)
     return top_buildings(intensities, "avg_annual_eui", limit)
 
 
-def intensity_spread_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def intensity_spread_by_type(spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()) -> DataFrame:
     """Benchmark yearly energy intensity within each building type and name its best and worst building."""
     eui = F.col("avg_annual_eui")
-    intensities = materialize(_annual_intensities(Portfolio(spark, data_dir)).drop("building_name"))
+    intensities = materialize(_annual_intensities(Portfolio(spark, data_dir), slicers).drop("building_name"))
     spread = intensities.groupBy("building_type").agg(
         F.count("*").alias("buildings"),
         F.avg(eui).alias("mean_eui"),
@@ -52,17 +55,17 @@ def intensity_spread_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread.join(quartiles, "building_type").select("building_type", *figures)
 
 
-def monthly_energy_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_energy_change(spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()) -> DataFrame:
     """Show the portfolio's energy by month with the change from the last month that had readings."""
-    months = _portfolio_energy(spark, data_dir, "month_start")
+    months = _portfolio_energy(spark, data_dir, "month_start", slicers)
     compared = months.withColumn("prior_month_kwh", F.lag("total_kwh").over(Window.orderBy("month_start")))
     return compared.withColumn("mom_pct_change", 100 * growth(F.col("total_kwh"), F.col("prior_month_kwh")))
 
 
-def yearly_energy_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_energy_change(spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()) -> DataFrame:
     """Show the portfolio's energy by year with the change from the year before and from the first year."""
     total, in_order = F.col("total_kwh"), Window.orderBy("calendar_year")
-    return _portfolio_energy(spark, data_dir, "calendar_year").withColumns(
+    return _portfolio_energy(spark, data_dir, "calendar_year", slicers).withColumns(
         {
             "yoy_pct_change": 100 * growth(total, F.lag(total).over(in_order)),
             "pct_change_since_first": 100 * growth(total, F.first(total).over(in_order)),
@@ -70,28 +73,32 @@ def yearly_energy_change(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rolling_30_day_average(spark: SparkSession, data_dir: str, readings: int = 30) -> DataFrame:
+def rolling_30_day_average(
+    spark: SparkSession, data_dir: str, readings: int = 30, slicers: Slicers = Slicers()
+) -> DataFrame:
     """Smooth each building's electricity with a trailing mean. The frame counts readings, not calendar days."""
     trailing = Window.partitionBy("building_id").orderBy("reading_date").rowsBetween(1 - readings, Window.currentRow)
-    return Portfolio(spark, data_dir).readings.select(
-        *BUILDING_DAY, "electricity_kwh", F.avg("electricity_kwh").over(trailing).alias("rolling_avg_kwh")
-    )
+    portfolio, mean = Portfolio(spark, data_dir), F.avg("electricity_kwh").over(trailing).alias("rolling_avg_kwh")
+    return slicers.rows(portfolio.readings.select(*BUILDING_DAY, "electricity_kwh", mean), portfolio.buildings)
 
 
-def peak_demand_ranking(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def peak_demand_ranking(spark: SparkSession, data_dir: str, limit: int = 10, slicers: Slicers = Slicers()) -> DataFrame:
     """Rank the buildings with the highest demand ever drawn; equal peaks share a rank."""
-    readings = Portfolio(spark, data_dir).readings
+    readings = Portfolio(spark, data_dir).readings_in(slicers)
     peaks = readings.groupBy("building_id").agg(F.max("peak_demand_kw").alias("max_peak_demand_kw"))
     # Every higher peak is among the leaders, so their rank among themselves is their rank overall.
     rank = F.rank().over(Window.orderBy(F.desc("max_peak_demand_kw")))
     return top_buildings(peaks, "max_peak_demand_kw", limit).withColumn("demand_rank", rank).drop("place")
 
 
-def unusual_consumption_buildings(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def unusual_consumption_buildings(
+    spark: SparkSession, data_dir: str, limit: int = 10, slicers: Slicers = Slicers()
+) -> DataFrame:
     """List the buildings with the most days that the curated load flagged as statistical outliers."""
     days = (
         Portfolio(spark, data_dir)
-        .readings.groupBy("building_id")
+        .readings_in(slicers)
+        .groupBy("building_id")
         .agg(F.count_if("is_statistical_outlier").alias("outlier_days"), F.count("*").alias("total_days"))
         .where("outlier_days > 0")
         .withColumn("outlier_pct", F.expr("100 * outlier_days / total_days"))
@@ -99,15 +106,16 @@ def unusual_consumption_buildings(spark: SparkSession, data_dir: str, limit: int
     return top_buildings(days, "outlier_days", limit)
 
 
-def _portfolio_energy(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
+def _portfolio_energy(spark: SparkSession, data_dir: str, grain: str, slicers: Slicers) -> DataFrame:
     """One row per calendar period, few enough for a window without partitions."""
-    totals = evaluate(Portfolio(spark, data_dir), ["total_energy_kwh"], by=[grain])
+    totals = evaluate(Portfolio(spark, data_dir), ["total_energy_kwh"], [grain], slicers)
     return totals.withColumnRenamed("total_energy_kwh", "total_kwh")
 
 
-def _annual_intensities(portfolio: Portfolio) -> DataFrame:
+def _annual_intensities(portfolio: Portfolio, slicers: Slicers) -> DataFrame:
     """Per building with a floor area, the mean over its years of kWh per square foot. Part years count as is."""
-    years = portfolio.readings.groupBy("building_id", F.year("reading_date")).agg(F.sum(total_kwh()).alias("kwh"))
+    readings = portfolio.readings_in(slicers)
+    years = readings.groupBy("building_id", F.year("reading_date")).agg(F.sum(total_kwh()).alias("kwh"))
     return (
         years.groupBy("building_id")
         .agg(F.avg("kwh").alias("kwh"))

@@ -9,39 +9,41 @@ from wattshed.operators.enrichment import daily_table, monthly_bills
 from wattshed.operators.measures import evaluate
 from wattshed.operators.ranking import top_buildings
 from wattshed.portfolio import Portfolio
+from wattshed.slicers import Slicers
 
 
-def daily_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_analysis_table(spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()) -> DataFrame:
     """Enrich every building-day with its building, weather, prices, carbon, cost and intensity.
 
     The daily cost leaves out the demand charge, which cannot be divided among days.
     """
     tables = Portfolio(spark, data_dir)
-    return daily_table(tables.readings, tables.buildings, tables.weather, tables.tariffs, tables.factors, tables.period)
+    readings = tables.readings_in(slicers)
+    return daily_table(readings, tables.buildings, tables.weather, tables.tariffs, tables.factors, tables.period)
 
 
-def monthly_cost_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_cost_table(spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()) -> DataFrame:
     """Compute each building's monthly bill, with the demand charge billed once on the month's peak."""
     portfolio = Portfolio(spark, data_dir)
-    return monthly_bills(portfolio.readings, portfolio.tariffs)
+    return monthly_bills(portfolio.readings_in(slicers), portfolio.tariffs)
 
 
-def top_cost_buildings(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def top_cost_buildings(spark: SparkSession, data_dir: str, limit: int = 10, slicers: Slicers = Slicers()) -> DataFrame:
     """List the buildings with the highest total of energy cost and demand charges."""
-    return top_buildings(_building_costs(Portfolio(spark, data_dir)), "total_cost", limit)
+    return top_buildings(_building_costs(Portfolio(spark, data_dir), slicers), "total_cost", limit)
 
 
-def top_cost_per_sqft(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def top_cost_per_sqft(spark: SparkSession, data_dir: str, limit: int = 10, slicers: Slicers = Slicers()) -> DataFrame:
     """List the buildings that cost the most per square foot, which are rarely the largest ones."""
-    costs = _building_costs(Portfolio(spark, data_dir)).where("cost_per_sqft IS NOT NULL")
+    costs = _building_costs(Portfolio(spark, data_dir), slicers).where("cost_per_sqft IS NOT NULL")
     return top_buildings(costs, "cost_per_sqft", limit)
 
 
-def _building_costs(portfolio: Portfolio) -> DataFrame:
+def _building_costs(portfolio: Portfolio, slicers: Slicers) -> DataFrame:
     """The summed bills of every building that has at least one month with a tariff."""
     per_sqft = F.when(F.col("floor_area_sqft") > 0, F.try_divide("total_cost", "floor_area_sqft"))
     return (
-        evaluate(portfolio, ["total_cost"], by=["building_id"])
+        evaluate(portfolio, ["total_cost"], ["building_id"], slicers)
         .where("total_cost IS NOT NULL")
         .join(portfolio.buildings, "building_id")
         .select("building_id", "building_name", "city", "total_cost", per_sqft.alias("cost_per_sqft"))

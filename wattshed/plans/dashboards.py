@@ -9,17 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.dates import month_start
-from wattshed.operators.measures import GROWTH_MONTHS, MEASURE_DEFINITIONS, Slicers, evaluate
+from wattshed.operators.measures import GROWTH_MONTHS, MEASURE_DEFINITIONS, evaluate
 from wattshed.operators.ranking import top_buildings, with_rank
 from wattshed.operators.tables import ALL, union_all
+from wattshed.plans.anomaly_reports import stored_flags
 from wattshed.portfolio import Portfolio
+from wattshed.slicers import Slicers
 from wattshed.sources.schemas import BUILDING_MONTH, EMERGENCY
 from wattshed.sources.scratch import materialize
 
 # The cost page opens on this range, which cuts through a billing month at both ends.
 COST_PAGE_SLICERS = Slicers(first_date=date(2020, 3, 15), last_date=date(2024, 9, 14))
 
-LEVEL_MEASURES = tuple(name for name in MEASURE_DEFINITIONS if name not in GROWTH_MONTHS)
+# The measures that need no readings beyond the selected ones.
+LEVEL_MEASURES = tuple(
+    name for name, measure in MEASURE_DEFINITIONS.items() if {"flags", *GROWTH_MONTHS}.isdisjoint(measure.needs)
+)
 
 
 def measure_report(
@@ -29,9 +34,10 @@ def measure_report(
     by: Sequence[str] = ("building_type", "calendar_year", "quarter_of_year"),
     slicers: Slicers = Slicers(),
     subtotals: bool = False,
+    flags_dir: str | None = None,
 ) -> DataFrame:
     """Evaluate any measures under any grouping and slicers; by default, a quarterly report by building type."""
-    return evaluate(Portfolio(spark, data_dir), measures, by, slicers, subtotals)
+    return evaluate(Portfolio(spark, data_dir), measures, by, slicers, subtotals, flags=stored_flags(spark, flags_dir))
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

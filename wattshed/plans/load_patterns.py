@@ -13,6 +13,7 @@ from wattshed.operators.enrichment import with_site
 from wattshed.operators.ranking import uniform_sample
 from wattshed.operators.tables import ALL
 from wattshed.portfolio import Portfolio
+from wattshed.slicers import Slicers
 from wattshed.sources.schemas import BUILDING_DAY
 
 # The upper edges of the first four occupancy bands; each band includes its own.
@@ -21,20 +22,20 @@ OCCUPANCY_EDGES = [0.2, 0.4, 0.6, 0.8]
 MONTH_COLUMNS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
 
-def temperature_response_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_response_fit(spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()) -> DataFrame:
     """Fit the U-shaped response of daily energy to temperature, per building type and overall.
 
     Heating and cooling pull in opposite directions, so the plain correlation beside it understates the link.
     """
-    rows = _readings_with_temperature(Portfolio(spark, data_dir))
+    rows = _readings_with_temperature(Portfolio(spark, data_dir), slicers)
     curves = fit_parabolas(rows, "building_type", F.col("temperature_f"), total_kwh(), overall=ALL)
     return curves.withColumnsRenamed({"n": "readings", "lowest_x": "min_load_temperature_f"})
 
 
-def degree_day_response(spark: SparkSession, data_dir: str) -> DataFrame:
+def degree_day_response(spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()) -> DataFrame:
     """Total each building's heating and cooling degree days, and the gas and electricity used per degree."""
     return (
-        _readings_with_temperature(Portfolio(spark, data_dir))
+        _readings_with_temperature(Portfolio(spark, data_dir), slicers)
         .withColumns({"heating_degrees": heating_degrees(), "cooling_degrees": cooling_degrees()})
         .groupBy("building_id")
         .agg(
@@ -47,12 +48,13 @@ def degree_day_response(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def occupancy_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def occupancy_load_profile(spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()) -> DataFrame:
     """Show mean electricity in five occupancy bands. The lowest band's share of the top one is the baseload."""
     band = sum((F.col("occupancy") > edge).cast("int") for edge in OCCUPANCY_EDGES) + 1
     bands = (
         Portfolio(spark, data_dir)
-        .readings.withColumn("occupancy", F.round("occupancy_rate", 6))
+        .readings_in(slicers)
+        .withColumn("occupancy", F.round("occupancy_rate", 6))
         .groupBy(band.alias("band_no"))
         .agg(F.count("*").alias("readings"), F.avg("electricity_kwh").alias("avg_electricity_kwh"))
     )
@@ -60,12 +62,13 @@ def occupancy_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return bands.withColumn("share_of_top_band", F.try_divide("avg_electricity_kwh", top_band))
 
 
-def weekday_weekend_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_weekend_load(spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()) -> DataFrame:
     """Compare weekday and weekend electricity side by side for each building type."""
     portfolio = Portfolio(spark, data_dir)
     weekend, electricity = is_weekend("reading_date"), F.col("electricity_kwh")
     return (
-        portfolio.readings.join(portfolio.buildings, "building_id")
+        portfolio.readings_in(slicers)
+        .join(portfolio.buildings, "building_id")
         .groupBy("building_type")
         .agg(
             F.count_if(~weekend).alias("weekday_readings"),
@@ -76,27 +79,28 @@ def weekday_weekend_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def city_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_seasonality(spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()) -> DataFrame:
     """Show each city's mean daily energy per month of the year, and the swing from its lowest to its highest."""
     portfolio = Portfolio(spark, data_dir)
     in_city = Window.partitionBy("city")
     return (
-        portfolio.readings.join(portfolio.buildings, "building_id")
+        portfolio.readings_in(slicers)
+        .join(portfolio.buildings, "building_id")
         .groupBy("city", F.month("reading_date").alias("month_of_year"))
         .agg(F.avg(total_kwh()).alias("avg_daily_kwh"))
         .withColumn("city_swing_kwh", F.max("avg_daily_kwh").over(in_city) - F.min("avg_daily_kwh").over(in_city))
     )
 
 
-def city_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_month_matrix(spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()) -> DataFrame:
     """Lay out mean daily kWh with one row per city and one column per month, as a heat map needs it."""
-    months = city_seasonality(spark, data_dir).groupBy("city").pivot("month_of_year", list(range(1, 13)))
+    months = city_seasonality(spark, data_dir, slicers).groupBy("city").pivot("month_of_year", list(range(1, 13)))
     return months.max("avg_daily_kwh").toDF("city", *MONTH_COLUMNS)
 
 
-def peak_demand_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_demand_by_month(spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()) -> DataFrame:
     """Show mean peak demand per month of the year and mark where demand charges bite most and least."""
-    readings = Portfolio(spark, data_dir).readings
+    readings = Portfolio(spark, data_dir).readings_in(slicers)
     months = readings.groupBy(F.month("reading_date").alias("month_of_year")).agg(
         F.avg("peak_demand_kw").alias("avg_peak_demand_kw")
     )
@@ -113,14 +117,19 @@ def peak_demand_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weather_load_sample(spark: SparkSession, data_dir: str, size: int = 6000, seed: int = 1) -> DataFrame:
+def weather_load_sample(
+    spark: SparkSession, data_dir: str, size: int = 6000, seed: int = 1, slicers: Slicers = Slicers()
+) -> DataFrame:
     """Draw a repeatable uniform sample of building-days, small enough for the weather and occupancy plots."""
-    portfolio = Portfolio(spark, data_dir).pin_readings("electricity_kwh", "natural_gas_kwh", "occupancy_rate")
-    sample = uniform_sample(portfolio.readings, size, BUILDING_DAY, seed)
+    portfolio = Portfolio(spark, data_dir)
+    plotted = [*BUILDING_DAY, "electricity_kwh", "natural_gas_kwh", "occupancy_rate"]
+    readings = portfolio.reusable(portfolio.readings_in(slicers).select(*plotted))
+    sample = uniform_sample(readings, size, BUILDING_DAY, seed)
     return with_site(sample, portfolio.buildings, portfolio.weather).select(
         *BUILDING_DAY, "temperature_f", "occupancy_rate", "electricity_kwh", total_kwh().alias("total_kwh")
     )
 
 
-def _readings_with_temperature(portfolio: Portfolio) -> DataFrame:
-    return with_site(portfolio.readings, portfolio.buildings, portfolio.weather).where("temperature_f IS NOT NULL")
+def _readings_with_temperature(portfolio: Portfolio, slicers: Slicers) -> DataFrame:
+    rows = with_site(portfolio.readings_in(slicers), portfolio.buildings, portfolio.weather)
+    return rows.where("temperature_f IS NOT NULL")

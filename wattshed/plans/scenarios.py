@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.stats import named
 from wattshed.operators.enrichment import yearly_factors
-from wattshed.operators.measures import Slicers, evaluate
+from wattshed.operators.measures import evaluate
 from wattshed.operators.tables import ALL, summary_table
 from wattshed.portfolio import Portfolio
+from wattshed.slicers import Slicers
 
 # The upper ends of the two what-if controls, in percent.
 MAX_REDUCTION_PCT = 30
@@ -24,20 +27,19 @@ def savings_scenario(
     reduction: float = 0.10,
     renewable_increase: float = 0.05,
     slicers: Slicers = Slicers(),
+    by: Sequence[str] = ("city",),
 ) -> DataFrame:
-    """Estimate, by city and overall, what using less energy and generating more of it on site would save."""
-    if not 0 <= reduction <= MAX_REDUCTION_PCT / 100:
-        raise ValueError(f"reduction must lie between 0 and {MAX_REDUCTION_PCT / 100}, not {reduction}")
-    if not 0 <= renewable_increase <= MAX_RENEWABLE_INCREASE_PCT / 100:
-        raise ValueError(
-            f"renewable_increase must lie between 0 and {MAX_RENEWABLE_INCREASE_PCT / 100}, not {renewable_increase}"
-        )
+    """Estimate what using less energy and generating more of it on site would save, by any keys and overall."""
+    check_controls(reduction, renewable_increase)
     portfolio = Portfolio(spark, data_dir)
-    measured = evaluate(portfolio, BASE_MEASURES, ["city"], slicers, subtotals=True).fillna({"city": ALL})
-    # The overall row is shown even if nothing is selected.
-    totals = measured.join(summary_table(spark, [(ALL,)], "city string"), "city", "full")
-    return totals.withColumns(_savings(portfolio, F.lit(reduction), F.lit(renewable_increase))).select(
-        "city",
+    labelled = {key: F.coalesce(F.col(key).cast("string"), F.lit(ALL)) for key in by}
+    totals = evaluate(portfolio, BASE_MEASURES, by, slicers, subtotals=True).withColumns(labelled)
+    if by:
+        # The overall row is shown even if nothing is selected.
+        overall = summary_table(spark, [[ALL] * len(by)], ", ".join(f"{key} string" for key in by))
+        totals = totals.join(overall, list(by), "full")
+    return totals.withColumns(savings(portfolio, F.lit(reduction), F.lit(renewable_increase))).select(
+        *by,
         F.col("total_energy_kwh").alias("current_kwh"),
         "saved_kwh",
         F.expr("total_energy_kwh - saved_kwh").alias("scenario_kwh"),
@@ -50,17 +52,29 @@ def savings_scenario(
 def savings_sensitivity_grid(spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()) -> DataFrame:
     """Tabulate the portfolio's savings at every whole percent of both what-if controls."""
     portfolio = Portfolio(spark, data_dir)
-    savings = _savings(portfolio, F.col("reduction_pct") / 100, F.col("renewable_increase_pct") / 100)
+    saved = savings(portfolio, F.col("reduction_pct") / 100, F.col("renewable_increase_pct") / 100)
     return (
         evaluate(portfolio, BASE_MEASURES, slicers=slicers)
         .withColumn("reduction_pct", F.explode(F.sequence(F.lit(0), F.lit(MAX_REDUCTION_PCT))))
         .withColumn("renewable_increase_pct", F.explode(F.sequence(F.lit(0), F.lit(MAX_RENEWABLE_INCREASE_PCT))))
-        .select("reduction_pct", "renewable_increase_pct", *named(savings))
+        .select("reduction_pct", "renewable_increase_pct", *named(saved))
     )
 
 
-def _savings(portfolio: Portfolio, reduction: Column, renewable_increase: Column) -> dict[str, Column]:
-    """New solar would displace today's grid mix, so it is valued at the factor of the period's last year."""
+def check_controls(reduction: float, renewable_increase: float) -> None:
+    if not 0 <= reduction <= MAX_REDUCTION_PCT / 100:
+        raise ValueError(f"reduction must lie between 0 and {MAX_REDUCTION_PCT / 100}, not {reduction}")
+    if not 0 <= renewable_increase <= MAX_RENEWABLE_INCREASE_PCT / 100:
+        raise ValueError(
+            f"renewable_increase must lie between 0 and {MAX_RENEWABLE_INCREASE_PCT / 100}, not {renewable_increase}"
+        )
+
+
+def savings(portfolio: Portfolio, reduction: Column, renewable_increase: Column) -> dict[str, Column]:
+    """The four savings, for rows that hold the ``BASE_MEASURES``.
+
+    New solar would displace today's grid mix, so it is valued at the factor of the period's last year.
+    """
     factors = yearly_factors(portfolio.factors, portfolio.period)
     latest_factor = factors.where(F.col("factor_year") == portfolio.period.end.year).select("grid_factor").scalar()
     return {

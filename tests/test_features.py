@@ -1,11 +1,17 @@
+from datetime import date
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.portfolios import building, day, reading, write_tables
+from tests.portfolios import building, day, reading, weather, write_rows, write_tables
 from wattshed.errors import DataCheckError
+from wattshed.models.regressors import LINEAR, RANDOM_FOREST, ModelSpec, fit_model
 from wattshed.operators import features
 from wattshed.operators.features import DEMAND
 from wattshed.plans.feature_tables import audit_history, demand_feature_table
+from wattshed.plans.forecasting import forecast_demand
+from wattshed.plans.training import train_and_compare
 from wattshed.portfolio import Portfolio
 
 
@@ -36,9 +42,7 @@ def test_history_counts_rows_and_leaves_out_the_current_one(table):
 
 
 def test_categories_that_differ_in_case_or_spacing_stay_apart(table):
-    names = ["type_Office", "type_Office ", "type_office", "city_Northby"]
-    assert list(features.feature_expressions(table))[-4:] == names
-    assert table.selectExpr(*features.model_inputs(table, names)).first() == (0, 0, 1, 1)
+    assert table.select("type_indicators", "city_indicators").first() == ([0, 0, 1], [1])
 
 
 @pytest.mark.parametrize(
@@ -61,7 +65,35 @@ def test_the_audit_catches_a_leak(table, readings):
     assert audit_history(leaky, readings).collect() == [("A", 3, 3, 3, 0, 3)]
 
 
-def test_a_register_with_endless_categories_is_refused(spark):
-    register = spark.range(features.MAX_CATEGORIES).selectExpr("'Office' AS building_type", "string(id) AS city")
-    with pytest.raises(DataCheckError):
-        features.categories(register)
+def test_three_thousand_cities_give_features_models_and_forecasts(spark, make_dir, warehouse, output_dir):
+    cities = [f"City {n:04d}" for n in range(3000)]
+    days = [day(n) for n in range(31)]
+    data_dir = make_dir(
+        dim_building=[building(city, city=city) for city in cities],
+        fact_energy=[reading(city, on, 100.0 + n * (on == days[-1])) for n, city in enumerate(cities) for on in days],
+        fact_weather=[weather(city, days[-1], 50.0) for city in cities],
+    )
+    table = demand_feature_table(spark, data_dir, output_dir)
+    assert table.where("building_id = 'City 2500'").first().city_indicators == [int(n == 2500) for n in range(3000)]
+
+    stored, portfolio = warehouse.read(f"features/{DEMAND}"), Portfolio(spark, data_dir).pin_readings()
+    linear = fit_model(ModelSpec(LINEAR), stored, DEMAND)
+    assert linear.predict(stored).selectExpr(f"max(abs(prediction - {DEMAND}))").first()[0] < 1e-6
+    for model in (linear, fit_model(ModelSpec(RANDOM_FOREST, trees=2, depth=2), stored, DEMAND)):
+        assert model.features[-3000:] == [f"city_{city}" for city in cities]
+        assert forecast_demand(portfolio, model).where("predicted_electricity_kwh > 0").count() == 3000 * 90
+
+
+def test_stored_features_are_reused_only_while_their_source_is_unchanged(spark, make_dir, warehouse):
+    def readings(count):
+        days = [day(n, date(2023, 6, 1)) for n in range(count)] + [date(2024, 1, 1)]
+        return [reading("A", on, float(on.day)) for on in days]
+
+    def train_rows():
+        return train_and_compare(Portfolio(spark, data_dir), warehouse, DEMAND, [ModelSpec(LINEAR)]).first().train_rows
+
+    temperatures = [weather("Northby", row["reading_date"], 50.0) for row in readings(50)]
+    data_dir = make_dir(dim_building=[building("A")], fact_energy=readings(40), fact_weather=temperatures)
+    assert train_rows() == train_rows() == 10 and not warehouse.superseded("features/*")
+    write_rows(Path(data_dir, "fact_energy.parquet"), "fact_energy", readings(50))
+    assert train_rows() == 20

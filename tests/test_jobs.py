@@ -7,7 +7,7 @@ from wattshed import cli
 from wattshed.errors import DataCheckError, MissingTableError
 from wattshed.models.regressors import LINEAR, ModelSpec
 from wattshed.operators.features import CARBON, DEMAND
-from wattshed.plans import mart, refresh
+from wattshed.plans import mart, predictions, refresh
 from wattshed.plans.catalog import all_plans
 from wattshed.plans.statements import SQL_DIR, statement
 from wattshed.portfolio import Portfolio
@@ -60,11 +60,22 @@ def test_a_refresh_resumes_where_it_failed_and_feeds_the_export(spark, awkward_d
     assert manifest["dim_date"].row_count == 1917 and manifest["dim_date"].buildings is None
     unregistered = Portfolio(spark, awkward_dir).tickets.where("building_id = 'GHOST'")
     assert manifest["fact_maintenance"].orphan_rows == unregistered.count()
-    schema = warehouse.read("curated/fact_energy").schema
+    schema = Portfolio(spark, output_dir).readings.schema
     exported = read_csv(spark, f"{warehouse.path(mart.MART)}/fact_energy.csv", schema)
     assert_matches_sql(exported, statement("curated_energy_load"), awkward_dir)
 
 
+def test_the_standard_refresh_trains_all_models_and_beats_the_naive_rule(spark, small_dir, warehouse, output_dir):
+    stages = refresh.end_to_end_refresh(spark, small_dir, output_dir).collect()
+    assert [stage.completed_in_run for stage in stages] == [1, 1, 1, 2, 2, 2, 2]
+    assert all(stage.output_rows > 0 for stage in stages)
+    for target in (DEMAND, CARBON):
+        ranked = warehouse.read(f"reports/{target}_model_comparison").orderBy("rmse_rank").collect()
+        assert len(ranked) == 3 and ranked[0].rmse_gain > 0 and ranked[0].r2 > 0.8
+    scored = predictions.daily_carbon_predictions(spark, output_dir, output_dir).first()
+    assert (scored.model_name, scored.portfolio_mae) == (ranked[0].model_name, pytest.approx(ranked[0].mae))
+
+
 def test_a_refresh_checks_its_input_before_writing_anything(spark, tmp_path, output_dir):
     with pytest.raises(MissingTableError):
         refresh.refresh(spark, str(tmp_path), output_dir)

@@ -1,17 +1,29 @@
+import inspect
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from wattshed.errors import DataCheckError
 from wattshed.models.least_squares import fit_least_squares
-from wattshed.models.regressors import GRADIENT_BOOSTING, LINEAR, RANDOM_FOREST, ModelSpec, fit_model, load_model
-from wattshed.operators.features import CARBON, DEMAND, complete_rows, feature_expressions, model_inputs
+from wattshed.models.regressors import (
+    GRADIENT_BOOSTING,
+    LINEAR,
+    RANDOM_FOREST,
+    ModelSpec,
+    estimator,
+    fit_model,
+    load_model,
+)
+from wattshed.operators.features import CARBON, CATEGORIES, DEMAND, SCALAR_FEATURES, complete_rows, model_inputs
 from wattshed.operators.tables import summary_table, without_nulls
 from wattshed.plans import predictions, training
-from wattshed.plans.feature_tables import carbon_feature_table, demand_feature_table
+from wattshed.plans.feature_tables import publish_features
 from wattshed.portfolio import Portfolio
 from wattshed.sources.schemas import BUILDING_DAY
+from wattshed.sources.warehouse import Warehouse
 
 # Smaller than the standard models, for tests of how models are handled rather than of how good they are.
 QUICK_SPECS = (
@@ -23,14 +35,15 @@ QUICK_SPECS = (
 
 @pytest.fixture(scope="module")
 def features(spark, medium_warehouse):
-    return demand_feature_table(spark, medium_warehouse)
+    return publish_features(Portfolio(spark, medium_warehouse), Warehouse(spark), DEMAND)
 
 
 def as_frame(features, target):
     """The null-free rows in pandas, with each row's input vector in column ``x``."""
-    inputs = ", ".join(model_inputs(features, list(feature_expressions(features))))
+    inputs = ", ".join(model_inputs(features, SCALAR_FEATURES))
     columns = [*BUILDING_DAY, "year(reading_date) AS year", "lag_1", f"{target} AS actual", f"array(1D, {inputs}) AS x"]
-    return without_nulls(features).selectExpr(*columns).toPandas()
+    frame = without_nulls(features).selectExpr(*columns, *CATEGORIES).toPandas()
+    return frame.assign(x=list(np.hstack([np.stack(frame.x), pd.get_dummies(frame[list(CATEGORIES)])])))
 
 
 def predict_directly(frame, test_year):
@@ -48,7 +61,8 @@ def direct(features):
 
 @pytest.fixture(scope="module")
 def direct_carbon(spark, medium_warehouse):
-    return predict_directly(as_frame(carbon_feature_table(spark, medium_warehouse), CARBON), 2024)
+    table = publish_features(Portfolio(spark, medium_warehouse), Warehouse(spark), CARBON)
+    return predict_directly(as_frame(table, CARBON), 2024)
 
 
 def test_least_squares_recovers_the_coefficients_and_notices_dependence(spark):
@@ -64,14 +78,27 @@ def test_least_squares_recovers_the_coefficients_and_notices_dependence(spark):
     assert fit_least_squares(rows.limit(0), ["a"], "y") is None
 
 
+def test_least_squares_recovers_the_effects_of_two_category_columns(spark):
+    chance = np.random.default_rng(1)
+    kinds, towns = chance.normal(0, 5, 3), chance.normal(0, 5, 40)
+    drawn = zip(chance.normal(size=2000), chance.integers(0, 3, 2000), chance.integers(0, 40, 2000))
+    rows = [(x + town, f"k{kind}", f"t{town}", 2 * (x + town) + kinds[kind] + towns[town]) for x, kind, town in drawn]
+    table = summary_table(spark, rows, "x double, kind string, town string, y double")
+    fit = fit_least_squares(table, ["x"], "y", ["kind", "town"])
+    assert fit.is_unique and fit.coefficients == pytest.approx([2])
+    of_kind, of_town = fit.effects.values()
+    fitted = [fit.intercept + 2 * x + of_kind[kind] + of_town[town] for x, kind, town, _ in rows]
+    assert fitted == pytest.approx([row[-1] for row in rows])
+
+
 @pytest.mark.parametrize("spec", QUICK_SPECS, ids=lambda spec: spec.kind)
 def test_a_model_predicts_alike_when_fitted_reloaded_and_inside_a_task(features, warehouse, spec):
     fitted = fit_model(spec, complete_rows(features, "train"), DEMAND)
     fitted.save(warehouse, "model")
     loaded, test = load_model(warehouse, "model"), complete_rows(features, "test")
     both = loaded.predict(fitted.predict(test, "before").select(*reversed(test.columns), "before"), "after")
-    inputs = ", ".join(model_inputs(test, loaded.features))
-    scored = both.selectExpr("before", "after", f"array({inputs}) AS x").toPandas()
+    inputs = ", ".join(model_inputs(test, loaded.inputs.scalars) + loaded.inputs.codes)
+    scored = loaded.inputs.with_codes(both).selectExpr("before", "after", f"array({inputs}) AS x").toPandas()
     assert (loaded.spec, loaded.features) == (spec, fitted.features)
     assert scored.after.tolist() == scored.before.tolist()
     assert loaded.scorer()(np.stack(scored.x)) == pytest.approx(scored.before.to_numpy(), rel=1e-9)
@@ -120,8 +147,31 @@ def test_tuning_saves_the_settings_with_the_lowest_validation_error(spark, small
     assert [row.mean_rmse for row in results] == sorted(row.mean_rmse for row in results)
     assert [row.is_best for row in results] == [True, False, False, False]
     assert all(row.is_best == (row.test_rmse is not None) for row in results)
-    saved = load_model(warehouse, f"models/{DEMAND}_tuned").spec
+    saved = load_model(warehouse, f"models/{DEMAND}").spec
     assert (saved.trees, saved.depth) == (results[0].trees, results[0].depth) != (1, 1)
+    assert {row.folds for row in results} == {3}
+    assert predictions.saved_model_scoring(spark, small_dir, output_dir).first().model_name == GRADIENT_BOOSTING
+
+
+def test_the_standard_models_have_their_documented_settings_and_lie_in_the_tuning_grid(spark):
+    for target, boosting_trees in ((DEMAND, 100), (CARBON, 150)):
+        forest, boosting = (estimator(training.candidate(target, kind)) for kind in (RANDOM_FOREST, GRADIENT_BOOSTING))
+        assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getBootstrap()) == (200, 14, True)
+        assert (boosting.getMaxIter(), boosting.getMaxDepth(), boosting.getStepSize()) == (boosting_trees, 3, 0.1)
+        assert forest.getSeed() == boosting.getSeed() == 42
+    grid = inspect.signature(training.demand_model_tuning).parameters
+    assert 100 in grid["tree_counts"].default and 3 in grid["depths"].default and 0.1 in grid["learning_rates"].default
+
+
+def test_carbon_predictions_are_those_of_the_saved_winner(spark, medium_warehouse, warehouse, direct_carbon):
+    winner = training.train_and_compare(Portfolio(spark, medium_warehouse), warehouse, CARBON, QUICK_SPECS[:1]).first()
+    name, rows = next(iter(direct_carbon.groupby("building_id")))
+    shown = predictions.daily_carbon_predictions(spark, medium_warehouse, warehouse.folder.root, building_ids=[name])
+    expected = [
+        (name, row.reading_date, LINEAR, row.actual, row.lag_1, row.predicted, rows.error.mean(), winner.mae)
+        for row in rows.itertuples()
+    ]
+    assert_same_rows(shown.collect(), expected, 1e-6)
 
 
 def test_scoring_equals_a_direct_fit(spark, medium_warehouse, direct):
@@ -169,3 +219,4 @@ def test_importances_are_listed_in_descending_order_per_target(spark, awkward_di
     for _, rows in listed.groupby("target_name"):
         assert rows.place.tolist() == list(range(1, 13))
         assert rows.importance.is_monotonic_decreasing and rows.feature_name.is_unique
+        assert rows.feature_name.str.match("lag_|rolling_mean_").any()

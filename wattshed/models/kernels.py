@@ -23,11 +23,16 @@ BLOCK_SIZE = 1 << 15
 
 
 class LinearScorer(NamedTuple):
+    """Slopes for the leading columns of the points, and for each further column its effects by code."""
+
     intercept: float
-    coefficients: np.ndarray
+    slopes: np.ndarray
+    effects: list[np.ndarray]
 
     def __call__(self, points: np.ndarray) -> np.ndarray:
-        return self.intercept + points @ self.coefficients
+        scalars, codes = np.hsplit(points, [len(self.slopes)])
+        added = sum(by_code[column.astype(np.int64)] for by_code, column in zip(self.effects, codes.T))
+        return self.intercept + scalars @ self.slopes + added
 
 
 class TreeScorer(NamedTuple):
@@ -39,7 +44,8 @@ class TreeScorer(NamedTuple):
     children: np.ndarray
     value: np.ndarray
 
-    def __call__(self, points: np.ndarray) -> np.ndarray:
+    def __call__(self, points: np.ndarray, ceiling: np.ndarray | None = None) -> np.ndarray:
+        """A row goes right where its value is above the node's threshold and, if those are given, below its ceiling."""
         scores = np.empty(len(points))
         step = max(1, BLOCK_SIZE // len(self.roots))
         for start in range(0, len(points), step):
@@ -47,7 +53,10 @@ class TreeScorer(NamedTuple):
             row_offsets = np.arange(len(block)) * block.shape[1]
             nodes, moved = np.repeat(self.roots[:, None], len(block), axis=1), True
             while moved:
-                goes_right = block.take(row_offsets + self.feature.take(nodes)) > self.threshold.take(nodes)
+                values = block.take(row_offsets + self.feature.take(nodes))
+                goes_right = values > self.threshold.take(nodes)
+                if ceiling is not None:
+                    goes_right &= values < ceiling.take(nodes)
                 following = self.children.take(2 * nodes + goes_right)
                 nodes, moved = following, not np.array_equal(following, nodes)
             scores[start : start + step] = sum(self.value.take(nodes))

@@ -1,8 +1,11 @@
-"""Unpenalised linear regression from cross products that Spark sums in one pass.
+"""Unpenalised linear regression from sums that Spark takes over all rows.
 
-Complete sets of indicator columns make the normal equations singular. MLlib's solver then lands on one of many
-solutions, a different one from run to run; solving them here always gives the smallest, and tells when the
-solution is not unique.
+Category indicators are never spelled out. Their part of the normal equations follows from the row counts and means
+of the categories, and the column with the most values is eliminated from the equations before they are solved, so
+thousands of cities cost hardly more than ten.
+
+Complete sets of indicators make the equations singular. MLlib's solver then lands on one of many solutions, a
+different one from run to run; solving them here always gives the same, and tells when it is not unique.
 """
 
 from __future__ import annotations
@@ -11,73 +14,119 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.errors import DataCheckError
 from wattshed.models.kernels import cross_products
+from wattshed.session import run_together
 
-# A direction in which standardised inputs vary by less than this share of the most is taken to be constant.
-RANK_TOLERANCE = 1e-11
+# A direction in which standardised inputs have less variance than this is taken to be constant.
+RANK_TOLERANCE = 1e-10
 
 
 @dataclass(frozen=True)
 class LeastSquares:
+    """``effects`` holds, by column and value, what a category adds. They average 0, as for one never seen."""
+
     rows: int
     intercept: float
     coefficients: list[float]
+    effects: dict[str, dict[str, float]]
     is_unique: bool
 
 
-def fit_least_squares(rows: DataFrame, inputs: Sequence[str], target: str) -> LeastSquares | None:
-    """Regress the target on the SQL expressions in ``inputs``; ``None`` without rows."""
-    return fit_before_cutoffs(rows, inputs, target, F.lit(0), [1]).get(1)
+def fit_least_squares(
+    rows: DataFrame, inputs: Sequence[str], target: str, categories: Sequence[str] = ()
+) -> LeastSquares | None:
+    """Regress the target on the SQL expressions in ``inputs`` and on category columns; ``None`` without rows."""
+    return fit_before_cutoffs(rows, inputs, target, F.lit(0), [1], categories).get(1)
 
 
 def fit_before_cutoffs(
-    rows: DataFrame, inputs: Sequence[str], target: str, fold: Column, cutoffs: Sequence[int]
+    rows: DataFrame,
+    inputs: Sequence[str],
+    target: str,
+    fold: Column,
+    cutoffs: Sequence[int],
+    categories: Sequence[str] = (),
 ) -> dict[int, LeastSquares]:
-    """One fit per cutoff, on the rows whose whole-number ``fold`` lies below it, all from a single pass.
+    """One fit per cutoff, on the rows whose whole-number ``fold`` lies below it, all from the same sums.
 
-    Tasks are merged cell by cell in Spark, so what is collected has the size of one matrix per cutoff.
+    Tasks are merged in Spark. What is collected are the non-zero cells of each fit's normal equations.
     """
     width = len(inputs) + 1
     # One array crosses into Python at a fraction of the cost of as many separate columns.
     values = F.expr(f"array({', '.join([*inputs, target])})").alias("values")
-    parts = rows.select(fold.cast("long").alias("fold"), values).mapInArrow(
+    examples = rows.select(fold.cast("long").alias("fold"), values, *categories)
+
+    def per_cutoff(parts: DataFrame) -> DataFrame:
+        return parts.withColumn("cutoff", F.explode(F.lit(list(cutoffs)))).where("fold < cutoff")
+
+    parts = examples.drop(*categories).mapInArrow(
         cross_products, "fold long, n long, mean array<double>, products array<double>"
     )
     cells = (
-        parts.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
-        .where("fold < cutoff")
+        per_cutoff(parts)
         .select("cutoff", "n", "mean", F.posexplode("products").alias("cell", "product"))
         .selectExpr("cutoff", "cell", "n", "product", f"mean[int(cell / {width})] AS a", f"mean[cell % {width}] AS b")
         .groupBy("cutoff", "cell")
         .agg(
-            F.sum("n").alias("n"),
-            F.expr("sum(n * b) / sum(n)").alias("mean"),
             F.sum("product").alias("within_tasks"),
             F.expr("sum(n * a * b) - sum(n * a) * sum(n * b) / sum(n)").alias("between_tasks"),
             F.expr("min(a) < max(a) AND min(b) < max(b)").alias("means_differ"),
         )
-        .selectExpr("cutoff", "cell", "n", "mean", "within_tasks + if(means_differ, between_tasks, 0) AS product")
-        .toArrow()
-        .to_pandas()
+        .selectExpr("cutoff", "cell", "within_tasks + if(means_differ, between_tasks, 0) AS product")
     )
+    sums = F.array(*(F.sum(F.col("values")[index]) for index in range(width))).alias("values")
+    by_fold = examples.groupBy("fold", *categories).agg(F.count("*").alias("n"), sums)
+    groups = per_cutoff(by_fold).groupBy("cutoff", *categories).agg(F.sum("n").alias("n"), sums)
+
+    cells, groups = (table.to_pandas() for table in run_together(rows.sparkSession, cells.toArrow, groups.toArrow))
+    if not np.isfinite(cells["product"]).all():
+        raise DataCheckError("the training rows hold a null or a number that is not finite")
     return {
-        int(cutoff): _solve(int(part["n"].iloc[0]), part["mean"].to_numpy()[:width], part["product"].to_numpy())
+        int(cutoff): _solve(part["product"].to_numpy().reshape(width, -1), groups[groups.cutoff == cutoff], categories)
         for cutoff, part in cells.sort_values("cell").groupby("cutoff")
     }
 
 
-def _solve(rows: int, mean: np.ndarray, cells: np.ndarray) -> LeastSquares:
-    if not np.isfinite(cells).all():
-        raise DataCheckError("the training rows hold a null or a number that is not finite")
-    products = cells.reshape(len(mean), len(mean))
-    among_inputs, with_target = products[:-1, :-1], products[:-1, -1]
-    spread = np.sqrt(np.where(among_inputs.diagonal() > 0, among_inputs.diagonal(), 1.0))
-    standardised, _, rank, _ = np.linalg.lstsq(
-        among_inputs / np.outer(spread, spread), with_target / spread, rcond=RANK_TOLERANCE
-    )
-    coefficients = standardised / spread
-    return LeastSquares(rows, float(mean[-1] - mean[:-1] @ coefficients), coefficients.tolist(), rank == len(spread))
+def _solve(products: np.ndarray, groups: pd.DataFrame, categories: Sequence[str]) -> LeastSquares:
+    """``products`` are centred, with the target last. ``groups`` has the count and sums of each mix of categories."""
+    counts, sums = groups["n"].to_numpy(), np.stack(groups["values"])
+    rows, inputs = int(counts.sum()), len(products) - 1
+    mean = sums.sum(axis=0) / rows
+    deviations = (sums - np.outer(counts, mean)) * (products.diagonal() > 0)
+    levels = {column: np.unique(groups[column], return_inverse=True) for column in categories}
+    *spelled, eliminated = sorted(categories, key=lambda column: len(levels[column][0])) or [None]
+
+    # The columns with fewer values join the inputs as centred indicators.
+    flags = np.hstack([np.empty((len(groups), 0)), *(np.eye(len(levels[c][0]))[levels[c][1]] for c in spelled)])
+    shares = counts @ flags / rows
+    weighted = counts[:, None] * (flags - shares)
+    mixed = (flags - shares).T @ deviations
+    total = np.block([[(flags - shares).T @ weighted, mixed], [mixed.T, products]])
+
+    # Measuring everything from the mean of its eliminated category removes that category's unknown.
+    level = levels[eliminated][1] if eliminated else np.zeros(len(groups), dtype=int)
+    level_rows = np.bincount(level, counts)
+    level_means = np.column_stack([np.bincount(level, part) / level_rows for part in (*weighted.T, *deviations.T)])
+    within = total - level_means.T @ (level_rows[:, None] * level_means)
+
+    spread = np.sqrt(np.where(total.diagonal() > 0, total.diagonal(), 1.0))[:-1]
+    variances, directions = np.linalg.eigh(within[:-1, :-1] / np.outer(spread, spread))
+    varying = variances > RANK_TOLERANCE
+    along = directions[:, varying].T @ (within[:-1, -1] / spread) / variances[varying]
+    weights = directions[:, varying] @ along / spread
+
+    effects, done = {}, 0
+    for column in spelled:
+        part = slice(done, done + len(levels[column][0]))
+        effects[column], done = weights[part] - shares[part] @ weights[part], part.stop
+    if eliminated:
+        effects[eliminated] = level_means[:, -1] - level_means[:, :-1] @ weights
+    coefficients = weights[len(weights) - inputs :]
+    named = {column: dict(zip(levels[column][0], effects[column].tolist())) for column in categories}
+    is_unique = len(varying) - int(varying.sum()) == len(spelled)
+    return LeastSquares(rows, float(mean[-1] - mean[:-1] @ coefficients), coefficients.tolist(), named, is_unique)

@@ -1,7 +1,8 @@
 """The three kinds of prediction model behind one interface: fit, predict, explain, save and load.
 
-A model carries its ordered feature list and picks its inputs from a table by name, so a table whose columns
-or categories are ordered differently still scores correctly, and one that lacks a feature is refused.
+A model carries its ordered feature list and picks its inputs from a table by name, so a table whose columns are
+ordered differently still scores correctly, and one that lacks a feature is refused. Categories reach a model as
+codes or sparse vectors, never as a column each, so there may be any number of them.
 """
 
 from __future__ import annotations
@@ -15,17 +16,16 @@ from functools import cached_property, partial
 from typing import Any
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.errors import DataCheckError
 from wattshed.models.kernels import LinearScorer, TreeScorer
 from wattshed.models.least_squares import LeastSquares, fit_least_squares
-from wattshed.operators.features import SAME_DAY_ENERGY, feature_expressions, model_inputs
-from wattshed.operators.tables import union_all
-from wattshed.session import run_for_each
+from wattshed.operators.features import CATEGORIES, SAME_DAY_ENERGY, SCALAR_FEATURES, category_values, model_inputs
 from wattshed.sources.folders import Folder
 from wattshed.sources.schemas import BUILDING_DAY
 from wattshed.sources.scratch import scratch_path, use_checkpoints
@@ -37,17 +37,13 @@ GRADIENT_BOOSTING = "gradient_boosting"
 
 DESCRIPTION_FILE = "model.json"
 
-# Every task of a tree fit fills and ships a histogram for every open node, however few rows it holds.
-# Training sets are therefore cut by size: into larger tasks for deep trees, and again once tasks abound.
-ROWS_PER_TASK = {RANDOM_FOREST: 250_000, GRADIENT_BOOSTING: 50_000}
-MANY_TASKS = 1024
+# Every task of a tree fit fills and ships a histogram for every open node, however few rows it holds. Both the
+# number of tasks and their size therefore grow with the square root of the rows, from one task of this many.
+MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 4_000_000
 
-# A forest whose rows make fewer tasks than this is grown as several smaller ones at once, to use the cores.
-FOREST_MIN_TASKS = 6
-
-# With fewer rows than this, MLlib's bootstrap can leave a tree without any, and that tree then predicts 0.
-FEW_ROWS = 20
+# Breiman's smallest leaf for regression forests, which keeps a single spike from becoming a leaf of its own.
+FOREST_LEAF_ROWS = 5
 
 # Shallow trees have few nodes, so they can afford eight times MLlib's usual number of candidate splits.
 BOOSTING_BINS = 256
@@ -64,11 +60,50 @@ class ModelSpec:
     seed: int = 42
 
 
+@dataclass(frozen=True)
+class Inputs:
+    """What a model reads: scalar features, then an indicator for each value that it knows of each category column."""
+
+    scalars: list[str]
+    categories: dict[str, list[str]]
+
+    @property
+    def names(self) -> list[str]:
+        indicators = (f"{CATEGORIES[column]}_{value}" for column, values in self.categories.items() for value in values)
+        return [*self.scalars, *indicators]
+
+    @property
+    def codes(self) -> list[str]:
+        return [f"{column}_code" for column in self.categories]
+
+    def with_codes(self, rows: DataFrame) -> DataFrame:
+        """Add each category's position among the known values. An unknown value takes the one after them."""
+        model_inputs(rows, list(self.categories))
+        for (column, values), code in zip(self.categories.items(), self.codes):
+            rows = StringIndexerModel.from_labels(values, column, code, handleInvalid="keep").transform(rows)
+        return rows
+
+    def with_vector(self, rows: DataFrame) -> DataFrame:
+        """Add ``features``, which MLlib keeps sparse wherever that is smaller."""
+        numbers = dict(zip((f"{name}_input" for name in self.scalars), map(F.expr, model_inputs(rows, self.scalars))))
+        coded = self.with_codes(rows).withColumns(numbers)
+        flags = [f"{column}_flags" for column in self.categories]
+        if flags:
+            coded = OneHotEncoder(inputCols=self.codes, outputCols=flags).fit(coded).transform(coded)
+        assembled = VectorAssembler(inputCols=[*numbers, *flags], outputCol="features").transform(coded)
+        # Without the assembler's metadata, trees split indicators by threshold like any other feature.
+        return assembled.withMetadata("features", {}).select(*rows.columns, "features")
+
+
 class Regressor(ABC):
     """A fitted model of one target."""
 
-    def __init__(self, spec: ModelSpec, target: str, features: list[str], train_rows: int):
-        self.spec, self.target, self.features, self.train_rows = spec, target, features, train_rows
+    def __init__(self, spec: ModelSpec, target: str, inputs: Inputs, train_rows: int):
+        self.spec, self.target, self.inputs, self.train_rows = spec, target, inputs, train_rows
+
+    @property
+    def features(self) -> list[str]:
+        return self.inputs.names
 
     @abstractmethod
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
@@ -80,7 +115,7 @@ class Regressor(ABC):
 
     @abstractmethod
     def scorer(self) -> Callable[[np.ndarray], np.ndarray]:
-        """The model as a function of a matrix, for tasks that must predict many times in a row."""
+        """The model as a function of a matrix of scalars and category codes, for tasks that predict repeatedly."""
 
     @abstractmethod
     def _store(self, path: str) -> dict[str, Any]:
@@ -88,81 +123,91 @@ class Regressor(ABC):
 
     def save(self, warehouse: Warehouse, name: str) -> None:
         with warehouse.publishing(name) as path:
-            description = {"spec": asdict(self.spec), "target": self.target, "features": self.features}
-            description["train_rows"] = self.train_rows
+            description = {"spec": asdict(self.spec), "target": self.target, "inputs": asdict(self.inputs)}
+            description |= {"features": self.features, "train_rows": self.train_rows}
             text = json.dumps(description | self._store(path), indent=2)
             Folder(warehouse.spark, path).create_text(DESCRIPTION_FILE, text)
 
 
 class LinearModel(Regressor):
-    def __init__(self, target: str, features: list[str], train_rows: int, intercept: float, coefficients: list[float]):
-        super().__init__(ModelSpec(LINEAR), target, features, train_rows)
+    def __init__(self, target: str, inputs: Inputs, train_rows: int, intercept: float, coefficients: list[float]):
+        super().__init__(ModelSpec(LINEAR), target, inputs, train_rows)
         self.intercept, self.coefficients = intercept, coefficients
 
     @classmethod
-    def of(cls, fit: LeastSquares, target: str, features: list[str]) -> LinearModel:
-        return cls(target, features, fit.rows, fit.intercept, fit.coefficients)
+    def of(cls, fit: LeastSquares, target: str, scalars: list[str]) -> LinearModel:
+        inputs = Inputs(scalars, {column: list(effects) for column, effects in fit.effects.items()})
+        effects = [effect for by_value in fit.effects.values() for effect in by_value.values()]
+        return cls(target, inputs, fit.rows, fit.intercept, fit.coefficients + effects)
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
-        weighted = zip(self.coefficients, model_inputs(rows, self.features))
-        terms = [f"{self.intercept!r}D", *(f"{weight!r}D * {value}" for weight, value in weighted)]
-        return rows.withColumn(output, F.expr(_balanced_sum(terms)))
+        intercept, slopes, effects = self.scorer()
+        weighted = zip(slopes.tolist(), model_inputs(rows, self.inputs.scalars))
+        total = F.expr(" + ".join([f"{intercept!r}D", *(f"{weight!r}D * {value}" for weight, value in weighted)]))
+        for code, by_code in zip(self.inputs.codes, effects):
+            total += F.from_json(F.lit(json.dumps(by_code.tolist())), "array<double>")[F.col(code).cast("int")]
+        return self.inputs.with_codes(rows).select(*rows.columns, total.alias(output))
 
     def importances(self) -> dict[str, float]:
         return {name: abs(weight) for name, weight in zip(self.features, self.coefficients)}
 
     def scorer(self) -> LinearScorer:
-        return LinearScorer(self.intercept, np.array(self.coefficients))
+        ends = np.cumsum([len(self.inputs.scalars), *map(len, self.inputs.categories.values())])
+        slopes, *effects = np.split(np.array(self.coefficients), ends[:-1])
+        return LinearScorer(self.intercept, slopes, [np.append(known, 0.0) for known in effects])
 
     def _store(self, path: str) -> dict[str, Any]:
         return {"intercept": self.intercept, "coefficients": self.coefficients}
 
 
 class TreeModel(Regressor):
-    """One or more MLlib tree ensembles, the ``members``, whose predictions are mixed by ``shares``."""
+    """An MLlib tree ensemble, whose prediction is multiplied by ``scale``."""
 
     def __init__(
-        self, spark: SparkSession, spec: ModelSpec, target: str, features: list[str], train_rows: int, shares: list
+        self, spark: SparkSession, spec: ModelSpec, target: str, inputs: Inputs, train_rows: int, scale: float
     ):
-        super().__init__(spec, target, features, train_rows)
-        self.spark, self.shares = spark, shares
+        super().__init__(spec, target, inputs, train_rows)
+        self.spark, self.scale = spark, scale
         self.path: str | None = None
 
     @cached_property
-    def members(self) -> list[RandomForestRegressionModel | GBTRegressionModel]:
+    def ensemble(self) -> RandomForestRegressionModel | GBTRegressionModel:
         """Set by the fit; for a saved model, loaded on first use."""
         reader = RandomForestRegressionModel if self.spec.kind == RANDOM_FOREST else GBTRegressionModel
-        return list(run_for_each(self.spark, reader.load, self._member_paths(self.path)).values())
+        return reader.load(f"{self.path}/ensemble")
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
-        scored = rows.withColumn("features", feature_vector(rows, self.features))
-        for index, member in enumerate(self.members):
-            scored = member.transform(scored, {member.predictionCol: f"member_{index}"})
-        mixed = sum(share * F.col(f"member_{index}") for index, share in enumerate(self.shares))
-        return scored.select(*rows.columns, mixed.alias(output))
+        scored = self.ensemble.transform(self.inputs.with_vector(rows), {self.ensemble.predictionCol: "unscaled"})
+        return scored.select(*rows.columns, (self.scale * F.col("unscaled")).alias(output))
 
     def importances(self) -> dict[str, float]:
-        gains = sum(share * member.featureImportances.toArray() for share, member in zip(self.shares, self.members))
-        return dict(zip(self.features, gains.tolist()))
+        return dict(zip(self.features, self.ensemble.featureImportances.toArray().tolist()))
+
+    def scorer(self) -> Callable[[np.ndarray], np.ndarray]:
+        """Built from the saved node table, whose size the number of trees and their depth bound.
 
-    def scorer(self) -> TreeScorer:
-        """Built from the saved node tables, whose size the number of trees and their depth bound."""
+        A split on an indicator becomes a test of whether the category's code lies within half of the indicator's own.
+        """
         if self.path is None:
             self._store(scratch_path(self.spark, "model"))
-        members = enumerate(zip(self._member_paths(self.path), self.shares))
-        nodes = union_all(self._nodes(index, path, share) for index, (path, share) in members)
-        table = nodes.toArrow().sort_by([(name, "ascending") for name in ("member", "treeID", "id")])
-        node_id, left, right, feature, threshold, value = (column.to_numpy() for column in table.columns[2:])
+        table = self._nodes().toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+        node_id, left, right, feature, threshold, value = (column.to_numpy() for column in table.columns[1:])
         root = np.arange(len(node_id)) - node_id
-        children = np.column_stack([root + left, root + right]).ravel()
-        return TreeScorer(np.flatnonzero(node_id == 0), feature, threshold, children.astype(np.int32), value)
-
-    def _nodes(self, index: int, path: str, share: float) -> DataFrame:
-        trees = self.spark.read.parquet(f"{path}/treesMetadata").toDF("treeID", "settings", "weight")
-        weight = f"{1 / self.spec.trees!r}D" if self.spec.kind == RANDOM_FOREST else f"{share!r}D * weight"
-        nodes = self.spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+        children = np.column_stack([root + left, root + right]).ravel().astype(np.int32)
+
+        widths = [1] * len(self.inputs.scalars) + [len(values) for values in self.inputs.categories.values()]
+        column = np.repeat(np.arange(len(widths)), widths)[feature]
+        code = feature - (np.cumsum(widths) - widths)[column]
+        on_category = column >= len(self.inputs.scalars)
+        threshold = np.where(on_category, code - 0.5, threshold)
+        trees = TreeScorer(np.flatnonzero(node_id == 0), column, threshold, children, value)
+        return partial(trees, ceiling=np.where(on_category, code + 0.5, np.inf))
+
+    def _nodes(self) -> DataFrame:
+        trees = self.spark.read.parquet(f"{self.path}/ensemble/treesMetadata").toDF("treeID", "settings", "weight")
+        weight = f"{self.scale / self.spec.trees!r}D" if self.spec.kind == RANDOM_FOREST else "weight"
+        nodes = self.spark.read.parquet(f"{self.path}/ensemble/data").select("treeID", "nodeData.*")
         return nodes.join(trees, "treeID").selectExpr(
-            f"{index} AS member",
             "treeID",
             "id",
             "if(leftChild < 0, id, leftChild) AS left",
@@ -173,85 +218,68 @@ class TreeModel(Regressor):
         )
 
     def _store(self, path: str) -> dict[str, Any]:
-        members = dict(zip(self._member_paths(path), self.members))
-        run_for_each(self.spark, lambda member_path: members[member_path].save(member_path), members)
+        self.ensemble.save(f"{path}/ensemble")
         self.path = path
-        return {"shares": self.shares}
-
-    def _member_paths(self, path: str) -> list[str]:
-        return [f"{path}/member-{index}" for index in range(len(self.shares))]
+        return {"scale": self.scale}
 
 
 def fit_model(spec: ModelSpec, rows: DataFrame, target: str) -> Regressor | None:
     """Fit on all of the given null-free feature rows; ``None`` if there are none."""
-    features = list(feature_expressions(rows))
-    leaking = SAME_DAY_ENERGY.intersection(features)
+    scalars = [name for name in SCALAR_FEATURES if name in rows.columns]
+    categories = [name for name in CATEGORIES if name in rows.columns]
+    leaking = SAME_DAY_ENERGY.intersection(scalars)
     if leaking:
         raise DataCheckError(f"same-day energy values cannot be features: {sorted(leaking)}")
     if spec.kind == LINEAR:
-        fit = fit_least_squares(rows, model_inputs(rows, features), target)
-        return fit and LinearModel.of(fit, target, features)
-    if spec.kind in (RANDOM_FOREST, GRADIENT_BOOSTING):
-        return _fit_trees(spec, rows, target, features)
-    raise ValueError(f"unknown kind of model: {spec.kind}")
+        fit = fit_least_squares(rows, model_inputs(rows, scalars), target, categories)
+        return fit and LinearModel.of(fit, target, scalars)
+    return _fit_trees(spec, rows, target, Inputs(scalars, category_values(rows, categories)))
 
 
 def load_model(warehouse: Warehouse, name: str) -> Regressor:
     path = warehouse.path(name)
-    description = json.loads(Folder(warehouse.spark, path).read_text(DESCRIPTION_FILE))
-    spec = ModelSpec(**description.pop("spec"))
+    stored = json.loads(Folder(warehouse.spark, path).read_text(DESCRIPTION_FILE))
+    spec, described = ModelSpec(**stored["spec"]), (stored["target"], Inputs(**stored["inputs"]), stored["train_rows"])
     if spec.kind == LINEAR:
-        return LinearModel(**description)
-    model = TreeModel(warehouse.spark, spec, **description)
+        return LinearModel(*described, stored["intercept"], stored["coefficients"])
+    model = TreeModel(warehouse.spark, spec, *described, stored["scale"])
     model.path = path
     return model
 
 
-def feature_vector(rows: DataFrame, features: list[str]) -> Column:
-    return array_to_vector(F.expr(f"array({', '.join(model_inputs(rows, features))})"))
+def estimator(spec: ModelSpec) -> RandomForestRegressor | GBTRegressor:
+    """The one MLlib estimator behind a tree model, whatever the number of rows."""
+    if spec.kind == GRADIENT_BOOSTING:
+        boosting = GBTRegressor(maxIter=spec.trees, maxDepth=spec.depth, stepSize=spec.learning_rate, seed=spec.seed)
+        return boosting.setMaxBins(BOOSTING_BINS)
+    if spec.kind == RANDOM_FOREST:
+        # Remembering each row's node spares sending the half-grown trees to the tasks at every level.
+        forest = RandomForestRegressor(numTrees=spec.trees, maxDepth=spec.depth, seed=spec.seed, cacheNodeIds=True)
+        return forest.setMinInstancesPerNode(FOREST_LEAF_ROWS)
+    raise ValueError(f"unknown kind of model: {spec.kind}")
 
 
-def _fit_trees(spec: ModelSpec, rows: DataFrame, target: str, features: list[str]) -> TreeModel | None:
-    spark = rows.sparkSession
-    train_rows = rows.count()
+def _fit_trees(spec: ModelSpec, rows: DataFrame, target: str, inputs: Inputs) -> TreeModel | None:
+    spark, train_rows = rows.sparkSession, rows.count()
     if not train_rows:
         return None
-    tasks = math.ceil(max(min(train_rows / ROWS_PER_TASK[spec.kind], MANY_TASKS), train_rows / MAX_ROWS_PER_TASK))
+    tasks = math.ceil(max(math.sqrt(train_rows / MIN_ROWS_PER_TASK), train_rows / MAX_ROWS_PER_TASK))
     use_checkpoints(spark)
     # A fixed layout makes the seeded draws, and so the model, the same on every run and after a lost task.
-    examples = (
-        rows.repartition(tasks, *BUILDING_DAY)
-        .sortWithinPartitions(*BUILDING_DAY)
-        .select(feature_vector(rows, features).alias("features"), F.col(target).alias("label"))
-        .persist()
-    )
-    shares = _estimators(spec, train_rows, tasks)
-    model = TreeModel(spark, spec, target, features, train_rows, list(shares.values()))
+    laid_out = rows.repartition(tasks, *BUILDING_DAY).sortWithinPartitions(*BUILDING_DAY)
+    examples = inputs.with_vector(laid_out).select("features", F.col(target).alias("label")).persist()
     try:
-        model.members = list(run_for_each(spark, lambda estimator: estimator.fit(examples), shares).values())
+        ensemble = estimator(spec).fit(examples)
     finally:
         examples.unpersist()
+    scale = _forest_scale(ensemble) if spec.kind == RANDOM_FOREST else 1.0
+    model = TreeModel(spark, spec, target, inputs, train_rows, scale)
+    model.ensemble = ensemble
     return model
 
 
-def _estimators(spec: ModelSpec, rows: int, tasks: int) -> dict[RandomForestRegressor | GBTRegressor, float]:
-    """The MLlib estimators that make up the model, each with its share in the prediction."""
-    if spec.kind == GRADIENT_BOOSTING:
-        boosting = GBTRegressor(maxIter=spec.trees, maxDepth=spec.depth, stepSize=spec.learning_rate, seed=spec.seed)
-        return {boosting.setMaxBins(BOOSTING_BINS): 1.0}
-    # Remembering each row's node spares sending the half-grown trees to the tasks at every level.
-    forest = partial(RandomForestRegressor, maxDepth=spec.depth, cacheNodeIds=True, bootstrap=rows >= FEW_ROWS)
-    parts = np.array_split(range(spec.trees), min(spec.trees, math.ceil(FOREST_MIN_TASKS / tasks)))
-    # MLlib adds the task number to the seed, so seeds are spaced to keep the parts' draws apart.
-    return {
-        forest(numTrees=len(part), seed=spec.seed + index * tasks): len(part) / spec.trees
-        for index, part in enumerate(parts)
-    }
-
-
-def _balanced_sum(terms: list[str]) -> str:
-    """The sum as a shallow expression tree, since a chain of many terms would exhaust the planner's stack."""
-    if len(terms) == 1:
-        return terms[0]
-    half = len(terms) // 2
-    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})"
+def _forest_scale(forest: RandomForestRegressionModel) -> float:
+    """MLlib's bootstrap can leave a tree without rows, and such a tree predicts 0. This takes it out of the mean."""
+    anywhere = Vectors.sparse(forest.numFeatures, {})
+    grown = sum(tree.depth > 0 or tree.predict(anywhere) != 0 for tree in forest.trees)
+    return forest.getNumTrees / max(grown, 1)

@@ -32,11 +32,8 @@ CALENDAR_FEATURES = ["weekday_no", "month_of_year", "is_weekend", "month_sin", "
 HISTORY_FEATURES = [*(f"lag_{rows}" for rows in LAGS), *(f"rolling_mean_{rows}" for rows in ROLLING_WINDOWS)]
 SCALAR_FEATURES = [*USAGE_FEATURES, *BUILDING_FEATURES, *WEATHER_FEATURES, *CALENDAR_FEATURES, *HISTORY_FEATURES]
 
-# Each indicator array: the register column that it encodes and the prefix of its feature names.
-INDICATORS = {"type_indicators": ("building_type", "type_"), "city_indicators": ("city", "city_")}
-
-# Every row carries one indicator per category, so a column with more values than this is not a category.
-MAX_CATEGORIES = 2000
+# The register columns that models see as one indicator per value, and the prefix of those indicators' names.
+CATEGORIES = {"building_type": "type", "city": "city"}
 
 # Values that are only known once the day's energy has been metered. As inputs they would give the answer away.
 SAME_DAY_ENERGY = {
@@ -53,24 +50,29 @@ SAME_DAY_ENERGY = {
 }
 
 
-def with_indicators(buildings: DataFrame) -> DataFrame:
-    """Add one 0/1 array each for type and city. The schema records which category each position stands for."""
-    for name, values in categories(buildings).items():
-        column = F.col(INDICATORS[name][0])
-        flags = F.transform(F.lit(values).cast("array<string>"), lambda value: (value == column).cast("int"))
-        buildings = buildings.select("*", flags.alias(name, metadata={"categories": values}))
-    return buildings
-
+def with_indicator_arrays(features: DataFrame, buildings: DataFrame) -> DataFrame:
+    """Feature rows with type and city spelled out as 0/1 arrays, over the register's values in code point order.
 
-def categories(buildings: DataFrame) -> dict[str, list[str]]:
-    """The register's distinct types and cities in code point order, by indicator array."""
-    values = buildings.unpivot([], [column for column, _ in INDICATORS.values()], "source", "value").distinct()
-    found = values.limit(MAX_CATEGORIES + 1).collect()
-    if len(found) > MAX_CATEGORIES:
-        raise DataCheckError(f"the register has over {MAX_CATEGORIES} types and cities, too many for one column each")
-    return {
-        name: sorted(row.value for row in found if row.source == source) for name, (source, _) in INDICATORS.items()
-    }
+    This is the form for other tools. Stored rows hold the plain values, however many different ones there are.
+    """
+    positions, arrays = buildings.select("building_id", *CATEGORIES), {}
+    for column, prefix in CATEGORIES.items():
+        values = buildings.select(column).distinct()
+        numbered = values.selectExpr(
+            column, f"row_number() OVER (ORDER BY {column}) AS {prefix}_no", f"int(count(*) OVER ()) AS {prefix}_count"
+        )
+        positions = positions.join(numbered, column).drop(column)
+        arrays[column] = (
+            f"concat(array_repeat(0, {prefix}_no - 1), array(1), array_repeat(0, {prefix}_count - {prefix}_no)) "
+            f"AS {prefix}_indicators"
+        )
+    return features.join(positions, "building_id").selectExpr(*(arrays.get(name, name) for name in features.columns))
+
+
+def category_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """The distinct values of category columns in code point order: the indicators of a model fitted on the rows."""
+    found = rows.unpivot([], list(columns), "source", "value").distinct().collect() if columns else []
+    return {column: sorted(row.value for row in found if row.source == column) for column in columns}
 
 
 def is_warm_up(rows: int = WARM_UP_ROWS) -> Column:
@@ -110,10 +112,10 @@ def target_history(portfolio: Portfolio, target: str, carry: Sequence[str] = ())
 
 def feature_table(portfolio: Portfolio, history: DataFrame, target: str) -> DataFrame:
     """Key, target, features and split of every row of ``history`` after the warm-up, and whatever else it carries."""
-    columns = [*BUILDING_DAY, target, *SCALAR_FEATURES, *INDICATORS, "data_split"]
+    columns = [*BUILDING_DAY, target, *SCALAR_FEATURES, *CATEGORIES, "data_split"]
     carried = [name for name in history.columns if name not in (*columns, "is_warm_up")]
     return (
-        with_site(history.where("NOT is_warm_up"), with_indicators(portfolio.buildings), portfolio.weather)
+        with_site(history.where("NOT is_warm_up"), portfolio.buildings, portfolio.weather)
         .withColumns({**formulas(calendar_features("reading_date")), "data_split": data_split(portfolio.period)})
         .selectExpr(*columns, *carried)
     )
@@ -141,26 +143,12 @@ def complete_rows(features: DataFrame, split: str) -> DataFrame:
     return without_nulls(features).where(f"data_split = '{split}'")
 
 
-def feature_expressions(rows: DataFrame) -> dict[str, str]:
-    """The SQL expression of every feature that the rows offer, by feature name and in model order.
-
-    Indicators stay inside their arrays, since categories may differ only in case or in a trailing space.
-    """
-    expressions = {name: name for name in SCALAR_FEATURES if name in rows.columns}
-    for array, (_, prefix) in INDICATORS.items():
-        if array in rows.columns:
-            values = rows.schema[array].metadata.get("categories", [])
-            expressions |= {prefix + value: f"{array}[{index}]" for index, value in enumerate(values)}
-    return expressions
-
-
 def model_inputs(rows: DataFrame, names: Sequence[str]) -> list[str]:
     """The named features as SQL expressions of type double, in that order; fails if the rows lack one."""
-    offered = feature_expressions(rows)
-    missing = [name for name in names if name not in offered]
+    missing = [name for name in names if name not in rows.columns]
     if missing:
         raise DataCheckError(f"the rows lack features that the model needs: {missing}")
-    return [f"CAST({offered[name]} AS DOUBLE)" for name in names]
+    return [f"CAST({name} AS DOUBLE)" for name in names]
 
 
 def check_feature_table(features: DataFrame, readings: DataFrame, target: str) -> None:

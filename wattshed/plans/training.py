@@ -12,19 +12,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.errors import DataCheckError
-from wattshed.models.regressors import (
-    GRADIENT_BOOSTING,
-    LINEAR,
-    RANDOM_FOREST,
-    ModelSpec,
-    Regressor,
-    feature_vector,
-    fit_model,
-)
+from wattshed.models.regressors import GRADIENT_BOOSTING, LINEAR, RANDOM_FOREST, ModelSpec, Regressor, fit_model
 from wattshed.operators.evaluation import absolute_errors, error_metrics, worst_days
-from wattshed.operators.features import CARBON, DEMAND, complete_rows, feature_expressions, usable_features
+from wattshed.operators.features import CARBON, CATEGORIES, DEMAND, SCALAR_FEATURES, complete_rows, usable_features
 from wattshed.operators.tables import summary_table
-from wattshed.plans.feature_tables import publish_features
+from wattshed.plans.feature_tables import current_features
 from wattshed.portfolio import Portfolio
 from wattshed.session import run_for_each, run_together
 from wattshed.sources.schemas import BUILDING_DAY
@@ -91,13 +83,11 @@ def candidate(target: str, kind: str) -> ModelSpec:
 def train_and_compare(portfolio: Portfolio, warehouse: Warehouse, target: str, specs: Sequence[ModelSpec]) -> DataFrame:
     """Fit the candidates side by side and return their comparison, which is empty if either split is.
 
-    Reads the warehouse's feature table, building it first if there is none. Leaves the winner by RMSE in
+    Reads the warehouse's feature table, building it first if there is no current one. Leaves the winner by RMSE in
     ``models/<target>``, and under ``reports/`` the comparison, the winner's top features and its worst days.
     """
     spark = portfolio.spark
-    if not warehouse.has(f"features/{target}"):
-        publish_features(portfolio, warehouse, target)
-    features = warehouse.read(f"features/{target}")
+    features = current_features(portfolio, warehouse, target)
     train, test = complete_rows(features, "train"), complete_rows(features, "test")
     train_rows, test_rows = run_together(spark, lambda: _count_usable(train), lambda: _count_usable(test))
 
@@ -139,30 +129,28 @@ def demand_model_tuning(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    tree_counts: Sequence[int] = (10, 20, 40),
+    tree_counts: Sequence[int] = (25, 50, 100),
     depths: Sequence[int] = (3, 5),
     learning_rates: Sequence[float] = (0.1, 0.3),
-    folds: int = 2,
 ) -> DataFrame:
     """Search boosting settings for the demand model, rank them by validation RMSE, and save the best.
 
-    Each of the last ``folds`` training years is predicted from all years before it. The test split plays no
-    part in the choice and only measures the refitted winner. A boosted model contains every shorter one as its
-    first trees, so all tree counts are read off a single fit.
+    The grid includes the standard model. Every training year but the first is predicted from all years before it.
+    The test split plays no part in the choice and only measures the refitted winner, which becomes the demand model
+    of ``output_dir`` for scoring and forecasts. A boosted model contains every shorter one as its first trees, so
+    all tree counts are read off a single fit.
     """
     portfolio, warehouse = Portfolio(spark, data_dir), Warehouse(spark, output_dir)
     features = materialize(usable_features(portfolio, DEMAND))
     train, year = complete_rows(features, "train"), F.year("reading_date")
-    validation_years = sorted(row[0] for row in train.select(year).distinct().collect())[1:][-folds:]
+    validation_years = sorted(row[0] for row in train.select(year).distinct().collect())[1:]
     longest = [ModelSpec(GRADIENT_BOOSTING, max(tree_counts), *shape) for shape in product(depths, learning_rates)]
 
     def rmse_by_tree_count(trial: tuple[ModelSpec, int]) -> list[float]:
         spec, held_out = trial
         model = fit_model(spec, train.where(year < held_out), DEMAND)
-        examples = train.where(year == held_out).select(
-            feature_vector(train, model.features).alias("features"), F.col(DEMAND).alias("label")
-        )
-        return [math.sqrt(error) for error in model.members[0].evaluateEachIteration(examples, "squared")]
+        examples = model.inputs.with_vector(train.where(year == held_out)).withColumnRenamed(DEMAND, "label")
+        return [math.sqrt(error) for error in model.ensemble.evaluateEachIteration(examples, "squared")]
 
     curves = run_for_each(spark, rmse_by_tree_count, product(longest, validation_years))
     errors = {
@@ -174,7 +162,7 @@ def demand_model_tuning(
         on_test = (None, None)
         if place == 1:
             best = fit_model(spec, train, DEMAND)
-            best.save(warehouse, f"models/{DEMAND}_tuned")
+            best.save(warehouse, f"models/{DEMAND}")
             scored = best.predict(complete_rows(features, "test"))
             on_test = error_metrics(scored, DEMAND).select("rmse", "naive_rmse").first()
         by_fold = errors[spec]
@@ -184,8 +172,8 @@ def demand_model_tuning(
 
 
 def _count_usable(rows: DataFrame) -> int:
-    """Count the rows, and fail if a model input is null in any of them, even inside an indicator array."""
-    inputs = ", ".join(f"{value} IS NULL" for value in feature_expressions(rows).values())
+    """Count the rows, and fail if a model input is null in any of them."""
+    inputs = ", ".join(f"{name} IS NULL" for name in [*SCALAR_FEATURES, *CATEGORIES])
     total, with_nulls = rows.selectExpr("count(*)", f"count_if(greatest({inputs}))").first()
     if with_nulls:
         raise DataCheckError(f"{with_nulls} rows have a null model input")

@@ -1,6 +1,7 @@
 """Measures and reports on a portfolio small enough to work out by hand."""
 
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
@@ -8,10 +9,12 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.portfolios import building, day, factor, reading, tariff, ticket, weather, write_tables
 from wattshed.operators import anomalies
-from wattshed.operators.measures import Slicers, evaluate
+from wattshed.operators.measures import evaluate
 from wattshed.operators.tables import summary_table
-from wattshed.plans import load_patterns, scenarios
+from wattshed.plans import carbon, consumption, cost, drilldown, explanations, extracts, load_patterns, scenarios
 from wattshed.portfolio import Portfolio
+from wattshed.session import run_for_each
+from wattshed.slicers import Slicers
 
 
 @pytest.fixture(scope="module")
@@ -79,8 +82,101 @@ def test_growth_looks_past_the_year_slicer_but_not_past_a_gap(portfolio):
 
 
 @pytest.mark.parametrize(
-    ("names", "by"), [(["profit"], []), (["readings"], ["colour"]), (["mom_growth"], ["calendar_year"])]
+    ("name", "by", "slicers", "subtotals", "expected"),
+    [
+        ("yoy_growth", ["city"], Slicers(years=[2024]), False, [("Northby", -0.25)]),
+        ("yoy_growth", [], Slicers(years=[2024]), False, [(-0.4,)]),
+        ("yoy_growth", [], Slicers(first_date=date(2024, 1, 5), last_date=date(2024, 1, 15)), False, [(0.5,)]),
+        ("yoy_growth", ["calendar_year"], Slicers(years=[2024]), True, [(2024, -0.4), (None, -0.4)]),
+        ("yoy_growth", ["reading_date"], Slicers(years=[2024]), False, [(date(2024, 1, 10), 0.5)]),
+        ("mom_growth", [], Slicers(first_date=date(2023, 2, 15), last_date=date(2023, 3, 5)), False, [(1.0,)]),
+        ("yoy_growth", [], Slicers(), False, [(None,)]),
+    ],
 )
+def test_growth_compares_the_selected_days_with_earlier_ones(portfolio, name, by, slicers, subtotals, expected):
+    assert_same_rows(evaluate(portfolio, [name], by, slicers, subtotals).collect(), expected)
+
+
+@pytest.mark.parametrize("names", [["demand_cost"], ["demand_cost", "yoy_growth", "avg_daily_kwh"]])
+def test_every_grouping_adds_up_to_the_same_demand_charge(spark, portfolio, names):
+    def charged(grouping):
+        key, subtotals = grouping
+        rows = evaluate(portfolio, names, [key], subtotals=subtotals).where("demand_cost > 0").collect()
+        return {row[key]: row.demand_cost for row in rows}
+
+    peak = {"reading_date": day(8), "week_start": day(7), "month_start": date(2023, 1, 1), "calendar_year": 2023}
+    for (key, subtotals), found in run_for_each(spark, charged, product(peak, [False, True])).items():
+        assert found == {peak[key]: 500.0} | ({None: 500.0} if subtotals else {})
+
+
+def test_anomalies_are_measures_under_any_key(spark, portfolio):
+    flags = summary_table(spark, [("A", day(8), True)], "building_id string, reading_date date, anomaly_flag boolean")
+    measured = evaluate(portfolio, ["anomaly_days", "anomaly_rate"], ["city"], flags=flags)
+    assert_same_rows(measured.collect(), [("Northby", 1, 0.25), ("Süd", 0, 0.0)])
+
+
+def test_rankings_trends_and_visuals_follow_the_slicers(spark, data_dir):
+    south, january = Slicers(cities=["Süd"]), Slicers(first_date=day(10), last_date=day(20))
+    assert [row[-1] for row in consumption.top_consumers(spark, data_dir, slicers=south).collect()] == [100]
+    assert consumption.peak_demand_ranking(spark, data_dir, slicers=january).collect() == [("A", 30.0, 1)]
+    assert cost.top_cost_buildings(spark, data_dir, slicers=january).first().total_cost == 309.5
+    assert [row.total_co2e_kg for row in carbon.carbon_by_source(spark, data_dir, south).collect()] == [45, 2]
+    assert load_patterns.city_seasonality(spark, data_dir, south).collect() == [("Süd", 1, 100.0, 0.0)]
+    assert extracts.dashboard_visual(spark, data_dir, "top_cost", january).collect() == [("A", 309.5, 1)]
+
+
+def test_savings_and_the_drilldown_take_other_keys(spark, data_dir):
+    by_year = scenarios.savings_scenario(spark, data_dir, by=["calendar_year"]).select("calendar_year", "saved_kwh")
+    assert_same_rows(by_year.collect(), [("2023", 50.0), ("2024", 30.0), ("(all)", 80.0)])
+    total = drilldown.calendar_drilldown_table(spark, data_dir, "city", Slicers(years=[2024])).where("grain = 'total'")
+    expected = [("Northby", date(2024, 12, 31), 0.075, -0.25), ("(all)", date(2024, 12, 31), 0.06, -0.4)]
+    assert_same_rows(total.select("city", "period_end", "energy_intensity", "yoy_growth").collect(), expected)
+
+
+def test_the_parts_of_a_carbon_change_are_as_worked_by_hand(spark, make_dir):
+    before, after = date(2022, 1, 1), date(2023, 1, 1)
+    grid, gas = "Grid Electricity", "Natural Gas"
+    tables = make_dir(
+        dim_building=[building(name) for name in ("STAYS", "LEAVES", "JOINS")],
+        fact_energy=[
+            reading("STAYS", before),
+            reading("STAYS", after, 120.0, renewable_kwh=30.0, natural_gas_kwh=20.0),
+            reading("LEAVES", before, 50.0),
+            reading("JOINS", after, 10.0),
+        ],
+        dim_emission_factor=[factor(grid, 0.5, before), factor(grid, 0.4, after)]
+        + [factor(gas, 0.2, year) for year in (before, after)],
+    )
+    parts = (2023, 79.0, 6.0, -27.0, 10.0, -15.0, 2.0, -9.0, 46.0)
+    found = explanations.carbon_change_attribution(spark, tables).collect()
+    assert_same_rows(found, [("Northby", *parts), ("(all)", *parts)])
+
+
+def test_normalised_usage_equals_a_direct_fit_per_building(spark, make_dir):
+    chance, days = np.random.default_rng(3), [day(n, date(2020, 12, 1)) for n in range(500)]
+    degrees, years = chance.uniform(20, 100, 500), np.array([on.year for on in days])
+    heating, cooling = np.maximum(65 - degrees, 0), np.maximum(degrees - 65, 0)
+    occupancies = {"VARIED": chance.uniform(0, 1, 500), "CONSTANT": np.full(500, 0.3), "DEPENDENT": heating / 50}
+    loads = 200 + 3 * heating + 5 * cooling + 80 * occupancies["VARIED"] + chance.normal(0, 10, 500)
+    tables = make_dir(
+        dim_building=[building(name) for name in occupancies],
+        fact_weather=[weather("Northby", *entry) for entry in zip(days, degrees)],
+        fact_energy=[
+            reading(name, on, load, natural_gas_kwh=0.0, occupancy_rate=rate)
+            for name, rates in occupancies.items()
+            for on, load, rate in zip(days, loads, rates)
+        ],
+    )
+    actual = loads[years == 2022].sum()
+    expected = [("DEPENDENT", 2022, 2021, 365, 104, actual, None, None)]
+    for name in ("VARIED", "CONSTANT"):
+        inputs = np.column_stack([np.ones(500), heating, cooling, occupancies[name]])
+        predicted = (inputs[years == 2022] @ np.linalg.lstsq(inputs[years == 2021], loads[years == 2021])[0]).sum()
+        expected.append((name, 2022, 2021, 365, 104, actual, predicted, actual / predicted))
+    assert_same_rows(explanations.weather_normalised_usage(spark, tables).collect(), expected)
+
+
+@pytest.mark.parametrize(("names", "by"), [(["profit"], []), (["readings"], ["colour"])])
 def test_meaningless_requests_are_refused(portfolio, names, by):
     with pytest.raises(ValueError):
         evaluate(portfolio, names, by)

@@ -1,6 +1,7 @@
 """Streams must end with the same tables however their input is ordered, cut into batches or interrupted."""
 
-from datetime import date
+import re
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,13 +9,18 @@ from pyspark.errors import StreamingQueryException
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.portfolios import awkward_tables, building, day, reading, tariff, ticket, write_rows
 from wattshed.cli import STREAM_JOBS
+from wattshed.plans import cost, quality, restatement
+from wattshed.plans.loading import BATCH_RANGE, curated_energy_load
 from wattshed.plans.statements import statement
 from wattshed.portfolio import Portfolio
 from wattshed.session import run_together
+from wattshed.slicers import Slicers
+from wattshed.sources.curated import GROUP, READINGS, StoredReadings
+from wattshed.sources.folders import Folder
 from wattshed.sources.inputs import RawTables
 from wattshed.sources.warehouse import Warehouse
 from wattshed.streaming.alerts import SpikeAlerts, TicketPriorLoad
-from wattshed.streaming.incremental import BATCH_RANGE, IncrementalCuration
+from wattshed.streaming.incremental import IncrementalCuration
 from wattshed.streaming.readings import QualityMonitor, ReadingIngest
 from wattshed.streaming.totals import DailyCityCarbon, DemandChargeTracker
 
@@ -127,10 +133,15 @@ def test_incremental_curation_always_equals_a_full_reload(spark, awkward_dir, ma
     curation = IncrementalCuration(Portfolio(spark, awkward_dir), warehouse)
     rows = tables["fact_energy"]
     last = [row for row in rows[2::3] if row["building_id"] == "BUSY"]
+    create_text = Folder.create_text
+
+    def crash_before_the_readings_count(folder, relative, text=""):
+        return crash() if relative.startswith(f"{READINGS}/") else create_text(folder, relative, text)
+
     for number, batch in enumerate([rows[0::3], rows[1::3], [], last], start=1):
         deliveries = RawTables(spark, make_dir(fact_energy=batch))["fact_energy"]
         with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="simulated crash"):
-            patch.setattr(curation.verdicts, "upsert", crash)
+            patch.setattr(Folder, "create_text", crash_before_the_readings_count)
             curation.apply(deliveries, number)
         curation.apply(deliveries, number)
         curation.apply(deliveries, number)
@@ -139,4 +150,32 @@ def test_incremental_curation_always_equals_a_full_reload(spark, awkward_dir, ma
         assert_matches_sql(curation.readings().drop(*BATCH_RANGE), statement("curated_energy_load"), so_far)
     days = {(row["building_id"], row["reading_date"]) for row in received}
     assert curation.readings().count() + curation.quarantine().count() == len(days)
-    assert {row.building_id for row in curation.verdicts.batch(4).collect()} == {"BUSY"}
+    changes, touched = StoredReadings(warehouse).verdicts.latest()
+    assert {row.building_id for row in changes.collect()} == {"BUSY"} and len(touched[GROUP]) == 1
+
+
+def test_reports_see_a_batch_that_follows_a_full_load(spark, awkward_dir, make_dir, warehouse, output_dir, capsys):
+    tables, last_year = awkward_tables(), Slicers(years=[2024])
+    curated_energy_load(spark, make_dir(**tables | {"fact_energy": tables["fact_energy"][::2]}), output_dir)
+    Portfolio(spark, output_dir).readings_in(last_year).explain("formatted")
+    assert re.search(r"PartitionFilters: .*reading_year#\d+ = 2024", capsys.readouterr().out)
+
+    rest = RawTables(spark, make_dir(fact_energy=tables["fact_energy"][1::2]))["fact_energy"]
+    IncrementalCuration(Portfolio(spark, output_dir), warehouse).apply(rest, 1)
+    for report in (cost.daily_analysis_table, quality.outlier_flag_recall):
+        assert_matches_sql(report(spark, output_dir), statement(report.__name__), awkward_dir)
+    files = Portfolio(spark, output_dir).readings_in(last_year).inputFiles()
+    assert files and all("reading_year=2024" in path for path in files)
+
+
+def test_a_restatement_counts_late_days_and_can_be_repeated(spark, make_dir, warehouse, output_dir):
+    january, late = date(2023, 1, 1), {"received_at": datetime(2024, 1, 2)}
+    rows = [reading("A", day(n), record_id=5) for n in range(3)]
+    rows += [reading("A", day(0), 150.0, **late), reading("A", day(1), operating_hours=25.0, **late)]
+    rows += [reading("A", day(3), 40.0, peak_demand_kw=30.0, **late), reading("A", date(2024, 1, 1))]
+    data_dir = make_dir(fact_energy=rows, dim_building=[building("A")], fact_energy_cost=[tariff("A", january)])
+    for _ in range(2):
+        report = restatement.late_data_restatement(spark, data_dir, output_dir)
+        assert_same_rows(report.collect(), [("A", january, 1, 1, 1, 330.0, 320.0, None, None, 231.5, 330.5)])
+    assert not warehouse.superseded("closes/*/monthly_figures")
+    assert Portfolio(spark, output_dir).readings.count() == 4

@@ -8,6 +8,8 @@ one, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from wattshed.llm.decontamination import drop_contaminated
 from wattshed.llm.near_duplicates import drop_near_duplicates
 from wattshed.llm.pii import fit_span_model, redact_personal_data
 from wattshed.llm.toxicity import drop_toxic, fit_toxicity_model
+from wattshed.session import build_session
 from wattshed.sources.scratch import materialize
 
 
@@ -60,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.corpus_dir).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -29,6 +29,11 @@ def test_dictionaries_are_bounded_and_need_letters(dictionaries):
     assert all(0 < len(content.decode()) <= 15 * 201 for content in dictionaries.values())
 
 
+def test_a_language_that_consists_of_copies_still_gets_a_dictionary(spark):
+    copies = spark.range(20_000).selectExpr("'echo' AS lang", "'Always the same' AS text")
+    assert fit_dictionaries(copies, max_samples=2) == {"echo": b"always the same"}
+
+
 def test_the_whole_text_decides_and_texts_without_letters_are_undetermined(spark, dictionaries):
     rows = [(1, prose(77, 20, NORTH) + " " + prose(78, 3000, SOUTH)), (2, prose(79, 40, NORTH).upper()), *ODD_ROWS]
     result = identify_languages(documents(spark, rows), dictionaries).collect()

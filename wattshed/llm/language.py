@@ -39,20 +39,20 @@ _DIGITS_AND_PUNCTUATION = bytes(code for code in range(0x21, 0x7F) if not chr(co
 
 
 def fit_dictionaries(labelled: DataFrame, max_samples: int = 384, sample_chars: int = 384) -> dict[str, bytes]:
-    """The raw dictionary of each ``lang``, the most frequent language first.
+    """The raw dictionary of each ``lang``, the language with the most texts first.
 
     A dictionary holds excerpts of at most ``sample_chars`` characters from at most ``max_samples`` different texts,
     which bounds the model's size per language. Rows without a language or without a letter teach nothing.
     """
     usable = labelled.select("lang", "text").filter(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
-    counts = dict(usable.groupBy("lang").count().collect())
+    counts = dict(usable.groupBy("lang").agg(F.approx_count_distinct("text")).collect())
     if not counts:
         return {}
-    rows_of_language = F.create_map(*(F.lit(value) for pair in counts.items() for value in pair))[F.col("lang")]
+    texts_of_language = F.create_map(*(F.lit(value) for pair in counts.items() for value in pair))[F.col("lang")]
     start = F.pmod(F.hash("text"), F.greatest(F.length("text") - sample_chars, F.lit(1))) + 1
     excerpts = (
         usable.withColumn("ticket", lottery("text"))
-        .filter(F.col("ticket") * rows_of_language < 4 * max_samples)
+        .filter(F.col("ticket") * texts_of_language < 4 * max_samples)
         .select("lang", "ticket", F.substring("text", start, sample_chars).alias("excerpt"))
         .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("ticket")))

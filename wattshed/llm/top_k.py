@@ -23,6 +23,8 @@ ROUND_SHRINK = 0.25
 RESCORED_SHARE = 0.125
 # Below this squared length, every inner product fits a 64-bit integer.
 MAX_SQUARED_NORM = 9e18
+# A search is small in bytes but long in time, so each gets a task of its own until there are this many.
+MAX_TASKS = 1 << 15
 
 
 class ImpactIndex:
@@ -104,7 +106,7 @@ def top_inner_products(
     def tiles(rows: DataFrame, own: str, parts: int, other: str, other_parts: int):
         dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
         repeated = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
-        return repeated.repartition(2 * blocks * shards, "shard", "block").groupBy("shard", "block")
+        return repeated.repartition(min(2 * blocks * shards, MAX_TASKS), "shard", "block").groupBy("shard", "block")
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         found = [np.empty((3, 0), dtype=np.int64)]

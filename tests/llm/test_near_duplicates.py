@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import assert_matches_sql
 from tests.llm.corpora import ODD_ROWS, documents, prose, replaced, spaced
+from wattshed.llm import near_duplicates
 from wattshed.llm.group_links import spanning_links
 from wattshed.llm.minhash import MinHasher
 from wattshed.llm.near_duplicates import near_duplicate_groups
@@ -61,12 +62,13 @@ def test_groups_split_into_blocks_lose_no_connection_and_list_few_links(spark):
     assert spanning_links(flood, near).count() == 2999
 
 
-def test_groups_equal_brute_force_with_a_hot_group_chains_and_odd_rows(spark):
+def test_groups_equal_brute_force_with_a_hot_group_boilerplate_chains_and_odd_rows(spark):
     chance, original, edge = random.Random(2), prose(1, 100), prose(2, 14)
     rows = [(n, replaced(original, chance.sample(range(0, 100, 6), n % 5))) for n in range(10, 90)]
     rows += [(200 - n, replaced(prose(3, 120), range(0, 12 * n, 6))) for n in range(10)]
     rows += [(300 + n, " ".join(edge.split()[:words])) for n, words in enumerate([14, 12, 10])]
     rows += [(400, "Two words"), (401, "two\nWORDS "), (402, "words two"), (403, "É"), (404, "é"), (405, None)]
+    rows += [(600 + n, f"{prose(6, 100)} {prose(600 + n, 8 + n // 2)}") for n in range(60)]
     rows += [(500, "short"), (500, prose(5, 40)), (501, prose(5, 40)), (502, "short"), *ODD_ROWS]
 
     words = {doc_id: spaced(text) for doc_id, text in rows if doc_id is not None}
@@ -74,11 +76,25 @@ def test_groups_equal_brute_force_with_a_hot_group_chains_and_odd_rows(spark):
     links = [(a, b) for a, b in combinations(sets, 2) if 0 < 4 * len(sets[a] | sets[b]) <= 5 * len(sets[a] & sets[b])]
     roots = smallest_connected(sets, links)
     assert (roots[200], roots[301], roots[302], roots[401]) == (191, 300, 302, 400)
+    assert (roots[617], roots[618]) == (600, 618)
 
     groups = near_duplicate_groups(documents(spark, rows), block_rows=8).drop("n_rows")
     assert sorted(groups.collect()) == sorted((n, len(sets[n]), root, n == root) for n, root in roots.items())
 
 
+def test_texts_that_share_only_boilerplate_leave_no_large_bucket(spark, monkeypatch):
+    compared, find_links = [], near_duplicates.spanning_links
+
+    def counting(members, test):
+        compared.append(members.groupBy("group").count().agg({"count": "max"}).first()[0] or 0)
+        return find_links(members, test)
+
+    monkeypatch.setattr(near_duplicates, "spanning_links", counting)
+    rows = [(n, f"{prose(0, 100)} {prose(n, 20)}") for n in range(1, 400)]
+    assert near_duplicate_groups(documents(spark, rows), block_rows=20).filter("NOT kept").isEmpty()
+    assert compared[0] <= 20
+
+
 def test_the_report_equals_its_statement(spark, medium_dir):
     assert_matches_sql(duplicate_groups(spark, medium_dir), DUPLICATE_GROUPS_SQL, medium_dir)
 

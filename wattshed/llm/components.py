@@ -41,6 +41,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Attach the larger neighbours of every node to its smallest neighbour."""
-    onward = _smallest_neighbours(edges).withColumnRenamed("node", "root")
+    """Attach the larger neighbours of every node to its smallest neighbour.
+
+    One root may have most of the edges. Spark can split it between tasks because both sides of the join are stored.
+    """
+    onward = materialize(_smallest_neighbours(edges).withColumnRenamed("node", "root"))
     return edges.join(onward, "root", "left").select("node", F.coalesce("smallest", "root").alias("root")).distinct()

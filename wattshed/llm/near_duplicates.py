@@ -2,10 +2,12 @@
 
 1. Documents with equal sets collapse into one representative.
 2. Representatives that share a band are candidates. Their packed signatures estimate their similarity, and those
-   that may reach the threshold are joined into clusters. Only keys and signatures are shuffled for this.
+   that may reach the threshold are joined into clusters. Buckets that boilerplate has made large are first rid
+   of the members that have too much text of their own to be linked there.
 3. The texts of clustered documents, and no others, are brought together and their links confirmed exactly.
 
-Neither a band's bucket nor a cluster has to fit into a task; see ``group_links``.
+Neither a band's bucket nor a cluster has to fit into a task; see ``group_links``. Tables with a row per group are
+stored before they are joined back to the members, because only then can Spark split a hot group between tasks.
 """
 
 from __future__ import annotations
@@ -47,9 +49,21 @@ def near_duplicate_groups(
     take no part, other columns are ignored, and an empty table gives no rows. ``block_rows`` affects only the speed.
     """
     sketches = materialize(_sketches(docs, shingle_words, hasher))
-    first_of_equals = sketches.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
-    representatives = sketches.withColumnRenamed("doc_id", "node").join(first_of_equals, "node", "left_semi")
-    candidates = materialize(_band_candidates(representatives))
+    equal_sets = sketches.filter("n_shingles > 0").groupBy("digest")
+    copied = materialize(equal_sets.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1"))
+    represented = sketches.join(copied, "digest", "left").withColumn("node", F.coalesce("first", "doc_id"))
+    copies = materialize(represented.filter("node != doc_id").select("doc_id", "node"))
+    representatives = sketches.join(copies, "doc_id", "left_anti").withColumnRenamed("doc_id", "node")
+    members = materialize(_bucket_members(representatives))
+    crowded = members.filter(F.col("size") > block_rows)
+    if not crowded.isEmpty():
+        hopeful = _able_to_link(crowded, _with_texts(crowded, representatives, docs), shingle_words, threshold)
+        members = members.filter(F.col("size") <= block_rows).unionByName(hopeful)
+    candidates = materialize(
+        members.groupBy("node")
+        .agg(F.collect_set("bucket").alias("buckets"), F.sum("size").alias("centrality"))
+        .join(representatives.select("node", "text_key", "signature"), "node")
+    )
 
     row_weight = F.lit(1 / block_rows)
     in_buckets = candidates.select(
@@ -58,13 +72,15 @@ def near_duplicate_groups(
     clusters = smallest_reachable(spanning_links(in_buckets, _estimate_test(hasher, threshold)))
 
     text_weight = F.least(F.greatest(row_weight, F.octet_length("text") / BLOCK_TEXT_BYTES), F.lit(0.5))
-    in_clusters = materialize(_with_texts(clusters, candidates, docs).withColumn("weight", text_weight))
+    clustered = clusters.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("node"))
+    texts = _with_texts(clustered, candidates.drop("buckets"), docs)
+    in_clusters = materialize(clustered.distinct().join(texts, "node").withColumn("weight", text_weight))
     components = smallest_reachable(spanning_links(in_clusters, _exact_test(hasher, threshold, shingle_words)))
 
-    component_of_set = first_of_equals.join(components, "node", "left")
+    rooted_copies = copies.join(components, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
     return (
-        sketches.join(component_of_set, "digest", "left")
-        .select("doc_id", "n_rows", "n_shingles", F.coalesce("root", "node", "doc_id").alias("component_id"))
+        sketches.join(rooted_copies.union(components), "doc_id", "left")
+        .select("doc_id", "n_rows", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
 
@@ -116,29 +132,38 @@ def _keyed_texts(docs: DataFrame) -> DataFrame:
     return keyed.filter(F.col("doc_id").isNotNull())
 
 
-def _band_candidates(representatives: DataFrame) -> DataFrame:
-    """Those that share a band with another, with such ``buckets`` and, as ``centrality``, their total size."""
+def _bucket_members(representatives: DataFrame) -> DataFrame:
+    """(bucket, node, size) for every band that several representatives share."""
     keys = representatives.select("node", F.explode("bands").alias("bucket"))
-    shared = keys.groupBy("bucket").count().filter("count > 1")
-    return (
-        keys.join(shared, "bucket")
-        .groupBy("node")
-        .agg(F.collect_set("bucket").alias("buckets"), F.sum("count").alias("centrality"))
-        .join(representatives.select("node", "text_key", "signature"), "node")
-    )
+    return keys.join(materialize(keys.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")), "bucket")
 
 
-def _with_texts(clusters: DataFrame, candidates: DataFrame, docs: DataFrame) -> DataFrame:
-    """The members of each cluster with their signatures and texts."""
-    nodes = clusters.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("node"))
-    wanted = build_key_filter(nodes, F.xxhash64("node"))
-    texts = _keyed_texts(docs).withColumnRenamed("doc_id", "node").filter(wanted.may_hold(F.xxhash64("node")))
-    return (
-        nodes.distinct()
-        .join(candidates.drop("buckets"), "node")
-        .join(texts.dropDuplicates(["node", "text_key"]), ["node", "text_key"])
-        .drop("text_key")
-    )
+def _with_texts(wanted: DataFrame, sketched: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``sketched`` rows of the wanted nodes, with their texts. Other texts are filtered out before the shuffle."""
+    is_wanted = build_key_filter(wanted, F.xxhash64("node")).may_hold(F.xxhash64("node"))
+    texts = _keyed_texts(docs).withColumnRenamed("doc_id", "node").filter(is_wanted)
+    chosen = sketched.join(wanted.select("node"), "node", "left_semi")
+    return chosen.join(texts.dropDuplicates(["node", "text_key"]), ["node", "text_key"]).drop("text_key")
+
+
+def _able_to_link(members: DataFrame, texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """The bucket members that are not proven to be without a link in their bucket.
+
+    A shingle that only one of the texts has enlarges all its unions and none of its intersections. A text with n
+    shingles, p of them private, is therefore at most (n - p) / (n + q) similar to one with q private shingles.
+    """
+
+    def shingle(texts: pa.Array) -> dict:
+        return {"shingles": [shingles.view(np.int64) for shingles in shingle_sets(texts, shingle_words)]}
+
+    shingles = with_text_columns(texts, shingle, "shingles array<long>")
+    owners = shingles.select("node", "n_shingles", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    private = owners.agg(F.count("*").alias("texts"), *(F.min(name).alias(name) for name in ("node", "n_shingles")))
+    counts = private.filter("texts = 1").groupBy("node", "n_shingles").agg(F.count("*").alias("private"))
+    counted = materialize(members.join(counts, "node", "left").fillna(0, ["private"]))
+    least = materialize(counted.groupBy("bucket").agg(F.min("private").alias("least_private")))
+    at_best = F.expr("(n_shingles - private) / (n_shingles + least_private)")
+    return counted.join(least, "bucket").filter(F.coalesce(at_best, F.lit(1.0)) >= threshold).select(members.columns)
 
 
 def _estimate_test(hasher: MinHasher, threshold: float) -> LinkTest:

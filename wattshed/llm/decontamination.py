@@ -45,7 +45,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     scanned, overlaps = _scan(docs, benchmark)
     overlap = F.struct("start", "end", "matched", "item_id")
     by_text = overlaps.groupBy("text_key").agg(F.sort_array(F.collect_set(overlap)).alias("overlaps"))
-    return scanned.join(by_text, "text_key", "left").select(
+    return scanned.join(materialize(by_text), "text_key", "left").select(
         "doc_id",
         "n_words",
         F.col("overlaps").isNotNull().alias("contaminated"),

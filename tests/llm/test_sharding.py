@@ -3,11 +3,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, documents, in_order
+from wattshed.llm import sharding
 from wattshed.llm.reports import shard_assignments
-from wattshed.llm.sharding import draw_without_replacement, matrix_row, shard_rows, write_shards
+from wattshed.llm.sharding import draw_without_replacement, matrix_row, shard_rows, shard_table, write_shards
 
 
 def test_draws_follow_the_hypergeometric_law():
@@ -24,13 +27,18 @@ def test_rows_drawn_apart_form_a_matrix_with_exact_margins(scale):
     assert (matrix >= 0).all() and (matrix.sum(axis=1) == sources).all() and (matrix.sum(axis=0) == targets).all()
 
 
-def test_the_shuffle_mixes_well_and_depends_on_the_seed_but_not_on_the_layout(spark):
-    def positions(partitions, seed):
-        sharded = shard_rows(spark.range(0, 4000, 1, partitions), 4, seed, key=["id"])
-        return [1000 * row.shard + row.slot for row in sorted(sharded.collect())]
+def test_the_shuffle_mixes_well_and_depends_on_the_seed_but_not_on_the_splits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "SOURCE_ROWS", 700)
+    for name, ids in (("large", range(3900)), ("small", range(3900, 4000))):
+        pq.write_table(pa.table({"id": list(ids)}), tmp_path / f"{name}.parquet", row_group_size=300)
 
-    first, other_seed = positions(1, seed=0), positions(1, seed=1)
-    assert sorted(first) == list(range(4000)) and first == positions(7, seed=0)
+    def positions(split_bytes, seed):
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        return [1000 * row.shard + row.slot for row in sorted(shard_table(session, str(tmp_path), 4, seed).collect())]
+
+    first, other_seed = positions("128m", seed=0), positions("128m", seed=1)
+    assert sorted(first) == list(range(4000)) and first == positions("4k", seed=0)
     for other in (range(4000), other_seed):
         cells = np.histogram2d(first, other, bins=8)[0]
         assert 20 < ((cells - cells.mean()) ** 2 / cells.mean()).sum() < 90

@@ -15,9 +15,13 @@ TOXIC_FROM = 0.3
 TOKENIZER_FILE, SEQUENCE_TOKENS, END_OF_DOCUMENT = "word_bpe_49k.json", 4096, 2
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``documents``, ``labels``, ``benchmark`` or ``embeddings``, from any file system that Spark can reach."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def held_out(folds: int) -> Column:

@@ -11,6 +11,7 @@ from wattshed.llm.corpus import (
     TOXIC_FROM,
     held_out,
     read_table,
+    table_path,
     training_labels,
     training_sequences,
 )
@@ -21,7 +22,7 @@ from wattshed.llm.licenses import scan_licenses
 from wattshed.llm.near_duplicates import near_duplicate_groups
 from wattshed.llm.pii import find_personal_data, fit_span_model
 from wattshed.llm.pii_labelers import BASE_KINDS
-from wattshed.llm.sharding import shard_rows
+from wattshed.llm.sharding import shard_table
 from wattshed.llm.top_k import integer_vectors, top_inner_products
 from wattshed.llm.toxicity import fit_toxicity_model, score_toxicity
 
@@ -93,7 +94,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_assignments(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """Each document's shard and slot after a uniform shuffle. Shards are even in rows, not in bytes."""
     content = F.coalesce("text", F.lit("")).cast("binary")
-    return shard_rows(read_table(spark, data_dir, "documents").select("doc_id", "text"), shards).select(
+    return shard_table(spark, table_path(data_dir, "documents"), shards).select(
         "doc_id",
         (F.octet_length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),

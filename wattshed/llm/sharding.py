@@ -1,56 +1,46 @@
-"""A uniform shuffle into shards of exact size (Sanders, 1998; Gustedt, 2008).
+"""A uniform shuffle into shards of exact size, with one exchange (Sanders, 1998; Gustedt, 2008).
 
-Rows start in source blocks and end in target blocks, each of which is a range of slots of one shard. How many rows
-go from each source to each target is drawn from the hypergeometric law that a uniform permutation gives this
-communication matrix. Every source permutes its rows and cuts them by its row of the matrix; after the exchange,
-every target permutes what it received. Nothing is sorted globally, and no task sees a whole shard.
+The sources are the partitions in which the rows are stored: files, or runs of a million rows of larger ones. The
+targets are about sqrt(n) ranges of slots, each within one shard. How many rows go from each source to each target is
+drawn from the hypergeometric law that a uniform permutation gives this communication matrix. Every source permutes its
+rows and cuts them by its row of the matrix; after the exchange, every target permutes what it received. Nothing is
+sorted globally, and no task sees a whole shard.
 
-There are about sqrt(n) blocks of about sqrt(n) rows on either side. Only their sizes are collected: each task derives
-the matrix rows that it needs. All randomness comes from the seed and the rows' keys, so the result is the same under
-any partitioning and after any loss of executors.
+Only the sizes of the sources are collected, and each task derives the matrix rows that it needs. All randomness comes
+from the seed and a row's place in its file, so the result is the same however Spark splits the files and whichever
+executors are lost, and no value in the rows can overload a task.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattshed.sources.scratch import materialize
 
-def shard_rows(rows: DataFrame, shards: int, seed: int = 0, key: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Every row with a ``shard`` from 0 and a ``slot`` in it, gapless from 0; they replace columns of those names.
+SOURCE_ROWS = 1 << 20
 
-    Shard sizes differ by at most one row, and the first shards are the larger ones. Only ``key`` is read, so texts
-    may be null, empty or of any length. Rows with null or repeated keys get slots of their own, in no fixed order
-    among themselves. An empty table gives no rows.
+
+def shard_table(spark: SparkSession, path: str, shards: int, seed: int = 0) -> DataFrame:
+    """Every row of a Parquet table with a ``shard`` from 0 and a ``slot`` in it, gapless from 0.
+
+    These two replace columns of the same name. Shard sizes differ by at most one row, and the first shards are the
+    larger ones. No value is looked at, so null, empty, very long and repeated rows get slots like any other. An empty
+    table gives no rows.
     """
-    if shards < 1:
-        raise ValueError("there must be at least one shard")
-    blocks = math.isqrt(rows.count()) + 1
-    source, first_order, second_order = (F.xxhash64(F.lit(seed), F.lit(use), *key) for use in range(3))
-    dealt = rows.select(
-        F.struct("*").alias("row"),
-        F.pmod(source, F.lit(blocks)).alias("source"),
-        first_order.alias("first_order"),
-        second_order.alias("second_order"),
-    )
-    counts = dealt.groupBy("source").count().toArrow()
-    source_sizes = np.zeros(blocks, dtype=np.int64)
-    source_sizes[counts["source"].to_numpy()] = counts["count"].to_numpy()
-
-    in_source = Window.partitionBy("source").orderBy("first_order", "second_order")
-    in_target = Window.partitionBy("target").orderBy("second_order", "source", "place")
-    placed = (
-        dealt.withColumn("place", F.row_number().over(in_source) - 1)
-        .withColumn("target", _targets(source_sizes, shards, seed))
-        .withColumn("slot", F.col("target.first_slot") + F.row_number().over(in_target) - 1)
-    )
-    row = F.col("row").withField("shard", F.col("target.shard")).withField("slot", F.col("slot"))
-    return placed.select(row.alias("row")).select("row.*")
+    return _shard_scan(spark.read.parquet(path), shards, seed)
+
+
+def shard_rows(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+    """``shard_table`` for rows that are not stored yet; they are written to the shared folder first."""
+    return _shard_scan(materialize(rows), shards, seed)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -90,20 +80,49 @@ def _even_split(total: int, parts: int) -> np.ndarray:
     return total // parts + (np.arange(parts) < total % parts)
 
 
-def _targets(source_sizes: np.ndarray, shards: int, seed: int) -> Column:
-    """The target block of each row, from its ``source`` and its ``place`` there."""
-    per_shard = math.ceil(len(source_sizes) / shards)
-    sizes = np.stack([_even_split(size, per_shard) for size in _even_split(source_sizes.sum(), shards)])
+def _shard_scan(scan: DataFrame, shards: int, seed: int) -> DataFrame:
+    if shards < 1:
+        raise ValueError("there must be at least one shard")
+    stored = scan.metadataColumn("_metadata")
+    addressed = scan.select(
+        F.struct("*").alias("row"),
+        stored["file_path"].alias("file"),
+        F.floor(stored["row_index"] / SOURCE_ROWS).alias("run"),
+        (stored["row_index"] % SOURCE_ROWS).alias("place"),
+    ).withColumn("source", F.xxhash64("file", "run"))
+    sources = addressed.groupBy("file", "run", "source").count().toArrow()
+    target = _targets(sources.sort_by([("file", "ascending"), ("run", "ascending")]), shards, seed)
+
+    second_order = F.xxhash64(F.lit(seed), "row_number")
+    in_target = Window.partitionBy("shard", "first_slot").orderBy(second_order, "row_number")
+    placed = addressed.select("row", target.alias("target")).select("row", "target.*")
+    slotted = placed.withColumn("slot", F.col("first_slot") + F.row_number().over(in_target) - 1)
+    row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
+    return slotted.select(row.alias("row")).select("row.*")
+
+
+def _targets(sources: pa.Table, shards: int, seed: int) -> Column:
+    """Each row's target, and its number among all rows, from its ``source`` and its ``place`` there."""
+    source_keys, source_sizes = sources["source"].to_numpy(), sources["count"].to_numpy()
+    first_rows, total = source_sizes.cumsum() - source_sizes, int(source_sizes.sum())
+    per_shard = math.isqrt(total) // shards + 1
+    sizes = np.stack([_even_split(size, per_shard) for size in _even_split(total, shards)])
     first_slots = (sizes.cumsum(axis=1) - sizes).ravel()
 
-    @F.arrow_udf("shard int, first_slot long")
-    def target_block(sources: pa.Array, places: pa.Array) -> pa.Array:
-        sources, places = sources.to_numpy(), places.to_numpy()
-        targets = np.empty(len(sources), dtype=np.int32)
-        for source in np.unique(sources):
-            rows = sources == source
-            ends = matrix_row(source, source_sizes, sizes.ravel(), seed).cumsum()
-            targets[rows] = np.searchsorted(ends, places[rows], side="right")
-        return pa.StructArray.from_arrays([targets // per_shard, first_slots[targets]], ["shard", "first_slot"])
-
-    return target_block("source", "place")
+    @F.arrow_udf("shard int, first_slot long, row_number long")
+    def deal_rows(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        @lru_cache(maxsize=2)
+        def permuted_targets(source: int) -> np.ndarray:
+            counts = matrix_row(source, source_sizes, sizes.ravel(), seed)
+            return np.random.default_rng([seed, source, source, 1]).permutation(np.arange(sizes.size).repeat(counts))
+
+        index = pd.Index(source_keys)
+        for keys, places in batches:
+            numbers, places = index.get_indexer(keys.to_numpy()), places.to_numpy()
+            targets = np.empty(len(places), dtype=np.int32)
+            for source in pd.unique(numbers):
+                targets[numbers == source] = permuted_targets(source)[places[numbers == source]]
+            fields = [targets // per_shard, first_slots[targets], first_rows[numbers] + places]
+            yield pa.StructArray.from_arrays(fields, ["shard", "first_slot", "row_number"])
+
+    return deal_rows("source", "place")

@@ -1,15 +1,17 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
+"""Connected components by hooking and shortcutting (Liu and Tarjan, 2019).
 
-The number of rounds grows with the logarithm of a component's size. Neighbourhoods are reduced by aggregation and
-never gathered, so a node may have any number of links.
+In each round, every node takes its smallest neighbour as its parent. The link to the parent moves up to the
+grandparent, and every other link moves to the parents of its ends, until only stars are left. Long chains halve each
+round. Neighbourhoods are reduced by aggregation and never gathered, and both sides of every join are stored, so Spark
+can split a node that has most of the links.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.sources.scratch import materialize
+from wattshed.llm.intermediates import store_narrow
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -17,33 +19,22 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
     Every round is written to the shared folder, so a lost executor repeats part of one round at most.
     """
-    edges = links.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
-    edges = materialize(edges.filter("node != root").distinct())
-    while not _are_stars(edges):
-        edges = materialize(_large_star(materialize(_small_star(edges))))
-    return edges
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node has one root, and no root has a root of its own."""
-    ends = edges.selectExpr("inline(array(struct(node AS id, 1 AS roots), struct(root AS id, 0 AS roots)))")
-    return ends.groupBy("id").agg(F.expr("sum(roots) > 0 AND count(*) > 1").alias("open")).filter("open").isEmpty()
-
-
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach every node and its smaller neighbours to the smallest of them."""
-    moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_smallest_neighbours(edges), "node").select(moved.alias("node"), F.col("smallest").alias("root"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Attach the larger neighbours of every node to its smallest neighbour.
-
-    One root may have most of the edges. Spark can split it between tasks because both sides of the join are stored.
-    """
-    onward = materialize(_smallest_neighbours(edges).withColumnRenamed("node", "root"))
-    return edges.join(onward, "root", "left").select("node", F.coalesce("smallest", "root").alias("root")).distinct()
+    edges = _stored_edges(links, F.col("node"), F.col("root"))
+    while True:
+        parents = store_narrow(
+            edges.select(F.explode(F.array("node", "root")).alias("node"), "root")
+            .groupBy("node")
+            .agg(F.min("root").alias("parent"), F.count("*").alias("links"))
+            .filter("parent < node")
+        )
+        if parents.filter("links > 1").isEmpty():
+            return edges
+        onward = parents.select(F.col("node").alias("root"), F.col("parent").alias("onward"))
+        hooked = edges.join(parents, "node").join(onward, "root", "left")
+        edges = _stored_edges(hooked, F.expr("if(root = parent, node, parent)"), F.coalesce("onward", "root"))
+
+
+def _stored_edges(rows: DataFrame, one: Column, other: Column) -> DataFrame:
+    """The distinct links between two different nodes, with the smaller one as ``root``."""
+    ordered = rows.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+    return store_narrow(ordered.filter("node != root").distinct())

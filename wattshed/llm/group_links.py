@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.sources.scratch import materialize
+from wattshed.llm.intermediates import store_narrow
 
 # Given some members, a function that tells for two arrays of their row numbers which of those pairs are linked.
 LinkTest = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
@@ -28,7 +28,7 @@ def spanning_links(members: DataFrame, test: LinkTest) -> DataFrame:
     ``members`` has a ``group``, a ``node``, its ``centrality``, its ``weight`` as a share of one block, and the
     columns that the test reads. It is read several times. Centrality and weight affect only the speed.
     """
-    large = materialize(
+    large = store_narrow(
         members.groupBy("group")
         .agg(
             F.ceil(F.sum("weight")).alias("blocks"),
@@ -45,7 +45,7 @@ def spanning_links(members: DataFrame, test: LinkTest) -> DataFrame:
         F.lit(True).alias("asks"),
         F.lit(True).alias("answers"),
     )
-    found = materialize(_link_tiles(within_blocks, test))
+    found = store_narrow(_link_tiles(within_blocks, test))
     links = found.select("node", "root")
     if large.isEmpty():
         return links
@@ -66,7 +66,7 @@ def _across_blocks(members: DataFrame, large: DataFrame, found: DataFrame) -> Da
     anchor_roots = found.filter("node = anchor").select("group", "tile", F.col("root").alias("anchor_root"))
     root = F.coalesce("root", "node")
     anchored = (F.col("node") == F.col("anchor")) | (root == F.coalesce("anchor_root", "anchor"))
-    rooted = materialize(
+    rooted = store_narrow(
         members.join(large, "group")
         .withColumn("tile", _block_among("blocks"))
         .join(found.drop("anchor"), ["group", "tile", "node"], "left")
@@ -75,7 +75,7 @@ def _across_blocks(members: DataFrame, large: DataFrame, found: DataFrame) -> Da
     )
     loose = F.col("root") != F.col("anchor")
     loose_blocks = rooted.filter(loose).groupBy("group").agg(F.ceil(F.sum("weight")).alias("loose_blocks"))
-    rooted = rooted.join(materialize(loose_blocks), "group")
+    rooted = rooted.join(store_narrow(loose_blocks), "group")
 
     def side(rows: DataFrame, asks: bool) -> DataFrame:
         tile = F.col("loose_block") * F.col("blocks") + F.col("block")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from wattshed.llm.batches import grouped_lists, text_slices, with_text_columns
 from wattshed.llm.components import smallest_reachable
 from wattshed.llm.group_links import LinkTest, spanning_links
+from wattshed.llm.intermediates import store_narrow
 from wattshed.llm.key_filter import build_key_filter
 from wattshed.llm.minhash import MinHasher, overlap, shingle_sets
 from wattshed.sources.scratch import materialize
@@ -50,16 +51,17 @@ def near_duplicate_groups(
     """
     sketches = materialize(_sketches(docs, shingle_words, hasher))
     equal_sets = sketches.filter("n_shingles > 0").groupBy("digest")
-    copied = materialize(equal_sets.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1"))
+    copied = store_narrow(equal_sets.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1"))
     represented = sketches.join(copied, "digest", "left").withColumn("node", F.coalesce("first", "doc_id"))
-    copies = materialize(represented.filter("node != doc_id").select("doc_id", "node"))
+    copies = store_narrow(represented.filter("node != doc_id").select("doc_id", "node"))
     representatives = sketches.join(copies, "doc_id", "left_anti").withColumnRenamed("doc_id", "node")
-    members = materialize(_bucket_members(representatives))
+    members = store_narrow(_bucket_members(representatives))
     crowded = members.filter(F.col("size") > block_rows)
     if not crowded.isEmpty():
-        hopeful = _able_to_link(crowded, _with_texts(crowded, representatives, docs), shingle_words, threshold)
+        described = crowded.join(representatives.select("node", "text_key", "n_shingles"), "node")
+        hopeful = _able_to_link(described, _texts_of(crowded, docs), shingle_words, threshold).select(members.columns)
         members = members.filter(F.col("size") <= block_rows).unionByName(hopeful)
-    candidates = materialize(
+    candidates = store_narrow(
         members.groupBy("node")
         .agg(F.collect_set("bucket").alias("buckets"), F.sum("size").alias("centrality"))
         .join(representatives.select("node", "text_key", "signature"), "node")
@@ -73,8 +75,12 @@ def near_duplicate_groups(
 
     text_weight = F.least(F.greatest(row_weight, F.octet_length("text") / BLOCK_TEXT_BYTES), F.lit(0.5))
     clustered = clusters.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("node"))
-    texts = _with_texts(clustered, candidates.drop("buckets"), docs)
-    in_clusters = materialize(clustered.distinct().join(texts, "node").withColumn("weight", text_weight))
+    in_clusters = materialize(
+        clustered.distinct()
+        .join(candidates.drop("buckets"), "node")
+        .join(_texts_of(clustered, docs).dropDuplicates(["node", "text_key"]), ["node", "text_key"])
+        .select("group", "node", "centrality", text_weight.alias("weight"), "signature", "text")
+    )
     components = smallest_reachable(spanning_links(in_clusters, _exact_test(hasher, threshold, shingle_words)))
 
     rooted_copies = copies.join(components, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
@@ -91,7 +97,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     Of rows that repeat a kept id, the one with the longest text stays. Documents without copies are not shuffled.
     """
     groups = near_duplicate_groups(docs, shingle_words, threshold)
-    affected = materialize(groups.filter("NOT kept OR n_rows > 1").select("doc_id", "kept"))
+    affected = store_narrow(groups.filter("NOT kept OR n_rows > 1").select("doc_id", "kept"))
     id_hash = F.xxhash64(F.col("doc_id").cast("long"))
     suspect = F.col("doc_id").isNotNull() & build_key_filter(affected, id_hash).may_hold(id_hash)
     longest_first = Window.partitionBy("doc_id").orderBy(F.length("row.text").desc(), "row.text")
@@ -135,15 +141,14 @@ def _keyed_texts(docs: DataFrame) -> DataFrame:
 def _bucket_members(representatives: DataFrame) -> DataFrame:
     """(bucket, node, size) for every band that several representatives share."""
     keys = representatives.select("node", F.explode("bands").alias("bucket"))
-    return keys.join(materialize(keys.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")), "bucket")
+    shared = store_narrow(keys.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1"))
+    return keys.join(shared, "bucket")
 
 
-def _with_texts(wanted: DataFrame, sketched: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``sketched`` rows of the wanted nodes, with their texts. Other texts are filtered out before the shuffle."""
+def _texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """The texts of the wanted nodes, and of a few others that slip through the filter. Nothing is shuffled."""
     is_wanted = build_key_filter(wanted, F.xxhash64("node")).may_hold(F.xxhash64("node"))
-    texts = _keyed_texts(docs).withColumnRenamed("doc_id", "node").filter(is_wanted)
-    chosen = sketched.join(wanted.select("node"), "node", "left_semi")
-    return chosen.join(texts.dropDuplicates(["node", "text_key"]), ["node", "text_key"]).drop("text_key")
+    return _keyed_texts(docs).withColumnRenamed("doc_id", "node").filter(is_wanted)
 
 
 def _able_to_link(members: DataFrame, texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
@@ -157,13 +162,18 @@ def _able_to_link(members: DataFrame, texts: DataFrame, shingle_words: int, thre
         return {"shingles": [shingles.view(np.int64) for shingles in shingle_sets(texts, shingle_words)]}
 
     shingles = with_text_columns(texts, shingle, "shingles array<long>")
-    owners = shingles.select("node", "n_shingles", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    private = owners.agg(F.count("*").alias("texts"), *(F.min(name).alias(name) for name in ("node", "n_shingles")))
-    counts = private.filter("texts = 1").groupBy("node", "n_shingles").agg(F.count("*").alias("private"))
-    counted = materialize(members.join(counts, "node", "left").fillna(0, ["private"]))
-    least = materialize(counted.groupBy("bucket").agg(F.min("private").alias("least_private")))
+    private = (
+        shingles.select("text_key", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("text_key").alias("text_key"), F.max("text_key").alias("last_key"))
+        .filter("text_key = last_key")
+        .groupBy("text_key")
+        .agg(F.count("*").alias("private"))
+    )
+    counted = store_narrow(members.join(private, "text_key", "left").fillna(0, ["private"]))
+    least = store_narrow(counted.groupBy("bucket").agg(F.min("private").alias("least_private")))
     at_best = F.expr("(n_shingles - private) / (n_shingles + least_private)")
-    return counted.join(least, "bucket").filter(F.coalesce(at_best, F.lit(1.0)) >= threshold).select(members.columns)
+    return counted.join(least, "bucket").filter(at_best >= threshold)
 
 
 def _estimate_test(hasher: MinHasher, threshold: float) -> LinkTest:

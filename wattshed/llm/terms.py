@@ -19,7 +19,7 @@ from wattshed.llm.words import LOW_BYTES, Words, plain_words
 # A word's term is its hash. A stem's term is the word's first so many bytes, read as a number.
 STEM_BYTES = (4, 5, 6, 7)
 # In longer texts, occurrences count per so many words; and no term counts more often than the maximum.
-REFERENCE_WORDS, MAX_OCCURRENCES = 200, 3
+STANDARD_WORDS, MAX_OCCURRENCES = 200, 3
 # A term's occurrences in positive examples must exceed by MIN_SURPLUS what a share halfway from the base rate to 1
 # would give, and come from more than one example. Of such terms, the best MAX_TERMS are considered.
 MIN_SURPLUS, MIN_EXAMPLES, MAX_TERMS = 1.0, 1.5, 4096
@@ -93,7 +93,7 @@ def fit_term_model(examples: DataFrame, always: np.ndarray | None = None) -> Ter
 
 
 def _usage(occurrences: np.ndarray, text_words: np.ndarray) -> np.ndarray:
-    return np.minimum(occurrences * np.minimum(REFERENCE_WORDS / text_words, 1), MAX_OCCURRENCES)
+    return np.minimum(occurrences * np.minimum(STANDARD_WORDS / text_words, 1), MAX_OCCURRENCES)
 
 
 def _terms_of(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:

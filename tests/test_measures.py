@@ -11,7 +11,17 @@ from tests.portfolios import building, day, factor, reading, tariff, ticket, wea
 from wattshed.operators import anomalies
 from wattshed.operators.measures import evaluate
 from wattshed.operators.tables import summary_table
-from wattshed.plans import carbon, consumption, cost, drilldown, explanations, extracts, load_patterns, scenarios
+from wattshed.plans import (
+    carbon,
+    consumption,
+    cost,
+    dashboards,
+    drilldown,
+    explanations,
+    extracts,
+    load_patterns,
+    scenarios,
+)
 from wattshed.portfolio import Portfolio
 from wattshed.session import run_for_each
 from wattshed.slicers import Slicers
@@ -133,6 +143,29 @@ def test_savings_and_the_drilldown_take_other_keys(spark, data_dir):
     assert_same_rows(total.select("city", "period_end", "energy_intensity", "yoy_growth").collect(), expected)
 
 
+def test_executive_cards_and_the_scorecard_are_as_worked_by_hand(spark, data_dir):
+    cards = dashboards.executive_kpis(spark, data_dir).where("city_slicer = 'Northby'")
+    expected = [
+        ("2023", "Northby", 400.0, 171.0, 519.0, 0.1, 40 / 370, None),
+        ("2024", "Northby", 300.0, None, None, 0.075, 0.0, -0.25),
+        ("(all)", "Northby", 700.0, 171.0, 519.0, 0.175, 40 / 660, None),
+    ]
+    assert_same_rows(cards.collect(), expected)
+    ranked = [
+        ("A", 700.0, 1, 171.0, 0.7, 0.171, 40 / 660, 40 / 750, 20.0),
+        ("B", 100.0, 2, 47.0, 0.1, 0.047, 0.0, 40 / 750, 0.0),
+    ]
+    assert_same_rows(dashboards.building_scorecard(spark, data_dir).collect(), ranked)
+
+
+def test_a_revised_factor_counts_from_its_own_day_on(spark, make_dir):
+    january, grid = date(2023, 1, 1), "Grid Electricity"
+    factors = [factor(grid, 0.5, january), factor(grid, 0.3, day(1)), factor("Natural Gas", 0.2, january)]
+    readings = [reading("A", day(n)) for n in range(3)]
+    tables = make_dir(dim_building=[building("A")], fact_energy=readings, dim_emission_factor=factors)
+    assert_same_rows(carbon.carbon_effective_dated(spark, tables).collect(), [("A", 2023, 156.0, 116.0, 2)])
+
+
 def test_the_parts_of_a_carbon_change_are_as_worked_by_hand(spark, make_dir):
     before, after = date(2022, 1, 1), date(2023, 1, 1)
     grid, gas = "Grid Electricity", "Natural Gas"

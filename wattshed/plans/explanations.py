@@ -13,8 +13,8 @@ from wattshed.operators.enrichment import with_site, yearly_factors
 from wattshed.operators.tables import ALL
 from wattshed.portfolio import Portfolio
 
-DRIVERS = ["heating", "cooling", "occupancy_rate"]
-# Drivers whose correlation matrix has no larger determinant than this are taken to depend on each other.
+CONDITIONS = ["heating", "cooling", "occupancy_rate"]
+# Conditions whose correlation matrix has no larger determinant than this are taken to depend on each other.
 MIN_DETERMINANT = 1e-12
 
 
@@ -30,22 +30,22 @@ def weather_normalised_usage(spark: SparkSession, data_dir: str, baseline_readin
     days = days.withColumns({"heating": heating_degrees(), "cooling": cooling_degrees(), "kwh": total_kwh()})
 
     def covariance(one: str, other: str) -> Column:
-        # A constant driver gets the equation "slope = 0".
+        # A constant condition gets the equation "slope = 0".
         return F.when(varies(one) & varies(other), F.covar_pop(one, other)).otherwise(float(one == other))
 
-    pairs = list(combinations_with_replacement([*DRIVERS, "kwh"], 2))[:-1]
+    pairs = list(combinations_with_replacement([*CONDITIONS, "kwh"], 2))[:-1]
     years = days.groupBy("building_id", F.year("reading_date").alias("calendar_year")).agg(
         F.count("*").cast("int").alias("readings"),
-        *(F.sum(name).alias(name) for name in (*DRIVERS, "kwh")),
+        *(F.sum(name).alias(name) for name in (*CONDITIONS, "kwh")),
         *(covariance(*pair).alias("_".join(sorted(pair))) for pair in pairs),
     )
     slopes = _slopes()
     fitted = years.withColumns(slopes).withColumn(
-        "intercept", (F.col("kwh") - sum(F.col(f"per_{name}") * F.col(name) for name in DRIVERS)) / F.col("readings")
+        "intercept", (F.col("kwh") - sum(F.col(f"per_{name}") * F.col(name) for name in CONDITIONS)) / F.col("readings")
     )
     fit = f"struct(calendar_year, readings, intercept, {', '.join(slopes)})"
     baseline = F.expr(f"min(if(readings >= {int(baseline_readings)}, {fit}, NULL)) OVER (PARTITION BY building_id)")
-    expected = F.expr(" + ".join(["base.intercept * readings", *(f"base.per_{name} * {name}" for name in DRIVERS)]))
+    expected = F.expr(" + ".join(["base.intercept * readings", *(f"base.per_{name} * {name}" for name in CONDITIONS)]))
     return (
         fitted.withColumn("base", baseline)
         .where("calendar_year > base.calendar_year")
@@ -102,12 +102,12 @@ def _slopes() -> dict[str, Column]:
     """The three slopes by Cramer's rule on the covariance columns; null unless they are unique."""
 
     def determinant(columns: list[str]) -> Column:
-        (a, b, c), (d, e, f), (g, h, i) = ([F.col("_".join(sorted((x, y)))) for y in columns] for x in DRIVERS)
+        (a, b, c), (d, e, f), (g, h, i) = ([F.col("_".join(sorted((x, y)))) for y in columns] for x in CONDITIONS)
         return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
 
-    variances = F.expr(" * ".join(f"{name}_{name}" for name in DRIVERS))
-    divisor = F.when(determinant(DRIVERS) > MIN_DETERMINANT * variances, determinant(DRIVERS))
+    variances = F.expr(" * ".join(f"{name}_{name}" for name in CONDITIONS))
+    divisor = F.when(determinant(CONDITIONS) > MIN_DETERMINANT * variances, determinant(CONDITIONS))
     return {
-        f"per_{name}": F.try_divide(determinant(["kwh" if other == name else other for other in DRIVERS]), divisor)
-        for name in DRIVERS
+        f"per_{name}": F.try_divide(determinant(["kwh" if other == name else other for other in CONDITIONS]), divisor)
+        for name in CONDITIONS
     }

@@ -4,6 +4,7 @@ from itertools import groupby
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,6 +16,7 @@ from wattshed.llm.reports import packed_pieces
 from wattshed.llm.tokenizing import pack_ids, text_encoder
 
 PIECES = ["Word", "ÄÖßÿ", "àí", "'s", "'", ".", ",!", "$$", " ", "\n", "\x1c", "7", "\u0301", "ΟΣ", "<|endoftext|>"]
+PIECES += ["<|ENDOFTEXT|>", "J\u030c"]
 
 
 def loads_by_plain_differencing(sizes, count):
@@ -44,14 +46,17 @@ def test_every_item_lies_in_one_window_that_holds_it(sizes):
 
 
 @pytest.mark.parametrize("file_name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_ids_equal_those_of_the_tokenizer_on_the_whole_text(file_name):
+def test_ids_equal_those_of_the_tokenizer_on_the_whole_text(file_name, monkeypatch):
+    monkeypatch.setattr("wattshed.llm.tokenizing.MAX_CACHED_WORDS", 100)
     definition = Path(os.environ["TOKENIZER_DIR"], file_name).read_text(encoding="utf-8")
     encode, tokenizer = text_encoder(definition), Tokenizer.from_str(definition)
+    texts = st.lists(st.sampled_from(PIECES) | st.characters(max_codepoint=0x17F) | st.text(max_size=2)).map("".join)
 
     @settings(deadline=None, max_examples=300)
-    @given(st.lists(st.sampled_from(PIECES) | st.characters(max_codepoint=0x17F) | st.text(max_size=2)).map("".join))
-    def compare(text):
-        assert encode(text.encode()) == pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+    @given(st.lists(texts, max_size=4))
+    def compare(batch):
+        expected = [pack_ids(tokenizer.encode(text, add_special_tokens=False).ids) for text in batch]
+        assert encode(pa.array(batch, pa.string())) == expected
 
     compare()
 

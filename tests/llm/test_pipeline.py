@@ -1,5 +1,6 @@
 """The texts, insults and addresses in here are made up for the tests."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,7 +44,7 @@ def test_each_stage_does_its_own_job_and_nothing_else(spark, corpus_dir, tokeniz
     pieces = pack(spark, docs, corpus_dir).collect()
     assert {row.doc_id for row in pieces} == {doc_id for doc_id, _ in expected["pii"]}
     packed = [bytes(row.ids) for row in pieces if row.doc_id == 103]
-    assert packed == [text_encoder(tokenizer_json)(redacted[1].encode()) + pack_ids([2])]
+    assert packed == [text_encoder(tokenizer_json)(pa.array([redacted[1]]))[0] + pack_ids([2])]
 
 
 def test_an_empty_corpus_runs_through(spark, corpus_dir, no_documents):

@@ -18,7 +18,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattshed.llm.batches import text_batches
 from wattshed.llm.tokenizing import ID_BYTES, pack_ids, text_encoder
-from wattshed.llm.words import utf8
 
 # A sequence's id is its partition's number followed by so many bits that count within the partition.
 SEQUENCE_BITS = 32
@@ -110,10 +109,9 @@ def _pools(batches: Iterable[pa.RecordBatch], definition: str, end_id: int, toke
     pool, pooled = [], 0
     for batch in text_batches(batches):
         encode = encode or text_encoder(definition)
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8(batch["text"])):
-            ids = encode(text) + end
-            pool.append((doc_id, ids))
-            pooled += len(ids) // ID_BYTES
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
+            pool.append((doc_id, ids + end))
+            pooled += len(ids) // ID_BYTES + 1
             if pooled >= tokens:
                 yield pool
                 pool, pooled = [], 0

@@ -7,10 +7,14 @@ import re
 import struct
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from wattshed.llm.words import utf8
+
 ID_BYTES = 4
-MAX_CACHED_WORDS = 600_000
+MAX_CACHED_WORDS = 450_000
 
 # The preparation of those vocabularies that lower-case a text, drop its white space and encode each word on its own.
 WORDWISE_STEPS = {
@@ -36,54 +40,69 @@ WORDWISE_STEPS = {
     },
 }
 
-_LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&*,.:;?]*)")
+_LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_MARK_AFTER_LETTER = re.compile(rb"[!#$%&*,.:;?](?:(?<=[a-z].)|(?<=\xc3[^\x97\xb7].))")
 # Byte-level vocabularies spell printable Latin-1 bytes as themselves and the others as the characters from U+0100 on.
 _UNPRINTABLE = [code for code in range(256) if code == 0x20 or not chr(code).isprintable()]
-_BYTE_SPELLING = [0x100 + _UNPRINTABLE.index(code) if code in _UNPRINTABLE else code for code in range(256)]
+_BYTE_SPELLING = {code: code for code in range(256)}
+_BYTE_SPELLING |= {code: 0x100 + place for place, code in enumerate(_UNPRINTABLE) if code >= 0x80}
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def text_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from a whole UTF-8 text to its ids, without special tokens around them, truncation or padding."""
+def text_encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
+    """A function from whole texts to their ids, without special tokens around them, truncation or padding."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if not _is_wordwise(json.loads(definition)):
-        return lambda text: pack_ids(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
-    ids_of = _WordIds(tokenizer).__getitem__
-    return lambda text: b"".join(map(ids_of, text.split()))
+    if _is_wordwise(json.loads(definition)):
+        return _WordwiseEncoder(tokenizer)
+    return lambda texts: [_encode(tokenizer, text or "") for text in texts.to_pylist()]
+
+
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def _is_wordwise(settings: dict) -> bool:
-    markers_only = all(re.fullmatch(r"<\S+>", token["content"]) for token in settings["added_tokens"])
+    markers_only = all(re.fullmatch(r"<[\w|/]+>", token["content"]) for token in settings["added_tokens"])
     return markers_only and all(settings[step] == value for step, value in WORDWISE_STEPS.items())
 
 
-class _WordIds(dict):
-    """The ids of each word between white space, worked out when it is first met.
-
-    All that the preparation does to a word of Latin letters is to lower-case it and split off its punctuation, so
-    such words go straight to the vocabulary's model. That is several times faster and gives the same ids.
-    """
+class _WordwiseEncoder:
+    """Encodes each different word once, which is several times faster than whole texts and gives the same ids."""
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        latin = _LATIN_WORD.fullmatch(text)
-        if not latin:
-            ids = pack_ids(self._encode(text, add_special_tokens=False).ids)
-        elif (letters := latin[1].lower()) != text:
-            ids = self[letters.encode()] + self[latin[2].encode()]
-        else:
-            spelling = text if word.isascii() else word.decode("latin-1").translate(_BYTE_SPELLING)
-            ids = pack_ids([token.id for token in self._merge(spelling)])
-        if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids
+        self._tokenizer = tokenizer
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        words = pc.ascii_split_whitespace(pa.array(map(_simplified, utf8(texts)), pa.string()))
+        known = min(len(self._words), MAX_CACHED_WORDS)
+        coded = pa.concat_arrays([self._words[:known], words.flatten()]).dictionary_encode()
+        self._words = coded.dictionary
+        self._ids = pa.concat_arrays([self._ids[:known], self._encode_words(self._words[known:])])
+        ids = pa.ListArray.from_arrays(words.offsets, self._ids.take(coded.indices[known:]))
+        return pc.binary_join(ids, b"").to_pylist()
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The preparation only lower-cases and respells a word of Latin letters, so those go straight to the model."""
+        is_latin, merge = pc.match_substring_regex(words, _LATIN_WORD), self._tokenizer.model.tokenize
+        latin = b" ".join(utf8(pc.utf8_lower(words.filter(is_latin))))
+        spellings = latin.decode("latin-1").translate(_BYTE_SPELLING).split()
+        merged = pa.array((pack_ids([token.id for token in merge(word)]) for word in spellings), pa.binary())
+        others = (_encode(self._tokenizer, word) for word in words.filter(pc.invert(is_latin)).to_pylist())
+        latin_last = pa.concat_arrays([pa.array(others, pa.binary()), merged])
+        return latin_last.take(pc.sort_indices(pc.sort_indices(is_latin)))
+
+
+def _simplified(text: bytes) -> bytes:
+    """The text after those steps of the preparation that are cheap in bulk and leave fewer different words.
+
+    It keeps its case if it may hold a special token, or a combining mark that composes with one case only.
+    """
+    if not (b"<" in text or b"\xcc" in text or b"\xcd" in text):
+        text = text.lower()
+    return _MARK_AFTER_LETTER.sub(rb" \g<0>", text)

@@ -8,12 +8,25 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "7680k"
+
+
+def limit_transfers(spark: SparkSession) -> None:
+    """Unless the session says otherwise, let Spark send texts in buffers of 8 MB, which it keeps outside its heap."""
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers are reused, and each would otherwise keep its highest peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_slices(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> list[slice]:
@@ -28,16 +41,19 @@ def text_batches(batches: Iterable[pa.RecordBatch], batch_bytes: int = BATCH_BYT
     for batch in batches:
         for rows in text_slices(batch["text"], batch_bytes):
             yield batch[rows]
+        release_memory()
 
 
 def map_texts(function: Callable[[pa.Array], dict], schema: str) -> Column:
     """A struct for each row's ``text``. The function gets a batch of texts and returns the fields as columns."""
+    limit_transfers(SparkSession.active())
     result_type = StructType.fromDDL(schema)
     fields = to_arrow_schema(result_type)
 
     @F.arrow_udf(result_type)
     def analyse_texts(texts: pa.Array) -> pa.Array:
         parts = [pa.record_batch(function(texts[rows]), fields) for rows in text_slices(texts)]
+        release_memory()
         return pa.concat_batches(parts).to_struct_array()
 
     return analyse_texts(F.col("text").cast("string"))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.llm.batches import release_memory
 from wattshed.llm.intermediates import store_narrow
 
 # Given some members, a function that tells for two arrays of their row numbers which of those pairs are linked.
@@ -97,6 +98,7 @@ def _link_tiles(tiles: DataFrame, test: LinkTest) -> DataFrame:
             moved, roots = _merge_roots(rows, test(rows))
             columns = [rows[name].take(moved) for name in ("group", "tile", "root")]
             yield pa.record_batch([*columns, roots], names=["group", "tile", "node", "root"])
+        release_memory()
 
     ordered = tiles.repartition("group", "tile").sortWithinPartitions("group", "tile", "answers", F.desc("centrality"))
     return ordered.mapInArrow(link, "group long, tile long, node long, root long")

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.llm.batches import grouped_lists, owners, text_batches, text_slices
+from wattshed.llm.batches import grouped_lists, limit_transfers, owners, text_batches, text_slices
 from wattshed.llm.gru import END, Network, Trainer
 from wattshed.llm.sampling import lottery
 from wattshed.llm.words import Words, spaced_words
@@ -30,8 +30,10 @@ from wattshed.sources.scratch import materialize
 OTHER_WORD, FIRST_WORD = END + 1, END + 2
 # Each round's range of the training texts, and its learning rate. Short early rounds keep the replicas alike.
 ROUNDS = ((0.0, 0.1, 0.03), (0.1, 0.4, 0.015), (0.4, 1.0, 0.005))
-UPDATES_PER_BATCH = 80
+UPDATES_PER_BATCH = 40
 WEIGHTS_PER_ROW = 2048
+# Texts advance side by side for as many steps as the longest has tokens, so this many tokens are scored at once.
+POOL_TOKENS = 1 << 22
 PARTIAL_SCORES = "doc_id long, n_words long, log_counts double, log_other double, rare array<long>, network double"
 
 
@@ -63,6 +65,7 @@ def fit_language_model(
     through ``truncation`` tokens. The counts of ``head_words`` words are broadcast, 16 bytes each; that number
     affects speed only. Without any text the model stays untrained, and can still score.
     """
+    limit_transfers(docs.sparkSession)
     texts = docs.select("text")
     counts = materialize(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     n_texts = texts.count()
@@ -117,7 +120,10 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The top words and their counts. A histogram of the counts gives the cut, so no task sorts the whole table."""
+    """The top words and their counts.
+
+    A histogram of the counts gives the cut, so no task sorts the table. For N tokens it has at most sqrt(2N) rows.
+    """
     cut, room, tied = 0, limit, 1
     for count, words in sorted(counts.groupBy("n").count().collect(), reverse=True):
         if words > room:
@@ -183,25 +189,32 @@ def _partial_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
         log_counts = np.log10(np.append(head.value[1], 0) + 1)
         log_other = log_counts - log_other_mass
         log_other[: n_symbols - FIRST_WORD] = 0
-        for batch in batches:
-            parts, symbols = [], []
-            for part in text_batches([batch]):
-                words = spaced_words(part["text"])
-                hashes = words.hashes.view(np.int64)
-                ranks = index.get_indexer(hashes)
-                rows, rare = np.repeat(np.arange(len(part)), words.counts), np.flatnonzero(ranks < 0)
-                symbols.append(_symbols(words, ranks, n_symbols))
-                columns = {
-                    "doc_id": part["doc_id"],
-                    "n_words": words.counts,
-                    "log_counts": np.bincount(rows, log_counts[ranks], len(part)).astype(np.float64),
-                    "log_other": np.bincount(rows, log_other[ranks], len(part)).astype(np.float64),
-                    "rare": grouped_lists(owners(words.offsets, rare), hashes[rare], len(part)),
-                }
-                parts.append(pa.record_batch(columns))
+
+        def scored(parts: list[pa.RecordBatch], symbols: list[np.ndarray]) -> pa.RecordBatch:
             counted = pa.concat_batches(parts)
             offsets = np.concatenate([[0], np.cumsum(counted["n_words"].to_numpy() + 1)])
             likelihoods = network.log_likelihoods(np.concatenate(symbols), offsets)
-            yield counted.append_column("network", pa.array(likelihoods / math.log(10)))
+            return counted.append_column("network", pa.array(likelihoods / math.log(10)))
+
+        parts, symbols = [], []
+        for batch in text_batches(batches):
+            words = spaced_words(batch["text"])
+            hashes = words.hashes.view(np.int64)
+            ranks = index.get_indexer(hashes)
+            rows, rare = np.repeat(np.arange(len(batch)), words.counts), np.flatnonzero(ranks < 0)
+            columns = {
+                "doc_id": batch["doc_id"],
+                "n_words": words.counts,
+                "log_counts": np.bincount(rows, log_counts[ranks], len(batch)).astype(np.float64),
+                "log_other": np.bincount(rows, log_other[ranks], len(batch)).astype(np.float64),
+                "rare": grouped_lists(owners(words.offsets, rare), hashes[rare], len(batch)),
+            }
+            parts.append(pa.record_batch(columns))
+            symbols.append(_symbols(words, ranks, n_symbols))
+            if sum(map(len, symbols)) >= POOL_TOKENS:
+                yield scored(parts, symbols)
+                parts, symbols = [], []
+        if parts:
+            yield scored(parts, symbols)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score_partition, PARTIAL_SCORES)

@@ -12,7 +12,7 @@ stored before they are joined back to the members, because only then can Spark s
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattshed.llm.batches import grouped_lists, text_slices, with_text_columns
+from wattshed.llm.batches import grouped_lists, text_batches, text_slices, with_text_columns
 from wattshed.llm.components import smallest_reachable
 from wattshed.llm.group_links import LinkTest, spanning_links
 from wattshed.llm.intermediates import store_narrow
@@ -59,8 +59,8 @@ def near_duplicate_groups(
     crowded = members.filter(F.col("size") > block_rows)
     if not crowded.isEmpty():
         described = crowded.join(representatives.select("node", "text_key", "n_shingles"), "node")
-        hopeful = _able_to_link(described, _texts_of(crowded, docs), shingle_words, threshold).select(members.columns)
-        members = members.filter(F.col("size") <= block_rows).unionByName(hopeful)
+        hopeful = _able_to_link(described, _shingles_of(crowded, docs, shingle_words), threshold)
+        members = members.filter(F.col("size") <= block_rows).union(hopeful.select(members.columns))
     candidates = store_narrow(
         members.groupBy("node")
         .agg(F.collect_set("bucket").alias("buckets"), F.sum("size").alias("centrality"))
@@ -151,17 +151,26 @@ def _texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     return _keyed_texts(docs).withColumnRenamed("doc_id", "node").filter(is_wanted)
 
 
-def _able_to_link(members: DataFrame, texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+def _shingles_of(wanted: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """(text_key, shingles) of the same texts as ``_texts_of``, filtered and shingled by one Python worker per task."""
+    nodes = build_key_filter(wanted, F.xxhash64("node"))
+
+    def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen = (batch.take(nodes.find(batch["doc_id"].to_numpy())) for batch in batches)
+        for batch in filter(len, text_batches(chosen)):
+            sets = [shingles.view(np.int64) for shingles in shingle_sets(batch["text"], shingle_words)]
+            yield pa.record_batch({"text_key": batch["text_key"], "shingles": sets})
+
+    hashed = _keyed_texts(docs).withColumn("doc_id", F.xxhash64("doc_id"))
+    return hashed.mapInArrow(shingle, "text_key long, shingles array<long>")
+
+
+def _able_to_link(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
     """The bucket members that are not proven to be without a link in their bucket.
 
     A shingle that only one of the texts has enlarges all its unions and none of its intersections. A text with n
     shingles, p of them private, is therefore at most (n - p) / (n + q) similar to one with q private shingles.
     """
-
-    def shingle(texts: pa.Array) -> dict:
-        return {"shingles": [shingles.view(np.int64) for shingles in shingle_sets(texts, shingle_words)]}
-
-    shingles = with_text_columns(texts, shingle, "shingles array<long>")
     private = (
         shingles.select("text_key", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")

@@ -10,17 +10,20 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wattshed.llm.batches import text_batches
+from wattshed.llm.batches import limit_transfers, release_memory, text_batches
 from wattshed.llm.tokenizing import ID_BYTES, pack_ids, text_encoder
 
 # A sequence's id is its partition's number followed by so many bits that count within the partition.
 SEQUENCE_BITS = 32
+PIECES_PER_BATCH = 512
 PIECE_SCHEMA = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")]
     + [("ids", pa.binary())]
@@ -43,21 +46,16 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
+    limit_transfers(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequences = 0
-        for pool in _pools(batches, definition.value, end_id, pool_tokens):
-            pieces = []
-            for sequence in _sequences(pool, capacity):
-                offset = 0
-                for (doc_id, ids), start in sequence:
-                    piece = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
-                    length = len(piece) // ID_BYTES
-                    pieces.append((doc_id, start, length, len(ids) // ID_BYTES, sequences, offset, piece))
-                    offset += length
-                sequences += 1
-            yield pa.record_batch(list(zip(*pieces)), schema=PIECE_SCHEMA)
+        pools = _pools(batches, definition.value, end_id, pool_tokens)
+        sequences = chain.from_iterable(map(partial(_sequences, capacity=capacity), pools))
+        pieces = (piece for number, sequence in enumerate(sequences) for piece in _pieces(number, sequence, capacity))
+        while rows := list(islice(pieces, PIECES_PER_BATCH)):
+            yield pa.record_batch(list(zip(*rows)), schema=PIECE_SCHEMA)
+        release_memory()
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id", "text")
     first_id = F.shiftleft(F.spark_partition_id().cast("long"), SEQUENCE_BITS)
@@ -131,3 +129,11 @@ def _sequences(pool: list[Document], capacity: int) -> Iterator[list[tuple[Docum
             sizes.append(rest)
     for _, items in fit_windows(sizes, capacity):
         yield [remainders[item] for item in sorted(items)]
+
+
+def _pieces(number: int, sequence: list[tuple[Document, int]], capacity: int) -> Iterator[tuple]:
+    offset = 0
+    for (doc_id, ids), start in sequence:
+        piece = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
+        yield doc_id, start, len(piece) // ID_BYTES, len(ids) // ID_BYTES, number, offset, piece
+        offset += len(piece) // ID_BYTES

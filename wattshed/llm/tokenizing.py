@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from wattshed.llm.batches import release_memory
 from wattshed.llm.words import utf8
 
 ID_BYTES = 4
@@ -57,7 +58,7 @@ def text_encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if _is_wordwise(json.loads(definition)):
+    if _is_wordwise(tokenizer):
         return _WordwiseEncoder(tokenizer)
     return lambda texts: [_encode(tokenizer, text or "") for text in texts.to_pylist()]
 
@@ -66,9 +67,11 @@ def _encode(tokenizer: Tokenizer, text: str) -> bytes:
     return pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
-def _is_wordwise(settings: dict) -> bool:
-    markers_only = all(re.fullmatch(r"<[\w|/]+>", token["content"]) for token in settings["added_tokens"])
-    return markers_only and all(settings[step] == value for step, value in WORDWISE_STEPS.items())
+def _is_wordwise(tokenizer: Tokenizer) -> bool:
+    parts = {name: getattr(tokenizer, name) for name in WORDWISE_STEPS}
+    steps = {name: json.loads(part.__getstate__()) for name, part in parts.items() if part is not None}
+    added = tokenizer.get_added_tokens_decoder().values()
+    return steps == WORDWISE_STEPS and all(re.fullmatch(r"<[\w|/]+>", token.content) for token in added)
 
 
 class _WordwiseEncoder:
@@ -85,6 +88,7 @@ class _WordwiseEncoder:
         self._words = coded.dictionary
         self._ids = pa.concat_arrays([self._ids[:known], self._encode_words(self._words[known:])])
         ids = pa.ListArray.from_arrays(words.offsets, self._ids.take(coded.indices[known:]))
+        release_memory()
         return pc.binary_join(ids, b"").to_pylist()
 
     def _encode_words(self, words: pa.Array) -> pa.Array:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose
-from wattshed.llm.packing import balance, fit_windows, pack_documents
+from wattshed.llm.packing import balance, fit_windows, pack_documents, relieve
 from wattshed.llm.reports import packed_pieces
 from wattshed.llm.tokenizing import pack_ids, text_encoder
 
@@ -38,6 +38,16 @@ def test_the_window_count_rises_when_differencing_overflows():
     assert sorted(load for load, _ in fit_windows([8, 7, 6, 5, 4], 15)) == [8, 11, 11]
 
 
+def test_an_overflowing_window_trades_items_with_one_that_has_room():
+    sizes, windows = [6, 5, 9, 4, 3, 2], [(11, [0, 1]), (9, [2]), (9, [3, 4, 5])]
+    assert sorted(load for load, _ in relieve(windows, sizes, 10)) == [9, 10, 10]
+
+
+def test_long_tailed_sizes_leave_less_than_half_a_percent_of_padding():
+    sizes = (np.random.default_rng(0).lognormal(6.3, 0.9, 3000).astype(int) % 4096 + 1).tolist()
+    assert sum(sizes) / (4096 * len(fit_windows(sizes, 4096))) > 0.995
+
+
 @given(st.lists(st.integers(1, 20)))
 def test_every_item_lies_in_one_window_that_holds_it(sizes):
     windows = fit_windows(sizes, 20)
@@ -80,7 +90,7 @@ def test_pieces_restore_every_document_and_fill_sequences_without_gaps(spark, to
 def test_the_sample_is_packed_with_little_padding(spark, medium_dir, sample_documents, tokenizer_json):
     pieces = packed_pieces(spark, medium_dir).toPandas().merge(sample_documents, on="doc_id")
     assert pieces.doc_id.nunique() == len(sample_documents)
-    assert pieces.length.sum() / (4096 * pieces.sequence_id.nunique()) > 0.97
+    assert pieces.length.sum() / (4096 * pieces.sequence_id.nunique()) > 0.99
     piece = pieces.loc[pieces.start.idxmax()]
     ids = [*Tokenizer.from_str(tokenizer_json).encode(piece.text, add_special_tokens=False).ids, 2]
     assert piece.ids_crc32 == zlib.crc32(np.array(ids[piece.start :], "<u4"))

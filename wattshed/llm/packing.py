@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 import math
+from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain, islice
@@ -24,6 +25,8 @@ from wattshed.llm.tokenizing import ID_BYTES, pack_ids, text_encoder
 # A sequence's id is its partition's number followed by so many bits that count within the partition.
 SEQUENCE_BITS = 32
 PIECES_PER_BATCH = 512
+# An overflowing window is differenced again with so many lighter ones before the window count rises.
+RELIEF_PARTNERS = 128
 PIECE_SCHEMA = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")]
     + [("ids", pa.binary())]
@@ -67,7 +70,7 @@ def fit_windows(sizes: Sequence[int], capacity: int) -> list[Window]:
     """Balanced windows within the capacity: from the fewest that could do, the count rises while any overflows."""
     count = max(math.ceil(sum(sizes) / capacity), sum(2 * size > capacity for size in sizes))
     while True:
-        windows = balance(sizes, count)
+        windows = relieve(balance(sizes, count), sizes, capacity)
         excess = sum(max(load - capacity, 0) for load, _ in windows)
         if not excess:
             return windows
@@ -102,6 +105,29 @@ def balance(sizes: Sequence[int], count: int) -> list[Window]:
     return partials[0][3] if partials else []
 
 
+def relieve(windows: list[Window], sizes: Sequence[int], capacity: int) -> list[Window]:
+    """As many windows, after two-way differencing of the overflowing ones with those that have room.
+
+    With few items to a window, multiway differencing leaves a tail of heavy ones, and making room for that tail
+    would pad all the others. Partners with many items come first, since small items make fine differences. A pair is
+    replaced only if its heavier window becomes lighter.
+    """
+    windows = list(windows)
+    for attempt in range(RELIEF_PARTNERS):
+        overflowing = [place for place, (load, _) in enumerate(windows) if load > capacity]
+        if not overflowing:
+            break
+        room = {place: capacity - load for place, (load, _) in enumerate(windows) if load < capacity}
+        partners = deque(sorted(room, key=lambda place: -room[place] * (len(windows[place][1]) - 1)))
+        partners.rotate(-attempt)
+        for heavy, light in zip(overflowing, partners):
+            items = windows[heavy][1] + windows[light][1]
+            pair = balance([sizes[item] for item in items], 2)
+            if max(pair)[0] < windows[heavy][0]:
+                windows[heavy], windows[light] = ((load, [items[at] for at in chosen]) for load, chosen in pair)
+    return windows
+
+
 def _pools(batches: Iterable[pa.RecordBatch], definition: str, end_id: int, tokens: int) -> Iterator[list[Document]]:
     encode, end = None, pack_ids([end_id])
     pool, pooled = [], 0

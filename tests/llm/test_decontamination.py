@@ -70,6 +70,18 @@ def test_places_are_reported_and_odd_rows_are_clean(spark, benchmark):
     assert in_order(kept.select("doc_id", "text").collect()) == in_order([*halves, *ODD_ROWS])
 
 
+def test_a_text_that_quotes_a_whole_benchmark_lists_every_item(spark):
+    items = [(n, prose(20_000 + n, 40)) for n in range(3000)]
+    dump = documents(spark, [(1, "\n".join(text for _, text in items))])
+    found = find_contamination(dump, summary_table(spark, items, "item_id long, text string")).first()
+    assert found.overlaps == [(40 * n, 40 * (n + 1), 40, n) for n, _ in items]
+
+
+def test_an_item_may_stick_out_at_both_ends_of_a_text(spark, benchmark):
+    middle = " ".join(ITEMS[40].split()[10:30])
+    assert find_contamination(documents(spark, [(1, middle)]), benchmark).first().overlaps == [(0, 20, 20, 40)]
+
+
 def test_the_report_flags_every_verbatim_passage_and_little_else(spark, medium_dir, sample_documents):
     items = [" ".join(row.text.split()) for row in spark.read.parquet(f"{medium_dir}/benchmark.parquet").collect()]
     found = benchmark_overlaps(spark, medium_dir).toPandas().merge(sample_documents, on="doc_id")

@@ -1,9 +1,9 @@
 """Finding benchmark items in training text by spaced seeds, even where some of their words were replaced.
 
 A seed is the hash of five words under a mask that skips the others. Seeds of documents and of items are joined, and
-every hit proposes an alignment, which is then compared word by word. The masks are lossless: every overlap that meets
-the rule contains a seed. A filter of the items' seeds is applied while the corpus is read, so that only documents with
-a likely hit enter the join, and the benchmark may be of any size.
+every hit proposes an alignment, for which the item is compared with the words that it covers. The masks are lossless:
+every overlap that meets the rule contains a seed. A filter of the items' seeds is applied while the corpus is read, so
+that only documents with a likely hit enter the join, and the benchmark may be of any size.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from wattshed.llm.batches import grouped_lists, owners, with_text_columns
 from wattshed.llm.key_filter import build_key_filter
@@ -27,7 +28,8 @@ WORDS_PER_SUBSTITUTION = 5
 MIN_ITEM_WORDS = 8
 
 SEEDED_SCHEMA = "n_words long, words binary, seed array<long>, position array<int>"
-OVERLAP_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("matched", pa.int64())]))
+OVERLAP_TYPE = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("matched", pa.int64())])
+WORD_TYPE = np.dtype(np.uint32)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -62,11 +64,14 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return docs.filter(~suspect).union(cleared)
 
 
-def aligned_overlap(document: np.ndarray, item: np.ndarray, shift: int) -> dict | None:
-    """The overlap, if any, when the item's first word is laid on the document's word ``shift``."""
-    first, last = max(-shift, 0), min(len(item), len(document) - shift)
+def aligned_overlap(covered: np.ndarray, item: np.ndarray, shift: int) -> dict | None:
+    """The overlap, if any, when the item's first word is laid on the document's word ``shift``.
+
+    ``covered`` are the document's words under the item, which may stick out at either end.
+    """
+    under = slice(max(-shift, 0), max(-shift, 0) + len(covered))
     agrees = np.zeros(len(item), dtype=np.int64)
-    agrees[first:last] = item[first:last] == document[first + shift : last + shift]
+    agrees[under] = item[under] == covered
     window = min(WINDOW_WORDS, len(item))
     agreeing = np.convolve(agrees, np.ones(window, dtype=np.int64), "valid")
     good = np.flatnonzero(agreeing >= window - window // WORDS_PER_SUBSTITUTION)
@@ -90,13 +95,17 @@ def _scan(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
     alignments = (
         suspects.select("text_key", seeds)
         .join(item_seeds, "seed")
-        .groupBy("text_key", "item")
-        .agg(F.collect_set(F.col("position") - F.col("item_position")).alias("shifts"))
+        .select("text_key", "item", (F.col("position") - F.col("item_position")).alias("shift"))
+        .distinct()
         .join(items.select("item", "item_id", F.col("words").alias("item_words")), "item")
         .join(suspects.select("text_key", "words"), "text_key")
     )
-    verify = F.arrow_udf(_verify, "array<struct<start: long, end: long, matched: long>>")
-    return scanned, alignments.select("text_key", "item_id", F.inline(verify("words", "item_words", "shifts")))
+    # Only the covered words go to Python. A text that quotes a whole benchmark would else travel once for every item.
+    first_byte = WORD_TYPE.itemsize * F.col("shift")
+    covered_bytes = F.octet_length("item_words") + F.least(first_byte, F.lit(0))
+    covered = F.substring("words", F.greatest(first_byte, F.lit(0)) + 1, covered_bytes)
+    overlap = F.arrow_udf(_verify, from_arrow_type(OVERLAP_TYPE))(covered, "item_words", "shift")
+    return scanned, alignments.select("text_key", "item_id", F.inline(F.array(overlap))).dropna(subset="matched")
 
 
 def _seeded(rows: DataFrame, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -115,7 +124,7 @@ def _seeded(rows: DataFrame, choose: Callable[[np.ndarray], np.ndarray]) -> Data
         owner = owners(words.offsets, starts)
         kept_words = [None] * len(texts)
         for row in np.unique(owner):
-            kept_words[row] = words.hashes[words.offsets[row] : words.offsets[row + 1]].astype(np.uint32).tobytes()
+            kept_words[row] = words.hashes[words.offsets[row] : words.offsets[row + 1]].astype(WORD_TYPE).tobytes()
         return {
             "n_words": words.counts,
             "words": kept_words,
@@ -126,9 +135,9 @@ def _seeded(rows: DataFrame, choose: Callable[[np.ndarray], np.ndarray]) -> Data
     return with_text_columns(rows, seed_texts, SEEDED_SCHEMA).drop("text")
 
 
-def _verify(documents: pa.Array, items: pa.Array, shifts: pa.Array) -> pa.Array:
-    found = []
-    for document, item, proposed in zip(documents, items, shifts.to_pylist()):
-        document, item = (np.frombuffer(words.as_buffer(), np.uint32) for words in (document, item))
-        found.append([overlap for shift in proposed if (overlap := aligned_overlap(document, item, shift))])
+def _verify(covered: pa.Array, items: pa.Array, shifts: pa.Array) -> pa.Array:
+    found = [
+        aligned_overlap(np.frombuffer(words, WORD_TYPE), np.frombuffer(item, WORD_TYPE), shift)
+        for words, item, shift in zip(covered.to_pylist(), items.to_pylist(), shifts.to_pylist())
+    ]
     return pa.array(found, OVERLAP_TYPE)

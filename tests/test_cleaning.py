@@ -85,11 +85,19 @@ def test_the_quality_run_writes_its_tables_and_reports(spark, awkward_dir, wareh
     assert set(warehouse.locate("processed/*")) == {f"processed/{name}" for name in STAR_TABLES}
     reports = {name: warehouse.read(name).count() for name in warehouse.locate("reports/*")}
     assert reports == {"reports/quality_profile": 11, "reports/orphan_counts": 4, "reports/cleaning_change_log": 7}
+    for name, plan in [
+        ("quality_profile", quality.raw_quality_profile),
+        ("orphan_counts", quality.referential_integrity),
+        ("cleaning_change_log", quality.cleaning_change_log),
+    ]:
+        assert sorted(warehouse.read(f"reports/{name}").collect()) == sorted(plan(spark, awkward_dir).collect())
+    assert warehouse.read("processed/fact_energy").columns == [*cleaning.CLEANED_COLUMNS, "is_statistical_outlier"]
 
 
 @pytest.mark.parametrize("fault", [{"electricity_kwh": -1.0}, {"occupancy_rate": 1.5}, {"natural_gas_kwh": None}])
 def test_the_quality_run_writes_nothing_if_cleaning_leaves_a_fault(spark, make_dir, warehouse, monkeypatch, fault):
-    monkeypatch.setattr(cleaning, "clean_readings", cleaning.keep_first_delivery)
+    originals = [f"{name} AS raw_{name}" for name in cleaning.FILLED_MEASURES]
+    monkeypatch.setattr(cleaning, "repair_readings", lambda kept: kept.selectExpr("*", *originals))
     data_dir = make_dir(fact_energy=[reading("A", day(0)), reading("A", day(1), **fault)])
     with pytest.raises(DataCheckError):
         quality.data_quality_run(spark, data_dir, warehouse.folder.root)

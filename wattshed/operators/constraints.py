@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from wattshed.functions.stats import holds, named
-from wattshed.operators.profiling import count_with_orphans, extra_deliveries
+from wattshed.operators.profiling import count_with_orphans, extra_deliveries, tally
 from wattshed.operators.tables import as_rows
 from wattshed.period import Period
 from wattshed.sources.schemas import BUILDING_TYPES, ISSUE_TYPES
@@ -58,5 +58,6 @@ def count_violations(rows: DataFrame, buildings: DataFrame, period: Period) -> D
     if id_rule is None:
         figures = rows.agg(*named(counts))
     else:
-        figures = count_with_orphans(rows, buildings.where(id_rule), counts, orphans="building_id")
+        tallied = tally(rows, "building_id", **counts)
+        figures = count_with_orphans(tallied, buildings.where(id_rule), orphans="building_id")
     return as_rows(figures, "column_name", "violating_rows")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattshed.functions.stats import detection_scores, holds, named
@@ -40,31 +42,13 @@ CLEANING_STEPS = [
 def raw_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every known kind of issue in the raw tables, with one scan of each and fixing nothing."""
     raw = RawTables(spark, data_dir)
-    buildings = raw["dim_building"]
-    out_of_range = F.count_if(~F.expr(Period.of(spark).covers("reading_date")))
-    counts = {**profiling.reading_fault_counts(), "date_out_of_range": out_of_range}
-    figures = {
-        "fact_energy": profiling.count_with_orphans(raw["fact_energy"], buildings, counts, orphans="orphan_building"),
-        "fact_weather": profiling.count_missing_temperatures(raw["fact_weather"]),
-        "dim_building": buildings.agg(
-            F.count_distinct("building_type").alias("distinct_building_types"),
-            F.count_distinct("city").alias("distinct_cities"),
-        ),
-    }
-    return union_all(
-        as_rows(row, "check_name", "check_count").select(F.lit(table).alias("table_name"), "*")
-        for table, row in figures.items()
-    )
+    return _profile(raw, _tally_deliveries(raw["fact_energy"]))
 
 
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows, and the distinct keys, whose building or city is missing from the building register."""
     raw = RawTables(spark, data_dir)
-    buildings = raw["dim_building"]
-    return union_all(
-        profiling.count_orphans(raw[table], key, buildings).select(F.lit(f"{table}.{key}").alias("relationship"), "*")
-        for table, key in RELATIONSHIPS
-    )
+    return _orphans(raw, profiling.tally(raw["fact_energy"], "building_id"))
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,22 +124,8 @@ def flag_statistical_outliers(
 def cleaning_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many rows each cleaning step touches. Faults in dropped copies do not count."""
     raw = RawTables(spark, data_dir)
-    deliveries, faults = raw["fact_energy"], profiling.value_faults()
-    touched = count_where(
-        cleaning.keep_first_delivery(deliveries),
-        {
-            "kept": F.lit(True),
-            "null_negative_electricity": faults["negative_electricity"],
-            "cap_occupancy": faults["occupancy_over_1"],
-            "impute_electricity": faults["missing_electricity"] | faults["negative_electricity"],
-            "impute_gas": faults["missing_gas"],
-            "impute_occupancy": faults["missing_occupancy"],
-        },
-    )
-    dropped = deliveries.agg(F.count("*")).scalar() - F.col("kept")
-    reading_changes = as_rows(touched.withColumn("drop_duplicates", dropped).drop("kept"), "step_name", "rows_affected")
-    step_no = F.array_position(F.lit(CLEANING_STEPS), F.col("step_name")).cast("int")
-    return union_all([reading_changes, _weather_changes(raw["fact_weather"])]).select(step_no.alias("step_no"), "*")
+    deliveries = raw["fact_energy"]
+    return _change_log(raw, cleaning.keep_first_delivery(deliveries), deliveries.agg(F.count("*")).scalar())
 
 
 def imputation_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,14 +187,16 @@ def data_quality_run(spark: SparkSession, data_dir: str, output_dir: str | None
     """Profile, clean and flag the raw tables into the processed layer; return each issue before and after.
 
     Unlike the curated load it rejects no building-day. It stops before replacing any processed table if
-    cleaning has left a fault that it should have repaired.
+    cleaning has left a fault that it should have repaired. The deliveries are read twice, to clean them and to
+    tally them by building; all reports derive from those two results.
     """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output_dir)
     raw.check_schemas(STAR_TABLES)
 
     def checked_readings() -> DataFrame:
-        flagged = cleaning.flag_outliers(cleaning.clean_readings(raw["fact_energy"]))
-        rows = materialize(flagged.select(*cleaning.CLEANED_COLUMNS, "is_statistical_outlier"))
+        flagged = cleaning.flag_outliers(cleaning.repair_readings(cleaning.keep_first_delivery(raw["fact_energy"])))
+        as_delivered = F.struct(*(F.col(f"raw_{name}").alias(name) for name in cleaning.FILLED_MEASURES)).alias("raw")
+        rows = materialize(flagged.select(*cleaning.CLEANED_COLUMNS, "is_statistical_outlier", as_delivered))
         require_repaired(rows, "building_id", cleaning.FILLED_MEASURES, ["electricity_kwh < 0", "occupancy_rate > 1"])
         return rows
 
@@ -233,25 +205,25 @@ def data_quality_run(spark: SparkSession, data_dir: str, output_dir: str | None
         require_repaired(rows, "city", ["temperature_f"], [])
         return rows
 
-    readings, weather, profile, *_ = run_together(
-        spark,
-        checked_readings,
-        checked_weather,
-        lambda: warehouse.write("reports/quality_profile", raw_quality_profile(spark, data_dir)),
-        lambda: warehouse.write("reports/orphan_counts", referential_integrity(spark, data_dir)),
-        lambda: warehouse.write("reports/cleaning_change_log", cleaning_change_log(spark, data_dir)),
+    readings, weather, tallied = run_together(
+        spark, checked_readings, checked_weather, partial(_write_profile, raw, warehouse)
     )
-    tables = {name: raw[name] for name in STAR_TABLES} | {"fact_energy": readings, "fact_weather": weather}
-    processed = run_for_each(spark, lambda name: warehouse.write(f"processed/{name}", tables[name]), tables)
+    delivered = tallied.agg(F.coalesce(F.sum("row_count"), F.lit(0))).scalar()
+    tables = {f"processed/{name}": raw[name] for name in STAR_TABLES} | {
+        "processed/fact_energy": readings.drop("raw"),
+        "processed/fact_weather": weather,
+        "reports/cleaning_change_log": _change_log(raw, readings.select("raw.*"), delivered),
+    }
+    written = run_for_each(spark, lambda name: warehouse.write(name, tables[name]), tables)
 
     counts = {**profiling.reading_fault_counts(), "statistical_outliers": F.count_if("is_statistical_outlier")}
     after = [
-        processed["fact_energy"].agg(*named(counts)),
-        profiling.count_missing_temperatures(processed["fact_weather"]),
+        written["processed/fact_energy"].agg(*named(counts)),
+        profiling.count_missing_temperatures(written["processed/fact_weather"]),
     ]
     return (
         union_all(as_rows(row, "check_name", "rows_after") for row in after)
-        .join(profile, "check_name", "left")
+        .join(warehouse.read("reports/quality_profile"), "check_name", "left")
         .select("check_name", F.col("check_count").alias("rows_before"), "rows_after")
     )
 
@@ -264,6 +236,64 @@ def require_repaired(rows: DataFrame, group: str, filled: list[str], impossible:
     require_zero(count_where(groups, {name: F.col(name) for name in faults}).first().asDict(), f"cleaning by {group}")
 
 
+def _tally_deliveries(deliveries: DataFrame) -> DataFrame:
+    misdated = F.count_if(~F.expr(Period.of(deliveries.sparkSession).covers("reading_date")))
+    return profiling.tally(deliveries, "building_id", **profiling.reading_fault_counts(), date_out_of_range=misdated)
+
+
+def _write_profile(raw: RawTables, warehouse: Warehouse) -> DataFrame:
+    """Write the quality profile and the orphan counts, and return the stored tally of deliveries behind both."""
+    tallied = materialize(_tally_deliveries(raw["fact_energy"]))
+    warehouse.write("reports/quality_profile", _profile(raw, tallied))
+    warehouse.write("reports/orphan_counts", _orphans(raw, tallied))
+    return tallied
+
+
+def _profile(raw: RawTables, tallied_deliveries: DataFrame) -> DataFrame:
+    buildings = raw["dim_building"]
+    figures = {
+        "fact_energy": profiling.count_with_orphans(tallied_deliveries, buildings, orphans="orphan_building"),
+        "fact_weather": profiling.count_missing_temperatures(raw["fact_weather"]),
+        "dim_building": buildings.agg(
+            F.count_distinct("building_type").alias("distinct_building_types"),
+            F.count_distinct("city").alias("distinct_cities"),
+        ),
+    }
+    return union_all(
+        as_rows(row, "check_name", "check_count").select(F.lit(table).alias("table_name"), "*")
+        for table, row in figures.items()
+    )
+
+
+def _orphans(raw: RawTables, tallied_deliveries: DataFrame) -> DataFrame:
+    def count(table: str, key: str) -> DataFrame:
+        tallied = tallied_deliveries if table == "fact_energy" else profiling.tally(raw[table], key)
+        counts = profiling.count_orphans(tallied, key, raw["dim_building"])
+        return counts.select(F.lit(f"{table}.{key}").alias("relationship"), "*")
+
+    return union_all(count(table, key) for table, key in RELATIONSHIPS)
+
+
+def _change_log(raw: RawTables, kept: DataFrame, delivered: Column) -> DataFrame:
+    """The rows that each step touches, from the kept rows as they were delivered and the number of all deliveries."""
+    faults = profiling.value_faults()
+    touched = count_where(
+        kept,
+        {
+            "kept": F.lit(True),
+            "null_negative_electricity": faults["negative_electricity"],
+            "cap_occupancy": faults["occupancy_over_1"],
+            "impute_electricity": faults["missing_electricity"] | faults["negative_electricity"],
+            "impute_gas": faults["missing_gas"],
+            "impute_occupancy": faults["missing_occupancy"],
+        },
+    )
+    dropped = delivered - F.col("kept")
+    reading_changes = as_rows(touched.withColumn("drop_duplicates", dropped).drop("kept"), "step_name", "rows_affected")
+    step_no = F.array_position(F.lit(CLEANING_STEPS), F.col("step_name")).cast("int")
+    return union_all([reading_changes, _weather_changes(raw["fact_weather"])]).select(step_no.alias("step_no"), "*")
+
+
 def _weather_changes(weather: DataFrame) -> DataFrame:
     missing = profiling.count_missing_temperatures(weather).toDF("impute_temperature")
     return as_rows(missing, "step_name", "rows_affected")

@@ -50,3 +50,10 @@ def test_a_forest_is_the_same_however_its_rows_and_nodes_are_dealt_to_tasks(rows
     monkeypatch.setattr(histograms, "MAX_CELLS", 100)
     assert nodes(rows.repartition(5)) == whole
     assert {node.tree for node in whole if node.number >> FOREST.depth == 1} == set(range(FOREST.trees))
+
+
+def test_boosting_on_binned_rows_gives_the_model_of_mllib(rows):
+    model, (predictions, importances) = fit_model(BOOSTING, rows, DEMAND), by_mllib(BOOSTING, rows)
+    assert model.nodes.where("number = 1").count() == BOOSTING.trees
+    assert predicted(model.predict(rows)) == pytest.approx(predictions, abs=1e-6)
+    assert list(model.importances().values()) == pytest.approx(importances, abs=1e-6)

@@ -57,3 +57,10 @@ def test_boosting_on_binned_rows_gives_the_model_of_mllib(rows):
     assert model.nodes.where("number = 1").count() == BOOSTING.trees
     assert predicted(model.predict(rows)) == pytest.approx(predictions, abs=1e-6)
     assert list(model.importances().values()) == pytest.approx(importances, abs=1e-6)
+
+
+def test_the_first_trees_of_a_boosted_model_are_the_shorter_model(rows):
+    cut = fit_model(BOOSTING, rows, DEMAND).first_trees(2)
+    shorter = fit_model(replace(BOOSTING, trees=2), rows, DEMAND)
+    assert cut.spec == shorter.spec
+    assert predicted(cut.predict(rows)).tolist() == predicted(shorter.predict(rows)).tolist()

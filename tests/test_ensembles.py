@@ -64,3 +64,13 @@ def test_the_first_trees_of_a_boosted_model_are_the_shorter_model(rows):
     shorter = fit_model(replace(BOOSTING, trees=2), rows, DEMAND)
     assert cut.spec == shorter.spec
     assert predicted(cut.predict(rows)).tolist() == predicted(shorter.predict(rows)).tolist()
+
+
+def test_a_saved_model_without_a_node_table_asks_to_be_trained_again(rows, warehouse, monkeypatch):
+    model = fit_model(FOREST, rows, DEMAND)
+    model.save(warehouse, "model")
+    assert sorted(load_model(warehouse, "model").nodes.collect()) == sorted(model.nodes.collect())
+    monkeypatch.setattr(model, "_store", lambda path: {"scale": 1.0})
+    model.save(warehouse, "model")
+    with pytest.raises(DataCheckError, match="train it again"):
+        load_model(warehouse, "model")

@@ -74,3 +74,10 @@ def test_a_saved_model_without_a_node_table_asks_to_be_trained_again(rows, wareh
     model.save(warehouse, "model")
     with pytest.raises(DataCheckError, match="train it again"):
         load_model(warehouse, "model")
+
+
+def test_a_fit_keeps_every_row_at_a_byte_per_input(rows):
+    examples, edges = rows.withColumnRenamed(DEMAND, "label"), [np.linspace(-2, 2, 255)] * 3
+    blocks = ensembles._binned(examples, SCALARS, edges, 256, 3000).collect()
+    assert len(histograms.Block.of(blocks).target) == 3000
+    assert len(pickle.dumps(blocks)) < 3000 * 16

@@ -81,3 +81,11 @@ def test_a_fit_keeps_every_row_at_a_byte_per_input(rows):
     blocks = ensembles._binned(examples, SCALARS, edges, 256, 3000).collect()
     assert len(histograms.Block.of(blocks).target) == 3000
     assert len(pickle.dumps(blocks)) < 3000 * 16
+
+
+def test_a_forest_on_binned_rows_is_as_close_as_that_of_mllib(rows):
+    spec, actual = replace(FOREST, trees=100, depth=8), predicted(rows.withColumnRenamed(DEMAND, "prediction"))
+    model, (predictions, importances) = fit_model(spec, rows, DEMAND), by_mllib(spec, rows)
+    assert model.nodes.where("number = 1").count() == spec.trees
+    assert np.std(predicted(model.predict(rows)) - actual) == pytest.approx(np.std(predictions - actual), rel=0.1)
+    assert list(model.importances().values()) == pytest.approx(importances, abs=0.05)

@@ -34,3 +34,19 @@ def shuffles(rows):
 def test_columns_are_described_without_copying_each_row_for_each_of_them(spark, awkward_dir):
     described = profiling.describe_columns(inputs.RawTables(spark, awkward_dir)["fact_energy"])
     assert "Expand" not in plan_of(described) and set(shuffles(described)) == {"value"}
+
+
+def test_only_flooding_buildings_are_shuffled_twice_and_pinned_readings_never_again(spark, awkward_dir, monkeypatch):
+    portfolio = Portfolio(spark, awkward_dir)
+    busiest = portfolio.raw["fact_energy"].groupBy("building_id").count().selectExpr("max(count)").first()[0]
+    monkeypatch.setattr(cleaning, "FLOOD_ROWS", busiest - 1)
+    assert "LeftSemi" in plan_of(portfolio.readings).split("Exchange hashpartitioning(reading_date")[1]
+    readings = portfolio.pin_readings().readings
+    assert not shuffles(cleaning.flag_outliers(readings))
+    assert_matches_sql(readings, statement("curated_energy_load"), awkward_dir)
+
+
+def test_the_number_of_tasks_follows_the_size_of_the_feed(spark, awkward_dir, monkeypatch):
+    few = Portfolio(spark, awkward_dir).tasks
+    monkeypatch.setattr(inputs, "BYTES_PER_TASK", 10)
+    assert Portfolio(spark, awkward_dir).tasks > few > 0

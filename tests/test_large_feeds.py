@@ -50,3 +50,11 @@ def test_the_number_of_tasks_follows_the_size_of_the_feed(spark, awkward_dir, mo
     few = Portfolio(spark, awkward_dir).tasks
     monkeypatch.setattr(inputs, "BYTES_PER_TASK", 10)
     assert Portfolio(spark, awkward_dir).tasks > few > 0
+
+
+def test_a_restatement_stores_measures_once_and_compares_in_one_shuffle(spark, awkward_dir, warehouse, output_dir):
+    report = restatement.late_data_restatement(spark, awkward_dir, output_dir)
+    assert_matches_sql(report, statement("late_data_restatement"), awkward_dir)
+    assert set(MEASURES).isdisjoint(warehouse.read(KEPT_DELIVERIES).columns)
+    closed = loaded_readings(spark, warehouse.path(READINGS), [2023])
+    assert shuffles(restatement._restated_months(StoredReadings(warehouse), closed, [2023], 4)) == ["building_id"]

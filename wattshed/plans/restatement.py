@@ -8,19 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions import energy
-from wattshed.functions.dates import month_start
 from wattshed.operators.enrichment import building_months, with_factors, with_tariff
 from wattshed.plans.loading import load_curated
 from wattshed.portfolio import Portfolio
 from wattshed.slicers import Slicers
 from wattshed.sources.curated import READINGS, StoredReadings, loaded_readings
-from wattshed.sources.schemas import BUILDING_DAY, BUILDING_MONTH, MEASURES
+from wattshed.sources.schemas import BUILDING_MONTH, MEASURES
 from wattshed.sources.warehouse import Warehouse
 from wattshed.streaming.incremental import IncrementalCuration
 
 # A measure that moves by no more than this has not changed.
 TOLERANCE = 1e-6
 
+CHANGES = {
+    "added_days": "was_accepted IS NULL",
+    "removed_days": "NOT is_accepted",
+    "changed_days": " OR ".join(f"abs({name} - old_{name}) > {TOLERANCE}" for name in MEASURES),
+}
+
 
 def late_data_restatement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, close: date = date(2024, 1, 2)
@@ -38,7 +43,8 @@ def late_data_restatement(
     if not warehouse.has(f"{name}/readings"):
         load_curated(source.raw, warehouse, deliveries.where(in_time))
         at_close = Portfolio(spark, data_dir, curated=warehouse)
-        warehouse.write(f"{name}/monthly_figures", _monthly_figures(at_close, closed_years, "closed"))
+        months = building_months(at_close.readings_in(closed_years))
+        warehouse.write(f"{name}/monthly_figures", _monthly_figures(at_close, months, "closed"))
         warehouse.write_record(f"{name}/readings", {"version": warehouse.folder.relative(warehouse.path(READINGS))})
 
     next_batch = (StoredReadings(warehouse).kept.last_batch() or 0) + 1
@@ -46,35 +52,31 @@ def late_data_restatement(
 
     now = Portfolio(spark, data_dir, curated=warehouse)
     closed_version = warehouse.folder.path(warehouse.read_record(f"{name}/readings")["version"])
-    closed = loaded_readings(spark, closed_version, closed_years.years_of(now.period))
-    figures = [f"{version}_{figure}" for figure in ("kwh", "carbon_kg", "cost") for version in ("closed", "restated")]
-    days = _changed_days(closed, now.readings_in(closed_years))
-    report = days.join(warehouse.read(f"{name}/monthly_figures"), BUILDING_MONTH, "left").join(
-        _monthly_figures(now, closed_years, "restated"), BUILDING_MONTH, "left"
+    years = closed_years.years_of(now.period)
+    closed = loaded_readings(spark, closed_version, years)
+    months = _restated_months(StoredReadings(warehouse), closed, years, now.tasks)
+    report = _monthly_figures(now, months, "restated", *CHANGES).join(
+        warehouse.read(f"{name}/monthly_figures"), BUILDING_MONTH, "left"
     )
-    return warehouse.write(f"{name}/restatement", report.select(*days.columns, *figures))
+    figures = [f"{version}_{figure}" for figure in ("kwh", "carbon_kg", "cost") for version in ("closed", "restated")]
+    return warehouse.write(f"{name}/restatement", report.select(*BUILDING_MONTH, *CHANGES, *figures))
 
 
-def _monthly_figures(portfolio: Portfolio, slicers: Slicers, version: str) -> DataFrame:
-    months = with_tariff(building_months(portfolio.readings_in(slicers)), portfolio.tariffs)
-    return with_factors(months, portfolio.factors, portfolio.period, "month_start").select(
+def _monthly_figures(portfolio: Portfolio, months: DataFrame, version: str, *carry: str) -> DataFrame:
+    priced = with_tariff(months, portfolio.tariffs)
+    return with_factors(priced, portfolio.factors, portfolio.period, "month_start").select(
         *BUILDING_MONTH,
+        *carry,
         energy.total_kwh().alias(f"{version}_kwh"),
         energy.carbon_kg().alias(f"{version}_carbon_kg"),
         (energy.energy_cost() + energy.demand_cost()).alias(f"{version}_cost"),
     )
 
 
-def _changed_days(closed: DataFrame, restated: DataFrame) -> DataFrame:
-    before = closed.select(*BUILDING_DAY, F.struct(*MEASURES).alias("old"))
-    after = restated.select(*BUILDING_DAY, F.struct(*MEASURES).alias("new"))
-    kinds = {
-        "added_days": "old IS NULL",
-        "removed_days": "new IS NULL",
-        "changed_days": " OR ".join(f"abs(new.{name} - old.{name}) > {TOLERANCE}" for name in MEASURES),
-    }
-    return (
-        before.join(after, BUILDING_DAY, "full")
-        .groupBy("building_id", month_start("reading_date").alias("month_start"))
-        .agg(*(F.expr(f"int(count_if({condition})) AS {name}") for name, condition in kinds.items()))
-    )
+def _restated_months(stored: StoredReadings, closed: DataFrame, years: list[int], tasks: int) -> DataFrame:
+    """The building-months of the readings as they are now, with counts of the days that differ from the closed ones."""
+    old = {name: f"old_{name}" for name in MEASURES}
+    before = closed.withColumnsRenamed(old).withColumn("was_accepted", F.lit(True))
+    days = stored.beside(before, dict.fromkeys([*old.values(), "was_accepted"], F.max), tasks, years)
+    counts = [F.expr(f"int(count_if({condition})) AS {name}") for name, condition in CHANGES.items()]
+    return building_months(days.where("is_accepted OR was_accepted"), also=counts)

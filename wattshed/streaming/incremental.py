@@ -39,7 +39,7 @@ class IncrementalCuration:
         stored = StoredReadings(self.warehouse)
         if stored.verdicts.has_batch(batch_no):
             return
-        stored.kept.upsert(kept_deliveries(deliveries, batch_no), batch_no)
+        stored.kept.upsert(kept_deliveries(cleaning.keep_first_delivery(deliveries), batch_no), batch_no)
 
         arrived, groups = stored.kept.latest()
         history = cleaning.delivered(stored.kept.read(groups, arrived.select("building_id").distinct()), "last_batch")

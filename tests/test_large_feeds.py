@@ -58,3 +58,13 @@ def test_a_restatement_stores_measures_once_and_compares_in_one_shuffle(spark, a
     assert set(MEASURES).isdisjoint(warehouse.read(KEPT_DELIVERIES).columns)
     closed = loaded_readings(spark, warehouse.path(READINGS), [2023])
     assert shuffles(restatement._restated_months(StoredReadings(warehouse), closed, [2023], 4)) == ["building_id"]
+
+
+def test_readings_meet_their_batch_numbers_in_one_shuffle(spark, awkward_dir, warehouse):
+    portfolio = Portfolio(spark, awkward_dir)
+    curation, feed = IncrementalCuration(portfolio, warehouse), portfolio.raw["fact_energy"]
+    early = feed.received_at < date(2024, 1, 2).isoformat()
+    curation.apply(feed.where(early), 1)
+    curation.apply(feed.where(~early), 2)
+    assert shuffles(curation.readings()) == ["building_id"]
+    assert_same_rows(curation.readings().select(*cleaning.READING_COLUMNS).collect(), portfolio.readings.collect())

@@ -59,7 +59,9 @@ class IncrementalCuration:
     def readings(self) -> DataFrame:
         """The accepted building-days, with the first and last batch that delivered any row of each."""
         stored = StoredReadings(self.warehouse)
-        return stored.accepted().join(stored.kept.read().select(*BUILDING_DAY, *BATCH_RANGE), BUILDING_DAY)
+        rules = {name: stored.kept.rules[name] for name in BATCH_RANGE}
+        days = stored.beside(stored.kept.unmerged(), rules, self.portfolio.tasks)
+        return days.where("is_accepted AND first_batch IS NOT NULL").drop("is_accepted")
 
     def quarantine(self) -> DataFrame:
         """The building-days that are rejected at present, with the reason."""

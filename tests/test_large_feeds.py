@@ -68,3 +68,9 @@ def test_readings_meet_their_batch_numbers_in_one_shuffle(spark, awkward_dir, wa
     curation.apply(feed.where(~early), 2)
     assert shuffles(curation.readings()) == ["building_id"]
     assert_same_rows(curation.readings().select(*cleaning.READING_COLUMNS).collect(), portfolio.readings.collect())
+
+
+def test_the_drilldown_holds_no_group_for_each_reading(spark, awkward_dir):
+    table = drilldown.calendar_drilldown_table(spark, awkward_dir)
+    assert not re.search(r"Aggregate\(keys?=\[building_id", plan_of(table))
+    assert_matches_sql(table, statement("calendar_drilldown_table"), awkward_dir)

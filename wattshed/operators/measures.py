@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from wattshed.functions import energy
 from wattshed.functions.dates import month_start, week_start
-from wattshed.functions.stats import named
+from wattshed.functions.stats import holds, named
 from wattshed.operators.anomalies import with_threshold_flag
 from wattshed.operators.calendar_spans import contributing_days, selected_spans
-from wattshed.operators.enrichment import building_months, with_factors, with_tariff
+from wattshed.operators.enrichment import building_days, building_months, with_factors, with_tariff
 from wattshed.operators.tables import union_all
 from wattshed.portfolio import Portfolio
 from wattshed.slicers import Slicers
@@ -153,7 +153,8 @@ class _Request:
     def by_calendar(self, calendar: Mapping[str, Column], splits_months: bool) -> DataFrame:
         """Each reading counts for the one group that its own date falls into."""
         finer = {key: value for key, value in calendar.items() if key != "month_start"}
-        ledger, amounts = self._ledger(self.slicers, finer, BUILDING_MONTH if splits_months else None)
+        one_bill_per = BUILDING_MONTH if splits_months else None
+        ledger, amounts = self._ledger(self.slicers, finer, one_bill_per, daily="reading_date" in finer)
         return self._finish(self._sum_up(ledger, amounts, [*self.keys, *calendar]))
 
     def by_spans(self, spans: DataFrame, labels: Sequence[str], unit: str) -> DataFrame:
@@ -162,7 +163,7 @@ class _Request:
         scope = self.slicers.with_year_before() if months_back else self.slicers
         if unit == "day":
             finer = {"unit_start": F.col("reading_date"), "is_selected": self.slicers.selects("reading_date")}
-            ledger, amounts = self._ledger(scope, finer, [*BUILDING_MONTH, "is_selected"])
+            ledger, amounts = self._ledger(scope, finer, [*BUILDING_MONTH, "is_selected"], daily=True)
         else:
             ledger, amounts = self._ledger(scope, {"unit_start": month_start("reading_date")}, None)
         units = ledger.groupBy(*self.keys, "unit_start").agg(*_sums(amounts), F.bit_or("day_bits").alias("day_bits"))
@@ -184,13 +185,17 @@ class _Request:
         return self.portfolio.readings_in(slicers).join(flagged, BUILDING_DAY, "left")
 
     def _ledger(
-        self, slicers: Slicers, finer: Mapping[str, Column], one_bill_per: Sequence[str] | None
+        self, slicers: Slicers, finer: Mapping[str, Column], one_bill_per: Sequence[str] | None, daily: bool = False
     ) -> tuple[DataFrame, list[str]]:
         """Building-months, cut further by the ``finer`` keys, and the names of their columns that can be summed."""
         portfolio, needs = self.portfolio, self.needs
-        counts = {"anomaly_days": F.count_if("anomaly_flag")} if "flags" in needs else {}
-        also = named({**counts, "first_day": F.min("reading_date")})
-        rows = building_months(self._readings(slicers), *named(finer), also=also)
+        readings, counts = self._readings(slicers), ["anomaly_days"] if "flags" in needs else []
+        if daily:
+            flagged = dict.fromkeys(counts, holds(F.col("anomaly_flag")).cast("long"))
+            rows = building_days(readings, *named({**finer, **flagged, "first_day": F.col("reading_date")}))
+        else:
+            also = named({**dict.fromkeys(counts, F.count_if("anomaly_flag")), "first_day": F.min("reading_date")})
+            rows = building_months(readings, *named(finer), also=also)
         attributes = [key for key in self.keys if key != "building_id"]
         if attributes:
             rows = rows.join(portfolio.buildings.select("building_id", *attributes), "building_id")

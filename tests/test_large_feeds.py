@@ -74,3 +74,9 @@ def test_the_drilldown_holds_no_group_for_each_reading(spark, awkward_dir):
     table = drilldown.calendar_drilldown_table(spark, awkward_dir)
     assert not re.search(r"Aggregate\(keys?=\[building_id", plan_of(table))
     assert_matches_sql(table, statement("calendar_drilldown_table"), awkward_dir)
+
+
+def test_the_audit_merges_its_two_sides_instead_of_broadcasting_one(spark, awkward_dir):
+    audit = feature_tables.feature_leakage_audit(spark, awkward_dir)
+    assert "Broadcast" not in plan_of(audit)
+    assert_matches_sql(audit, statement("feature_leakage_audit"), awkward_dir)

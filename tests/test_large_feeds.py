@@ -80,3 +80,11 @@ def test_the_audit_merges_its_two_sides_instead_of_broadcasting_one(spark, awkwa
     audit = feature_tables.feature_leakage_audit(spark, awkward_dir)
     assert "Broadcast" not in plan_of(audit)
     assert_matches_sql(audit, statement("feature_leakage_audit"), awkward_dir)
+
+
+def test_the_history_of_a_feature_table_is_written_once(spark, awkward_dir, monkeypatch):
+    kept, reusable = [], Portfolio.reusable
+    monkeypatch.setattr(Portfolio, "reusable", lambda self, rows: kept.extend(rows.columns) or reusable(self, rows))
+    table = feature_tables.carbon_feature_table(spark, awkward_dir)
+    assert "carbon_kg" in kept and "lag_1" not in kept
+    assert_matches_sql(table, statement("carbon_feature_table"), awkward_dir)

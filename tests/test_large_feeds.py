@@ -88,3 +88,12 @@ def test_the_history_of_a_feature_table_is_written_once(spark, awkward_dir, monk
     table = feature_tables.carbon_feature_table(spark, awkward_dir)
     assert "carbon_kg" in kept and "lag_1" not in kept
     assert_matches_sql(table, statement("carbon_feature_table"), awkward_dir)
+
+
+def test_indicators_share_one_table_of_leaves_and_score_as_the_trees_do():
+    chance = np.random.default_rng(5)
+    points = np.column_stack([chance.normal(size=(4000, 2)), np.eye(18)[chance.integers(0, 18, 4000)]])
+    trees = grow_isolation_trees(points, 200, 256, 42)
+    scorer = BoxScorer.of(trees, 20)
+    assert len(scorer._tables(points)) == 3
+    assert scorer(points) == pytest.approx(trees(points), rel=1e-12)
